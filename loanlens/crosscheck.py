@@ -3,7 +3,7 @@
 ``NAME.sql`` lies beside the code of query ``NAME`` and reads the snapshot's tables as views. It
 favours the literal definition over speed. A file may read the results of others, which it lists
 on a line such as ``-- uses: clean_loans, clean_customers``, and it may call these macros on a
-column: ``present`` (null if missing), ``as_number`` and ``first_digits_of``.
+column: ``present`` (null if missing), ``as_number``, ``as_integer`` and ``first_digits_of``.
 """
 
 import re
@@ -14,10 +14,12 @@ from loanlens.functions.values import MISSING_MARKERS
 
 _MARKERS = ", ".join(f"'{marker}'" for marker in ("", *MISSING_MARKERS))
 _NUMBER = r"^[[:space:]]*([+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf(inity)?)))[[:space:]]*$"
+_INTEGER = r"^[[:space:]]*([+-]?\d+)[[:space:]]*$"
 
 _MACROS = {
     "present": f"(CASE WHEN {{0}}::VARCHAR NOT IN ({_MARKERS}) THEN {{0}} END)",
     "as_number": f"TRY_CAST(regexp_extract({{0}}, '{_NUMBER}', 1) AS DOUBLE)",
+    "as_integer": f"TRY_CAST(regexp_extract({{0}}, '{_INTEGER}', 1) AS BIGINT)",
     "first_digits_of": "TRY_CAST(regexp_extract({0}, '[0-9]+') AS DOUBLE)",
 }
 _MACRO_CALL = re.compile(rf"\b({'|'.join(_MACROS)})\(([\w.]+)\)")
