@@ -13,14 +13,15 @@ from pathlib import Path
 from loanlens.functions.values import MISSING_MARKERS
 
 _MARKERS = ", ".join(f"'{marker}'" for marker in ("", *MISSING_MARKERS))
+_PRESENT = f"(CASE WHEN {{0}}::VARCHAR NOT IN ({_MARKERS}) THEN {{0}} END)"
 _NUMBER = r"^[[:space:]]*([+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|(?i:inf(inity)?)))[[:space:]]*$"
 _INTEGER = r"^[[:space:]]*([+-]?\d+)[[:space:]]*$"
 
 _MACROS = {
-    "present": f"(CASE WHEN {{0}}::VARCHAR NOT IN ({_MARKERS}) THEN {{0}} END)",
+    "present": _PRESENT,
     "as_number": f"TRY_CAST(regexp_extract({{0}}, '{_NUMBER}', 1) AS DOUBLE)",
     "as_integer": f"TRY_CAST(regexp_extract({{0}}, '{_INTEGER}', 1) AS BIGINT)",
-    "first_digits_of": "TRY_CAST(regexp_extract({0}, '[0-9]+') AS DOUBLE)",
+    "first_digits_of": f"TRY_CAST(regexp_extract({_PRESENT}, '[0-9]+') AS DOUBLE)",
 }
 _MACRO_CALL = re.compile(rf"\b({'|'.join(_MACROS)})\(([\w.]+)\)")
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)

@@ -3,26 +3,43 @@ r"""Decoding customer ids, which the source system exports as bytes literals.
 The borrower's id is the ASCII letters and digits among the bytes: ``b'\xa3A-b_9\n'`` is ``Ab9``.
 """
 
+import string
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The one-letter escapes, and the characters that they stand for.
-_ESCAPE_LETTERS = "abfnrtv"
-_ESCAPED_CHARACTERS = "\a\b\f\n\r\t\v"
+# The one-character escapes, and the characters that they stand for.
+_ESCAPE_NAMES = "\\'\"abfnrtv"
+_ESCAPE_VALUES = "\\'\"\a\b\f\n\r\t\v"
 
-_ESCAPE = r"\\(?:x\p{XDigit}\p{XDigit}|[\p{ASCII}&&[^x\x00\n\r]])"
-_QUOTED_BODIES = "|".join(
-    rf"{quote}(?:{_ESCAPE}|[\p{{ASCII}}&&[^{quote}\\\x00\n\r]]++)*+{quote}" for quote in "'\""
-)
-_WELL_FORMED = rf"\Ab(?:{_QUOTED_BODIES})\z"
+_BODY_CHARACTERS = set(map(chr, range(0x80))) - set("\0\n\r")
+_HIGH_BYTES = bytes(range(0x80, 0x100))
 
-# A run of plain characters, a run of hex escapes, an octal escape or any other backslash pair.
-_TOKEN = r"[^\\]++|(?:\\x..)++|\\[0-7]{1,3}|\\."
 
-# An escape that may yield a letter or digit: hex in that range, octal or unknown.
-_MEANINGFUL_ESCAPE = r"""\\(?<![^\\]\\\\)(?:x(?:3\d|[46][^0]|[57][0-9aA])|[^x\\'"abfnrtv])"""
+def _any_of(characters: Iterable[str], but: str = "") -> str:
+    # Java looks a listed character up in one table, but tests ranges and classes one by one.
+    return "[" + "".join(rf"\x{ord(each):02x}" for each in sorted(set(characters) - set(but))) + "]"
 
-_HIGH_BYTES = bytes(range(0x80, 0x100))
+
+_HEX = _any_of(string.hexdigits)
+
+
+def _quoted_body(quote: str) -> str:
+    plain = _any_of(_BODY_CHARACTERS, but="\\" + quote)
+    escape = rf"\\(?:x{_HEX}{_HEX}|{_any_of(_BODY_CHARACTERS, but='x')})"
+    return f"{quote}{plain}*(?:{escape}{plain}*)*+{quote}"
+
+
+_WELL_FORMED = r"\Ab(?:" + "|".join(map(_quoted_body, "'\"")) + r")\z"
+
+# Escapes of unprintable bytes, named escapes and punctuation, none of which is part of an id.
+_UNPRINTABLE = f"x(?:{_any_of(string.hexdigits, but='234567')}{_HEX}|7f)"
+_PUNCTUATION = _any_of(_BODY_CHARACTERS, but="\\" + string.ascii_letters + string.digits)
+_NOISE = rf"\\(?:{_UNPRINTABLE}|{_any_of(_ESCAPE_NAMES)})|{_PUNCTUATION}"
+
+# A run of plain characters, a run of hex escapes, an octal escape or any other backslash pair.
+_TOKEN = r"[^\\]++|(?:\\x..)++|\\[0-7]{1,3}|\\."
 
 
 def is_bytes_literal(text: Column) -> Column:
@@ -30,38 +47,41 @@ def is_bytes_literal(text: Column) -> Column:
     return text.rlike(_WELL_FORMED)
 
 
-def _body(literal: Column) -> Column:
-    return literal.substr(F.lit(3), F.octet_length(literal) - 3)
-
-
 def _token_hex(token: Column) -> Column:
     escaped = F.substring(token, 2, 3)
     octal = F.conv(escaped, 8, 10).cast("int") % 256
-    named = F.translate(escaped, _ESCAPE_LETTERS, _ESCAPED_CHARACTERS)
+    named = F.translate(escaped, _ESCAPE_NAMES, _ESCAPE_VALUES)
     return (
         F.when(~token.startswith("\\"), F.hex(token))
         .when(token.startswith("\\x"), F.replace(token, F.lit("\\x")))
         .when(escaped.rlike("[0-7]"), F.lpad(F.hex(octal), 2, "0"))
-        .when(F.lit(_ESCAPE_LETTERS + "\\'\"").contains(escaped), F.lpad(F.hex(named), 2, "0"))
+        .when(F.lit(_ESCAPE_NAMES).contains(escaped), F.lpad(F.hex(named), 2, "0"))
         .otherwise(F.hex(token))
     )
 
 
 def literal_bytes(literal: Column) -> Column:
-    """The bytes of a literal that is known to be well-formed."""
-    tokens = F.regexp_extract_all(_body(literal), F.lit(_TOKEN), 0)
+    """The bytes of a well-formed literal."""
+    body = literal.substr(F.lit(3), F.octet_length(literal) - 3)
+    tokens = F.regexp_extract_all(body, F.lit(_TOKEN), 0)
     return F.unhex(F.array_join(F.transform(tokens, _token_hex), ""))
 
 
-def literal_id(literal: Column) -> Column:
-    """The letters and digits of a literal that is known to be well-formed; empty if none.
+def without_noise(literal: Column) -> Column:
+    """The first step of ``literal_id``, which callers keep in a column to compute it only once."""
+    return F.regexp_replace(literal, _NOISE, "")
+
 
-    Escapes almost always stand for bytes that are dropped anyway, so one replacement does the
-    work, and only the few other literals are decoded byte by byte.
+def literal_id(literal: Column, stripped: Column) -> Column:
+    """The letters and digits of a well-formed literal, given it ``without_noise``; null if none.
+
+    Nearly always, that leaves just the prefix and the id. Only a literal with other escapes, which
+    may spell letters, is decoded byte by byte.
     """
     decoded = F.regexp_replace(F.decode(literal_bytes(literal), "ISO-8859-1"), r"\P{Alnum}", "")
-    stripped = F.regexp_replace(_body(literal), r"\\(?:x..|.)|\P{Alnum}", "")
-    return F.when(literal.rlike(_MEANINGFUL_ESCAPE), decoded).otherwise(stripped)
+    return F.when(stripped.contains("\\"), F.nullif(decoded, F.lit(""))).when(
+        stripped != "b", F.substr(stripped, F.lit(2))
+    )
 
 
 def decode_cp866(data: Column) -> Column:

@@ -1,9 +1,13 @@
 """Reading cells that came from CSV files: missing values, numbers and truth values."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, StringType
 
+from loanlens.functions.names import column, quoted
+
 # The spellings of "no value" that exports use besides empty text. Case and spacing matter.
 MISSING_MARKERS = (
     "#N/A",
@@ -30,17 +34,22 @@ _NUMBER = r"\A\s*+[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|(?i:inf(?:ini
 _INTEGER = r"\A\s*+[+-]?\d++\s*+\z"
 
 
-def is_marker(text: Column) -> Column:
-    """Whether text is empty or one of the missing-value markers."""
-    return text.isin("", *MISSING_MARKERS)
+# Each step of an expression is a call into the JVM, so those that most jobs need are built once.
+@cache
+def is_marker(name: str) -> Column:
+    """Whether a text column's cell is empty or one of the missing-value markers."""
+    markers = ", ".join(f"'{marker}'" for marker in ("", *MISSING_MARKERS))
+    return F.expr(f"{quoted(name)} IN ({markers})")
 
 
-def missing_to_null(cell: Column, data_type: DataType, markers: bool = True) -> Column:
-    """The cell, or null where it is NaN or, if ``markers`` is set, a missing-value marker."""
+@cache
+def missing_to_null(name: str, data_type: DataType, markers: bool = True) -> Column:
+    """A column's cell, or null where it is NaN or, if ``markers`` is set, empty or a marker."""
+    cell = column(name)
     if isinstance(data_type, (FloatType, DoubleType)):
         return F.when(~F.isnan(cell), cell)
     if markers and isinstance(data_type, StringType):
-        return F.when(~is_marker(cell), cell)
+        return F.when(~is_marker(name), cell)
     return cell
 
 
@@ -70,13 +79,3 @@ def first_digits(text: Column) -> Column:
 def is_finite(number: Column) -> Column:
     """Whether a double is neither infinite nor NaN, which Spark orders above infinity."""
     return F.abs(number) < float("inf")
-
-
-def sum_or_zero(value: Column | str) -> Column:
-    """An aggregate sum that is 0 instead of null when there is nothing to add."""
-    return F.coalesce(F.sum(value), F.lit(0))
-
-
-def percent(part: Column, whole: Column) -> Column:
-    """100 times part over whole; null when the whole is zero."""
-    return F.try_divide(part * 100.0, whole)

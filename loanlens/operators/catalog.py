@@ -101,7 +101,7 @@ class Catalog:
         return columns.join(guards, COLUMN_KEY, "left").fillna({"rule_count": 0, "rule_names": ""})
 
     def drift(self, description: DataFrame) -> DataFrame:
-        """Whether each column of the described datasets was added, removed, changed or is the same."""
+        """Each column of the described datasets as added, removed, changed or the same."""
         stored = self.entries().join(description, "dataset_name", "left_semi")
         old = stored.select(*COLUMN_KEY, F.struct(*TRAITS).alias("old"))
         new = description.select(*COLUMN_KEY, F.struct(*TRAITS).alias("new"))

@@ -84,7 +84,7 @@ class Cells:
         rows = stack([self._unpivot(name, table, keep) for name, table in tables.items()])
         missing = F.col("is_null") | F.isnan("number")
         if markers:
-            missing = missing | (F.col("text").isNotNull() & is_marker(F.col("text")))
+            missing = missing | (F.col("text").isNotNull() & is_marker("text"))
         self.rows = rows.withColumn("missing", missing)
 
     def _unpivot(self, dataset: str, table: DataFrame, keep: Sequence[str]) -> DataFrame:

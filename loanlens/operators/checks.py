@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loanlens.functions.names import column
 from loanlens.functions.patterns import is_valid_pattern, java_pattern
 from loanlens.functions.values import missing_to_null, to_number, to_truth
 from loanlens.operators.frames import collect_if_small
@@ -120,15 +119,11 @@ def bind_rules(
     types = {name: {each.name: each.dataType for each in tables[name].schema} for name in tables}
     is_valid = cache(partial(is_valid_pattern, rules.sparkSession))
 
-    @cache
-    def value_of(name: str, data_type: T.DataType) -> Column:
-        return missing_to_null(column(name), data_type, markers)
-
     def bind(rule: Row) -> Check:
         data_type = types[rule.dataset_name].get(rule.column_name)
         if data_type is None:
             raise UnusableRule("The dataset has no such column")
-        value = value_of(rule.column_name, data_type)
+        value = missing_to_null(rule.column_name, data_type, markers)
         if rule.rule == NOT_NULL:
             offends = value.isNull()
         elif rule.rule == UNIQUE:

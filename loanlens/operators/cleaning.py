@@ -16,7 +16,7 @@ def nullify_missing(table: DataFrame, markers: bool = True) -> DataFrame:
     """Turn NaN and, if ``markers`` is set, empty text and missing-value markers into null."""
     return table.select(
         [
-            missing_to_null(column(field.name), field.dataType, markers).alias(field.name)
+            missing_to_null(field.name, field.dataType, markers).alias(field.name)
             for field in table.schema
         ]
     )

@@ -13,9 +13,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from loanlens.functions.general import computed_once
 from loanlens.functions.names import normal_header
-from loanlens.functions.values import is_marker
+from loanlens.functions.values import missing_to_null
 from loanlens.operators.cells import compact_text
 from loanlens.operators.profiling import inferred_type, type_evidence
 
@@ -29,7 +31,7 @@ _QUOTED_PARTS = rf'(?s)\A"({_CONTENT})"?(.*)'
 
 def _file_text() -> Column:
     text = F.col("csv_text")
-    return F.when(text.startswith("﻿"), F.substr(text, F.lit(2))).otherwise(text)
+    return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def _unquoted(field: Column) -> Column:
@@ -64,8 +66,7 @@ def split_records(files: DataFrame) -> DataFrame:
     return (
         headed.select("*", records.alias("record_no", "record"))
         .drop("csv_text")
-        # As a generated column the fields are split once, not again in every later filter.
-        .withColumn("fields", F.explode(F.array(_fields(F.col("record")))))
+        .withColumn("fields", computed_once(_fields(F.col("record"))))
         .withColumn("malformed", ~fits.eqNullSafe(True))
     )
 
@@ -83,13 +84,13 @@ def read_columns(files: DataFrame, names: Sequence[str]) -> DataFrame:
     normal = F.transform("header", normal_header)
     positions = F.transform(F.lit(list(names)), lambda name: F.array_position("positions", name))
     located = with_header(files).withColumn("positions", normal).withColumn("positions", positions)
-
-    def cell(index: int) -> Column:
-        text = F.get("fields", F.col("positions")[index].cast("int") - 1)
-        return F.when(~is_marker(text), text)
-
-    cells = [cell(index).alias(name) for index, name in enumerate(names)]
-    return split_records(located).where(_is_data()).select(*files.drop("csv_text").columns, *cells)
+    cells = {
+        name: F.get("fields", F.col("positions")[index].cast("int") - 1)
+        for index, name in enumerate(names)
+    }
+    records = split_records(located).where(_is_data()).withColumns(cells)
+    present = [missing_to_null(name, StringType()).alias(name) for name in names]
+    return records.select(*files.drop("csv_text").columns, *present)
 
 
 def malformed_records(files: DataFrame) -> DataFrame:
@@ -132,12 +133,12 @@ def header_columns(files: DataFrame) -> DataFrame:
 def describe_file_columns(files: DataFrame) -> DataFrame:
     """The type, and whether there are gaps or repeats, of every column of every file."""
     key = ["file_id", "column_no"]
-    text = F.try_element_at("fields", "column_no")
     cells = (
         split_records(files)
         .where(_is_data())
         .withColumn("column_no", F.explode(F.sequence(F.lit(1), F.array_size("header"))))
-        .select(*key, F.when(~is_marker(text), text).alias("text"))
+        .select(*key, F.try_element_at("fields", "column_no").alias("text"))
+        .withColumn("text", missing_to_null("text", StringType()))
         .withColumns(
             {
                 "missing": F.col("text").isNull(),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.names import column
 from loanlens.operators.frames import local_frame, stack_labelled
-from loanlens.operators.ordering import by_column, cuts_below, exact_cuts
+from loanlens.operators.ordering import cuts_below, exact_cuts
 from loanlens.sources.scratch import checkpoint
 
 # Shares are raised to this before their ratio is taken, so an empty bin has a finite weight.
@@ -49,8 +49,11 @@ def measure_drift(
     sides = stack_labelled({"before": baseline, "after": batch}, "side")
     counts = checkpoint(_count_values(sides, categories, numbers))
     cuts = exact_cuts(counts.where("before > 0").withColumnRenamed("before", "count"), 10)
-    decile = by_column({name: cuts_below(F.col("value"), cuts.get(name, [])) for name in numbers})
-    bins = counts.groupBy("column_name", "label", decile).agg(
+    deciles = [
+        F.when(F.col("column_name") == name, cuts_below(F.col("value"), cuts.get(name, [])))
+        for name in numbers
+    ]
+    bins = counts.groupBy("column_name", "label", *deciles).agg(
         F.sum("before").alias("before"), F.sum("after").alias("after")
     )
     sizes = counts.groupBy("column_name").agg(

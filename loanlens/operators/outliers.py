@@ -1,14 +1,14 @@
 """Trimming outliers until none remain, to find the range of a column's usual values."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from loanlens.functions.general import constant
 from loanlens.functions.values import is_finite
 from loanlens.operators.frames import local_frame
-from loanlens.operators.ordering import by_column
 from loanlens.sources.scratch import checkpoint
 
 # Moments are trusted once the spread is at least this part of the distance to their centre.
@@ -33,21 +33,18 @@ class _Window:
 
 
 def _measure(counts: DataFrame, windows: dict[str, _Window]) -> list[Row]:
-    settings = by_column(
-        {name: F.lit([w.low, w.high, w.centre / w.unit, w.unit]) for name, w in windows.items()}
+    settings = constant(
+        {name: {**asdict(window), "unit": window.unit} for name, window in windows.items()},
+        "map<string, struct<low: double, high: double, centre: double, unit: double>>",
     )
-    low, high, centre, unit = (F.col("settings")[index] for index in range(4))
-    value, count = F.col("value"), F.col("count")
-    scaled = value / unit - centre
-    remaining = counts.withColumn("settings", settings).where(value.between(low, high))
-    moments = remaining.groupBy("column_name").agg(
-        F.min(value).alias("least"),
-        F.max(value).alias("greatest"),
-        F.sum(count).alias("size"),
-        (F.sum(count * scaled) / F.sum(count)).alias("first"),
-        (F.sum(count * scaled * scaled) / F.sum(count)).alias("second"),
+    remaining = (
+        counts.withColumn("window", settings[F.col("column_name")])
+        .where("value BETWEEN window.low AND window.high")
+        .selectExpr("*", "value / window.unit - window.centre / window.unit AS scaled")
     )
-    return moments.collect()
+    moments = ["sum(count * scaled) / sum(count)", "sum(count * scaled * scaled) / sum(count)"]
+    measures = [F.min("value"), F.max("value"), F.sum("count"), *map(F.expr, moments)]
+    return remaining.groupBy("column_name").agg(*measures).collect()
 
 
 def trim_outliers(counts: DataFrame, columns: list[str], deviations: float) -> DataFrame:
@@ -77,7 +74,8 @@ def trim_outliers(counts: DataFrame, columns: list[str], deviations: float) -> D
             spread = math.sqrt(max(second - first * first, 0.0))
             reach = deviations * spread * window.unit
             fitted = _Window(least, greatest, mean)
-            if least < greatest and spread <= _MIN_RELATIVE_SPREAD * abs(first) and fitted != window:
+            is_imprecise = least < greatest and spread <= _MIN_RELATIVE_SPREAD * abs(first)
+            if is_imprecise and fitted != window:
                 windows[name] = fitted
             elif least < mean - reach or greatest > mean + reach:
                 windows[name] = _Window(max(least, mean - reach), min(greatest, mean + reach), mean)

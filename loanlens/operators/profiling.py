@@ -121,7 +121,7 @@ def describe_columns(tables: Mapping[str, DataFrame], raw: bool = True) -> DataF
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Row, missing and exact distinct counts, uniqueness and range of typed columns, in one scan."""
+    """Row, missing and exact distinct counts, uniqueness and range of typed columns."""
     cells = Cells(tables, markers=False)
     missing, count = F.col("missing"), F.col("count")
     number = F.when(~missing, F.col("number"))

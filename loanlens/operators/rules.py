@@ -18,13 +18,12 @@ BETWEEN = "expect_column_values_to_be_between"
 MATCH = "expect_column_values_to_match_regex"
 PLAIN_TEXT_PATTERN = r"^[A-Za-z0-9_\s]*$"
 
-RULE_KINDS = (NOT_NULL, UNIQUE, BETWEEN, MATCH)
 COLUMN_KEY = ["dataset_name", "column_name"]
 RULE_KEY = [*COLUMN_KEY, "rule"]
 
 
 def _proposals(declared_unique: Collection[str] = ()) -> Column:
-    """The rules that a row of ``describe_columns`` supports, as an array in ``RULE_KINDS`` order."""
+    """The rules that a row of ``describe_columns`` supports, as an array."""
     absent = F.lit(None).cast("string")
 
     def rule(kind: str, **parameters: Column) -> Column:

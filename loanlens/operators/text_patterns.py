@@ -16,8 +16,8 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanlens.functions.general import sum_or_zero
 from loanlens.functions.patterns import java_pattern
-from loanlens.functions.values import sum_or_zero
 from loanlens.operators.cells import Cells
 from loanlens.operators.frames import local_frame
 from loanlens.operators.ordering import top_per_group
@@ -47,9 +47,11 @@ def _count_masks(cells: Cells, seed: int) -> DataFrame:
     for symbol, members in _CLASSES.items():
         mask = F.regexp_replace(mask, f"[{members}]", symbol)
     split = cells.present().withColumn("held_out", F.rand(seed) < HELD_OUT_SHARE)
-    return split.groupBy("column_id", mask.alias("mask")).agg(
+    texts = split.groupBy("column_id", "text").agg(
         F.count_if(~F.col("held_out")).alias("learned"), F.count_if("held_out").alias("held_out")
     )
+    # Masking is the costly step, so it is done once per different text; a mask may repeat.
+    return texts.select("column_id", mask.alias("mask"), "learned", "held_out")
 
 
 def _spelled(symbol: str) -> str:

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from loanlens.functions.general import computed_once, constant, labels_where, percent, sum_or_zero
 from loanlens.functions.names import column
-from loanlens.functions.values import percent, sum_or_zero
 from loanlens.operators.cells import Cells
 from loanlens.operators.checks import Check, bind_rules
 from loanlens.operators.frames import local_frame, stack
@@ -24,15 +24,10 @@ def _one_row_per_check(
     totals: DataFrame, dataset: str, checks: Sequence[Check], by: Sequence[str]
 ) -> DataFrame:
     """Unpack ``figures``, an array that holds the three counts of each check or null."""
-    at = F.col("position")
+    names = [[dataset, check.column_name, check.rule, check.error] for check in checks]
+    label = constant(names, "array<array<string>>")[F.col("position")]
     return totals.select(*by, F.posexplode("figures").alias("position", "figures")).select(
-        *by,
-        F.lit(dataset).alias("dataset_name"),
-        *(
-            F.lit([getattr(check, name) for check in checks]).cast("array<string>")[at].alias(name)
-            for name in ("column_name", "rule", "error")
-        ),
-        *(F.col("figures")[index].alias(name) for index, name in enumerate(_FIGURES)),
+        *by, label.alias("label"), "figures"
     )
 
 
@@ -88,7 +83,13 @@ def validate(
             totals = _count_repeats(tables[name], unique, by)
             parts.append(_one_row_per_check(totals, name, unique, by))
     unexpected = F.col("unexpected_count")
-    return stack(parts).select(
+    unpacked = {
+        name: F.col(array)[index]
+        for array, names in (("label", [*RULE_KEY, "error"]), ("figures", _FIGURES))
+        for index, name in enumerate(names)
+    }
+    results = stack(parts).withColumns(unpacked)
+    return results.select(
         *by,
         *RULE_KEY,
         unexpected.eqNullSafe(0).alias("success"),
@@ -140,34 +141,23 @@ def repeated_values(table: DataFrame, check: Check, by: Sequence[str] = ()) -> D
     return values.groupBy(*by, "value").count().where("count > 1")
 
 
-def _offending_cells(table: DataFrame, checks: Sequence[Check]) -> Iterable[DataFrame]:
-    def cell(check: Check, value: Column, count: Column) -> Column:
-        is_numeric = isinstance(table.schema[check.column_name].dataType, NumericType)
-        return F.struct(
-            F.lit(check.column_name).alias("column_name"),
-            F.lit(check.rule).alias("rule"),
-            (F.lit(None) if is_numeric else value).cast("string").alias("value_text"),
-            (value if is_numeric else F.lit(None)).cast("double").alias("value_number"),
-            count.cast("bigint").alias("count"),
-        )
-
-    cells = [
-        cell(check, column(check.column_name), check.offends)
-        for check in checks
-        if check.is_row_level and check.rule != NOT_NULL
-    ]
-    if cells:
-        yield table.select(F.inline(F.array(*cells))).where("count > 0")
-    for check in checks:
-        if check.is_uniqueness:
-            repeated = cell(check, F.col("value"), F.col("count"))
-            yield repeated_values(table, check).select(F.inline(F.array(repeated)))
+def _smallest_offenders(table: DataFrame, check: Check, size: int) -> DataFrame:
+    """A sort with a limit keeps only ``size`` rows per task, however many offend."""
+    if check.is_uniqueness:
+        offenders = repeated_values(table, check)
+    else:
+        offenders = table.where(check.offends).select(check.value, F.lit(1)).toDF("value", "count")
+    is_numeric = isinstance(offenders.schema["value"].dataType, NumericType)
+    slot, kind = ("value_number", "double") if is_numeric else ("value_text", "string")
+    smallest = offenders.orderBy("value").limit(size)
+    return smallest.select(F.col("value").cast(kind).alias(slot), "count")
 
 
 def offending_examples(tables: Mapping[str, DataFrame], rules: DataFrame, size: int) -> DataFrame:
     """The ``size`` smallest offending cells of each unique, range and pattern rule.
 
-    Taking the smallest instead of the first makes the examples independent of row order.
+    Taking the smallest instead of the first makes the examples independent of row order. Each
+    rule reads just its own column, so this is meant for columnar tables.
     """
     none = local_frame(
         rules.sparkSession,
@@ -176,14 +166,16 @@ def offending_examples(tables: Mapping[str, DataFrame], rules: DataFrame, size:
         " value_text string, value_number double, count bigint",
     )
     found = [
-        cells.withColumn("dataset_name", F.lit(name))
+        _smallest_offenders(tables[name], check, size).withColumns(
+            dict(zip(RULE_KEY, map(F.lit, (name, check.column_name, check.rule))))
+        )
         for name, checks in bind_rules(rules, tables).items()
-        for cells in _offending_cells(tables[name], checks)
+        for check in checks
+        if check.error is None and check.rule != NOT_NULL
     ]
-    order = ["value_text", "value_number"]
-    smallest = top_per_group(stack([none, *found]), RULE_KEY, order, size, "value_no")
     copies = F.sequence(F.lit(1), F.least("count", F.lit(size)))
-    repeated = smallest.withColumn("copy_no", F.explode(copies))
+    repeated = stack([none, *found]).withColumn("copy_no", F.explode(copies))
+    order = ["value_text", "value_number"]
     examples = top_per_group(repeated, RULE_KEY, order, size, "sample_no")
     return examples.select(*RULE_KEY, "sample_no", *order)
 
@@ -194,14 +186,14 @@ def with_broken_rules(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
     The repeated values of a column are stored first. Their size is then known, so Spark can
     broadcast a short list instead of shuffling the whole table.
     """
-    flagged, labels = table, []
+    flagged, offences = table, []
     for index, check in enumerate(sorted(checks, key=lambda check: check.label)):
         if check.is_uniqueness:
             key, count = f"_value_{index}", f"_count_{index}"
             repeats = materialize(repeated_values(table, check).toDF(key, count), "repeats")
             flagged = salted_join(flagged.withColumn(key, check.value), repeats, [key], "left")
-            labels.append(F.when(F.col(count).isNotNull(), check.label))
+            offences.append((check.label, F.col(count).isNotNull()))
         elif check.is_row_level:
-            labels.append(F.when(check.offends, check.label))
-    broken = F.array_compact(F.array(*labels).cast("array<string>"))
+            offences.append((check.label, check.offends))
+    broken = computed_once(labels_where(offences))
     return flagged.select(*map(column, table.columns), broken.alias("broken_rules"))

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.customer_ids import is_bytes_literal, literal_bytes, literal_id
+from loanlens.functions.customer_ids import is_bytes_literal, literal_bytes
 from loanlens.operators.components import connected_components
 from loanlens.operators.joins import salted_join, with_group_values
-from loanlens.plans.cleaning.tables import LOAN_COLUMNS
+from loanlens.plans.cleaning.tables import LOAN_COLUMNS, decode_customer_ids
 from loanlens.plans.reports.totals import borrower_key
 from loanlens.sources.scratch import materialize
 
@@ -17,10 +17,9 @@ def id_collisions(raw_customers: DataFrame, loans: DataFrame) -> DataFrame:
     Ids without any letter or digit count as one id, shown as empty text.
     """
     raw_id = F.col("customer_id")
-    decoded = raw_customers.where(is_bytes_literal(raw_id)).select(
-        literal_id(raw_id).alias("borrower"), literal_bytes(raw_id).alias("bytes")
-    )
-    ids = decoded.groupBy("borrower").agg(
+    literals = raw_customers.where(is_bytes_literal(raw_id))
+    decoded = decode_customer_ids(literals.withColumn("bytes", literal_bytes(raw_id)))
+    ids = decoded.groupBy(borrower_key()).agg(
         F.count_distinct("bytes").alias("byte_strings"), F.count("*").alias("customer_rows")
     )
     affected = loans.groupBy(borrower_key()).agg(F.count("*").alias("loan_rows"))

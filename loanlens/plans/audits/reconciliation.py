@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.values import sum_or_zero
+from loanlens.functions.general import sum_or_zero
 from loanlens.operators.cleaning import has_keys, with_keys
 from loanlens.operators.frames import stack, stack_labelled
 from loanlens.plans.cleaning.tables import LoanBook

@@ -7,7 +7,8 @@ WITH raw_ids AS (
     UNION SELECT cell FROM upload_cells WHERE normal_name = 'customer_id'
 ),
 literals AS (
-    SELECT raw_id, regexp_extract_all(raw_id[3:-2], '\\x..|\\[0-7]{1,3}|\\[\\''"abfnrtv]|.') AS tokens
+    SELECT raw_id,
+        regexp_extract_all(raw_id[3:-2], '\\x..|\\[0-7]{1,3}|\\[\\''"abfnrtv]|.') AS tokens
     FROM raw_ids
     WHERE regexp_full_match(raw_id, '[\x01-\x09\x0b\x0c\x0e-\x7f]*')
       AND (regexp_full_match(raw_id, 'b''([^\\'']|\\x[[:xdigit:]]{2}|\\[^x])*''')
@@ -26,6 +27,5 @@ decoded AS (
     FROM literals
 )
 SELECT raw_id, bytes,
-    nullif(regexp_replace(array_to_string([chr(b) FOR b IN bytes], ''), '[^A-Za-z0-9]', '', 'g'), '')
-        AS clean_id
+    nullif(array_to_string([chr(b) FOR b IN bytes IF chr(b) ~ '[A-Za-z0-9]'], ''), '') AS clean_id
 FROM decoded

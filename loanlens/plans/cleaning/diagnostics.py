@@ -6,31 +6,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.datasets import CUSTOMERS, LOANS
-from loanlens.functions.customer_ids import (
-    decode_cp866,
-    is_bytes_literal,
-    literal_bytes,
-    literal_id,
-)
+from loanlens.functions.customer_ids import decode_cp866, is_bytes_literal, literal_bytes
 from loanlens.functions.values import first_digits, is_marker, to_number
 from loanlens.operators.frames import stack, stack_labelled
+from loanlens.plans.cleaning.tables import decode_customer_ids
 
 
 def id_crosswalk(*raw_tables: DataFrame) -> DataFrame:
     """Each different raw customer id with its bytes, their text and the cleaned id."""
-    raw_id, well_formed = F.col("raw_id"), F.col("well_formed")
-    ids = stack(table.select(F.col("customer_id").alias("raw_id")) for table in raw_tables)
+    raw_id, literal = F.col("raw_id"), F.col("customer_id")
+    ids = stack(table.select(literal.alias("raw_id")) for table in raw_tables)
     return (
-        ids.where(~is_marker(raw_id))
+        ids.where(~is_marker("raw_id"))
         .distinct()
-        .withColumn("well_formed", is_bytes_literal(raw_id))
-        .withColumn("bytes", F.when(well_formed, literal_bytes(raw_id)))
+        .withColumn("customer_id", F.when(is_bytes_literal(raw_id), raw_id))
+        .withColumn("bytes", literal_bytes(literal))
+        .transform(decode_customer_ids)
         .select(
             raw_id,
-            well_formed,
-            F.lower(F.hex("bytes")).alias("bytes_hex"),
+            F.isnotnull("bytes").alias("well_formed"),
+            F.translate(F.hex("bytes"), "ABCDEF", "abcdef").alias("bytes_hex"),
             decode_cp866(F.col("bytes")).alias("decoded_text"),
-            F.nullif(F.when(well_formed, literal_id(raw_id)), F.lit("")).alias("customer_id"),
+            "customer_id",
         )
     )
 
@@ -42,7 +39,7 @@ def number_spellings(raw_customers: DataFrame, raw_loans: DataFrame) -> DataFram
         table.unpivot([], names, "column_name", "cell_text")
         for table, names in ((raw_customers, ["annual_inc"]), (raw_loans, ["int_rate", "term"]))
     )
-    spellings = cells.where(~is_marker(text)).groupBy("column_name", "cell_text")
+    spellings = cells.where(~is_marker("cell_text")).groupBy("column_name", "cell_text")
     return spellings.agg(
         to_number(text).alias("number_value"),
         first_digits(text).alias("first_digits"),
@@ -51,7 +48,7 @@ def number_spellings(raw_customers: DataFrame, raw_loans: DataFrame) -> DataFram
 
 
 def _is_missing(name: str) -> Column:
-    return F.col(name).isNull() | is_marker(F.col(name))
+    return F.col(name).isNull() | is_marker(name)
 
 
 def _account(
@@ -73,10 +70,11 @@ def _account(
         F.count_if(kept & ~_is_missing(name) & read(F.col(name)).isNull())
         for name, read in numbers.items()
     )
-    return raw.withColumn("fate", fate).agg(
+    judged = raw.withColumn("fate", fate).withColumn("customer_id", F.when(kept, raw_id))
+    return decode_customer_ids(judged).agg(
         F.count("*").alias("rows_in"),
         *(F.count_if(F.col("fate") == name).alias(name) for name in fates),
-        F.count_if(F.when(kept, literal_id(raw_id) == "")).alias("emptied_ids"),
+        F.count_if(kept & F.isnull("customer_id")).alias("emptied_ids"),
         unreadable.alias("unreadable_numbers"),
         F.count_if(kept & is_filled).alias("filled_unknown"),
     )

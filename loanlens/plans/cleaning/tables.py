@@ -6,16 +6,16 @@ not know pass through. It needs no shuffle, so it works on streams as well.
 """
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import cache, cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.datasets import BOOKINGS, CUSTOMERS, LOANS, PURPOSES, STATES, YEAR_TOTALS, Dataset
-from loanlens.functions.customer_ids import is_bytes_literal, literal_id
+from loanlens.functions.customer_ids import is_bytes_literal, literal_id, without_noise
 from loanlens.functions.formats import or_unknown
 from loanlens.functions.values import first_digits, to_number
-from loanlens.operators.cleaning import normalize_names, nullify_missing, with_keys
+from loanlens.operators.cleaning import has_keys, normalize_names, nullify_missing
 from loanlens.sources.snapshot import read_table
 
 LOAN_COLUMNS = [
@@ -23,14 +23,27 @@ LOAN_COLUMNS = [
 ]
 
 
+@cache
+def _id_steps() -> tuple[Column, Column]:
+    literal = F.col("customer_id")
+    return without_noise(literal), literal_id(literal, F.col("_stripped"))
+
+
+def decode_customer_ids(rows: DataFrame) -> DataFrame:
+    """Replace ``customer_id``, a well-formed literal or null, by its letters and digits."""
+    stripped, decoded = _id_steps()
+    prepared = rows.withColumn("_stripped", stripped)
+    return prepared.withColumn("customer_id", decoded).drop("_stripped")
+
+
 def _tidy(rows: DataFrame, dataset: Dataset) -> DataFrame:
     return nullify_missing(rows.drop(*dataset.dropped)).withColumnsRenamed(dict(dataset.renames))
 
 
 def _with_borrower_ids(raw: DataFrame, dataset: Dataset, *required: str) -> DataFrame:
-    raw_id = F.col("customer_id")
-    kept = with_keys(normalize_names(raw), required).where(is_bytes_literal(raw_id))
-    return _tidy(kept, dataset).withColumn("customer_id", F.nullif(literal_id(raw_id), F.lit("")))
+    kept = normalize_names(raw).where(has_keys(required) & is_bytes_literal(F.col("customer_id")))
+    # Missing cells are settled first, because a decoded id may happen to read "NA" or "null".
+    return decode_customer_ids(_tidy(kept, dataset))
 
 
 def clean_customer_rows(raw: DataFrame) -> DataFrame:

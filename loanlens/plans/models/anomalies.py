@@ -7,7 +7,6 @@ under the book's correlation than if the two were unrelated: the negative log de
 Gaussian copula. A large loan is no anomaly, and nor is a small income, but the two together are.
 """
 
-import json
 import math
 from dataclasses import dataclass
 from itertools import combinations, pairwise
@@ -17,6 +16,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanlens.functions.general import constant
 from loanlens.functions.values import is_finite
 from loanlens.operators.frames import stack_labelled
 from loanlens.operators.ordering import with_running_total
@@ -63,7 +63,7 @@ def _with_normal_scores(rows: DataFrame, scales: dict[str, _Scale]) -> DataFrame
             rows = rows.withColumn(f"z_{name}", F.lit(None).cast("double"))
             continue
         bucketizer = Bucketizer(splits=boundaries, inputCol=name, outputCol="bucket")
-        score = F.from_json(F.lit(json.dumps(scores)), "array<double>")[F.col("bucket").cast("int")]
+        score = constant(scores, "array<double>")[F.col("bucket").cast("int")]
         rows = bucketizer.transform(rows).withColumn(f"z_{name}", score).drop("bucket")
     return rows
 

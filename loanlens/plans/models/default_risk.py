@@ -2,16 +2,18 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.loans import risk_class
 from loanlens.operators.frames import local_frame
 from loanlens.plans.models.features import (
-    FeatureEncoder,
+    category_features,
     clipped,
+    examples,
+    linear_score,
     log_of_positive,
+    number_features,
     plausible_rate,
     with_borrower,
 )
@@ -64,11 +66,13 @@ def score_default_risk(
     if high in (0, size):
         return rows.select(*_REPORTED, F.lit((high + 1) / (size + 2)).alias("risk_probability"))
 
-    encoded = FeatureEncoder.fit(training, list(numbers), _CATEGORIES).encode(rows)
+    features = number_features(training, list(numbers))
+    features += category_features(training, _CATEGORIES, high / size)
     learner = LogisticRegression(regParam=_PRIOR_ROWS / size, tol=1e-5)
-    scored = learner.fit(_labelled(encoded, "train")).transform(encoded)
-    chance = clipped(vector_to_array("probability")[1], _LEAST_PROBABILITY, 1 - _LEAST_PROBABILITY)
-    return scored.select(*_REPORTED, chance.alias("risk_probability"))
+    model = learner.fit(examples(training, features))
+    odds_against = F.exp(-linear_score(features, model.coefficients.tolist(), model.intercept))
+    chance = clipped(1 / (1 + odds_against), _LEAST_PROBABILITY, 1 - _LEAST_PROBABILITY)
+    return rows.select(*_REPORTED, chance.alias("risk_probability"))
 
 
 def evaluate_on_test_loans(scores: DataFrame) -> DataFrame:

@@ -1,19 +1,21 @@
-"""Turning dirty loan and borrower columns into feature vectors, one for every row."""
+"""Turning dirty loan and borrower columns into numeric features for every row."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanlens.functions.general import constant
 from loanlens.functions.values import is_finite
 from loanlens.operators.joins import salted_join
 from loanlens.operators.ordering import latest_per_key, top_per_group
 
-# A category gets an indicator if it is among its column's commonest and has this many rows.
-MAX_CATEGORIES = 40
-MIN_CATEGORY_ROWS = 5
+# A column's commonest categories get an effect of their own; the rest count as average.
+MAX_CATEGORIES = 50
+
+# An effect is shrunk as if its category also had this many average rows.
+SMOOTHING_ROWS = 20
 
 
 def with_borrower(loans: DataFrame, customers: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -42,40 +44,46 @@ def clipped(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
-@dataclass(frozen=True)
-class FeatureEncoder:
-    """What was learned about the feature columns from the training rows.
+def number_features(training: DataFrame, names: Sequence[str]) -> list[Column]:
+    """Two features per column: its value, and whether it is null and so replaced by the median.
 
-    Attributes:
-        numbers: The 1st, 50th and 99th percentile of each numeric column. Values are clipped to
-            the outer two, so entry errors have no leverage, and nulls take the median.
-        categories: The column and value of each indicator. Rarer values share none.
+    Values are clipped to the training rows' 1st and 99th percentile, so that entry errors have no
+    leverage.
     """
-
-    numbers: dict[str, list[float]]
-    categories: list[tuple[str, str]]
-
-    @classmethod
-    def fit(
-        cls, rows: DataFrame, numbers: Sequence[str], categories: Sequence[str]
-    ) -> "FeatureEncoder":
-        """Learn percentiles and common categories from the training rows."""
-        percentiles = rows.approxQuantile(list(numbers), [0.01, 0.5, 0.99], 0.002)
-        labels = rows.select([F.col(name).cast("string") for name in categories])
-        counts = labels.unpivot([], None, "name", "label").dropna().groupBy("name", "label").count()
-        common = counts.where(F.col("count") >= MIN_CATEGORY_ROWS)
-        top = top_per_group(common, ["name"], [F.desc("count"), "label"], MAX_CATEGORIES, "rank")
-        return cls(
-            {name: found or [0.0, 0.0, 0.0] for name, found in zip(numbers, percentiles)},
-            sorted((row.name, row.label) for row in top.collect()),
-        )
-
-    def encode(self, rows: DataFrame) -> DataFrame:
-        """Add the vector column ``features``."""
-        values = []
-        for name, (low, median, high) in self.numbers.items():
-            values.append(clipped(F.coalesce(name, F.lit(median)), low, high))
-            values.append(F.isnull(name).cast("double"))
-        labels = {name: F.col(name).cast("string") for name in dict(self.categories)}
-        values += [labels[name].eqNullSafe(label).cast("double") for name, label in self.categories]
-        return rows.withColumn("features", array_to_vector(F.array(*values)))
+    features = []
+    for name, found in zip(names, training.approxQuantile(list(names), [0.01, 0.5, 0.99], 0.002)):
+        low, median, high = found or (0.0, 0.0, 0.0)
+        features.append(clipped(F.coalesce(name, F.lit(median)), low, high))
+        features.append(F.isnull(name).cast("double"))
+    return features
+
+
+def category_features(training: DataFrame, names: Sequence[str], mean_label: float) -> list[Column]:
+    """One feature per column: how far the mean ``label`` of a row's category lies from average."""
+    as_text = [F.col(name).cast("string") for name in names]
+    effect = F.sum(F.col("label") - mean_label) / (F.count("*") + SMOOTHING_ROWS)
+    categories = (
+        training.select("label", *as_text)
+        .unpivot("label", None, "name", "category")
+        .where(F.col("category").isNotNull())
+        .groupBy("name", "category")
+        .agg(F.count("*").alias("size"), effect.alias("effect"))
+    )
+    top = top_per_group(categories, ["name"], [F.desc("size"), "category"], MAX_CATEGORIES, "rank")
+    effects: dict[str, dict[str, float]] = {name: {} for name in names}
+    for row in top.collect():
+        effects[row.name][row.category] = row.effect
+    return [
+        F.coalesce(constant(effects[name], "map<string, double>")[category], F.lit(0.0))
+        for name, category in zip(names, as_text)
+    ]
+
+
+def examples(training: DataFrame, features: Sequence[Column]) -> DataFrame:
+    """The ``label`` and ``features`` vector of each row, as Spark's learners take them."""
+    return training.select("label", array_to_vector(F.array(*features)).alias("features"))
+
+
+def linear_score(features: Sequence[Column], weights: Sequence[float], intercept: float) -> Column:
+    """A fitted linear model as plain arithmetic, which is far cheaper than building vectors."""
+    return sum((feature * weight for feature, weight in zip(features, weights)), F.lit(intercept))

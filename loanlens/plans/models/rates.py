@@ -1,14 +1,17 @@
 """Estimating the interest rates that cleaning could not read."""
 
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.operators.joins import salted_join
 from loanlens.plans.models.features import (
-    FeatureEncoder,
+    category_features,
     clipped,
+    examples,
+    linear_score,
     log_of_positive,
+    number_features,
     plausible_rate,
     with_borrower,
 )
@@ -17,22 +20,20 @@ from loanlens.sources.scratch import materialize
 _BORROWER = ["annual_income", "home_ownership", "verification_status"]
 _CATEGORIES = ["loan_term", "purpose", "issue_year", "home_ownership", "verification_status"]
 
-# Just enough of a ridge to keep the equations solvable when indicators coincide.
+# Just enough of a ridge to keep the equations solvable when features coincide.
 _RIDGE = 1e-6
 
 
 def _with_predictions(rows: DataFrame, numbers: list[str]) -> DataFrame:
-    is_fitted = F.col("label").isNotNull()
-    fitted = rows.where(is_fitted)
+    fitted = rows.where(F.col("label").isNotNull())
     low, overall, high = fitted.agg(F.min("label"), F.avg("label"), F.max("label")).first()
     if low == high:
         return rows.withColumn("predicted_rate", F.lit(low or 0.0))
 
-    encoded = FeatureEncoder.fit(fitted, numbers, _CATEGORIES).encode(rows)
-    model = LinearRegression(solver="normal", regParam=_RIDGE).fit(encoded.where(is_fitted))
-    regressed = model.transform(encoded).withColumn(
-        "predicted_rate", clipped(F.col("prediction"), low, high)
-    )
+    features = number_features(fitted, numbers) + category_features(fitted, _CATEGORIES, overall)
+    model = GeneralizedLinearRegression(regParam=_RIDGE).fit(examples(fitted, features))
+    prediction = linear_score(features, model.coefficients.tolist(), model.intercept)
+    regressed = rows.withColumn("predicted_rate", clipped(prediction, low, high))
     term_means = fitted.groupBy("loan_term").agg(F.avg("label").alias("predicted_rate"))
     by_term = salted_join(rows, materialize(term_means, "term-means"), ["loan_term"], "left")
     error = F.avg(F.abs(F.col("predicted_rate") - F.col("label")))

@@ -11,7 +11,8 @@ placed AS (
 SELECT CASE grouping(region, sub_region, state)
         WHEN 0 THEN 'state' WHEN 1 THEN 'sub_region' WHEN 3 THEN 'region' ELSE 'total'
     END AS geo_level,
-    region, sub_region, state, count(*) AS pair_count, coalesce(sum(loan_amount), 0) AS total_amount,
+    region, sub_region, state, count(*) AS pair_count,
+    coalesce(sum(loan_amount), 0) AS total_amount,
     avg(interest_rate) AS mean_rate, avg(loan_term) AS mean_term
 FROM placed
 GROUP BY ROLLUP (region, sub_region, state)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions import formats
-from loanlens.functions.values import sum_or_zero
+from loanlens.functions.general import sum_or_zero
 from loanlens.operators.cleaning import with_keys
 from loanlens.operators.frames import stack_labelled
 from loanlens.plans.cleaning.tables import LoanBook

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.formats import UNKNOWN
+from loanlens.functions.general import sum_or_zero
 from loanlens.functions.loans import approval_class, is_high_risk, loan_return, risk_class
-from loanlens.functions.values import sum_or_zero
 from loanlens.operators.cleaning import with_keys
 from loanlens.operators.joins import salted_join
 from loanlens.operators.ordering import cuts_below, exact_cuts, number_counts, top_per_group

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanlens.functions.general import labels_where
 from loanlens.functions.names import column
 from loanlens.operators.frames import local_frame
 from loanlens.operators.ordering import with_running_total
@@ -47,8 +48,7 @@ def load_typed_table(
     of the columns at fault. Returns each column's declared type and its counts as stored.
     """
     texts = [text for text, kind in rows.dtypes if kind == "string"]
-    faults = [F.when(F.length(column(text)) > VARCHAR_LENGTH, text) for text in texts]
-    at_fault = F.array_compact(F.array(*faults).cast("array<string>"))
+    at_fault = labels_where((text, F.length(column(text)) > VARCHAR_LENGTH) for text in texts)
     flagged = materialize(rows.withColumn("too_long", at_fault), name)
     fits = F.array_size("too_long") == 0
     set_aside = rejects.replace(f"{name}_too_long", flagged.where(~fits))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlens.functions.general import sum_or_zero
 from loanlens.functions.loans import DEFAULTED_STATUSES
-from loanlens.functions.values import sum_or_zero
 from loanlens.operators.markov import reach_probability
 from loanlens.operators.sequences import Timeline
 

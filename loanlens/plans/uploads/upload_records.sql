@@ -2,7 +2,8 @@
 WITH scanned AS (
     SELECT file_id, regexp_extract_all(
         regexp_replace(csv_text, '^\x{feff}', '') || chr(10),
-        '"(?:[^"]|"")*(?:$|"(?:[^",\r\n][^,\r\n]*)?[,\r\n])|(?:[^",\r\n][^,\r\n]*)?[,\r\n]') AS tokens
+        '"(?:[^"]|"")*(?:$|"(?:[^",\r\n][^,\r\n]*)?[,\r\n])|(?:[^",\r\n][^,\r\n]*)?[,\r\n]'
+    ) AS tokens
     FROM landing_files
 ),
 tokens AS (

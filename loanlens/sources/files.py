@@ -13,12 +13,12 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._context = spark.sparkContext
-        self._hadoop = self._context._jvm.org.apache.hadoop.fs
+        self._path_class = getattr(self._context._jvm, "org.apache.hadoop.fs.Path")
         self._settings = self._context._jsc.hadoopConfiguration()
-        self._system = self._hadoop.Path(path).getFileSystem(self._settings)
+        self._system = self._path_class(path).getFileSystem(self._settings)
 
     def _child(self, name: str):
-        return self._hadoop.Path(f"{self.path}/{name}")
+        return self._path_class(f"{self.path}/{name}")
 
     def has(self, name: str) -> bool:
         """Whether a file or folder of that name exists."""
@@ -31,6 +31,10 @@ class Folder:
         entries = self._system.listStatus(self._child(subfolder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files under a subfolder."""
+        return self._system.getContentSummary(self._child(name)).getLength()
+
     def touch(self, name: str) -> None:
         """Create an empty file, which appears whole or not at all even on an object store."""
         self._system.create(self._child(name)).close()
@@ -40,9 +44,10 @@ class Folder:
         paths = self._child(source), self._child(target)
         if self._system.rename(*paths):
             return
-        options = self._context._gateway.new_array(self._hadoop.Options.Rename, 1)
-        options[0] = self._hadoop.Options.Rename.OVERWRITE
-        context = self._hadoop.FileContext.getFileContext(self._system.getUri(), self._settings)
+        hadoop = self._context._jvm.org.apache.hadoop.fs
+        options = self._context._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._system.getUri(), self._settings)
         context.rename(*paths, options)
 
     @contextmanager

@@ -5,15 +5,35 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.datasets import DATASETS, TABLE_SCHEMAS
+from loanlens.sources.files import Folder
 
 # A stream works off a backlog in batches of this size, so a stop loses little work.
 MAX_BATCH_BYTES = 256 * 2**30
 
+# A task is worth starting for this much Parquet, and no table beyond the limit is reshuffled.
+_BYTES_PER_TASK = 2**19
+_SPREAD_LIMIT = 2**30
+
+
+def _spread(table: DataFrame, folder: Folder, file_name: str) -> DataFrame:
+    """Share out a modest table that is stored in too few pieces to keep the cores busy.
+
+    Its files are typically one row group each, which a single task must read, while decoding the
+    rows costs far more than moving them. Any table of real size is scanned as it is.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    worthwhile = 4 * len(table.inputFiles())
+    if not 0 < worthwhile <= cores or (size := folder.size(file_name)) > _SPREAD_LIMIT:
+        return table
+    tasks = min(cores, size // _BYTES_PER_TASK)
+    return table.repartition(tasks, "_metadata.row_index") if tasks >= worthwhile else table
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table, with its declared schema if it has one."""
     reader = spark.read.schema(TABLE_SCHEMAS[name]) if name in TABLE_SCHEMAS else spark.read
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    file_name = f"{name}.parquet"
+    return _spread(reader.parquet(f"{data_dir}/{file_name}"), Folder(spark, data_dir), file_name)
 
 
 def read_tables(

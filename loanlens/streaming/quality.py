@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loanlens.functions.general import labels_where
 from loanlens.functions.names import column
 from loanlens.operators.cells import Cells
 from loanlens.operators.checks import Check
@@ -44,10 +45,10 @@ def _value_name(check: Check) -> str:
 
 def _evidence(records: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """All that a verdict needs of a record: the row rules it breaks, and its keys."""
-    labels = [F.when(check.offends, check.label) for check in checks if check.is_row_level]
+    offences = [(check.label, check.offends) for check in checks if check.is_row_level]
     return records.select(
         "delivery_id",
-        F.array_compact(F.array(*labels).cast("array<string>")).alias("broken"),
+        labels_where(offences).alias("broken"),
         *(check.value.alias(_value_name(check)) for check in checks if check.is_uniqueness),
     )
 

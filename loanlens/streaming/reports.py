@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanlens.functions.general import sum_or_zero
 from loanlens.functions.loans import approval_class
-from loanlens.functions.values import sum_or_zero
 from loanlens.operators.cleaning import with_keys
 from loanlens.operators.frames import stack
 from loanlens.plans.cleaning.tables import clean_loan_rows

@@ -122,11 +122,11 @@ _CATALOG_JSON = [
 
 _BROKEN_FILES = [
     "",
-    "﻿",
+    "\ufeff",
     "\n\r\n\r",
     "loan_id,notes",
     '"loan_id,notes\n1,a\n',
-    '﻿"Loan Id", NOTES\xa0,notes,,Term  X\r\n1,a,b\r\n\r\n2,a,b,c,d,e\r\n,\r\n""\r\n \r\n',
+    '\ufeff"Loan Id", NOTES\xa0,notes,,Term  X\r\n1,a,b\r\n\r\n2,a,b,c,d,e\r\n,\r\n""\r\n \r\n',
     'loan_id,notes\r1,"a\r""b"",c"tail"x\r2,mid"quote\rloan_id,notes\r3,"never""\r4,lost\r',
     'int_rate,pymnt_plan,n,big\n.5,TRUE, 1 ,9223372036854775808\ninf,false,-2,1\n"7","true",+3,""',
     'notes\n"""\n',
@@ -177,7 +177,7 @@ def _uploads(rng: random.Random) -> list[dict]:
         {
             "file_id": number,
             "dataset_name": dataset,
-            "file_path": rng.choice(["in/A.csv", *(f"in/{letter}.csv" for letter in "abcdefghijk")]),
+            "file_path": f"in/{rng.choice('Aabcdefghijk')}.csv",
             "arrived_at": datetime(2024, 1, rng.randint(1, 3)),
             "csv_text": text,
         }
@@ -235,7 +235,7 @@ def write_awkward_snapshot(folder: Path, seed: int = 0) -> None:
         "landing_files": _uploads(rng),
     }
     records["loan_with_region"] += [
-        {**loan, "region": region} for loan in records["loan_data"][:60] for region in ("North", "x")
+        {**loan, "region": name} for loan in records["loan_data"][:60] for name in ("North", "x")
     ]
     rows = {
         "state_with_region": _STATES,

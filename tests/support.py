@@ -1,16 +1,19 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from loanlens.datasets import TABLE_SCHEMAS
+from loanlens.operators.frames import local_frame
 
 _DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
 
@@ -29,6 +32,37 @@ def write_table(folder: Path, name: str, table: pa.Table) -> None:
     pq.write_table(table, parts / f"part-{len(list(parts.iterdir()))}.parquet")
 
 
+def frame_of(spark: SparkSession, name: str, rows: Iterable[dict | tuple]) -> DataFrame:
+    """``arrow_table`` as a DataFrame."""
+    return spark.createDataFrame(arrow_table(name, rows), TABLE_SCHEMAS[name])
+
+
+def evaluate(spark: SparkSession, expression: Column, values: Iterable, kind: str) -> list:
+    """An expression over the column ``value``, for each of the values in order."""
+    frame = local_frame(spark, [(value,) for value in values], f"value {kind}")
+    return [result for (result,) in frame.select(expression).collect()]
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """A frame's physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def connect_duckdb(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process connection with a view for each table of a snapshot."""
     connection = duckdb.connect()
