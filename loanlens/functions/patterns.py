@@ -16,22 +16,37 @@ _JAVA_SPELLINGS = {
     r"\W": r"[^\p{L}\p{N}_]",
     r"\v": r"\x0b",
     r"\Z": r"\z",
+    "{": r"\{",
     "{,": "{0,",
 }
 _JAVA_SPELLINGS_IN_SETS = {**_JAVA_SPELLINGS, r"\b": r"\x08", "[": r"\[", "]": r"\]", "&": r"\&"}
 
 _CONSTRUCT = re.compile(
-    r"\\.|\{,(?=\d*\})|(?P<group>\(\?P<\w+>)|\[(?P<members>\^?\]?(?:\\.|[^\]\\])*)\]", re.DOTALL
+    r"""
+      \\.
+    | \{ (?: ,(?=\d*\}) | (?!\d+,?\d*\}) )
+    | \[ (?P<members> \^? \]? (?: \\. | [^\]\\] )* ) \]
+    | \(\?P< (?P<group> \w+ ) >
+    | \(\?P= (?P<repeat> \w+ ) \)
+    | (?P<comment> \(\?\# [^)]* \) )
+    """,
+    re.DOTALL | re.VERBOSE,
 )
 _SET_MEMBER = re.compile(r"\\.|.", re.DOTALL)
 
 
 def _respell(construct: re.Match) -> str:
-    if construct["group"]:
-        return "("
-    if construct["members"]:
-        members = _SET_MEMBER.findall(construct["members"])
-        return "[" + "".join(_JAVA_SPELLINGS_IN_SETS.get(each, each) for each in members) + "]"
+    match construct.lastgroup:
+        case "members":
+            members = _SET_MEMBER.findall(construct["members"])
+            return "[" + "".join(_JAVA_SPELLINGS_IN_SETS.get(each, each) for each in members) + "]"
+        # Java allows only letters and digits in the name of a group.
+        case "group":
+            return f"(?<g{construct['group'].encode().hex()}>"
+        case "repeat":
+            return rf"\k<g{construct['repeat'].encode().hex()}>"
+        case "comment":
+            return ""
     return _JAVA_SPELLINGS.get(construct[0], construct[0])
 
 

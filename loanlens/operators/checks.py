@@ -66,24 +66,24 @@ def _integer_bound(text: str, number: float, to_whole: Callable[[Decimal], int])
 
 
 def _outside_range(value: Column, data_type: T.DataType, rule: Row) -> Column:
-    low, high = rule.low, rule.high
     if rule.min_value is None and rule.max_value is None:
         raise UnusableRule("The range has no bounds")
-    if (rule.min_value is None) != (low is None) or (rule.max_value is None) != (high is None):
+    if (rule.min_value is None, rule.max_value is None) != (rule.low is None, rule.high is None):
         raise UnusableRule("A bound is not a number")
+    low = -math.inf if rule.low is None else rule.low
+    high = math.inf if rule.high is None else rule.high
 
     if isinstance(data_type, T.IntegralType):
         number = value
-        low = low and _integer_bound(rule.min_value, low, math.ceil)
-        high = high and _integer_bound(rule.max_value, high, math.floor)
+        low = _integer_bound(rule.min_value, low, math.ceil)
+        high = _integer_bound(rule.max_value, high, math.floor)
     elif isinstance(data_type, T.StringType):
         number = F.coalesce(to_number(value), to_truth(value))
     elif isinstance(data_type, (T.NumericType, T.BooleanType)):
         number = value.cast("double")
     else:
         raise UnusableRule(f"A range does not apply to {data_type.simpleString()}")
-    inside = number.between(-math.inf if low is None else low, math.inf if high is None else high)
-    return value.isNotNull() & ~inside.eqNullSafe(True)
+    return value.isNotNull() & ~number.between(low, high).eqNullSafe(True)
 
 
 def _unmatched(

@@ -25,7 +25,8 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
     Finding them takes one pass over the key columns and no shuffle of rows.
     """
-    fingerprint = F.xxhash64(*map(column, keys))
+    # The cast lets the condition be used on another table whose keys are narrower or wider.
+    fingerprint = F.xxhash64(*(column(key).try_cast(rows.schema[key].dataType) for key in keys))
     hot = heavy_hitters(rows, fingerprint, HOT_SHARE, HOT_SHARE / 2)
     fingerprints = [row.item for row in hot.where(F.col("count") >= HOT_ROWS).collect()]
     return fingerprint.isin(fingerprints) if fingerprints else None

@@ -31,10 +31,10 @@ def _fit(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
     different = materialize(points.groupBy("features").count(), "different-points")
     wanted = min(clusters, different.count())
     for attempt in range(_RESTARTS):
-        learner = KMeans(k=clusters, seed=seed + attempt, initMode="random", weightCol="count")
-        model = learner.fit(different)
         if used(model) == wanted:
             break
+        learner = KMeans(k=wanted, seed=seed + attempt, initMode="random", weightCol="count")
+        model = learner.fit(different)
     return model
 
 

@@ -28,8 +28,14 @@ _WRITING = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "maxRecordsPerFile": MAX_RECORDS_PER_FILE,
 }
-# Not enforcing the schema makes Spark compare every file's header with it.
-_READING = {**_DIALECT, "multiLine": True, "enforceSchema": False}
+_READING = {
+    **_DIALECT,
+    "multiLine": True,
+    # Not enforcing the schema makes Spark compare every file's header with it.
+    "enforceSchema": False,
+    # By default this is NUL, which is then lost next to a quote.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 
 def write_csv(table: DataFrame, path: str, mode: str = "overwrite") -> None:

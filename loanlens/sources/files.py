@@ -16,6 +16,9 @@ class Folder:
         self._path_class = getattr(self._context._jvm, "org.apache.hadoop.fs.Path")
         self._settings = self._context._jsc.hadoopConfiguration()
         self._system = self._path_class(path).getFileSystem(self._settings)
+        if self._system.getUri().getScheme() == "file":
+            # Local checksum files would make a document unreadable once it is edited by hand.
+            self._system = self._system.getRawFileSystem()
 
     def _child(self, name: str):
         return self._path_class(f"{self.path}/{name}")

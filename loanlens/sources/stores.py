@@ -19,6 +19,11 @@ from loanlens.sources.versions import VersionedFolder
 _JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+def _url_encode(name: str) -> str:
+    """A dataset name made safe for a file name, as by Spark's function of this name."""
+    return quote_plus(name, safe="*").replace("~", "%7E")
+
+
 def _document(frame: DataFrame) -> Column:
     return F.to_json(F.struct(*frame.columns), {**_JSON, "pretty": "true"})
 
@@ -88,7 +93,7 @@ class SuiteStore:
 
     def exists(self, dataset: str) -> bool:
         """Whether the dataset has a saved suite."""
-        return self._folder.has(f"suite_{quote_plus(dataset)}.json")
+        return self._folder.has(f"suite_{_url_encode(dataset)}.json")
 
     def load(self) -> DataFrame:
         """The rules of all suites, with their ``origin`` where one was saved."""
@@ -127,7 +132,7 @@ class ResultArchive:
 
     def exists(self, dataset: str, run_at: datetime) -> bool:
         """Whether that run of the dataset has been saved."""
-        return self._folder.has(f"{quote_plus(dataset)}_results_{run_at:%Y%m%d_%H%M%S}.json")
+        return self._folder.has(f"{_url_encode(dataset)}_results_{run_at:%Y%m%d_%H%M%S}.json")
 
     def save(self, results: DataFrame) -> None:
         """Store results, which carry a ``run_at``, as ``DATASET_results_YYYYMMDD_HHMMSS.json``.

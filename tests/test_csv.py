@@ -51,7 +51,7 @@ def test_a_published_file_that_does_not_fit_its_schema_fails_the_read(spark, tmp
 
 def test_a_raw_file_is_read_by_its_own_header(spark, tmp_path):
     path = tmp_path / "regions.csv"
-    text = '﻿Region,Loan Id,extra\r\n"a\nb",17.0,007\r\n\r\nRegion,Loan Id,extra\r\nn/a\r\n'
+    text = '\ufeffRegion,Loan Id,extra\r\n"a\nb",17.0,007\r\n\r\nRegion,Loan Id,extra\r\nn/a\r\n'
     path.write_bytes(text.encode())
     raw = read_raw_csv(spark, str(path), BOOKINGS.schema)
     assert raw.dtypes == [("Region", "string"), ("Loan Id", "bigint"), ("extra", "string")]

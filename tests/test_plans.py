@@ -25,7 +25,7 @@ def book(spark, small_snapshot):
 def test_cleaning_is_one_scan_that_skips_dropped_columns(book):
     plan = plan_of(book.loans)
     assert "Exchange" not in plan and "notes" not in plan
-    assert "PushedFilters: [IsNotNull(loan_id)" in plan
+    assert "PushedFilters: [IsNotNull(customer_id), IsNotNull(loan_id)]" in plan
 
 
 @pytest.mark.parametrize("mart", marts.MARTS, ids=lambda mart: mart.name)
@@ -64,5 +64,5 @@ def test_only_modest_tables_in_few_files_are_shared_out(spark, small_snapshot, m
     shared = read_table(spark, small_snapshot, "state_with_region")
     monkeypatch.setattr(snapshot, "_SPREAD_LIMIT", 100)
     large = read_table(spark, small_snapshot, "state_with_region")
-    assert ["Exchange" in plan_of(table) for table in (plain, shared, large)] == [False, True, False]
+    assert "Exchange" in plan_of(shared) and "Exchange" not in plan_of(plain) + plan_of(large)
     assert rows_of(shared) == rows_of(plain)

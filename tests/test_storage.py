@@ -62,7 +62,7 @@ def test_the_catalog_tables_change_together_or_not_at_all(spark, tmp_path):
 def test_suites_are_json_files_with_exact_bounds(spark, tmp_path):
     store = SuiteStore(spark, str(tmp_path))
     exact = ("loans", "id", BETWEEN, "1", str(2**53 + 1), None)
-    odd = [(name, "c", NOT_NULL, None, None, None) for name in ("../a b*%2F:é", "_hidden", "")]
+    odd = [(name, "c", NOT_NULL, None, None, None) for name in ("../a b*~%2F:é", "_hidden", "")]
     store.save(frame_of(spark, "stored_rules", [("loans", "old", NOT_NULL), *odd]))
     store.save(frame_of(spark, "stored_rules", [exact]))
     assert_rows(store.load().drop("origin"), [exact, *odd])
