@@ -1,12 +1,8 @@
 """Splitting uploaded CSV files, held as text with one row per file, into rows of records.
 
 Spark's CSV reader needs one header for all files and hides which records are broken. Here every
-file has its own header, and structure is reported instead of repaired:
-
-* Commas separate fields; LF, CR or CRLF ends a record; empty lines are skipped.
-* A field that starts with a quote runs to the closing quote, and doubled quotes mean one. Text
-  after the closing quote is appended. Other quotes, and backslashes, are ordinary.
-* A record is malformed if it has more fields than the header or a quote that never closes.
+file has its own header, and structure is reported instead of repaired. A record is malformed if
+it has more fields than the header or a quote that never closes.
 """
 
 from collections.abc import Sequence
@@ -15,43 +11,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from loanlens.functions.csv_syntax import (
+    fields_of,
+    first_record,
+    records_of,
+    without_byte_order_mark,
+)
 from loanlens.functions.general import computed_once
 from loanlens.functions.names import normal_header
 from loanlens.functions.values import missing_to_null
 from loanlens.operators.cells import compact_text
 from loanlens.operators.profiling import inferred_type, type_evidence
 
-# All repetition is possessive, so matching takes linear time and no stack, however long a field.
-_CONTENT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_CONTENT}"?)?+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
-_UNCLOSED = rf'\A(?:{_FIELD},)*+"{_CONTENT}\z'
-_QUOTED_PARTS = rf'(?s)\A"({_CONTENT})"?(.*)'
-
 
 def _file_text() -> Column:
-    text = F.col("csv_text")
-    return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
-
-
-def _unquoted(field: Column) -> Column:
-    inside = F.replace(F.regexp_extract(field, _QUOTED_PARTS, 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_extract(field, _QUOTED_PARTS, 2)
-    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
-
-
-def _fields(record: Column) -> Column:
-    """A record's fields; null if one of its quotes is never closed."""
-    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(~record.contains('"'), F.split(record, ",")).when(
-        ~record.rlike(_UNCLOSED), F.transform(written, _unquoted)
-    )
+    return without_byte_order_mark(F.col("csv_text"))
 
 
 def with_header(files: DataFrame) -> DataFrame:
     """Add ``header``, the fields of the first record; null without a well-formed one."""
-    first = F.regexp_substr(_file_text(), F.lit(_RECORD))
-    return files.withColumn("header", first).withColumn("header", _fields(F.col("header")))
+    as_written = files.withColumn("header", first_record(_file_text()))
+    return as_written.withColumn("header", fields_of(F.col("header")))
 
 
 def split_records(files: DataFrame) -> DataFrame:
@@ -60,13 +40,13 @@ def split_records(files: DataFrame) -> DataFrame:
     Adds ``header``, ``record_no`` (0 for the header itself), the ``record`` as written, its
     ``fields`` and whether it is ``malformed``.
     """
-    records = F.posexplode(F.regexp_extract_all(_file_text(), F.lit(_RECORD), 0))
+    records = F.posexplode(records_of(_file_text()))
     fits = F.array_size("fields") <= F.array_size("header")
     headed = files if "header" in files.columns else with_header(files)
     return (
         headed.select("*", records.alias("record_no", "record"))
         .drop("csv_text")
-        .withColumn("fields", computed_once(_fields(F.col("record"))))
+        .withColumn("fields", computed_once(fields_of(F.col("record"))))
         .withColumn("malformed", ~fits.eqNullSafe(True))
     )
 

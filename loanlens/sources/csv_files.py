@@ -1,7 +1,7 @@
 """CSV files with a header and doubled quotes, written and read without changing a value.
 
-Quoted fields may hold line breaks, so a file cannot be split between tasks. Large datasets are
-therefore folders of files, as ``write_csv`` produces them.
+Quoted fields may hold line breaks, so Spark cannot split a file between tasks. ``write_csv``
+therefore produces folders of moderate files, and ``read_raw_csv`` first cuts huge ones into parts.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,10 +10,16 @@ from pyspark.sql.types import DataType, DoubleType, LongType, StructType
 
 from loanlens.functions.names import column, normal_name
 from loanlens.functions.values import to_integer, to_number
+from loanlens.sources.csv_blocks import split_csv
+from loanlens.sources.files import Folder
+from loanlens.sources.scratch import scratch_folder
 from loanlens.sources.snapshot import MAX_BATCH_BYTES
 
 MAX_RECORDS_PER_FILE = 1_000_000
 
+# The largest delivered file that is left to a single task.
+MAX_FILE_BYTES = 2**31
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -69,13 +75,28 @@ def with_expected_types(text: DataFrame, expected: StructType) -> DataFrame:
     )
 
 
-def read_raw_csv(spark: SparkSession, path: str, expected: StructType | None = None) -> DataFrame:
+def _has_file_over(spark: SparkSession, path: str, size: int) -> bool:
+    if Folder(spark, path).size("") <= size:
+        return False
+    return not spark.read.format("binaryFile").load(path).where(F.col("length") > size).isEmpty()
+
+
+def read_raw_csv(
+    spark: SparkSession,
+    path: str,
+    expected: StructType | None = None,
+    max_file_bytes: int = MAX_FILE_BYTES,
+) -> DataFrame:
     """Read a delivered extract by its own header, tolerating dirty cells.
 
     Columns keep their spelling and are text, except that those which ``expected`` declares
     otherwise are converted; a cell that cannot be converted is missing.
     """
     text = spark.read.options(**_READING).csv(path)
+    if _has_file_over(spark, path, max_file_bytes):
+        parts = scratch_folder(spark, "csv-parts")
+        options = {**_READING, "header": False, "lineSep": split_csv(spark, path, parts)}
+        text = spark.read.schema(text.schema).options(**options).csv(parts)
     return text if expected is None else with_expected_types(text, expected)
 
 

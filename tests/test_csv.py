@@ -3,6 +3,7 @@
 import csv
 import io
 import math
+import random
 from datetime import datetime
 
 import pytest
@@ -13,7 +14,7 @@ from loanlens.datasets import BOOKINGS
 from loanlens.operators import csv_text
 from loanlens.operators.frames import local_frame
 from loanlens.sources.csv_files import read_csv, read_raw_csv, write_csv
-from tests.support import assert_rows
+from tests.support import assert_rows, configured, rows_of
 
 _TROUBLE = 'a,"\\\n\r\t #\0é🙂'
 _FILES = "file_id bigint, csv_text string"
@@ -32,7 +33,7 @@ def test_numbers_and_times_come_back_identical_and_replace_an_earlier_export(spa
     table = local_frame(spark, rows, "id bigint, amount double, at timestamp_ntz")
     write_csv(table.union(table), str(tmp_path))
     write_csv(table, str(tmp_path))
-    assert sorted(map(tuple, read_csv(spark, str(tmp_path), table.schema).collect()), key=str) == rows
+    assert rows_of(read_csv(spark, str(tmp_path), table.schema)) == rows
 
 
 def test_a_lone_null_is_a_record(spark, tmp_path):
@@ -42,7 +43,9 @@ def test_a_lone_null_is_a_record(spark, tmp_path):
 
 
 # These files are broken on purpose.
-@pytest.mark.parametrize("text", ["loan_id,region,loan_amount\n", "loan_id,loan_amount,region\nx,1,a"])
+@pytest.mark.parametrize(
+    "text", ["loan_id,region,loan_amount\n", "loan_id,loan_amount,region\nx,1,a"]
+)
 def test_a_published_file_that_does_not_fit_its_schema_fails_the_read(spark, tmp_path, text):
     (tmp_path / "part.csv").write_text(text)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
@@ -58,6 +61,35 @@ def test_a_raw_file_is_read_by_its_own_header(spark, tmp_path):
     assert_rows(raw, [("a\nb", 17, "007"), ("Region", None, "extra"), ("n/a", None, None)])
 
 
+def _read_in_blocks(spark, path, block_bytes: int):
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes)}):
+        return read_raw_csv(spark, str(path), max_file_bytes=0)
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_a_huge_file_is_cut_between_records(spark, tmp_path, ending):
+    # Made-up notes that are mostly quotes and line breaks; one is longer than several blocks.
+    rng = random.Random(8)
+    notes = ["".join(rng.choices(_TROUBLE, k=rng.randint(1, 12))) for _ in range(900)]
+    rows = [(str(at), note, notes[-at]) for at, note in enumerate([*notes, "plain\n" * 900])]
+    for name in ("a.csv", "b.csv"):
+        with open(tmp_path / name, "w", newline="", encoding="utf-8-sig") as file:
+            file.write(f'id,notes,more{ending}stray,5" disk,x{ending}{ending}')
+            csv.writer(file, lineterminator=ending, quoting=csv.QUOTE_ALL).writerows(rows)
+    table = _read_in_blocks(spark, tmp_path, 1500)
+    assert table.columns == ["id", "notes", "more"] and len(table.inputFiles()) > 20
+    assert_rows(table, [*rows, ("stray", '5" disk', "x")] * 2)
+
+
+# These files are broken on purpose.
+@pytest.mark.parametrize("texts", [['a\n"cut\noff'], ["a\n1\n", "b\n1\n"]])
+def test_cut_off_or_mismatched_huge_files_are_errors(spark, tmp_path, texts):
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_text(text)
+    with pytest.raises(ValueError, match="inside a quoted field|share a header"):
+        _read_in_blocks(spark, tmp_path, 4)
+
+
 def _python_records(text: str) -> list[list[str] | None]:
     """Python's records; a closing line that gets swallowed shows that a quote was left open."""
     *records, last = filter(None, csv.reader(io.StringIO(text + "\nEND", newline="")))
