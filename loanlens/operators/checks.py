@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loanlens.functions.names import column
 from loanlens.functions.patterns import is_valid_pattern, java_pattern
 from loanlens.functions.values import missing_to_null, to_number, to_truth
 from loanlens.operators.frames import collect_if_small
@@ -65,7 +66,7 @@ def _integer_bound(text: str, number: float, to_whole: Callable[[Decimal], int])
     return whole if -_LONG_LIMIT <= whole < _LONG_LIMIT else math.copysign(math.inf, number)
 
 
-def _outside_range(value: Column, data_type: T.DataType, rule: Row) -> Column:
+def _is_in_range(cell: Column, data_type: T.DataType, rule: Row) -> Column:
     if rule.min_value is None and rule.max_value is None:
         raise UnusableRule("The range has no bounds")
     if (rule.min_value is None, rule.max_value is None) != (rule.low is None, rule.high is None):
@@ -74,20 +75,21 @@ def _outside_range(value: Column, data_type: T.DataType, rule: Row) -> Column:
     high = math.inf if rule.high is None else rule.high
 
     if isinstance(data_type, T.IntegralType):
-        number = value
+        number = cell
         low = _integer_bound(rule.min_value, low, math.ceil)
         high = _integer_bound(rule.max_value, high, math.floor)
     elif isinstance(data_type, T.StringType):
-        number = F.coalesce(to_number(value), to_truth(value))
+        number = F.coalesce(to_number(cell), to_truth(cell))
     elif isinstance(data_type, (T.NumericType, T.BooleanType)):
-        number = value.cast("double")
+        number = cell.cast("double")
     else:
         raise UnusableRule(f"A range does not apply to {data_type.simpleString()}")
-    return value.isNotNull() & ~number.between(low, high).eqNullSafe(True)
+    # Unlike Column.between, the SQL function reads the number only once.
+    return F.call_function("between", number, F.lit(low), F.lit(high)).eqNullSafe(True)
 
 
-def _unmatched(
-    value: Column, data_type: T.DataType, pattern: str | None, is_valid: Callable[[str], bool]
+def _matches(
+    cell: Column, data_type: T.DataType, pattern: str | None, is_valid: Callable[[str], bool]
 ) -> Column:
     if pattern is None:
         raise UnusableRule("The rule has no pattern")
@@ -95,7 +97,7 @@ def _unmatched(
         raise UnusableRule(f"A pattern does not apply to {data_type.simpleString()}")
     if not is_valid(pattern):
         raise UnusableRule("The pattern is invalid")
-    return value.isNotNull() & ~value.rlike(java_pattern(pattern))
+    return cell.rlike(java_pattern(pattern))
 
 
 def bind_rules(
@@ -123,15 +125,16 @@ def bind_rules(
         data_type = types[rule.dataset_name].get(rule.column_name)
         if data_type is None:
             raise UnusableRule("The dataset has no such column")
+        cell = column(rule.column_name)
         value = missing_to_null(rule.column_name, data_type, markers)
         if rule.rule == NOT_NULL:
             offends = value.isNull()
         elif rule.rule == UNIQUE:
             offends = None
         elif rule.rule == BETWEEN:
-            offends = _outside_range(value, data_type, rule)
+            offends = ~_is_in_range(cell, data_type, rule) & value.isNotNull()
         elif rule.rule == MATCH:
-            offends = _unmatched(value, data_type, rule.regex, is_valid)
+            offends = ~_matches(cell, data_type, rule.regex, is_valid) & value.isNotNull()
         else:
             raise UnusableRule("The kind of rule is unknown")
         return Check(rule.column_name, rule.rule, value, offends)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from loanlens.sources.scratch import checkpoint
 
+SLICE = "_slice"
+
 
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], size: int, rank: str
@@ -32,6 +34,12 @@ def latest_per_key(
     return groups.select(*keys, "_latest.*", *groups.columns[len(keys) + 1 :])
 
 
+def in_ordered_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add the column ``SLICE``, which numbers consecutive ranges of about equally many rows."""
+    # Range boundaries are sampled, so the slices are fixed before anything reads them twice.
+    return checkpoint(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+
+
 def with_running_total(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], weight: Column, name: str
 ) -> DataFrame:
@@ -40,24 +48,22 @@ def with_running_total(
     The rows are cut into ordered slices of about equal size. Each slice is summed on its own and
     shifted by the totals of the slices before it. A weight of 1 numbers the rows.
     """
-    ranged = rows.repartitionByRange(*keys, *order)
-    # Range boundaries are sampled, so the slices are fixed before they are read twice.
-    sliced = checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
-    earlier = Window.partitionBy(*keys).orderBy("_slice")
+    sliced = in_ordered_slices(rows, [*keys, *order])
+    earlier = Window.partitionBy(*keys).orderBy(SLICE)
     offsets = (
-        sliced.groupBy(*keys, "_slice")
+        sliced.groupBy(*keys, SLICE)
         .agg(F.sum(weight).alias("_weight"))
         .select(
-            F.struct(*keys, "_slice").alias("_part"),
+            F.struct(*keys, SLICE).alias("_part"),
             (F.sum("_weight").over(earlier) - F.col("_weight")).alias("_offset"),
         )
     )
     so_far = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        sliced.withColumn("_part", F.struct(*keys, "_slice"))
+        sliced.withColumn("_part", F.struct(*keys, SLICE))
         .join(offsets, "_part")
         .withColumn(name, F.col("_offset") + F.sum(weight).over(so_far))
-        .drop("_part", "_slice", "_offset")
+        .drop("_part", SLICE, "_offset")
     )
 
 

@@ -1,13 +1,15 @@
 """Following each key's state through time, even when one key has a large share of the reports."""
 
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlens.operators.joins import hot_key_test
-from loanlens.operators.ordering import latest_per_key
+from loanlens.operators.cleaning import with_keys
+from loanlens.operators.frames import stack
+from loanlens.operators.joins import hot_key_test, null_safe_join
+from loanlens.operators.ordering import SLICE, in_ordered_slices, latest_per_key
 
 
 @dataclass(frozen=True)
@@ -30,77 +32,70 @@ class Timeline:
 
     def moves(self, reports: DataFrame) -> DataFrame:
         """Every report but a key's first, with the state before it as ``previous_state``."""
-        return self._follow(
-            reports,
-            lambda traced: traced.where(F.col("previous_state").isNotNull()).select(
-                *reports.columns, "previous_state"
-            ),
-        )
+        traced = stack(self._traced_parts(reports))
+        return with_keys(traced, ["previous_state"]).select(*reports.columns, "previous_state")
 
     def periods(self, reports: DataFrame) -> DataFrame:
         """One row per run of reports with the same state, valid until the next run begins."""
-        return self._follow(
-            reports,
-            lambda traced: traced.groupBy(self.key, "period_no", self.state).agg(
+        return stack(
+            traced.groupBy(self.key, F.col("period_no").cast("int"), self.state).agg(
                 F.min(self.time).alias("valid_from"),
                 F.max_by("next_time", self.time).alias("valid_to"),
                 F.count("*").alias("report_count"),
-            ),
+            )
+            for traced in self._traced_parts(reports)
         )
 
-    def _follow(self, reports: DataFrame, finish: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Ordinary keys are shuffled once, by key, which suits every later step. Hot keys are
-        left to be shuffled by key and minute at each step instead."""
-        usable = reports.dropna(subset=[self.time, self.state])
+    def _traced_parts(self, reports: DataFrame) -> Iterator[DataFrame]:
+        """The counted reports with ``previous_state``, ``next_time`` and ``period_no``.
+
+        Ordinary keys are shuffled once, by key, which suits every later step. The reports of hot
+        keys are cut into slices of time, which are traced separately and then linked.
+        """
+        usable = with_keys(reports, [self.time, self.state])
         is_hot = hot_key_test(usable, [self.key])
-        if is_hot is None:
-            return finish(self._trace(usable.repartition(self.key)))
-        ordinary = finish(self._trace(usable.where(~is_hot).repartition(self.key)))
-        return ordinary.unionByName(finish(self._trace(usable.where(is_hot))))
+        if is_hot is not None:
+            sliced = in_ordered_slices(self._counted(usable.where(is_hot)), [self.key, self.time])
+            yield self._link_slices(self._trace(sliced, SLICE))
+            usable = usable.where(~is_hot)
+        yield self._trace(self._counted(usable.repartition(self.key)))
 
-    def _trace(self, reports: DataFrame) -> DataFrame:
-        """Add ``previous_state``, ``next_time`` and ``period_no`` without a window over a key.
+    def _counted(self, reports: DataFrame) -> DataFrame:
+        return latest_per_key(reports, [self.key, self.time], [self.tiebreak])
 
-        Each minute of a key is ordered on its own. Only the report that opens a minute meets the
-        other minutes' openers, carrying a summary there and bringing their context back.
-        """
-        state, time, opens = F.col(self.state), F.col(self.time), F.col("_opens")
-        epoch = F.lit("1970-01-01").cast(reports.schema[self.time].dataType)
-        minute = Window.partitionBy(self.key, "_minute").orderBy(time)
-        whole_minute = minute.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        openers = Window.partitionBy(self.key, "_lane").orderBy(time)
-        begins = (~state.eqNullSafe(F.col("previous_state"))).cast("int")
-        periods_begun = begins + F.col("_later_changes")
+    def _trace(self, reports: DataFrame, *within: str) -> DataFrame:
+        series = Window.partitionBy(self.key, *within).orderBy(self.time)
+        neighbours = {
+            "previous_state": F.lag(self.state).over(series),
+            "next_time": F.lead(self.time).over(series),
+        }
+        begins = ~F.col(self.state).eqNullSafe(F.col("previous_state"))
+        return reports.withColumns(neighbours).withColumn(
+            "period_no", F.sum(begins.cast("int")).over(series)
+        )
 
-        summarised = (
-            latest_per_key(reports, [self.key, self.time], [self.tiebreak])
-            .withColumn("_minute", F.timestamp_diff("MINUTE", epoch, time))
-            .withColumns(
-                {
-                    "previous_state": F.lag(state).over(minute),
-                    "next_time": F.lead(time).over(minute),
-                    "_last_state": F.last(state).over(whole_minute),
-                }
-            )
-            .withColumn("_opens", F.col("previous_state").isNull())
-            .withColumn("_later_changes", F.sum(begins).over(whole_minute) - 1)
+    def _link_slices(self, traced: DataFrame) -> DataFrame:
+        """Continue each slice's trace from the slices before it, using one summary row of each."""
+        summaries = traced.groupBy(self.key, SLICE).agg(
+            F.min(self.time).alias("first_time"),
+            F.min_by(self.state, self.time).alias("first_state"),
+            F.max_by(self.state, self.time).alias("last_state"),
+            F.max("period_no").alias("periods"),
         )
-        linked = (
-            summarised.withColumn("_lane", F.when(~opens, F.col("_minute")))
-            .withColumns(
-                {
-                    "previous_state": F.coalesce(
-                        "previous_state", F.lag("_last_state").over(openers)
-                    ),
-                    "_next_opening": F.lead(time).over(openers),
-                }
-            )
-            .withColumn("_periods_before", F.sum(periods_begun).over(openers) - periods_begun)
+        slices = Window.partitionBy(self.key).orderBy(SLICE)
+        continued = F.col("first_state").eqNullSafe(F.col("_state_before")).cast("int")
+        begun_so_far = F.sum(F.col("periods") - continued).over(slices)
+        context = summaries.withColumn("_state_before", F.lag("last_state").over(slices)).select(
+            self.key,
+            SLICE,
+            "_state_before",
+            F.lead("first_time").over(slices).alias("_time_after"),
+            (begun_so_far - F.col("periods")).alias("_periods_before"),
         )
-        period_no = F.first("_periods_before").over(minute) + F.sum(begins).over(minute)
-        return linked.withColumns(
+        return null_safe_join(traced, context, [self.key, SLICE], "inner").withColumns(
             {
-                "period_no": period_no.cast("int"),
-                "next_time": F.coalesce("next_time", F.first("_next_opening").over(minute)),
+                "previous_state": F.coalesce("previous_state", "_state_before"),
+                "next_time": F.coalesce("next_time", "_time_after"),
+                "period_no": F.col("period_no") + F.col("_periods_before"),
             }
         )

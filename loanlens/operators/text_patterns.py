@@ -7,6 +7,7 @@ length of each run. Any other column, such as an id or free text, gets a pattern
 characters and of those that usually begin and end it.
 
 Patterns treat a cell and its mask alike, so the table is read once and only mask counts are kept.
+Whatever is broadcast to them has at most ``MAX_SHAPES`` rows per column.
 """
 
 import re
@@ -79,7 +80,7 @@ def _shape_patterns(masks: DataFrame) -> dict[int, str]:
     is_usual = F.col("share") >= F.col("shape_share") * MIN_DETAIL_SHARE
     usual_length = F.when(is_usual, F.col("length"))
     runs = (
-        short.join(top, ["column_id", "shape"])
+        short.join(F.broadcast(top), ["column_id", "shape"])
         .select("*", F.posexplode(F.regexp_extract_all("mask", F.lit(_RUN), 0)))
         .withColumns({"position": F.col("pos"), "length": F.length("col")})
         .groupBy(*run, "length")
@@ -151,7 +152,7 @@ def learn_patterns(tables: Mapping[str, DataFrame], seed: int = 0) -> DataFrame:
     cells = Cells(text_columns(tables))
     masks = materialize(_count_masks(cells, seed), "masks")
     totals = masks.groupBy("column_id").agg(F.sum("learned").alias("total"))
-    learned = masks.where("learned > 0").join(totals, "column_id")
+    learned = masks.where("learned > 0").join(F.broadcast(totals), "column_id")
     learned = learned.withColumn("share", F.col("learned") / F.col("total"))
 
     by_shape = _shape_patterns(learned)
@@ -167,7 +168,7 @@ def learn_patterns(tables: Mapping[str, DataFrame], seed: int = 0) -> DataFrame:
     )
     rule = ["column_id", F.lit(MATCH).alias("rule"), "regex", "method"]
     scored = (
-        masks.join(patterns, "column_id")
+        masks.join(F.broadcast(patterns), "column_id")
         .groupBy(*rule)
         .agg(
             F.sum("learned").alias("learned_count"),

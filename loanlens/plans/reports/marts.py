@@ -1,7 +1,8 @@
 """The four marts behind the lender's dashboards. Groups with a null key are never reported."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from loanlens.operators.frames import stack_labelled
 from loanlens.plans.cleaning.tables import LoanBook
 from loanlens.plans.reports.totals import loan_totals, mean, pair_totals, share, summed
 from loanlens.session import concurrently
+from loanlens.sources.scratch import checkpoint
 from loanlens.sources.tables import TableStore
 
 APPROVAL_KEYS = ("home_ownership", "employment_length", "verification_status")
@@ -20,9 +22,15 @@ SEGMENT_KEYS = ("home_ownership", "verification_status")
 PURPOSE_KEYS = ("purpose", "issue_year")
 
 
-def approval_by_demographics(loans: DataFrame, customers: DataFrame) -> DataFrame:
+def demographic_totals(loans: DataFrame, customers: DataFrame) -> DataFrame:
+    """The totals from which both the approval report and the segment report follow."""
+    totals = pair_totals(loans, with_keys(customers, SEGMENT_KEYS), APPROVAL_KEYS)
+    return totals.drop("rate_sum", "rate_count", "term_sum", "term_count")
+
+
+def approval_report(totals: DataFrame) -> DataFrame:
     """Approved share and mean amount by home ownership, employment length and verification."""
-    return pair_totals(loans, with_keys(customers, APPROVAL_KEYS), APPROVAL_KEYS).select(
+    return with_keys(totals, APPROVAL_KEYS).select(
         *APPROVAL_KEYS,
         mean("amount").alias("loan_amount"),
         formats.format_percent(share("approved"), decimals=0).alias("loan_approval_rate"),
@@ -30,9 +38,11 @@ def approval_by_demographics(loans: DataFrame, customers: DataFrame) -> DataFram
     )
 
 
-def segment_performance(loans: DataFrame, customers: DataFrame) -> DataFrame:
+def segment_report(totals: DataFrame) -> DataFrame:
     """Mean return and default rate, late loans included, by home ownership and verification."""
-    return pair_totals(loans, with_keys(customers, SEGMENT_KEYS), SEGMENT_KEYS).select(
+    needed = ["pair_count", "high_risk_count", "return_sum", "return_count"]
+    segments = totals.groupBy(*SEGMENT_KEYS).agg(*summed(names=needed))
+    return segments.select(
         *SEGMENT_KEYS,
         formats.format_amount(mean("return")).alias("average_return_usd"),
         formats.format_percent(share("high_risk")).alias("default_rate_pct"),
@@ -110,16 +120,22 @@ class Mart:
 
     Attributes:
         name: The name of its table.
-        build: Computes its rows.
+        measure: Computes its figures from the book. Marts that share this can share the work.
         order: The columns that an export is sorted by.
+        finish: Turns the figures into its rows.
         headings: The display headings that replace column names in its table and exports.
     """
 
     name: str
-    build: Callable[[LoanBook], DataFrame]
+    measure: Callable[[LoanBook], DataFrame]
     order: tuple[str, ...]
+    finish: Callable[[DataFrame], DataFrame] = lambda figures: figures
     headings: Mapping[str, str] = field(default_factory=dict)
 
+    def build(self, book: LoanBook) -> DataFrame:
+        """The mart's rows, not yet computed or stored."""
+        return self.finish(self.measure(book))
+
     def with_headings(self, rows: DataFrame) -> DataFrame:
         """The rows under their display headings."""
         return rows.withColumnsRenamed(dict(self.headings))
@@ -128,16 +144,20 @@ class Mart:
         """The reverse of ``with_headings``."""
         return rows.withColumnsRenamed({heading: name for name, heading in self.headings.items()})
 
-    def publish(self, book: LoanBook, tables: TableStore) -> DataFrame:
+    def publish(self, rows: DataFrame, tables: TableStore) -> DataFrame:
         """Replace the mart's table, and return the stored rows under their column names."""
-        stored = tables.replace(self.name, self.with_headings(self.build(book)))
-        return self.with_column_names(stored)
+        return self.with_column_names(tables.replace(self.name, self.with_headings(rows)))
+
+
+def _demographics(book: LoanBook) -> DataFrame:
+    return demographic_totals(book.loans, book.customers)
 
 
 APPROVAL_RATE = Mart(
     "approval_rate",
-    lambda book: approval_by_demographics(book.loans, book.customers),
+    _demographics,
     order=APPROVAL_KEYS,
+    finish=approval_report,
     headings={
         "loan_approval_rate": "Loan Approval Rate",
         "average_loan_amount_usd": "Average Loan Amount (USD)",
@@ -155,8 +175,9 @@ LOAN_PURPOSE_TRENDS = Mart(
 )
 PERFORMANCE_BY_SEGMENT = Mart(
     "performance_by_segment",
-    lambda book: segment_performance(book.loans, book.customers),
+    _demographics,
     order=SEGMENT_KEYS,
+    finish=segment_report,
     headings={"average_return_usd": "Average Return (USD)", "default_rate_pct": "Default Rate (%)"},
 )
 MARTS = (APPROVAL_RATE, REGIONAL_LOAN_TRENDS, LOAN_PURPOSE_TRENDS, PERFORMANCE_BY_SEGMENT)
@@ -175,10 +196,25 @@ _STACKED_COLUMNS = (
 )
 
 
+def write_marts(
+    book: LoanBook, marts: Collection[Mart], write: Callable[[Mart, DataFrame], DataFrame]
+) -> dict[str, DataFrame]:
+    """Build marts side by side, shared figures only once, and return what ``write`` stored."""
+    spark = book.loans.sparkSession
+
+    def write_all_from(measure: Callable[[LoanBook], DataFrame]) -> list[tuple[str, DataFrame]]:
+        sharing = [mart for mart in marts if mart.measure is measure]
+        figures = checkpoint(measure(book)) if len(sharing) > 1 else measure(book)
+        stored = concurrently(spark, lambda mart: write(mart, mart.finish(figures)), sharing)
+        return [(mart.name, rows) for mart, rows in zip(sharing, stored)]
+
+    measures = dict.fromkeys(mart.measure for mart in marts)
+    return dict(chain.from_iterable(concurrently(spark, write_all_from, measures)))
+
+
 def publish_marts(book: LoanBook, tables: TableStore) -> dict[str, DataFrame]:
     """Replace all four mart tables and return their stored rows by name."""
-    stored = concurrently(book.loans.sparkSession, lambda mart: mart.publish(book, tables), MARTS)
-    return {mart.name: rows for mart, rows in zip(MARTS, stored)}
+    return write_marts(book, MARTS, lambda mart, rows: mart.publish(rows, tables))
 
 
 def stack_marts(marts: Mapping[str, DataFrame], *leading: str) -> DataFrame:

@@ -12,34 +12,37 @@ def _tables(spark: SparkSession, output_dir: str | None) -> ParquetTables:
     return ParquetTables(spark, output_dir or scratch_folder(spark, "reports"))
 
 
+def _publish(
+    mart: marts.Mart, spark: SparkSession, data_dir: str, output_dir: str | None
+) -> DataFrame:
+    rows = mart.build(LoanBook.from_snapshot(spark, data_dir))
+    return mart.publish(rows, _tables(spark, output_dir))
+
+
 def approval_rate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Approved share and mean amount by home ownership, employment length and verification."""
-    book = LoanBook.from_snapshot(spark, data_dir)
-    return marts.APPROVAL_RATE.publish(book, _tables(spark, output_dir))
+    return _publish(marts.APPROVAL_RATE, spark, data_dir, output_dir)
 
 
 def regional_loan_trends(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Total amount, mean rate and mean term by region, each loan counted once per listed state."""
-    book = LoanBook.from_snapshot(spark, data_dir)
-    return marts.REGIONAL_LOAN_TRENDS.publish(book, _tables(spark, output_dir))
+    return _publish(marts.REGIONAL_LOAN_TRENDS, spark, data_dir, output_dir)
 
 
 def loan_purpose_trends(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Loan counts by purpose and year, beside the yearly total that the lender supplied."""
-    book = LoanBook.from_snapshot(spark, data_dir)
-    return marts.LOAN_PURPOSE_TRENDS.publish(book, _tables(spark, output_dir))
+    return _publish(marts.LOAN_PURPOSE_TRENDS, spark, data_dir, output_dir)
 
 
 def performance_by_segment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Mean return and high-risk share by home ownership and verification status."""
-    book = LoanBook.from_snapshot(spark, data_dir)
-    return marts.PERFORMANCE_BY_SEGMENT.publish(book, _tables(spark, output_dir))
+    return _publish(marts.PERFORMANCE_BY_SEGMENT, spark, data_dir, output_dir)
 
 
 def regional_trends_by_subregion(spark: SparkSession, data_dir: str) -> DataFrame:

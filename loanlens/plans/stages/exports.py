@@ -11,8 +11,7 @@ from loanlens.operators.frames import local_frame
 from loanlens.operators.ordering import with_running_total
 from loanlens.operators.profiling import null_counts
 from loanlens.plans.cleaning.tables import LoanBook
-from loanlens.plans.reports.marts import Mart, stack_marts
-from loanlens.session import concurrently
+from loanlens.plans.reports.marts import Mart, stack_marts, write_marts
 from loanlens.sources.csv_files import read_csv, write_csv
 from loanlens.sources.scratch import materialize
 from loanlens.sources.tables import VARCHAR_LENGTH, TableStore, TypedTables, sql_type
@@ -20,14 +19,13 @@ from loanlens.sources.tables import VARCHAR_LENGTH, TableStore, TypedTables, sql
 
 def export_marts(book: LoanBook, paths: Mapping[Mart, str]) -> dict[str, DataFrame]:
     """Overwrite each path with its mart as sorted CSV, and return the exports as read back."""
-    spark = book.loans.sparkSession
 
-    def export(mart: Mart) -> DataFrame:
-        rows = mart.with_headings(mart.build(book).orderBy(*map(F.asc_nulls_last, mart.order)))
-        write_csv(rows, paths[mart])
-        return mart.with_column_names(read_csv(spark, paths[mart], rows.schema))
+    def export(mart: Mart, rows: DataFrame) -> DataFrame:
+        ordered = mart.with_headings(rows.orderBy(*map(F.asc_nulls_last, mart.order)))
+        write_csv(ordered, paths[mart])
+        return mart.with_column_names(read_csv(rows.sparkSession, paths[mart], ordered.schema))
 
-    return {mart.name: rows for mart, rows in zip(paths, concurrently(spark, export, paths))}
+    return write_marts(book, paths, export)
 
 
 def number_exported_records(exports: Mapping[str, DataFrame]) -> DataFrame:

@@ -12,7 +12,8 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
-# No result depends on these. Stream state has one entry per loan, so it is kept off the heap.
+# No result depends on these. Stream state has one entry per loan, so it is kept off the heap, and
+# code for large rule suites is split into methods that the JVM is still willing to compile.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -20,6 +21,7 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

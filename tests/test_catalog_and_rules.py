@@ -49,7 +49,8 @@ def test_types_and_flags_follow_the_cells(spark):
 
 
 def test_awkward_column_names_are_profiled_and_checked(spark):
-    tables = {"t": local_frame(spark, [(1, "a", 2), (2, "b", 3)], "`a.b` int, `x``y` string, count int")}
+    rows = [(1, "a", 2), (2, "b", 3)]
+    tables = {"t": local_frame(spark, rows, "`a.b` int, `x``y` string, count int")}
     results = validate(tables, infer_rules(describe_columns(tables))).collect()
     assert {row.column_name for row in results} == {"a.b", "x`y", "count"}
     assert len(results) == 9 and all(row.success for row in results)
@@ -176,4 +177,5 @@ def test_integer_ranges_are_exact(spark, low, high, offending):
 def test_an_empty_table_passes_its_usable_rules(spark):
     rules = frame_of(spark, "stored_rules", [("d", "n", NOT_NULL), ("d", "n", UNIQUE)])
     results = validate({"d": local_frame(spark, [], "n int")}, rules)
-    assert_rows(results, [("d", "n", rule, True, 0, 0, 0, None, None) for rule in (NOT_NULL, UNIQUE)])
+    passed = (True, 0, 0, 0, None, None)
+    assert_rows(results, [("d", "n", rule, *passed) for rule in (NOT_NULL, UNIQUE)])

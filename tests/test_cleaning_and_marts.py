@@ -85,8 +85,8 @@ def test_ten_billion_pairs_are_counted_without_being_formed(spark, book):
         "if(id < 25000, 'Current', 'Default') AS loan_status",
         *(f"10D AS {name}" for name in ("loan_amount", "interest_rate", "loan_term")),
     )
-    customers = copies.selectExpr("'A' AS customer_id", *(f"'x' {key}" for key in marts.APPROVAL_KEYS))
-    report = marts.approval_by_demographics(loans, customers)
+    customers = loans.selectExpr("customer_id", *(f"'x' AS {key}" for key in marts.APPROVAL_KEYS))
+    report = marts.approval_report(marts.demographic_totals(loans, customers))
     assert_rows(report, [("x", "x", "x", 10.0, "25%", "$10.00")])
 
 

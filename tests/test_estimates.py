@@ -56,7 +56,8 @@ def test_percentiles(spark, data_dir):
         FROM result UNPIVOT (value FOR name IN (COLUMNS('amount|rate|annual_income|balance')))
         GROUP BY name
     """
-    values = dict(_exact(data_dir, "clean_loans", columns) + _exact(data_dir, "clean_customers", columns))
+    values = dict(_exact(data_dir, "clean_loans", columns))
+    values.update(_exact(data_dir, "clean_customers", columns))
     estimates = queries.approx_quantile_profile(spark, data_dir).collect()
     assert len(estimates) == 35
     for name, point, count, estimate in estimates:

@@ -24,7 +24,8 @@ from tests.support import assert_rows, connect_duckdb, frame_of
 
 def _assert_keeps_rows(frame, data_dir: str, cleaned: str, columns: list[str]) -> None:
     with connect_duckdb(data_dir) as duck:
-        assert_rows(frame.select(columns), duck.sql(duckdb_sql(cleaned)).select(*columns).fetchall())
+        expected = duck.sql(duckdb_sql(cleaned)).select(*columns).fetchall()
+    assert_rows(frame.select(columns), expected)
 
 
 def _area_under_roc(scores: pd.Series, is_high: pd.Series) -> float:
@@ -44,7 +45,8 @@ def test_risk_model_beats_the_rate_and_the_base_share(spark, medium_snapshot, tm
     assert train.issue_year.max() == 2022 and test.issue_year.min() == 2023
 
     is_high = test.risk == "High"
-    area, loss = _area_under_roc(test.risk_probability, is_high), _log_loss(test.risk_probability, is_high)
+    area = _area_under_roc(test.risk_probability, is_high)
+    loss = _log_loss(test.risk_probability, is_high)
     assert area > _area_under_roc(test.interest_rate, is_high)
     assert loss < _log_loss((train.risk == "High").mean(), is_high)
     reported = spark.read.parquet(str(tmp_path / "default_risk_metrics")).first()
@@ -106,7 +108,8 @@ def test_clusters_are_stable_and_tighter_than_balance_bands(spark, request, snap
     assert rows.is_clustered.equals((np.isfinite(measures) & (measures > 0)).all(axis=1))
     assert rows.is_clustered.equals(rows.cluster_no.notna())
 
-    logs, labels = np.log(measures[rows.is_clustered].to_numpy()), rows.cluster_no.dropna().to_numpy()
+    logs = np.log(measures[rows.is_clustered].to_numpy())
+    labels = rows.cluster_no.dropna().to_numpy()
     points = (logs - logs.mean(axis=0)) / logs.std(axis=0)
     assert set(labels) == set(range(5))
     means = np.array([points[labels == label].mean(axis=0) for label in range(5)])
@@ -129,11 +132,11 @@ def test_an_odd_combination_outranks_extreme_but_consistent_values(spark):
     # Made-up borrowers who each borrow about a fifth of their income.
     rng = random.Random(6)
     incomes = sorted(rng.lognormvariate(11, 0.5) for _ in range(2000))
-    customers = [{"customer_id": f"b'{n}'", "annual_inc": str(pay)} for n, pay in enumerate(incomes)]
+    customers = [{"customer_id": f"b'{n}'", "annual_inc": str(x)} for n, x in enumerate(incomes)]
 
     def loan(borrower: int, amount: float) -> dict:
-        rate = str(rng.uniform(0.1, 0.2))
-        return {"loan_id": 1, "customer_id": f"b'{borrower}'", "loan_amount": amount, "int_rate": rate}
+        terms = {"loan_amount": amount, "int_rate": str(rng.uniform(0.1, 0.2))}
+        return {"loan_id": 1, "customer_id": f"b'{borrower}'", **terms}
 
     book = [loan(n, income / 5 * rng.lognormvariate(0, 0.2)) for n, income in enumerate(incomes)]
     planted = [loan(60, incomes[1940] / 5), loan(1990, incomes[1990] / 5), loan(900, 1e9)]
@@ -160,7 +163,8 @@ def test_learned_patterns_accept_the_usual_and_reject_stray_spellings(spark):
         for n in range(2000, 5000)
     ]
     stray = [("ab", "2021/03", "unknown"), (" AB", "Jan-21", "b'cut"), ("ABC", "january", "12345")]
-    table = local_frame(spark, [*usual, *stray, (None, "n/a", "")], "code string, month string, id string")
+    rows = [*usual, *stray, (None, "n/a", "")]
+    table = local_frame(spark, rows, "code string, month string, id string")
     learned = {row.column_name: row for row in learn_patterns({"t": table}).collect()}
     assert learned["code"].regex == "^(?:[A-Z]{2})$" and learned["id"].method == "alphabet"
     for position, name in enumerate(table.columns):

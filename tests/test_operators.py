@@ -50,9 +50,9 @@ def _skewed(spark):
 @pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_join(spark, how):
-    right = local_frame(spark, [(0, "a"), (0, "b"), (None, "c"), (7, "d"), (-1, "e")], "k bigint, v string")
-    left = _skewed(spark)
-    assert rows_of(salted_join(left, right, ["k"], how)) == rows_of(null_safe_join(left, right, ["k"], how))
+    right = [(0, "a"), (0, "b"), (None, "c"), (7, "d"), (-1, "e")]
+    arguments = _skewed(spark), local_frame(spark, right, "k bigint, v string"), ["k"], how
+    assert rows_of(salted_join(*arguments)) == rows_of(null_safe_join(*arguments))
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
@@ -97,13 +97,14 @@ def test_cuts_are_exact(spark):
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
-def test_a_hot_timeline_is_stitched_across_minutes(spark):
+def test_a_hot_timeline_is_linked_across_slices(spark):
     rng, start = random.Random(2), datetime(1969, 12, 31, 23, 40)
     reports = []
     for number in range(4000):
         second = rng.randrange(3000)
         state = rng.choice(["ab"[second // 200 % 2]] * 60 + ["c", None])
-        reports.append((rng.choice([0, rng.randrange(300)]), start + timedelta(0, second), state, number))
+        key = rng.choice([0, rng.randrange(300)])
+        reports.append((key, start + timedelta(seconds=second), state, number))
     frame = local_frame(spark, reports, "k int, t timestamp_ntz, s string, n int")
     assert hot_key_test(frame, ["k"]) is not None
 
@@ -144,7 +145,8 @@ def _brute_force_keys(rows, names):
 @pytest.mark.parametrize("size", [0, 1, 12, 200])
 def test_minimal_keys_of_random_tables(spark, size):
     rng = random.Random(size)
-    rows = [tuple(rng.choice([None, *range(width)]) for width in (0, 1, 2, 3, 4, 9)) for _ in range(size)]
+    domains = [[None, *range(width)] for width in (0, 1, 2, 3, 4, 9)]
+    rows = [tuple(map(rng.choice, domains)) for _ in range(size)]
     table = local_frame(spark, rows * 2, "a int, b int, c int, d int, e int, row_id int")
     assert find_minimal_keys(table) == _brute_force_keys(rows, table.columns)
 

@@ -32,7 +32,8 @@ def test_upserts_replace_all_rows_of_a_key_before_and_after_merging(spark, tmp_p
     monkeypatch.setattr(versions, "MAX_CHANGE_SETS", 2)
     table, expected = _table(spark, tmp_path), []
     assert_rows(table.read(), [])
-    for changes in ([(1, "a"), (1, "a"), (2, "b")], [(1, "c"), (3, None)], [(3, "d")] * 2, [], [(2, "e")]):
+    first = [(1, "a"), (1, "a"), (2, "b")]
+    for changes in (first, [(1, "c"), (3, None)], [(3, "d")] * 2, [], [(2, "e")]):
         table.add(local_frame(spark, changes, _PAIRS))
         expected = changes + [row for row in expected if row[0] not in dict(changes)]
         assert_rows(_table(spark, tmp_path).read(), expected)

@@ -40,7 +40,8 @@ def test_figures_follow_loans_between_segments_and_forget_absurd_returns(spark,
         loan(3, "RENT", "Current", 0.5),
         *[loan(4, "GONE", "Current", 7.0)] * 2,
     ]
-    changed = [loan(1, "RENT", "Default", 1.5), loan(2, "RENT", None, None), loan(4, "OWN", "x", 9.0)]
+    changed = [loan(1, "RENT", "Default", 1.5), loan(2, "RENT", None, None)]
+    changed.append(loan(4, "OWN", "Current", 9.0))
     january = datetime(2024, 1, 31)
     arrivals = [(number, 1, january, january, *each) for number, each in enumerate(changed)]
 
