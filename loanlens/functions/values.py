@@ -39,7 +39,8 @@ _INTEGER = r"\A\s*+[+-]?\d++\s*+\z"
 def is_marker(name: str) -> Column:
     """Whether a text column's cell is empty or one of the missing-value markers."""
     markers = ", ".join(f"'{marker}'" for marker in ("", *MISSING_MARKERS))
-    return F.expr(f"{quoted(name)} IN ({markers})")
+    longest = max(map(len, MISSING_MARKERS))
+    return F.expr(f"octet_length({quoted(name)}) <= {longest} AND {quoted(name)} IN ({markers})")
 
 
 @cache
@@ -55,7 +56,9 @@ def missing_to_null(name: str, data_type: DataType, markers: bool = True) -> Col
 
 def to_number(text: Column) -> Column:
     """A decimal such as ``.5``, `` 1e3 `` or ``inf`` as a double; null for ``12%`` or ``1,000``."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    # Most text is ruled out by its first byte, which is far cheaper than a match.
+    may_be_number = (text < ":") | text.startswith("i") | text.startswith("I")
+    return F.when(may_be_number & text.rlike(_NUMBER), text.try_cast("double"))
 
 
 def to_integer(text: Column) -> Column:

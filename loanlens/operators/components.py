@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.operators.joins import with_group_values
-from loanlens.sources.scratch import materialize
+from loanlens.sources.scratch import materialize, temporary_tables
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -57,9 +57,8 @@ def _shortcut(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether no node has a lesser neighbour and any second neighbour."""
-    degrees = _both_ways(edges).groupBy("node").agg(
-        F.count("*").alias("degree"), F.bool_or(F.col("other") < F.col("node")).alias("is_leaf")
-    )
+    is_leaf = F.bool_or(F.col("other") < F.col("node")).alias("is_leaf")
+    degrees = _both_ways(edges).groupBy("node").agg(F.count("*").alias("degree"), is_leaf)
     return degrees.where("is_leaf AND degree > 1").isEmpty()
 
 
@@ -75,8 +74,9 @@ def connected_components(pairs: DataFrame) -> DataFrame:
         .select(F.greatest(first, second).alias("node"), F.least(first, second).alias("other"))
         .distinct()
     )
-    edges = materialize(_shortcut(edges), "edges")
-    while not _are_stars(edges):
-        edges = materialize(_shortcut(_small_star(_large_star(edges))), "edges")
-    centres = edges.select("other").distinct().select("other", "other")
-    return edges.union(centres).toDF("node", "component")
+    with temporary_tables(pairs.sparkSession) as store:
+        edges = store(_shortcut(edges))
+        while not _are_stars(edges):
+            edges = store(_shortcut(_small_star(store(_large_star(edges)))))
+        centres = edges.select("other").distinct().select("other", "other")
+        return materialize(edges.union(centres).toDF("node", "component"), "components")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loanlens.operators.frames import collect_if_small, local_frame
 from loanlens.operators.joins import salted_join
-from loanlens.sources.scratch import materialize
+from loanlens.sources.scratch import materialize, temporary_tables
 
 # A chain with up to this many different moves is solved directly as a linear system.
 MAX_DIRECT_MOVES = 2000
@@ -33,15 +33,15 @@ def _solve_directly(moves: Sequence[Row], targets: Collection[str]) -> list[tupl
 def _solve_by_steps(moves: DataFrame, reached: DataFrame) -> DataFrame:
     """Add up the chances of arriving in exactly 1, 2, 3... moves until they vanish."""
     chances = reached.withColumn("gain", F.col("chance"))
-    while not chances.where(F.col("gain") > _TOLERANCE).isEmpty():
-        ahead = salted_join(moves, chances.withColumnRenamed("state", "goal"), ["goal"], "inner")
-        gain = F.col("rate") * F.col("gain")
-        steps = chances.withColumn("gain", F.lit(0.0)).union(ahead.select("source", gain, gain))
-        totals = steps.groupBy("state").agg(
-            F.least(F.sum("chance"), F.lit(1.0)).alias("chance"), F.sum("gain").alias("gain")
-        )
-        chances = materialize(totals, "chances")
-    return chances.drop("gain")
+    gain = F.col("rate") * F.col("gain")
+    totals = [F.least(F.sum("chance"), F.lit(1.0)).alias("chance"), F.sum("gain").alias("gain")]
+    with temporary_tables(moves.sparkSession) as store:
+        while not chances.where(F.col("gain") > _TOLERANCE).isEmpty():
+            goals = chances.withColumnRenamed("state", "goal")
+            ahead = salted_join(moves, goals, ["goal"], "inner").select("source", gain, gain)
+            steps = chances.withColumn("gain", F.lit(0.0)).union(ahead)
+            chances = store(steps.groupBy("state").agg(*totals))
+        return materialize(chances.drop("gain"), "chances")
 
 
 def reach_probability(

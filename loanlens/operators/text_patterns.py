@@ -10,9 +10,9 @@ Patterns treat a cell and its mask alike, so the table is read once and only mas
 Whatever is broadcast to them has at most ``MAX_SHAPES`` rows per column.
 """
 
-import re
 from collections import defaultdict
 from collections.abc import Collection, Mapping
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +38,7 @@ MIN_DETAIL_SHARE = 0.002
 HELD_OUT_SHARE = 0.2
 
 _CLASSES = {"A": "A-Z", "a": "a-z", "9": "0-9"}
+_SPECIAL = set(r"\^$.|?*+-()[]{}")
 _RUN = r"(?s)A++|a++|9++|."
 _ASCII_SYMBOLS = {chr(code) for code in range(128) if not chr(code).isalnum()} | set(_CLASSES)
 _NON_ASCII = "\x80"
@@ -60,7 +61,7 @@ def _spelled(symbol: str) -> str:
         return _CLASSES[symbol]
     if symbol < " " or symbol == "\x7f":
         return f"\\x{ord(symbol):02x}"
-    return symbol if symbol == " " else re.escape(symbol)
+    return "\\" + symbol if symbol in _SPECIAL else symbol
 
 
 def _run_pattern(symbol: str, shortest: int, longest: int) -> str:
@@ -101,10 +102,20 @@ def _shape_patterns(masks: DataFrame) -> dict[int, str]:
     }
 
 
+def _members(symbols: Collection[str]) -> str:
+    """The inside of a character set, with each long run of neighbouring signs as a range."""
+    signs = sorted(set(symbols) - set(_CLASSES))
+    parts = [members for symbol, members in _CLASSES.items() if symbol in symbols]
+    for _, run in groupby(enumerate(signs), lambda sign: ord(sign[1]) - sign[0]):
+        spelled = [_spelled(sign) for _, sign in run]
+        parts += [spelled[0], "-", spelled[-1]] if len(spelled) > 3 else spelled
+    return "".join(parts)
+
+
 def _set_pattern(symbols: Collection[str]) -> str:
     if _NON_ASCII not in symbols:
-        return f"[{''.join(map(_spelled, sorted(symbols)))}]"
-    excluded = "".join(map(_spelled, sorted(_ASCII_SYMBOLS.difference(symbols))))
+        return f"[{_members(symbols)}]"
+    excluded = _members(_ASCII_SYMBOLS.difference(symbols))
     return f"[^{excluded}]" if excluded else r"[\s\S]"
 
 

@@ -11,7 +11,7 @@ from collections.abc import Collection, Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.sources.scratch import materialize
+from loanlens.sources.scratch import temporary_tables
 
 ColumnSet = frozenset[int]
 
@@ -64,11 +64,12 @@ def find_minimal_keys(table: DataFrame) -> list[list[str]]:
         raise ValueError(f"Choose at most {MAX_COLUMNS} columns to search for keys")
     names = [f"column_{position}" for position in range(len(table.columns))]
     numbered = table.toDF(*names).distinct().withColumn("row_id", F.monotonically_increasing_id())
-    rows = materialize(numbered, "distinct-rows")
 
     candidates = {frozenset([position]) for position in range(len(names))}
     tested: set[ColumnSet] = set()
-    while untested := candidates - tested:
-        tested |= untested
-        candidates = _respecting(candidates, _refuting_differences(rows, names, untested))
+    with temporary_tables(table.sparkSession) as store:
+        rows = store(numbered)
+        while untested := candidates - tested:
+            tested |= untested
+            candidates = _respecting(candidates, _refuting_differences(rows, names, untested))
     return sorted(sorted(table.columns[position] for position in key) for key in candidates)

@@ -8,7 +8,7 @@ from loanlens.operators.components import connected_components
 from loanlens.operators.joins import salted_join, with_group_values
 from loanlens.plans.cleaning.tables import LOAN_COLUMNS, decode_customer_ids
 from loanlens.plans.reports.totals import borrower_key
-from loanlens.sources.scratch import materialize
+from loanlens.sources.scratch import materialize, temporary_tables
 
 
 def id_collisions(raw_customers: DataFrame, loans: DataFrame) -> DataFrame:
@@ -27,6 +27,10 @@ def id_collisions(raw_customers: DataFrame, loans: DataFrame) -> DataFrame:
     return collisions.fillna(0).withColumnRenamed("borrower", "customer_id")
 
 
+def _repeated_ids(loans: DataFrame) -> DataFrame:
+    return loans.groupBy("loan_id").count().where("count > 1").drop("count")
+
+
 def _varies(name: str) -> Column:
     """Whether a group holds more than one value of a column, null counting as a value."""
     has_some_nulls = F.count(name).between(1, F.count("*") - 1)
@@ -38,8 +42,8 @@ def repeated_loans(loans: DataFrame) -> DataFrame:
 
     Few ids repeat, so they are found first and only their rows are compared.
     """
-    repeated = loans.groupBy("loan_id").count().where("count > 1").drop("count")
-    rows = salted_join(loans, materialize(repeated, "repeated-ids"), ["loan_id"], "left_semi")
+    repeated = materialize(_repeated_ids(loans), "repeated-ids")
+    rows = salted_join(loans, repeated, ["loan_id"], "left_semi")
     compared = sorted(name for name in LOAN_COLUMNS if name != "loan_id")
     differing = F.concat_ws(",", *(F.when(_varies(name), name) for name in compared))
     versions = rows.groupBy(*LOAN_COLUMNS).count()
@@ -56,11 +60,12 @@ def borrower_groups(records: DataFrame) -> DataFrame:
     A loan links each of its borrowers to its least one only, which connects them all without
     forming every pair.
     """
-    held = materialize(records.select("loan_id", "customer_id").distinct(), "holders").dropna()
-    loans = held.groupBy("loan_id").agg(
-        F.min("customer_id").alias("least"), F.count("*").alias("borrowers")
-    )
-    links = salted_join(held, loans.where("borrowers > 1"), ["loan_id"], "inner")
-    members = connected_components(links.select("customer_id", "least"))
+    with temporary_tables(records.sparkSession) as store:
+        # Only a loan with several records can link anybody, and only their ids need decoding.
+        repeated = store(_repeated_ids(records))
+        holders = records.select("loan_id", "customer_id")
+        held = store(salted_join(holders, repeated, ["loan_id"], "left_semi").distinct()).dropna()
+        links = with_group_values(held, ["loan_id"], F.min("customer_id").alias("least"))
+        members = connected_components(links.select("customer_id", "least"))
     groups = members.toDF("customer_id", "group_id")
     return with_group_values(groups, ["group_id"], F.count("*").alias("group_size"))

@@ -13,7 +13,7 @@ from loanlens.operators.profiling import null_counts
 from loanlens.plans.cleaning.tables import LoanBook
 from loanlens.plans.reports.marts import Mart, stack_marts, write_marts
 from loanlens.sources.csv_files import read_csv, write_csv
-from loanlens.sources.scratch import materialize
+from loanlens.sources.scratch import temporary_tables
 from loanlens.sources.tables import VARCHAR_LENGTH, TableStore, TypedTables, sql_type
 
 
@@ -47,10 +47,11 @@ def load_typed_table(
     """
     texts = [text for text, kind in rows.dtypes if kind == "string"]
     at_fault = labels_where((text, F.length(column(text)) > VARCHAR_LENGTH) for text in texts)
-    flagged = materialize(rows.withColumn("too_long", at_fault), name)
     fits = F.array_size("too_long") == 0
-    set_aside = rejects.replace(f"{name}_too_long", flagged.where(~fits))
-    written = tables.replace(name, flagged.where(fits).drop("too_long"))
+    with temporary_tables(rows.sparkSession) as store:
+        flagged = store(rows.withColumn("too_long", at_fault))
+        set_aside = rejects.replace(f"{name}_too_long", flagged.where(~fits))
+        written = tables.replace(name, flagged.where(fits).drop("too_long"))
 
     declared = local_frame(
         rows.sparkSession,

@@ -18,7 +18,7 @@ from loanlens.plans.stages.restore import restore_snapshot
 from loanlens.plans.stages.run import Stage, StageFailed, find_outputs, run_all
 from loanlens.plans.stages.workspace import Extracts, Workspace
 from loanlens.session import concurrently
-from loanlens.sources.csv_files import read_csv, write_csv
+from loanlens.sources.csv_files import read_csv, read_raw_csv, write_csv
 from loanlens.sources.scratch import scratch_folder
 from loanlens.sources.snapshot import read_table, read_tables
 from loanlens.sources.tables import ParquetTables, TypedTables
@@ -98,6 +98,13 @@ def csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
     return read_csv(spark, path, loans.schema)
 
 
+def csv_block_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the raw loans and read them back block by block, as files too big for a task are."""
+    path = scratch_folder(spark, "export")
+    write_csv(nullify_missing(read_table(spark, data_dir, LOANS.name)), path)
+    return read_raw_csv(spark, path, LOANS.schema, max_file_bytes=0)
+
+
 def csv_export_marts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from loanlens.plans.reports.marts import MARTS
 from loanlens.plans.stages import jobs
 from loanlens.plans.stages.workspace import Extracts, Workspace
 from loanlens.sources.files import Folder
+from loanlens.sources.scratch import temporary_tables
 from loanlens.sources.tables import TableStore
 
 logger = logging.getLogger(__name__)
@@ -80,22 +81,20 @@ def run_all(
     Raises:
         StageFailed: If a stage fails. Rules that fail in the checks do not stop the run.
     """
-    extracts = Extracts(spark, input_dir, parse_once=True)
     workspace = Workspace(spark, output_dir, tables)
     progress = Folder(spark, f"{output_dir}/runs/{run_time:%Y%m%d_%H%M%S}")
-    for stage in Stage:
-        marker = f"{stage.name.lower()}.done"
-        if progress.has(marker):
-            logger.info("Stage %d (%s) is already done", stage, stage.name.lower())
-            continue
-        logger.info("Stage %d (%s) begins", stage, stage.name.lower())
-        try:
-            if before_stage:
-                before_stage(stage)
-            run_stage(stage, extracts, workspace, run_time)
-        except Exception as error:
-            raise StageFailed(stage) from error
-        progress.touch(marker)
+    remaining = [stage for stage in Stage if not progress.has(f"{stage.name.lower()}.done")]
+    with temporary_tables(spark) as store:
+        extracts = Extracts(spark, input_dir, store)
+        for stage in remaining:
+            logger.info("Stage %d (%s) begins", stage, stage.name.lower())
+            try:
+                if before_stage:
+                    before_stage(stage)
+                run_stage(stage, extracts, workspace, run_time)
+            except Exception as error:
+                raise StageFailed(stage) from error
+            progress.touch(f"{stage.name.lower()}.done")
     return count_outputs(workspace, run_time)
 
 

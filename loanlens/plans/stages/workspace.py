@@ -1,5 +1,6 @@
 """Where a run finds its raw files and keeps everything that it produces."""
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,6 @@ from loanlens.datasets import DATASETS, PUBLISHED_ZONE, RAW_ZONE, Dataset
 from loanlens.operators.profiling import describe_columns
 from loanlens.session import concurrently
 from loanlens.sources.csv_files import read_raw_csv
-from loanlens.sources.scratch import materialize
 from loanlens.sources.stores import CatalogStore, ResultArchive, SuiteStore
 from loanlens.sources.tables import ParquetTables, TableStore
 
@@ -24,17 +24,22 @@ class Extracts:
     Args:
         spark: The session that reads them.
         input_dir: The folder that holds the raw zone.
-        parse_once: Whether to keep a columnar copy, which pays when several stages read them.
+        store: Makes a columnar copy of a table, which pays when several stages read it.
     """
 
-    def __init__(self, spark: SparkSession, input_dir: str, parse_once: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        input_dir: str,
+        store: Callable[[DataFrame], DataFrame] | None = None,
+    ):
         self._spark = spark
         self._input_dir = input_dir
-        self._parse_once = parse_once
+        self._store = store
 
     def _read(self, dataset: Dataset) -> DataFrame:
         rows = read_raw_csv(self._spark, f"{self._input_dir}/{raw_path(dataset)}", dataset.schema)
-        return materialize(rows, dataset.name) if self._parse_once else rows
+        return self._store(rows) if self._store else rows
 
     @cached_property
     def tables(self) -> dict[str, DataFrame]:

@@ -16,7 +16,7 @@ from loanlens.plans.reports.marts import SEGMENT_KEYS
 from loanlens.plans.reports.totals import borrower_key, summed
 from loanlens.plans.updates.merge import RECORD_ORDER, as_book_records, latest_records
 from loanlens.session import concurrently
-from loanlens.sources.scratch import materialize, write_and_read
+from loanlens.sources.scratch import temporary_tables, write_and_read
 from loanlens.sources.versions import VersionedFolder
 
 _FIGURES = ["pair_count", "high_risk_count", "return_sum"]
@@ -78,25 +78,26 @@ class SegmentLedger:
 
     def apply(self, arrivals: DataFrame) -> None:
         """Update the figures from cleaned records; those that are not newer change nothing."""
-        live = self._versions.live()
-        offered = materialize(_entries(latest_records(arrivals)), "offered")
-        ledger = self._spark.read.schema(offered.schema).parquet(
-            *(f"{version.path}/entries" for version in live)
-        )
-        offers = offered.select("loan_id", F.col("version").alias("offered"))
-        touched = salted_join(ledger, offers, ["loan_id"], "inner")
-        net = touched.groupBy(*touched.drop("weight").columns).agg(F.sum("weight").alias("weight"))
-        standing = materialize(net.where("weight != 0"), "standing")
+        segments = self._spark.read.parquet(f"{self._versions.live()[0].path}/segments")
         is_outdated = F.col("version") < F.col("offered")
-        booked_out = standing.where(is_outdated).withColumn("weight", -F.col("weight"))
-        booked_in = offered.join(standing.where(~is_outdated), "loan_id", "left_anti")
-
-        segments = self._spark.read.parquet(f"{live[0].path}/segments")
-        with self._versions.commit(is_whole=False) as path:
+        with temporary_tables(self._spark) as store, self._versions.commit(is_whole=False) as path:
+            offered = store(_entries(latest_records(arrivals)))
+            standing = store(self._standing_entries(offered))
+            booked_out = standing.where(is_outdated).withColumn("weight", -F.col("weight"))
+            booked_in = offered.join(standing.where(~is_outdated), "loan_id", "left_anti")
             changes = booked_in.unionByName(booked_out.drop("offered"))
             entries = write_and_read(changes, f"{path}/entries")
             _figures(entries, segments, self._stored_figures()).write.parquet(f"{path}/figures")
 
+    def _standing_entries(self, offered: DataFrame) -> DataFrame:
+        """What the loans of the offered entries contribute now, beside the version ``offered``."""
+        paths = [f"{version.path}/entries" for version in self._versions.live()]
+        ledger = self._spark.read.schema(offered.schema).parquet(*paths)
+        offers = offered.select("loan_id", F.col("version").alias("offered"))
+        touched = salted_join(ledger, offers, ["loan_id"], "inner")
+        net = touched.groupBy(*touched.drop("weight").columns).agg(F.sum("weight").alias("weight"))
+        return net.where("weight != 0")
+
     def apply_by_month(self, arrivals: DataFrame) -> None:
         """``apply`` each calendar month of ``arrived_at`` in turn."""
         arrived = F.col("arrived_at")

@@ -3,9 +3,13 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanlens.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -18,7 +22,7 @@ def _shared_folder(spark: SparkSession) -> str:
         folder = tempfile.mkdtemp(prefix="loanlens-")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return f"{folder.rstrip('/')}/loanlens"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -26,7 +30,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
     Lazy results keep reading from it, so its contents are left to the folder's retention policy.
     """
-    return f"{_shared_folder(spark)}/loanlens/{label}-{uuid.uuid4().hex}"
+    return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def write_and_read(frame: DataFrame, path: str) -> DataFrame:
@@ -40,6 +44,14 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return write_and_read(frame, scratch_folder(frame.sparkSession, label))
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a ``materialize`` whose tables are removed again when the block ends."""
+    folder = Folder(spark, _shared_folder(spark))
+    with folder.staging() as name:
+        yield lambda frame: write_and_read(frame, f"{folder.path}/{name}/{uuid.uuid4().hex}")
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a narrow frame once into a reliable checkpoint, keeping its partitions."""
     _shared_folder(frame.sparkSession)

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from loanlens.operators.frames import local_frame, stack
 from loanlens.operators.joins import salted_join, with_group_values
 from loanlens.sources.files import Folder
-from loanlens.sources.scratch import materialize
+from loanlens.sources.scratch import temporary_tables
 
 _MARKERS = "_committed"
 
@@ -123,7 +123,8 @@ class VersionedTable:
         Only the new rows are written, until enough change sets have piled up to merge them.
         """
         if self._key and len(self.versions.live()) > MAX_CHANGE_SETS:
-            self.replace(self._overlay(self.read(), materialize(rows, "changes")))
+            with temporary_tables(self._spark) as store:
+                self.replace(self._overlay(self.read(), store(rows)))
         else:
             with self.versions.commit(is_whole=False) as path:
                 rows.write.parquet(path)

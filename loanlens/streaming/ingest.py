@@ -15,7 +15,7 @@ from loanlens.plans.cleaning.tables import (
 from loanlens.plans.reports.marts import publish_marts
 from loanlens.plans.uploads.inspection import UPLOAD_ORDER, current_uploads
 from loanlens.sources.csv_files import stream_raw_csv, with_expected_types
-from loanlens.sources.scratch import materialize
+from loanlens.sources.scratch import temporary_tables
 from loanlens.sources.tables import TableStore
 from loanlens.sources.versions import VersionedTable
 from loanlens.streaming.batches import catch_up, first_sightings, follow
@@ -70,8 +70,9 @@ def keep_customers_current(uploads: DataFrame, folder: str) -> DataFrame:
         stored = table.read().where("is_marker").select(_UPLOAD)
         current = current_uploads(batch.select(_UPLOAD).union(stored))
         newer = current.join(stored, "file_id", "left_anti").select("file_id")
-        files = batch.join(materialize(newer, "newer-uploads"), "file_id", "left_semi")
-        table.add(_published_rows(files))
+        # Stored, the list has a known size, and a short one spares the texts a shuffle.
+        with temporary_tables(batch.sparkSession) as store:
+            table.add(_published_rows(batch.join(store(newer), "file_id", "left_semi")))
 
     rows = follow(uploads, table, update)
     return rows.where("NOT is_marker").drop("file_path", "arrived_at", "is_marker")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loanlens.functions.loans import is_approved, is_high_risk
 from loanlens.plans.cleaning.tables import clean_loan_rows
 from loanlens.plans.updates.merge import RECORD_ORDER, latest_records
-from loanlens.sources.scratch import materialize
+from loanlens.sources.scratch import temporary_tables
 from loanlens.sources.versions import VersionedTable
 from loanlens.streaming.batches import follow
 
@@ -38,7 +38,7 @@ def raise_risk_alerts(arrivals: DataFrame, loans: DataFrame, folder: str) -> Dat
 
     def update(changed: DataFrame) -> None:
         # Stored first, because a join with an empty side would skip the stream's state update.
-        reports = materialize(changed, "high-risk-reports")
-        table.add(reports.join(watched.where("is_low"), "loan_id", "left_semi"))
+        with temporary_tables(changed.sparkSession) as store:
+            table.add(store(changed).join(watched.where("is_low"), "loan_id", "left_semi"))
 
     return follow(earliest, table, update, mode="update")

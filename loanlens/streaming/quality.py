@@ -11,7 +11,7 @@ from loanlens.functions.names import column
 from loanlens.operators.cells import Cells
 from loanlens.operators.checks import Check
 from loanlens.operators.joins import salted_join, with_group_values
-from loanlens.sources.scratch import materialize
+from loanlens.sources.scratch import temporary_tables
 from loanlens.sources.versions import VersionedTable
 from loanlens.streaming.batches import follow
 
@@ -90,8 +90,12 @@ def judge_deliveries(arrivals: DataFrame, checks: Sequence[Check], folder: str)
         # After a stop between the two writes, the evidence is already one version ahead.
         if evidence.versions.next_number() == verdicts.versions.next_number():
             evidence.add(_counted(batch))
-        touched = materialize(evidence.read_last().select("delivery_id").distinct(), "deliveries")
-        relevant = salted_join(evidence.read(), touched, ["delivery_id"], "left_semi")
-        verdicts.add(_verdicts(relevant, checks))
+        with temporary_tables(spark) as store:
+            touched = store(evidence.read_last().select("delivery_id").distinct())
+            # Ids tend to rise over time, so their range lets the scan skip most older files.
+            least, greatest = touched.agg(F.min("delivery_id"), F.max("delivery_id")).first()
+            recent = evidence.read().where(F.col("delivery_id").between(least, greatest))
+            relevant = salted_join(recent, touched, ["delivery_id"], "left_semi")
+            verdicts.add(_verdicts(relevant, checks))
 
     return follow(stream, verdicts, update)

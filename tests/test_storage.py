@@ -2,7 +2,9 @@
 
 import json
 from datetime import datetime
+from pathlib import Path
 from unittest.mock import Mock, patch
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -15,7 +17,7 @@ from loanlens.operators.frames import local_frame
 from loanlens.operators.rules import BETWEEN, NOT_NULL
 from loanlens.operators.validation import validate
 from loanlens.sources import versions
-from loanlens.sources.scratch import CHECKPOINT_SETTING, scratch_folder
+from loanlens.sources.scratch import CHECKPOINT_SETTING, scratch_folder, temporary_tables
 from loanlens.sources.stores import CatalogStore, ResultArchive, SuiteStore
 from loanlens.sources.tables import JdbcTables, TypedTables
 from loanlens.sources.versions import VersionedTable
@@ -117,6 +119,14 @@ def test_jdbc_tables_are_overwritten_over_a_bounded_number_of_connections(spark)
     assert_rows(stored, [(1, "a")])
 
 
+def test_temporary_tables_are_removed_even_after_a_failure(spark):
+    with pytest.raises(InterruptedError), temporary_tables(spark) as store:
+        file = Path(urlparse(store(spark.range(3)).inputFiles()[0]).path)
+        assert file.exists()
+        raise InterruptedError
+    assert not file.exists()
+
+
 def _session_on(master: str, settings: dict[str, str]) -> Mock:
     session = Mock(conf=settings)
     session.sparkContext.master = master
