@@ -17,6 +17,9 @@ from loanlens.operators.sketches import heavy_hitters
 HOT_SHARE = 0.001
 HOT_ROWS = 1000
 
+# A hot key is split into at most this many parts; adaptive execution can split those further.
+MAX_SALTS = 1024
+
 _SALT = "_salt"
 
 
@@ -33,7 +36,7 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 def _salt_count(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
 
 
 def _salt(rows: DataFrame, *extra: Column) -> Column:
@@ -52,7 +55,7 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """``null_safe_join`` for a left side that may have hot keys.
 
-    The left rows of a hot key are spread over all partitions and its right rows are copied to
+    The left rows of a hot key are spread over many partitions and its right rows are copied to
     each; other keys join as usual. Spark still broadcasts the right side if it proves small.
     """
     is_hot = hot_key_test(left, keys)
@@ -66,6 +69,21 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return null_safe_join(spread, copied, [*keys, _SALT], how).drop(_SALT)
 
 
+def two_sided_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left ``salted_join`` whose right side may have hot keys too.
+
+    Such keys are sure to match, so they are joined separately with the sides exchanged.
+    """
+    is_hot = hot_key_test(right, keys)
+    if is_hot is None:
+        return salted_join(left, right, keys, "left")
+    crowd = right.where(is_hot)
+    # The sketch reports at most 2 / HOT_SHARE keys, so their list is safe to broadcast.
+    others = null_safe_join(left, F.broadcast(crowd.select(*keys).distinct()), keys, "left_anti")
+    paired = salted_join(crowd, left.where(is_hot), keys, "inner")
+    return salted_join(others, right.where(~is_hot), keys, "left").unionByName(paired)
+
+
 def with_group_values(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Give each row its group's aggregates, as a window would, without gathering the group.
 

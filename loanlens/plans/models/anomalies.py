@@ -2,12 +2,13 @@
 
 Every value is replaced by the normal score of its rank in the loan book, which removes its own
 distribution and with it the pull of entry errors. What remains is how the columns move together.
-A record's score adds up, over all pairs of its known values, how much less likely the pair is
-under the book's correlation than if the two were unrelated: the negative log density of a
+A record's score adds up, over pairs of its known values, how much less likely the pair is in the
+book than if the two were unrelated; for two numbers, that is the negative log density of a
 Gaussian copula. A large loan is no anomaly, and nor is a small income, but the two together are.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations, pairwise
 from statistics import NormalDist
@@ -20,11 +21,15 @@ from loanlens.functions.general import constant
 from loanlens.functions.values import is_finite
 from loanlens.operators.frames import stack_labelled
 from loanlens.operators.ordering import with_running_total
-from loanlens.plans.models.features import with_borrower
+from loanlens.plans.models.features import category_features, clipped, with_borrower
 from loanlens.sources.scratch import materialize
 
+_TERMS = ["loan_amount", "loan_term", "interest_rate"]
 _BORROWER = ["annual_income", "total_current_balance"]
-FEATURES = ["loan_amount", "loan_term", "interest_rate", *_BORROWER]
+FEATURES = [*_TERMS, *_BORROWER]
+
+# A pair of borrower columns would say nothing about the record itself.
+_PAIRS = [pair for pair in combinations(FEATURES, 2) if pair[0] in _TERMS]
 
 # Ranks are resolved to this many steps. A column's rule is the range without the outermost two.
 _STEPS = 1000
@@ -68,25 +73,30 @@ def _with_normal_scores(rows: DataFrame, scales: dict[str, _Scale]) -> DataFrame
     return rows
 
 
-def _correlations(book: DataFrame) -> dict[tuple[str, str], float]:
-    def correlation(x: Column, y: Column) -> Column:
-        both = x.isNotNull() & y.isNotNull()
-        spreads = F.stddev_pop(F.when(both, x)) * F.stddev_pop(F.when(both, y))
-        return F.try_divide(F.covar_pop(x, y), spreads)
+def _correlation(x: Column, y: Column) -> Column:
+    both = x.isNotNull() & y.isNotNull()
+    spreads = F.stddev_pop(F.when(both, x)) * F.stddev_pop(F.when(both, y))
+    measured = F.coalesce(F.try_divide(F.covar_pop(x, y), spreads), F.lit(0.0))
+    return clipped(measured, -_MAX_CORRELATION, _MAX_CORRELATION)
+
 
-    pairs = list(combinations(FEATURES, 2))
-    found = book.agg(*(correlation(F.col(f"z_{a}"), F.col(f"z_{b}")) for a, b in pairs)).first()
-    return {
-        pair: max(-_MAX_CORRELATION, min(_MAX_CORRELATION, value or 0.0))
-        for pair, value in zip(pairs, found)
-    }
+def _pair_surprises(book: DataFrame) -> Iterator[tuple[str, Column]]:
+    """The surprise of each pair of numbers, given their correlation in the book."""
+    scores = [(F.col(f"z_{first}"), F.col(f"z_{second}")) for first, second in _PAIRS]
+    correlations = book.agg(*(_correlation(x, y) for x, y in scores)).first()
+    for pair, (x, y), correlation in zip(_PAIRS, scores, correlations):
+        unexplained = 1 - correlation**2
+        distance = correlation * (correlation * (x * x + y * y) - 2 * x * y) / unexplained
+        yield ",".join(pair), (distance + math.log(unexplained)) / 2
 
 
-def _surprise(first: str, second: str, correlation: float) -> Column:
-    x, y = F.col(f"z_{first}"), F.col(f"z_{second}")
-    unexplained = 1 - correlation**2
-    distance = correlation * (correlation * (x * x + y * y) - 2 * x * y) / unexplained
-    return (distance + math.log(unexplained)) / 2
+def _purpose_surprises(book: DataFrame) -> Iterator[tuple[str, Column]]:
+    """The surprise of each loan term, given how the book shifts it for the record's purpose."""
+    for name in _TERMS:
+        score = F.col(f"z_{name}")
+        known = book.where(score.isNotNull()).withColumn("label", score)
+        (shift,) = category_features(known, ["purpose"], mean_label=0.0)
+        yield f"{name},purpose", shift * (shift / 2 - score)
 
 
 def score_anomalies(loans: DataFrame, arrivals: DataFrame, customers: DataFrame) -> DataFrame:
@@ -97,15 +107,16 @@ def score_anomalies(loans: DataFrame, arrivals: DataFrame, customers: DataFrame)
     ``anomaly_rank``, which orders the records that pass from 1 and is null for the others.
     """
     records = stack_labelled({"book": loans, "arrivals": arrivals}, "source")
-    reported = ["arrival_id", "loan_id", "customer_id", *FEATURES]
+    reported = ["arrival_id", "loan_id", "customer_id", "purpose", *FEATURES]
     joined = with_borrower(records, customers, _BORROWER).select("source", *reported)
     rows, in_book = materialize(joined, "anomaly-features"), F.col("source") == "book"
     scales = _learn_scales(rows.where(in_book))
     normal = _with_normal_scores(rows, scales)
 
+    book = normal.where(in_book)
     pairs = [
-        F.struct(_surprise(*pair, value).alias("surprise"), F.lit(",".join(pair)).alias("pair"))
-        for pair, value in _correlations(normal.where(in_book)).items()
+        F.struct(surprise.alias("surprise"), F.lit(pair).alias("pair"))
+        for pair, surprise in (*_pair_surprises(book), *_purpose_surprises(book))
     ]
     admitted = [scale.admits(F.col(name)) for name, scale in scales.items()]
     score = F.aggregate(F.array_compact("pairs.surprise"), F.lit(0.0), lambda a, b: a + b)

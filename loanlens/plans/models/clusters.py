@@ -1,58 +1,39 @@
-"""Borrower segments learned from income and balances with k-means."""
+"""Borrower segments learned from income and balances."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.datasets import CUSTOMER_MEASURES
 from loanlens.operators.cleaning import has_keys
+from loanlens.operators.clustering import settle_centres, with_nearest_centre
+from loanlens.operators.ordering import cuts_below
 from loanlens.plans.models.features import log_of_positive
 from loanlens.sources.scratch import materialize
 
-_LOGS = [f"log_{name}" for name in CUSTOMER_MEASURES]
-_RESTARTS = 5
+_AXES = [f"log_{name}" for name in CUSTOMER_MEASURES]
 
 
-def _standardized(points: DataFrame) -> DataFrame:
-    moments = points.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in _LOGS)).first()
-    scores = [(F.col(log) - mean) / (spread or 1.0) for log, (mean, spread) in zip(_LOGS, moments)]
-    return points.withColumn("features", array_to_vector(F.array(*scores)))
-
-
-def _fit(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
-    def used(model: KMeansModel) -> int:
-        return sum(size > 0 for size in model.summary.clusterSizes)
-
-    model = KMeans(k=clusters, seed=seed).fit(points.select("features"))
-    if used(model) == clusters:
-        return model
-    # With few different points the usual start can miss some, so start from different ones.
-    different = materialize(points.groupBy("features").count(), "different-points")
-    wanted = min(clusters, different.count())
-    for attempt in range(_RESTARTS):
-        if used(model) == wanted:
-            break
-        learner = KMeans(k=wanted, seed=seed + attempt, initMode="random", weightCol="count")
-        model = learner.fit(different)
-    return model
+def _standardized(rows: DataFrame) -> DataFrame:
+    moments = [F.array(F.avg(axis), F.stddev_pop(axis)) for axis in _AXES]
+    found = zip(_AXES, rows.where("is_clustered").agg(*moments).first())
+    return rows.withColumns(
+        {axis: (F.col(axis) - mean) / (spread or 1.0) for axis, (mean, spread) in found}
+    )
 
 
-def cluster_customers(customers: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:
+def cluster_customers(customers: DataFrame, clusters: int = 5) -> DataFrame:
     """Every customer with a ``cluster_no``, or null unless income and balances are all positive.
 
-    Distances are taken between standardised logarithms, so ratios count and not dollars.
+    Distances are taken between standardised logarithms, so ratios count and not dollars. The
+    clusters grow out of equally large bands of total balance, and are numbered like them.
     """
     reported = ["customer_id", *CUSTOMER_MEASURES]
-    rows = (
-        materialize(customers.select(reported), "cluster-input")
-        .withColumns({log: log_of_positive(name) for log, name in zip(_LOGS, CUSTOMER_MEASURES)})
-        .withColumn("is_clustered", has_keys(_LOGS))
-    )
-    no_cluster = F.lit(None).cast("int").alias("cluster_no")
-    others = rows.where("NOT is_clustered").select(*reported, "is_clustered", no_cluster)
-    if rows.where("is_clustered").isEmpty():
-        return others
-    points = _standardized(rows.where("is_clustered"))
-    assigned = _fit(points, clusters, seed).transform(points)
-    return others.union(assigned.select(*reported, "is_clustered", "prediction"))
+    logs = [log_of_positive(name).alias(axis) for name, axis in zip(CUSTOMER_MEASURES, _AXES)]
+    flagged = customers.select(*reported, *logs).withColumn("is_clustered", has_keys(_AXES))
+    rows = _standardized(materialize(flagged, "cluster-input"))
+
+    points, balance = rows.where("is_clustered"), "log_total_current_balance"
+    cuts = points.approxQuantile(balance, [band / clusters for band in range(1, clusters)], 1e-4)
+    centres = settle_centres(points, _AXES, cuts_below(F.col(balance), cuts), clusters)
+    assigned = with_nearest_centre(rows, _AXES, centres, "cluster_no")
+    return assigned.select(*reported, "is_clustered", "cluster_no")

@@ -7,7 +7,7 @@ from loanlens.functions.formats import UNKNOWN
 from loanlens.functions.general import sum_or_zero
 from loanlens.functions.loans import approval_class, is_high_risk, loan_return, risk_class
 from loanlens.operators.cleaning import with_keys
-from loanlens.operators.joins import salted_join
+from loanlens.operators.joins import two_sided_left_join
 from loanlens.operators.ordering import cuts_below, exact_cuts, number_counts, top_per_group
 from loanlens.plans.reports.marts import APPROVAL_KEYS, PURPOSE_KEYS, SEGMENT_KEYS
 from loanlens.plans.reports.totals import (
@@ -33,7 +33,7 @@ def loan_facts(loans: DataFrame, customers: DataFrame) -> DataFrame:
     borrowers = customers.select(
         "customer_id", F.lit(True).alias("has_customer"), *APPROVAL_KEYS, "annual_income", "state"
     )
-    return salted_join(classed, borrowers, ["customer_id"], "left").fillna(False, ["has_customer"])
+    return two_sided_left_join(classed, borrowers, ["customer_id"]).fillna(False, ["has_customer"])
 
 
 def cube_by_segment(loans: DataFrame, customers: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.datasets import DATASETS, LOANS, Dataset
@@ -41,19 +41,11 @@ def update_suites(workspace: Workspace, description: DataFrame) -> None:
     workspace.tables.replace(RULE_REPORT_TABLE, catalog.rule_report(workspace.suites.load()))
 
 
-def _wall_clock(run_time: datetime) -> Column:
-    return F.lit(run_time.replace(tzinfo=None).isoformat(timespec="seconds")).cast("timestamp_ntz")
-
-
 def check_quality(workspace: Workspace, raw: Mapping[str, DataFrame], run_time: datetime) -> None:
     """Stage 3: validate the raw datasets and archive the results. Failed rules are advisory."""
     results = with_every_dataset(validate(raw, workspace.suites.load()), raw)
-    workspace.results.save(results.withColumn("run_at", _wall_clock(run_time)))
-
-
-def quality_documents(workspace: Workspace, run_time: datetime) -> DataFrame:
-    """The archived documents of one run, one per dataset."""
-    return workspace.results.documents().where(F.col("run_at") == _wall_clock(run_time))
+    wall_clock = F.lit(f"{run_time:%Y-%m-%d %H:%M:%S}").cast("timestamp_ntz")
+    workspace.results.save(results.withColumn("run_at", wall_clock))
 
 
 def publish_cleaned(workspace: Workspace, raw: Mapping[str, DataFrame]) -> None:

@@ -45,7 +45,7 @@ def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = restore_snapshot(spark, data_dir, scratch_folder(spark, "run"), catalog=False)
     run_time = datetime.now(UTC)
     jobs.check_quality(workspace, Extracts(spark, workspace.root).tables, run_time)
-    return jobs.quality_documents(workspace, run_time).select("dataset_name", F.inline("results"))
+    return workspace.results.documents(run_time).select("dataset_name", F.inline("results"))
 
 
 def clean_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,7 +111,7 @@ def count_outputs(workspace: Workspace, run_time: datetime) -> DataFrame:
     counts = [
         _row_counts(dict(zip(_CATALOG_TABLES, (catalog.datasets, catalog.columns)))),
         with_every_dataset(rules, DATASETS).groupBy(name).agg(F.count("rule").alias("row_count")),
-        jobs.quality_documents(workspace, run_time).select(
+        workspace.results.documents(run_time).select(
             name,
             F.array_size("results").alias("row_count"),
             F.col("unsuccessful_expectations").alias("failed_count"),

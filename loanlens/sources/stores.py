@@ -28,11 +28,11 @@ def _document(frame: DataFrame) -> Column:
     return F.to_json(F.struct(*frame.columns), {**_JSON, "pretty": "true"})
 
 
-def _read_documents(spark: SparkSession, folder: Folder, schema: str) -> DataFrame:
+def _read_documents(spark: SparkSession, folder: Folder, schema: str, glob: str = "*") -> DataFrame:
     if not folder.has(""):
         return local_frame(spark, [], schema)
     reader = spark.read.schema(schema).options(**_JSON, multiLine=True, mode="FAILFAST")
-    return reader.json(folder.path)
+    return reader.json(folder.path, pathGlobFilter=f"{glob}.json")
 
 
 def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
@@ -130,9 +130,13 @@ class ResultArchive:
         self._spark = spark
         self._folder = Folder(spark, f"{root}/{self.FOLDER}")
 
+    @staticmethod
+    def _name(dataset: str, run_at: datetime) -> str:
+        return f"{dataset}_results_{run_at:%Y%m%d_%H%M%S}"
+
     def exists(self, dataset: str, run_at: datetime) -> bool:
         """Whether that run of the dataset has been saved."""
-        return self._folder.has(f"{_url_encode(dataset)}_results_{run_at:%Y%m%d_%H%M%S}.json")
+        return self._folder.has(f"{self._name(_url_encode(dataset), run_at)}.json")
 
     def save(self, results: DataFrame) -> None:
         """Store results, which carry a ``run_at``, as ``DATASET_results_YYYYMMDD_HHMMSS.json``.
@@ -151,9 +155,10 @@ class ResultArchive:
         name = F.concat(F.url_encode("dataset_name"), F.lit("_results_"), stamp, F.lit(".json"))
         write_documents(documents, name, _document(documents), self._folder)
 
-    def documents(self) -> DataFrame:
-        """One row per stored document, with its ``document_name`` relative to the root."""
-        documents = _read_documents(self._spark, self._folder, self._SCHEMA)
+    def documents(self, run_at: datetime | None = None) -> DataFrame:
+        """One row per stored document, of one run or all, with its ``document_name``."""
+        glob = "*" if run_at is None else self._name("*", run_at)
+        documents = _read_documents(self._spark, self._folder, self._SCHEMA, glob)
         file_name = F.substring_index(F.input_file_name(), "/", -1)
         return documents.withColumn("document_name", F.concat(F.lit(f"{self.FOLDER}/"), file_name))
 

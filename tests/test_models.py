@@ -129,26 +129,30 @@ def test_few_different_points_each_get_a_cluster(spark, incomes):
 
 
 def test_an_odd_combination_outranks_extreme_but_consistent_values(spark):
-    # Made-up borrowers who each borrow about a fifth of their income.
+    # Made-up borrowers who each borrow about a fifth of their income. Shops pay the most.
     rng = random.Random(6)
     incomes = sorted(rng.lognormvariate(11, 0.5) for _ in range(2000))
     customers = [{"customer_id": f"b'{n}'", "annual_inc": str(x)} for n, x in enumerate(incomes)]
 
     def loan(borrower: int, amount: float) -> dict:
-        terms = {"loan_amount": amount, "int_rate": str(rng.uniform(0.1, 0.2))}
+        rate = rng.uniform(0.1, 0.2)
+        purpose = "shop" if rate > 0.19 else "car"
+        terms = {"loan_amount": amount, "int_rate": str(rate), "purpose": purpose}
         return {"loan_id": 1, "customer_id": f"b'{borrower}'", **terms}
 
     book = [loan(n, income / 5 * rng.lognormvariate(0, 0.2)) for n, income in enumerate(incomes)]
     planted = [loan(60, incomes[1940] / 5), loan(1990, incomes[1990] / 5), loan(900, 1e9)]
+    planted.append({**book[900], "purpose": "shop", "int_rate": "0.101"})
     arrivals = [{**each, "arrival_id": n} for n, each in enumerate(planted + book[::10])]
     scored = score_anomalies(
         clean_loan_rows(frame_of(spark, "loan_data", book)),
         clean_loan_rows(frame_of(spark, "loan_arrivals", arrivals)),
         clean_customer_rows(frame_of(spark, "customers", customers)),
     )
-    odd, extreme, out_of_range, *_ = rows = sorted(scored.collect())
+    odd, extreme, out_of_range, cheap_shop, *_ = rows = sorted(scored.collect())
     assert len(rows) == len(arrivals)
     assert (odd.anomaly_rank, odd.oddest_pair) == (1, "loan_amount,annual_income")
+    assert (cheap_shop.anomaly_rank, cheap_shop.oddest_pair) == (2, "interest_rate,purpose")
     assert extreme.passes_column_rules and extreme.anomaly_score < 0
     assert not out_of_range.passes_column_rules and out_of_range.anomaly_rank is None
     ranks = sorted(row.anomaly_rank for row in rows if row.passes_column_rules)

@@ -15,7 +15,13 @@ from loanlens.datasets import CUSTOMER_MEASURES, LOAN_MEASURES
 from loanlens.operators import markov
 from loanlens.operators.components import connected_components
 from loanlens.operators.frames import local_frame
-from loanlens.operators.joins import hot_key_test, null_safe_join, salted_join, with_group_values
+from loanlens.operators.joins import (
+    hot_key_test,
+    null_safe_join,
+    salted_join,
+    two_sided_left_join,
+    with_group_values,
+)
 from loanlens.operators.ordering import exact_cuts, number_counts, with_running_total
 from loanlens.operators.outliers import trim_outliers
 from loanlens.operators.sequences import Timeline
@@ -47,11 +53,15 @@ def _skewed(spark):
     return spark.range(12_000).selectExpr(key, "id")
 
 
+def _few(spark):
+    rows = [(0, "a"), (0, "b"), (None, "c"), (7, "d"), (-1, "e")]
+    return local_frame(spark, rows, "k bigint, v string")
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_join(spark, how):
-    right = [(0, "a"), (0, "b"), (None, "c"), (7, "d"), (-1, "e")]
-    arguments = _skewed(spark), local_frame(spark, right, "k bigint, v string"), ["k"], how
+    arguments = _skewed(spark), _few(spark), ["k"], how
     assert rows_of(salted_join(*arguments)) == rows_of(null_safe_join(*arguments))
 
 
@@ -65,6 +75,14 @@ def test_hot_keys_are_spread_over_the_partitions(spark):
     assert rows_of(sized.drop("id").distinct()) == rows_of(left.groupBy("k").count())
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_hot_keys_of_the_right_side_are_spread_too(spark):
+    left = _few(spark)
+    joined = two_sided_left_join(left, _skewed(spark), ["k"])
+    assert rows_of(joined) == rows_of(null_safe_join(left, _skewed(spark), ["k"], "left"))
+    assert _largest_partition_share(joined) < 0.3
+
+
 def test_salting_copes_with_keys_of_different_widths(spark):
     right = local_frame(spark, [(0, "a")], "k int, v string")
     left = _skewed(spark)
