@@ -14,7 +14,7 @@ from loanlens.plans.cleaning.tables import LoanBook
 from loanlens.plans.reports.marts import Mart, stack_marts, write_marts
 from loanlens.sources.csv_files import read_csv, write_csv
 from loanlens.sources.scratch import temporary_tables
-from loanlens.sources.tables import VARCHAR_LENGTH, TableStore, TypedTables, sql_type
+from loanlens.sources.tables import VARCHAR_LENGTH, TableStore, sql_type
 
 
 def export_marts(book: LoanBook, paths: Mapping[Mart, str]) -> dict[str, DataFrame]:
@@ -38,9 +38,9 @@ def number_exported_records(exports: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def load_typed_table(
-    tables: TypedTables, rejects: TableStore, name: str, rows: DataFrame
+    tables: TableStore, rejects: TableStore, name: str, rows: DataFrame
 ) -> DataFrame:
-    """Replace a table with declared column types, never truncating a value.
+    """Replace a table in a store that declares column types, never truncating a value.
 
     Rows with text that is too long go whole to ``NAME_too_long`` in ``rejects``, with the names
     of the columns at fault. Returns each column's declared type and its counts as stored.

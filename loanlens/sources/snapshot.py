@@ -11,7 +11,7 @@ from loanlens.sources.files import Folder
 MAX_BATCH_BYTES = 256 * 2**30
 
 # A task is worth starting for this much Parquet, and no table beyond the limit is reshuffled.
-_BYTES_PER_TASK = 2**19
+_BYTES_PER_TASK = 2**20
 _SPREAD_LIMIT = 2**30
 
 

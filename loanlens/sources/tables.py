@@ -90,15 +90,23 @@ class JdbcTables:
     """Tables in one schema of a relational database such as PostgreSQL.
 
     ``options`` are Spark's JDBC options, at least ``url``. They override the defaults, which
-    insert in large batches over a number of connections that a database can bear.
+    insert in large batches over a number of connections that a database can bear. Columns get the
+    database's usual types or, with ``declare_types``, those of ``sql_type``.
     """
 
     DEFAULTS = {"batchsize": "10000", "numPartitions": "16"}
 
-    def __init__(self, spark: SparkSession, schema: str, options: Mapping[str, str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        schema: str,
+        options: Mapping[str, str],
+        declare_types: bool = False,
+    ):
         self._spark = spark
         self._schema = schema
         self._options = {**self.DEFAULTS, **options}
+        self._declare_types = declare_types
 
     def _load(self, table: str) -> DataFrame:
         return self._spark.read.load(format="jdbc", dbtable=table, **self._options)
@@ -106,8 +114,10 @@ class JdbcTables:
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         # The copy is computed, and read by the caller, without the limit on connections.
         copy = materialize(rows, name)
-        table = f"{self._schema}.{name}"
-        copy.write.save(format="jdbc", mode="overwrite", dbtable=table, **self._options)
+        options = {**self._options, "dbtable": f"{self._schema}.{name}"}
+        if self._declare_types:
+            options["createTableColumnTypes"] = column_definitions(rows.schema)
+        copy.write.save(format="jdbc", mode="overwrite", **options)
         return copy
 
     def read(self, name: str) -> DataFrame:

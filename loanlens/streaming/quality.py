@@ -33,10 +33,13 @@ def keep_column_profile(records: DataFrame, folder: str) -> DataFrame:
         F.max(number).alias("max_value"),
         F.max(F.when(is_present, F.length("text"))).cast("bigint").alias("max_length"),
     )
-    table = VersionedTable(records.sparkSession, folder, profile.schema)
-    stored = follow(profile, table, table.replace, mode="complete")
-    columns = cells.labelled(stored, "left").drop("dataset_name", "stored_type")
-    return columns.fillna(0, ["row_count", "missing_count"])
+
+    def named(figures: DataFrame) -> DataFrame:
+        columns = cells.labelled(figures, "left").drop("dataset_name", "stored_type")
+        return columns.fillna(0, ["row_count", "missing_count"])
+
+    table = VersionedTable(records.sparkSession, folder, named(profile).schema)
+    return follow(profile, table, lambda batch: table.replace(named(batch)), mode="complete")
 
 
 def _value_name(check: Check) -> str:

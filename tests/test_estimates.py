@@ -18,9 +18,9 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
-def _exact(data_dir: str, name: str, sql: str = "FROM result") -> list[tuple]:
+def _exact(data_dir: str, name: str) -> list[tuple]:
     with connect_duckdb(data_dir) as duck:
-        return duck.sql(f"WITH result AS ({duckdb_sql(name)}) {sql}").fetchall()
+        return duck.sql(duckdb_sql(name)).fetchall()
 
 
 def _assert_distinct_counts(estimates, exact):
@@ -32,32 +32,17 @@ def _assert_distinct_counts(estimates, exact):
 
 
 def test_distinct_values(spark, data_dir):
-    counts = f"""
-        SELECT dataset_name, column_name, count(cell), count(DISTINCT cell) FROM result
-        WHERE dataset_name IN {LARGE_DATASETS} GROUP BY ALL
-    """
     estimates = queries.approx_distinct_profile(spark, data_dir).collect()
-    _assert_distinct_counts(estimates, _exact(data_dir, "raw_cells", counts))
+    _assert_distinct_counts(estimates, _exact(data_dir, "exact_distinct_profile"))
 
 
 def test_borrowers_and_their_subtotals(spark, data_dir):
-    counts = """
-        SELECT purpose, issue_year, count(*), count(DISTINCT customer_id) FROM result
-        WHERE purpose IS NOT NULL AND issue_year IS NOT NULL AND customer_id IS NOT NULL
-        GROUP BY CUBE (purpose, issue_year)
-    """
     estimates = queries.approx_borrower_counts(spark, data_dir).collect()
-    _assert_distinct_counts(estimates, _exact(data_dir, "clean_loans", counts))
+    _assert_distinct_counts(estimates, _exact(data_dir, "exact_borrower_counts"))
 
 
 def test_percentiles(spark, data_dir):
-    columns = """
-        SELECT name, list(value ORDER BY value)
-        FROM result UNPIVOT (value FOR name IN (COLUMNS('amount|rate|annual_income|balance')))
-        GROUP BY name
-    """
-    values = dict(_exact(data_dir, "clean_loans", columns))
-    values.update(_exact(data_dir, "clean_customers", columns))
+    values = dict(_exact(data_dir, "sorted_measures"))
     estimates = queries.approx_quantile_profile(spark, data_dir).collect()
     assert len(estimates) == 35
     for name, point, count, estimate in estimates:
@@ -76,9 +61,8 @@ def _assert_heavy(reported, counts):
 
 
 def test_heavy_borrowers(spark, data_dir):
-    counts = "SELECT customer_id, count(*) FROM result WHERE customer_id IS NOT NULL GROUP BY ALL"
     reported = queries.approx_heavy_borrowers(spark, data_dir).collect()
-    _assert_heavy(reported, dict(_exact(data_dir, "clean_loans", counts)))
+    _assert_heavy(reported, dict(_exact(data_dir, "loans_per_borrower")))
 
 
 def test_heavy_borrowers_at_the_threshold_among_many_light_ones(spark):

@@ -112,9 +112,10 @@ def test_jdbc_tables_are_overwritten_over_a_bounded_number_of_connections(spark)
     # A made-up address; no database is contacted.
     url = "jdbc:postgresql://db.invalid/lender"
     with patch.object(DataFrameWriter, "save") as save:
-        tables = JdbcTables(spark, "loans", {"url": url, "numPartitions": "4"})
+        tables = JdbcTables(spark, "loans", {"url": url, "numPartitions": "4"}, declare_types=True)
         stored = tables.replace("t", local_frame(spark, [(1, "a")], _PAIRS))
     options = {"url": url, "dbtable": "loans.t", "numPartitions": "4", "batchsize": "10000"}
+    options["createTableColumnTypes"] = "`k` INT, `v` VARCHAR(255)"
     save.assert_called_once_with(format="jdbc", mode="overwrite", **options)
     assert_rows(stored, [(1, "a")])
 
