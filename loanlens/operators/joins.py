@@ -20,6 +20,9 @@ HOT_ROWS = 1000
 # A hot key is split into at most this many parts; adaptive execution can split those further.
 MAX_SALTS = 1024
 
+# Rows of a few fixed-width columns are broadcast up to this number, about 100 MB in memory.
+MAX_LOOKUP_ROWS = 1_000_000
+
 _SALT = "_salt"
 
 
@@ -69,6 +72,16 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return null_safe_join(spread, copied, [*keys, _SALT], how).drop(_SALT)
 
 
+def lookup_join(left: DataFrame, stored: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """``salted_join`` with a stored table of a few fixed-width columns, such as ids and times.
+
+    If that is counted to be short it is broadcast, and the left side is read once and not shuffled.
+    """
+    if stored.count() <= MAX_LOOKUP_ROWS:
+        return null_safe_join(left, F.broadcast(stored), keys, how)
+    return salted_join(left, stored, keys, how)
+
+
 def two_sided_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left ``salted_join`` whose right side may have hot keys too.
 

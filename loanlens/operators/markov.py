@@ -6,8 +6,9 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from loanlens.functions.general import sum_or_zero
 from loanlens.operators.frames import collect_if_small, local_frame
-from loanlens.operators.joins import salted_join
+from loanlens.operators.joins import salted_join, with_group_values
 from loanlens.sources.scratch import materialize, temporary_tables
 
 # A chain with up to this many different moves is solved directly as a linear system.
@@ -30,15 +31,24 @@ def _solve_directly(moves: Sequence[Row], targets: Collection[str]) -> list[tupl
     return list(zip(index, chances.clip(0, 1).tolist()))
 
 
+def _without_waiting(moves: DataFrame) -> DataFrame:
+    """The moves as seen when a state is left. Staying put only delays the outcome."""
+    stays = F.col("source") == F.col("goal")
+    leaving = (1 - sum_or_zero(F.when(stays, F.col("rate")))).alias("leaving")
+    departures = with_group_values(moves, ["source"], leaving).where(~stays)
+    return departures.select("source", "goal", F.try_divide("rate", "leaving").alias("rate"))
+
+
 def _solve_by_steps(moves: DataFrame, reached: DataFrame) -> DataFrame:
     """Add up the chances of arriving in exactly 1, 2, 3... moves until they vanish."""
     chances = reached.withColumn("gain", F.col("chance"))
     gain = F.col("rate") * F.col("gain")
     totals = [F.least(F.sum("chance"), F.lit(1.0)).alias("chance"), F.sum("gain").alias("gain")]
     with temporary_tables(moves.sparkSession) as store:
+        departures = store(_without_waiting(moves))
         while not chances.where(F.col("gain") > _TOLERANCE).isEmpty():
             goals = chances.withColumnRenamed("state", "goal")
-            ahead = salted_join(moves, goals, ["goal"], "inner").select("source", gain, gain)
+            ahead = salted_join(departures, goals, ["goal"], "inner").select("source", gain, gain)
             steps = chances.withColumn("gain", F.lit(0.0)).union(ahead)
             chances = store(steps.groupBy("state").agg(*totals))
         return materialize(chances.drop("gain"), "chances")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.customer_ids import is_bytes_literal, literal_bytes
 from loanlens.operators.components import connected_components
-from loanlens.operators.joins import salted_join, with_group_values
+from loanlens.operators.joins import lookup_join, with_group_values
 from loanlens.plans.cleaning.tables import LOAN_COLUMNS, decode_customer_ids
 from loanlens.plans.reports.totals import borrower_key
 from loanlens.sources.scratch import materialize, temporary_tables
@@ -43,7 +43,7 @@ def repeated_loans(loans: DataFrame) -> DataFrame:
     Few ids repeat, so they are found first and only their rows are compared.
     """
     repeated = materialize(_repeated_ids(loans), "repeated-ids")
-    rows = salted_join(loans, repeated, ["loan_id"], "left_semi")
+    rows = lookup_join(loans, repeated, ["loan_id"], "left_semi")
     compared = sorted(name for name in LOAN_COLUMNS if name != "loan_id")
     differing = F.concat_ws(",", *(F.when(_varies(name), name) for name in compared))
     versions = rows.groupBy(*LOAN_COLUMNS).count()
@@ -64,7 +64,7 @@ def borrower_groups(records: DataFrame) -> DataFrame:
         # Only a loan with several records can link anybody, and only their ids need decoding.
         repeated = store(_repeated_ids(records))
         holders = records.select("loan_id", "customer_id")
-        held = store(salted_join(holders, repeated, ["loan_id"], "left_semi").distinct()).dropna()
+        held = store(lookup_join(holders, repeated, ["loan_id"], "left_semi").distinct()).dropna()
         links = with_group_values(held, ["loan_id"], F.min("customer_id").alias("least"))
         members = connected_components(links.select("customer_id", "least"))
     groups = members.toDF("customer_id", "group_id")

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanlens.operators.joins import lookup_join
 from loanlens.operators.ordering import latest_per_key
 from loanlens.plans.cleaning.tables import LOAN_COLUMNS
+from loanlens.sources.scratch import temporary_tables
 from loanlens.sources.versions import VersionedTable
 
 # Of a loan's records, the one greatest in these columns is its state. Nulls count as least.
@@ -43,12 +45,14 @@ def merge_records(table: VersionedTable, arrivals: DataFrame) -> None:
     """
     # A loan has either rows of the book, where both columns are null, or a single merged row.
     stored_version = F.struct(*(F.max(name).alias(name) for name in RECORD_ORDER))
-    versions = table.read().groupBy("loan_id").agg(stored_version.alias("stored"))
     is_new = F.col("stored").isNull()
-    table.add(
-        latest_records(arrivals)
-        .join(versions, "loan_id", "left")
-        .where(is_new | (F.struct(*RECORD_ORDER) > F.col("stored")))
-        .withColumn("merge_action", F.when(is_new, "inserted").otherwise("updated"))
-        .drop("stored")
-    )
+    with temporary_tables(arrivals.sparkSession) as store:
+        latest = store(latest_records(arrivals))
+        affected = lookup_join(table.read(), latest.select("loan_id"), ["loan_id"], "left_semi")
+        versions = affected.groupBy("loan_id").agg(stored_version.alias("stored"))
+        table.add(
+            latest.join(versions, "loan_id", "left")
+            .where(is_new | (F.struct(*RECORD_ORDER) > F.col("stored")))
+            .withColumn("merge_action", F.when(is_new, "inserted").otherwise("updated"))
+            .drop("stored")
+        )

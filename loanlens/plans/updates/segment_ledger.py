@@ -11,7 +11,7 @@ from loanlens.functions.loans import is_high_risk, loan_return
 from loanlens.functions.values import is_finite
 from loanlens.operators.cleaning import with_keys
 from loanlens.operators.frames import stack
-from loanlens.operators.joins import salted_join
+from loanlens.operators.joins import lookup_join
 from loanlens.plans.reports.marts import SEGMENT_KEYS
 from loanlens.plans.reports.totals import borrower_key, summed
 from loanlens.plans.updates.merge import RECORD_ORDER, as_book_records, latest_records
@@ -94,7 +94,7 @@ class SegmentLedger:
         paths = [f"{version.path}/entries" for version in self._versions.live()]
         ledger = self._spark.read.schema(offered.schema).parquet(*paths)
         offers = offered.select("loan_id", F.col("version").alias("offered"))
-        touched = salted_join(ledger, offers, ["loan_id"], "inner")
+        touched = lookup_join(ledger, offers, ["loan_id"], "inner")
         net = touched.groupBy(*touched.drop("weight").columns).agg(F.sum("weight").alias("weight"))
         return net.where("weight != 0")
 

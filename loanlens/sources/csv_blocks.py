@@ -16,6 +16,9 @@ from loanlens.functions.csv_syntax import ends_inside_quotes
 from loanlens.operators.frames import local_frame
 from loanlens.sources.scratch import checkpoint
 
+# Up to this many cuts, each a file name and five numbers, are broadcast.
+MAX_BROADCAST_CUTS = 200_000
+
 _BLOCK = ["file", "block"]
 _EVERY_LINE = 2**63 - 1
 
@@ -49,7 +52,7 @@ def _course(starts_inside: bool) -> Column:
 
 
 def _describe_blocks(lines: DataFrame) -> list[Row]:
-    """One small row per block of input, from the few lines at which quoting can turn."""
+    """One small row per block, as many as the input splits that Spark itself keeps a list of."""
     text = F.col("text")
     effects = {
         "from_outside": ends_inside_quotes(text),
@@ -84,6 +87,16 @@ def _cuts(blocks: Sequence[Row]) -> Iterator[tuple]:
             raise ValueError(f"{file} ends inside a quoted field")
 
 
+def _with_cuts(lines: DataFrame, cuts: Sequence[tuple]) -> DataFrame:
+    """Each line beside its block's cut, if it has one, and with every block still in order."""
+    schema = "file string, block long, header long, begun_in long, head_end long, tail_start long"
+    table = local_frame(lines.sparkSession, cuts, schema)
+    if len(cuts) <= MAX_BROADCAST_CUTS:
+        return lines.join(F.broadcast(table), _BLOCK, "left")
+    by_block = lines.join(table, _BLOCK, "left").repartition(*_BLOCK)
+    return checkpoint(by_block.sortWithinPartitions(*_BLOCK, "line"))
+
+
 def split_csv(spark: SparkSession, path: str, parts_path: str) -> str:
     """Copy the records of CSV files, without headers, into new files of about one block each.
 
@@ -97,17 +110,11 @@ def split_csv(spark: SparkSession, path: str, parts_path: str) -> str:
     headers = {block.header[1:] for block in blocks if block.header}
     if len(headers) > 1 or any(is_open for _, is_open in headers):
         raise ValueError(f"The files in {path} do not share a header of one line")
-    cuts = local_frame(
-        spark,
-        _cuts(blocks),
-        "file string, block long, header long, begun_in long, head_end long, tail_start long",
-    )
 
     line = F.col("line")
     begun_in = F.when(line <= F.col("head_end"), F.col("begun_in"))
     begun_in = begun_in.when(line >= F.col("tail_start"), F.col("block"))
-    # There is at most one cut per block, and a broadcast keeps the lines in their order.
-    marked = lines.join(F.broadcast(cuts), _BLOCK, "left").withColumn("begun_in", begun_in)
+    marked = _with_cuts(lines, list(_cuts(blocks))).withColumn("begun_in", begun_in)
     in_place = marked.where(F.col("begun_in").isNull() & ~line.eqNullSafe(F.col("header")))
     pieces = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
     straddling = marked.where(F.col("begun_in").isNotNull()).groupBy("file", "begun_in")

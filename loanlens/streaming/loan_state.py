@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.loans import is_approved, is_high_risk
+from loanlens.operators.joins import lookup_join
 from loanlens.plans.cleaning.tables import clean_loan_rows
 from loanlens.plans.updates.merge import RECORD_ORDER, latest_records
 from loanlens.sources.scratch import temporary_tables
@@ -33,12 +34,13 @@ def raise_risk_alerts(arrivals: DataFrame, loans: DataFrame, folder: str) -> Dat
         .select("loan_id", "report.*")
         .drop("arrival_id")
     )
-    watched = loans.groupBy("loan_id").agg(F.bool_and(is_approved(status)).alias("is_low"))
     table = VersionedTable(arrivals.sparkSession, folder, earliest.schema, key=["loan_id"])
 
     def update(changed: DataFrame) -> None:
-        # Stored first, because a join with an empty side would skip the stream's state update.
         with temporary_tables(changed.sparkSession) as store:
-            table.add(store(changed).join(watched.where("is_low"), "loan_id", "left_semi"))
+            reports = store(changed)
+            booked = lookup_join(loans, reports.select("loan_id"), ["loan_id"], "left_semi")
+            risks = booked.groupBy("loan_id").agg(F.bool_and(is_approved(status)).alias("is_low"))
+            table.add(reports.join(risks.where("is_low"), "loan_id", "left_semi"))
 
     return follow(earliest, table, update, mode="update")

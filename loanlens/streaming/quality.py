@@ -10,7 +10,7 @@ from loanlens.functions.general import labels_where
 from loanlens.functions.names import column
 from loanlens.operators.cells import Cells
 from loanlens.operators.checks import Check
-from loanlens.operators.joins import salted_join, with_group_values
+from loanlens.operators.joins import lookup_join, with_group_values
 from loanlens.sources.scratch import temporary_tables
 from loanlens.sources.versions import VersionedTable
 from loanlens.streaming.batches import follow
@@ -98,7 +98,7 @@ def judge_deliveries(arrivals: DataFrame, checks: Sequence[Check], folder: str)
             # Ids tend to rise over time, so their range lets the scan skip most older files.
             least, greatest = touched.agg(F.min("delivery_id"), F.max("delivery_id")).first()
             recent = evidence.read().where(F.col("delivery_id").between(least, greatest))
-            relevant = salted_join(recent, touched, ["delivery_id"], "left_semi")
+            relevant = lookup_join(recent, touched, ["delivery_id"], "left_semi")
             verdicts.add(_verdicts(relevant, checks))
 
     return follow(stream, verdicts, update)

@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from loanlens.datasets import BOOKINGS
 from loanlens.operators import csv_text
 from loanlens.operators.frames import local_frame
+from loanlens.sources import csv_blocks
 from loanlens.sources.csv_files import read_csv, read_raw_csv, write_csv
 from tests.support import assert_rows, configured, rows_of
 
@@ -66,8 +67,9 @@ def _read_in_blocks(spark, path, block_bytes: int):
         return read_raw_csv(spark, str(path), max_file_bytes=0)
 
 
-@pytest.mark.parametrize("ending", ["\n", "\r\n"])
-def test_a_huge_file_is_cut_between_records(spark, tmp_path, ending):
+@pytest.mark.parametrize(("ending", "broadcast"), [("\n", 999), ("\r\n", 999), ("\n", 0)])
+def test_a_huge_file_is_cut_between_records(spark, tmp_path, monkeypatch, ending, broadcast):
+    monkeypatch.setattr(csv_blocks, "MAX_BROADCAST_CUTS", broadcast)
     # Made-up notes that are mostly quotes and line breaks; one is longer than several blocks.
     rng = random.Random(8)
     notes = ["".join(rng.choices(_TROUBLE, k=rng.randint(1, 12))) for _ in range(900)]
@@ -77,7 +79,8 @@ def test_a_huge_file_is_cut_between_records(spark, tmp_path, ending):
             file.write(f'id,notes,more{ending}stray,5" disk,x{ending}{ending}')
             csv.writer(file, lineterminator=ending, quoting=csv.QUOTE_ALL).writerows(rows)
     table = _read_in_blocks(spark, tmp_path, 1500)
-    assert table.columns == ["id", "notes", "more"] and len(table.inputFiles()) > 20
+    assert table.columns == ["id", "notes", "more"]
+    assert len(table.inputFiles()) > (20 if broadcast else 1)
     assert_rows(table, [*rows, ("stray", '5" disk', "x")] * 2)
 
 

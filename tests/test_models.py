@@ -12,6 +12,7 @@ from loanlens.crosscheck import duckdb_sql
 from loanlens.datasets import CUSTOMER_MEASURES
 from loanlens.operators.frames import local_frame
 from loanlens.operators.text_patterns import learn_patterns
+from loanlens.operators.validation import validate
 from loanlens.plans.cleaning.tables import LoanBook, clean_customer_rows, clean_loan_rows
 from loanlens.plans.models import queries
 from loanlens.plans.models.anomalies import score_anomalies
@@ -19,6 +20,7 @@ from loanlens.plans.models.clusters import cluster_customers
 from loanlens.plans.models.default_risk import evaluate_on_test_loans, score_default_risk
 from loanlens.plans.models.rates import fill_interest_rates
 from loanlens.plans.profiling.queries import learn_text_patterns
+from loanlens.sources.snapshot import read_tables
 from tests.support import assert_rows, connect_duckdb, frame_of
 
 
@@ -159,6 +161,20 @@ def test_an_odd_combination_outranks_extreme_but_consistent_values(spark):
     assert ranks == list(range(1, len(ranks) + 1))
 
 
+def test_every_arrival_gets_a_finite_anomaly_score(spark, awkward_snapshot):
+    scored = queries.loan_anomaly_scores(spark, awkward_snapshot)
+    _assert_keeps_rows(scored, awkward_snapshot, "clean_arrivals", scored.columns[:7])
+    assert np.isfinite(scored.toPandas().anomaly_score).all()
+
+
+def test_patterns_learned_from_awkward_text_are_usable_rules(spark, awkward_snapshot):
+    learned = learn_text_patterns(spark, awkward_snapshot).collect()
+    rules = frame_of(spark, "stored_rules", [row.asDict() for row in learned])
+    results = validate(read_tables(spark, awkward_snapshot), rules).collect()
+    assert len(results) == 16
+    assert all(row.error is None and row.unexpected_percent < 10 for row in results)
+
+
 def test_learned_patterns_accept_the_usual_and_reject_stray_spellings(spark):
     # Made-up state codes, months and ids, with a few rows that are corrupted on purpose.
     rng = random.Random(7)

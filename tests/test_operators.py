@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from loanlens.crosscheck import duckdb_sql
 from loanlens.datasets import CUSTOMER_MEASURES, LOAN_MEASURES
-from loanlens.operators import markov
+from loanlens.operators import joins, markov
 from loanlens.operators.components import connected_components
 from loanlens.operators.frames import local_frame
 from loanlens.operators.joins import (
     hot_key_test,
+    lookup_join,
     null_safe_join,
     salted_join,
     two_sided_left_join,
@@ -28,7 +29,7 @@ from loanlens.operators.sequences import Timeline
 from loanlens.operators.unique_keys import find_minimal_keys
 from loanlens.plans.profiling.queries import minimal_unique_keys, robust_range_rules
 from loanlens.plans.updates.queries import eventual_default_probability
-from tests.support import assert_rows, configured, connect_duckdb, rows_of
+from tests.support import assert_rows, configured, connect_duckdb, plan_of, rows_of
 
 
 @pytest.fixture
@@ -83,6 +84,15 @@ def test_hot_keys_of_the_right_side_are_spread_too(spark):
     assert _largest_partition_share(joined) < 0.3
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("limit", [9, 10])
+def test_a_lookup_is_broadcast_only_within_its_limit(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_LOOKUP_ROWS", limit)
+    found = lookup_join(_skewed(spark), spark.range(10).toDF("k"), ["k"], "left_semi")
+    assert ("Broadcast" in plan_of(found)) == (limit == 10)
+    assert rows_of(found) == rows_of(_skewed(spark).where("k < 10"))
+
+
 def test_salting_copes_with_keys_of_different_widths(spark):
     right = local_frame(spark, [(0, "a")], "k int, v string")
     left = _skewed(spark)
@@ -169,13 +179,15 @@ def test_minimal_keys_of_random_tables(spark, size):
     assert find_minimal_keys(table) == _brute_force_keys(rows, table.columns)
 
 
-def test_minimal_keys_of_the_cleaned_tables(spark, small_snapshot):
-    duck, expected = connect_duckdb(small_snapshot), []
+@pytest.mark.parametrize("snapshot", ["small_snapshot", "awkward_snapshot"])
+def test_minimal_keys_of_the_cleaned_tables(spark, request, snapshot):
+    data_dir = request.getfixturevalue(snapshot)
+    duck, expected = connect_duckdb(data_dir), []
     for dataset, cleaned in (("loan_data", "clean_loans"), ("loan_with_region", "clean_bookings")):
         table = duck.sql(duckdb_sql(cleaned))
         keys = _brute_force_keys(table.fetchall(), table.columns)
         expected += [(dataset, ",".join(key), len(key)) for key in keys]
-    assert_rows(minimal_unique_keys(spark, small_snapshot), expected)
+    assert_rows(minimal_unique_keys(spark, data_dir), expected)
 
 
 def _brute_force_trim(name, values):
