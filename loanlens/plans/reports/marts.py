@@ -34,7 +34,7 @@ def approval_report(totals: DataFrame) -> DataFrame:
         *APPROVAL_KEYS,
         mean("amount").alias("loan_amount"),
         formats.format_percent(share("approved"), decimals=0).alias("loan_approval_rate"),
-        formats.format_currency(mean("amount")).alias("average_loan_amount_usd"),
+        formats.format_currency(formats.settled(mean("amount"))).alias("average_loan_amount_usd"),
     )
 
 
@@ -44,7 +44,7 @@ def segment_report(totals: DataFrame) -> DataFrame:
     segments = totals.groupBy(*SEGMENT_KEYS).agg(*summed(names=needed))
     return segments.select(
         *SEGMENT_KEYS,
-        formats.format_amount(mean("return")).alias("average_return_usd"),
+        formats.format_amount(formats.settled(mean("return"))).alias("average_return_usd"),
         formats.format_percent(share("high_risk")).alias("default_rate_pct"),
     )
 
@@ -93,7 +93,7 @@ def regional_trends(bookings: DataFrame, states: DataFrame, loans: DataFrame) ->
     return regions.select(
         *keys,
         formats.format_whole_amount(amount).alias("loan_amount"),
-        formats.format_percent(F.col("mean_rate")).alias("interest_rate"),
+        formats.format_percent(formats.settled(F.col("mean_rate"), 12)).alias("interest_rate"),
         formats.format_two_digits(F.col("mean_term")).alias("loan_term"),
     )
 

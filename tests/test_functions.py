@@ -101,6 +101,13 @@ def test_formats_print_as_python_does(spark, numbers):
         assert _apply(spark, function, [*numbers, None], "double") == expected
 
 
+def test_a_settled_tie_prints_alike_whatever_the_summation_error(spark):
+    tie = 16679.475
+    means = [math.nextafter(tie, 0), tie, math.nextafter(tie, math.inf), 2.675, 1234.125, math.inf]
+    printed = _apply(spark, lambda x: formats.format_amount(formats.settled(x)), means, "double")
+    assert printed == [*[f"{tie:,.2f}"] * 3, "2.67", "1,234.12", "inf"]
+
+
 def test_terms_have_at_least_two_digits(spark):
     cases = {6.0: "06", 9.5: "10", 42.5: "42", 120.0: "120", 1200.0: "1200", None: "Unknown"}
     _assert_maps(spark, formats.format_two_digits, cases, "double")
