@@ -91,22 +91,26 @@ class VersionedTable:
             return local_frame(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(*(each.path for each in versions))
 
-    def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        changed = changes.select(self._key).distinct()
-        untouched = salted_join(stored, changed, self._key, "left_anti")
-        return changes.unionByName(untouched).select(self._schema.names)
+    def _without_keys_of(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return salted_join(stored, changes.select(self._key).distinct(), self._key, "left_anti")
+
+    def _newest_changes(self, versions: Sequence[Version]) -> DataFrame:
+        if len(versions) == 1:
+            return self._load(*versions)
+        changes = stack(
+            self._load(each).withColumn("_version", F.lit(each.number)) for each in versions
+        )
+        newest = with_group_values(changes, self._key, F.max("_version").alias("_newest"))
+        return newest.where(F.col("_version") == F.col("_newest")).drop("_version", "_newest")
 
     def read(self) -> DataFrame:
         """The rows as of now; later updates do not change the returned frame."""
         versions = self.versions.live()
         if not self._key or len(versions) <= 1:
             return self._load(*versions)
-        changes = stack(
-            self._load(each).withColumn("_version", F.lit(each.number)) for each in versions[1:]
-        )
-        newest = with_group_values(changes, self._key, F.max("_version").alias("_newest"))
-        current = newest.where(F.col("_version") == F.col("_newest")).select(self._schema.names)
-        return self._overlay(self._load(versions[0]), current)
+        base, *changes = versions
+        untouched = self._without_keys_of(self._load(base), self._load(*changes))
+        return untouched.unionByName(self._newest_changes(changes))
 
     def read_last(self) -> DataFrame:
         """The rows that the latest update wrote."""
@@ -124,7 +128,8 @@ class VersionedTable:
         """
         if self._key and len(self.versions.live()) > MAX_CHANGE_SETS:
             with temporary_tables(self._spark) as store:
-                self.replace(self._overlay(self.read(), store(rows)))
+                changes = store(rows)
+                self.replace(self._without_keys_of(self.read(), changes).unionByName(changes))
         else:
             with self.versions.commit(is_whole=False) as path:
                 rows.write.parquet(path)
