@@ -1,7 +1,7 @@
 """Small expression idioms that the operators share."""
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +27,11 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, even if the body uses it inside a lambda."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def labels_where(conditions: Iterable[tuple[str, Column]]) -> Column:
     """An array of the non-empty labels whose condition holds, in the given order."""
     # array_compact would take a lambda, and with it the conditions would run uncompiled.

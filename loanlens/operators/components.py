@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.operators.joins import with_group_values
+from loanlens.session import share_package
 from loanlens.sources.scratch import materialize, temporary_tables
 
 
@@ -37,22 +38,33 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _with_least_neighbour(edges).select(moved, "least").toDF("node", "other").distinct()
 
 
-def _shortcut(edges: DataFrame) -> DataFrame:
-    """Turn the edges that happen to share an Arrow batch into stars, which saves whole steps."""
+def _as_stars(edges: pd.DataFrame) -> pd.DataFrame:
+    codes, nodes = pd.factorize(pd.concat([edges["node"], edges["other"]]), sort=True)
+    ends = codes.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    leaves = np.flatnonzero(root != np.arange(len(nodes)))
+    return pd.DataFrame({"node": nodes[leaves], "other": nodes[root[leaves]]})
+
+
+def _shortcut(edges: DataFrame, tasks: int, chunk_edges: int) -> DataFrame:
+    """Turn each chunk of edges into stars within its task, which saves whole steps."""
 
     def to_stars(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        chunk: list[pd.DataFrame] = []
         for batch in batches:
-            codes, nodes = pd.factorize(pd.concat([batch["node"], batch["other"]]), sort=True)
-            ends = codes.reshape(2, -1)
-            root = np.arange(len(nodes))
-            while (root[ends[0]] != root[ends[1]]).any():
-                np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-                while (root[root] != root).any():
-                    root = root[root]
-            leaves = np.flatnonzero(root != np.arange(len(nodes)))
-            yield pd.DataFrame({"node": nodes[leaves], "other": nodes[root[leaves]]})
+            chunk.append(batch)
+            if sum(map(len, chunk)) >= chunk_edges:
+                yield _as_stars(pd.concat(chunk))
+                chunk = []
+        if chunk:
+            yield _as_stars(pd.concat(chunk))
 
-    return edges.mapInPandas(to_stars, edges.schema)
+    share_package(edges.sparkSession)
+    return edges.repartition(tasks).mapInPandas(to_stars, edges.schema)
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -62,21 +74,20 @@ def _are_stars(edges: DataFrame) -> bool:
     return degrees.where("is_leaf AND degree > 1").isEmpty()
 
 
-def connected_components(pairs: DataFrame) -> DataFrame:
+def connected_components(pairs: DataFrame, chunk_edges: int = 500_000) -> DataFrame:
     """``node`` and ``component``, its least reachable node, for each node linked to another.
 
     Args:
         pairs: Two non-null columns of one type. Direction, repeats and loops do not matter.
+        chunk_edges: About how many edges a task may hold in memory at once.
     """
     first, second = pairs.columns
-    edges = (
-        pairs.where(F.col(first) != F.col(second))
-        .select(F.greatest(first, second).alias("node"), F.least(first, second).alias("other"))
-        .distinct()
-    )
+    edges = pairs.where(F.col(first) != F.col(second)).toDF("node", "other")
     with temporary_tables(pairs.sparkSession) as store:
-        edges = store(_shortcut(edges))
+        edges = store(edges)
+        tasks = edges.count() // chunk_edges + 1
+        edges = store(_shortcut(edges, tasks, chunk_edges))
         while not _are_stars(edges):
-            edges = store(_shortcut(_small_star(store(_large_star(edges)))))
+            edges = store(_shortcut(_small_star(store(_large_star(edges))), tasks, chunk_edges))
         centres = edges.select("other").distinct().select("other", "other")
         return materialize(edges.union(centres).toDF("node", "component"), "components")

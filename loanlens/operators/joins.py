@@ -72,6 +72,11 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return null_safe_join(spread, copied, [*keys, _SALT], how).drop(_SALT)
 
 
+def broadcast_if_short(stored: DataFrame) -> DataFrame:
+    """Mark a stored table of a few fixed-width columns for broadcast if it is counted short."""
+    return F.broadcast(stored) if stored.count() <= MAX_LOOKUP_ROWS else stored
+
+
 def lookup_join(left: DataFrame, stored: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """``salted_join`` with a stored table of a few fixed-width columns, such as ids and times.
 

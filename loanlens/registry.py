@@ -1,4 +1,4 @@
-"""Finding the ready-made queries by name."""
+"""Finding the ready-made loan queries by name."""
 
 import inspect
 import pkgutil
@@ -7,15 +7,15 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-import loanlens
+from loanlens import plans, streaming
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of every ``queries`` module. Each takes a session and a snapshot."""
-    modules = pkgutil.walk_packages(loanlens.__path__, f"{loanlens.__name__}.")
+    """The public functions of the ``queries`` modules. Each takes a session and a snapshot."""
     return {
         name: function
-        for module in modules
+        for package in (plans, streaming)
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
         if module.name.endswith(".queries")
         for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
         if function.__module__ == module.name and not name.startswith("_")

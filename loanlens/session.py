@@ -1,7 +1,9 @@
 """Starting a Spark session, and keeping it busy with independent jobs."""
 
+import os
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -33,6 +35,16 @@ def session_builder(app_name: str = "loanlens") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from where the calling program found it.
+
+    That is enough on one machine. On a cluster, install the package or pass it in ``--py-files``.
+    """
+    environment = spark.sparkContext.environment
+    paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[1])]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
