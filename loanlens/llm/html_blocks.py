@@ -5,6 +5,7 @@ from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -52,6 +53,7 @@ _ARTICLE_WORDS = frozenset("article content entry main post story".split())
 # Class names such as "has-sidebar" and "tag-social" describe an element without naming it.
 _DESCRIPTIVE = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
+_MARKUP_START = re.compile(r"<[A-Za-z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -80,9 +82,19 @@ class Block:
     link_share: float
 
 
+class Page(NamedTuple):
+    """A page's title, and its blocks and elements in order. The first element is the whole page."""
+
+    title: str
+    blocks: list[Block]
+    elements: list[Element]
+
+
 @lru_cache(maxsize=4096)
 def _mark(tag: str, names: str) -> int:
     words = {tag, *map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE.sub("", names)))}
+    if tag in HEADINGS:
+        words.discard("header")
     return -1 if words & _FURNITURE_WORDS else int(bool(words & _ARTICLE_WORDS))
 
 
@@ -97,6 +109,7 @@ def _is_unseen(tag: str, attributes: dict[str, str | None]) -> bool:
 class _BlockParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
+        self.title = ""
         self.blocks: list[Block] = []
         self.elements = [Element("", None, 0, 0, range(0))]
         self._current = self.elements[0]
@@ -162,25 +175,34 @@ class _BlockParser(HTMLParser):
             self._link_owner = None
 
     def handle_data(self, data: str) -> None:
-        if not self._unseen_tag:
+        if self._unseen_tag == "title":
+            self.title += data
+        elif not self._unseen_tag:
             self._pieces.append(data)
             self._after_break &= data.isspace()
             if self._link_owner:
                 self._link_chars += len(data.strip())
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Take ``<![`` for a comment as browsers do; the base class raises unless it knows it."""
+        return self.parse_bogus_comment(i)
+
     def close(self) -> None:
+        # The base class would pass on a tag or comment that the page's end cuts off as text.
+        if _MARKUP_START.match(self.rawdata):
+            self.rawdata = ""
         super().close()
         while self._current:
             self._end_element()
 
 
-def parse_page(html: str) -> tuple[list[Block], list[Element]]:
-    """A page's blocks and elements in page order. The first element stands for the whole page.
+def parse_page(html: str) -> Page:
+    """Read a page as far as it goes. Stray end tags are ignored and missing ones supplied.
 
     Character references are decoded and white space becomes single spaces, as does one line
-    break; two in a row end a block. Stray end tags are ignored and missing ones supplied.
+    break; two in a row end a block.
     """
     parser = _BlockParser()
     parser.feed(html)
     parser.close()
-    return parser.blocks, parser.elements
+    return Page(" ".join(parser.title.split()), parser.blocks, parser.elements)

@@ -16,7 +16,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.llm.html_blocks import FURNITURE_TAGS, HEADINGS, PROSE, Block, Element, parse_page
+from loanlens.llm.html_blocks import (
+    FURNITURE_TAGS,
+    HEADINGS,
+    PROSE,
+    Block,
+    Element,
+    Page,
+    parse_page,
+)
 from loanlens.llm.min_cut import source_side
 from loanlens.llm.texts import map_texts
 
@@ -40,13 +48,14 @@ _MARK_ODDS = {-1: -10.0, 0: 0.0, 1: 1.0}
 _SCALE = 100
 _ADJACENT, _SIBLINGS = 150, 50
 
-_SENTENCE_ENDS = tuple('.!?…。！？"”')
+_SENTENCE_ENDS = '.!?…。！？"”'
 
 
 def _marks(elements: Sequence[Element], mass: Sequence[float]) -> dict[Element, int]:
     """What the markup says of each element, counting what it says of those around it.
 
-    A form or class name on a wrapper of the headline and most of the text means nothing.
+    A form or class name means nothing on an article with the headline, or on a wrapper of the
+    headline and most of the text.
     """
     holders: set[Element] = set()
     for element in reversed(elements):
@@ -57,7 +66,7 @@ def _marks(elements: Sequence[Element], mass: Sequence[float]) -> dict[Element,
         mark = element.mark
         if mark < 0 and element in holders and element.tag not in FURNITURE_TAGS:
             inside = mass[element.blocks.stop] - mass[element.blocks.start]
-            mark = 0 if 2 * inside > mass[-1] else -1
+            mark = 1 if element.tag in ("article", "main") else -(2 * inside <= mass[-1])
         outer = marks[element.parent]
         marks[element] = outer if outer < 0 or not mark else mark
     return marks
@@ -73,21 +82,29 @@ def _containers(elements: Sequence[Element]) -> dict[Element, Element]:
     return containers
 
 
+def _repeats_title(block: Block, title: str) -> bool:
+    return block.element.tag in HEADINGS and title.startswith(block.text)
+
+
 def _main_container(
-    blocks: Sequence[Block], marks: dict[Element, int], containers: dict[Element, Element]
+    page: Page, marks: dict[Element, int], containers: dict[Element, Element]
 ) -> Element | None:
-    """The container with the most unlinked text close below it; markup and a headline help."""
+    """The container with the most unlinked prose close below it; markup and a headline help."""
     scores: dict[Element, float] = defaultdict(float)
-    headed: set[Element] = set()
-    for block in blocks:
+    headed: dict[Element, int] = defaultdict(lambda: 1)
+    for block in page.blocks:
         if marks[block.element] < 0:
             continue
         container, weight = containers[block.element], len(block.text) * (1 - block.link_share)
+        if block.element.tag in HEADINGS or (weight < 80 and block.text[-1] not in _SENTENCE_ENDS):
+            weight /= 10
         # A container of one block is just a paragraph by another name.
         if len(container.blocks) == 1 and container.parent and container.mark <= 0:
             container = containers[container.parent]
-        if block.element.tag == "h1" and block.link_share < 1:
-            headed.add(container)
+        if _repeats_title(block, page.title):
+            headed[container] = 10
+        elif block.element.tag == "h1" and block.link_share < 1:
+            headed[container] = max(headed[container], 3)
         for share in (1, 0.5, 0.15):
             scores[container] += share * weight
             if container.parent is None:
@@ -96,27 +113,28 @@ def _main_container(
 
     def merit(container: Element) -> float:
         named = 4 if container.tag == "article" else 1.5 if container.mark > 0 else 1
-        return scores[container] * named * (3 if container in headed else 1)
+        return scores[container] * named * headed[container]
 
     return max(scores, key=merit, default=None)
 
 
-def _headline(blocks: Sequence[Block], main: Element) -> int | None:
+def _headline(page: Page, main: Element) -> int | None:
     """The number of the top heading in the main container, or else of one just before it."""
     before = range(main.blocks.start - 1, max(main.blocks.start - 4, -1), -1)
     for number in (*main.blocks, *before):
-        if blocks[number].element.tag == "h1":
+        block = page.blocks[number]
+        if block.element.tag == "h1" or _repeats_title(block, page.title):
             return number
     return None
 
 
 def describe_blocks(html: str) -> tuple[list[Block], np.ndarray, list[int]]:
     """A page's blocks, their features in the order of ``SHAPE_PRIOR``, and their marks."""
-    blocks, elements = parse_page(html)
+    _, blocks, elements = page = parse_page(html)
     mass = [0, *accumulate(len(block.text) * (1 - block.link_share) for block in blocks)]
     marks, containers = _marks(elements, mass), _containers(elements)
-    main = _main_container(blocks, marks, containers)
-    headline = main and _headline(blocks, main)
+    main = _main_container(page, marks, containers)
+    headline = main and _headline(page, main)
     nesting = {main: 0}
     for element in elements[1:]:
         if element.parent in nesting:
@@ -127,7 +145,7 @@ def describe_blocks(html: str) -> tuple[list[Block], np.ndarray, list[int]]:
             1,
             min(math.log(len(block.text) / 40), 3),
             block.link_share,
-            block.text.endswith(_SENTENCE_ENDS),
+            block.text[-1] in _SENTENCE_ENDS,
             block.element.tag in PROSE,
             number == headline,
             block.element in nesting,
@@ -136,7 +154,8 @@ def describe_blocks(html: str) -> tuple[list[Block], np.ndarray, list[int]]:
         )
         for number, block in enumerate(blocks)
     ]
-    block_marks = [marks[block.element] for block in blocks]
+    # Teasers and comments are often marked as articles too, so only the main one's mark counts.
+    block_marks = [min(marks[block.element], int(block.element in nesting)) for block in blocks]
     if headline is not None:
         # An article's own header is furniture but for its headline.
         outer = blocks[headline].element.parent.parent
@@ -154,18 +173,22 @@ def _tree_distance(first: Element, second: Element, limit: int = 6) -> int:
     return steps
 
 
-def smoothness_edges(blocks: Sequence[Block]) -> Iterator[tuple[int, int, int]]:
-    """Edges to the previous block, weaker with distance in the tree, and to a like sibling."""
-    last_alike: dict[tuple, int] = {}
-    for number, block in enumerate(blocks):
-        element = block.element
-        if number:
-            distance = _tree_distance(blocks[number - 1].element, element)
-            yield number - 1, number, _ADJACENT >> max(distance - 2, 0)
-        kind = (element.parent, "p" if element.tag in HEADINGS else element.tag)
-        if kind in last_alike:
-            yield last_alike[kind], number, _SIBLINGS
-        last_alike[kind] = number
+def smoothness_edges(blocks: Sequence[Block], marks: Sequence[int]) -> Iterator[tuple[int, ...]]:
+    """Edges to the previous block, weaker with distance in the tree, and to a like sibling.
+
+    A cut is free where the markup itself draws the line, so edges pass over marked furniture, and
+    adverts between its paragraphs do not pull an article apart.
+    """
+    previous: dict[object, int] = {}
+    for number, (block, mark) in enumerate(zip(blocks, marks)):
+        element, side = block.element, mark < 0
+        if side in previous:
+            distance = _tree_distance(blocks[previous[side]].element, element)
+            yield previous[side], number, _ADJACENT >> max(distance - 2, 0)
+        kind = (side, element.parent, "p" if element.tag in HEADINGS else element.tag)
+        if kind in previous:
+            yield previous[kind], number, _SIBLINGS
+        previous[side] = previous[kind] = number
 
 
 @dataclass(frozen=True)
@@ -179,7 +202,8 @@ class BlockClassifier:
         blocks, features, marks = describe_blocks(html)
         odds = features @ self.weights + [_MARK_ODDS[mark] for mark in marks]
         # Only the difference between a block's two costs, which is its log-odds, shapes the cut.
-        is_content = source_side((odds * _SCALE).astype(int).tolist(), smoothness_edges(blocks))
+        leanings = (odds * _SCALE).astype(int).tolist()
+        is_content = source_side(leanings, smoothness_edges(blocks, marks))
         return "\n".join(block.text for block, kept in zip(blocks, is_content) if kept)
 
     def main_text(self, html: Column | str) -> Column:
@@ -220,11 +244,13 @@ def learn_blocks(
     table = np.array(sorted(row[0] for row in rows))
     features, is_content = table[:, :-1], table[:, -1] > 0
     prior = np.array(list(SHAPE_PRIOR.values()))
+    # Both labels weigh the same, or the number of menu items would decide what is kept.
+    shares = 0.5 / np.bincount(is_content)[is_content.astype(int)]
     # The logistic loss never curves more than this, so steps scaled by it always descend.
-    curvature = features.T @ features / (4 * len(table)) + prior_strength * np.eye(len(prior))
+    curvature = features.T * shares @ features / 4 + prior_strength * np.eye(len(prior))
     weights = prior.copy()
     for _ in range(100):
         errors = 0.5 + 0.5 * np.tanh(features @ weights / 2) - is_content
-        slope = features.T @ errors / len(table) + prior_strength * (weights - prior)
+        slope = features.T @ (shares * errors) + prior_strength * (weights - prior)
         weights -= np.linalg.solve(curvature, slope)
     return BlockClassifier(tuple(weights.tolist()))
