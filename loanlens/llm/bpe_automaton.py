@@ -53,7 +53,7 @@ class TokenAutomaton:
 
     Attributes:
         labels: By token, the bytes on its arcs.
-        targets: By token, the state that its arcs lead to.
+        targets: By token, the state that its arcs lead to; None if no merge can produce it.
         columns: By token, its column in the table.
         gaps: By state, the starts and ends of the ranges of columns in which it has no arc.
         longest: By prefix of any label, the longest token that it starts with.
@@ -61,7 +61,7 @@ class TokenAutomaton:
     """
 
     labels: Sequence[bytes]
-    targets: list[int]
+    targets: list[int | None]
     columns: list[int]
     gaps: list[array]
     longest: dict[bytes, int]
@@ -76,21 +76,22 @@ class TokenAutomaton:
         """
         alphabet = [token for token, label in enumerate(labels) if len(label) == 1]
         columns, removed = _order_columns(alphabet, merges, len(labels))
-        made, reachable = set(alphabet), set(alphabet)
-        targets, gaps = [START] * len(labels), [array("H" if len(labels) < 2**16 else "I")]
+        targets = [START if len(label) == 1 else None for label in labels]
+        made, gaps = set(alphabet), [array("H" if len(labels) < 2**16 else "I")]
         for (left, right, merged), width in zip(merges, removed):
             if merged in made or not {left, right} <= made:
                 raise ValueError(f"The merge into {labels[merged]!r} is out of order or repeated")
             made.add(merged)
+            if targets[left] is None or targets[right] is None:
+                continue
             row, column = gaps[targets[left]], columns[right]
             place = bisect_right(row, column)
-            if place % 2 or not {left, right} <= reachable:
-                continue
-            reachable.add(merged)
-            targets[merged] = targets[right]
-            targets[left] = len(gaps)
-            gaps.append(row[:place] + array(row.typecode, (column, column + width)) + row[place:])
-        by_label = {labels[token]: token for token in sorted(reachable)}
+            if place % 2 == 0:
+                targets[merged] = targets[right]
+                targets[left] = len(gaps)
+                gap = array(row.typecode, (column, column + width))
+                gaps.append(row[:place] + gap + row[place:])
+        by_label = {labels[token]: token for token, to in enumerate(targets) if to is not None}
         return cls(labels, targets, columns, gaps, *_index_labels(by_label, len(labels)))
 
     def step(self, state: int, token: int) -> int | None:
