@@ -11,11 +11,6 @@ def or_unknown(value: Column) -> Column:
     return F.coalesce(value.cast("string"), F.lit(UNKNOWN))
 
 
-def settled(mean: Column, decimals: int = 8) -> Column:
-    """A mean without its summation error, which would make a tie print differently between runs."""
-    return F.round(mean, decimals)
-
-
 def _grouped(number: Column, decimals: int) -> Column:
     # format_number rounds the double's exact value; format_string rounds its shortest spelling.
     printed = F.replace(F.format_number(number, decimals), F.lit("\N{INFINITY}"), F.lit("inf"))

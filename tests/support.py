@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from loanlens.crosscheck import duckdb_sql
 from loanlens.datasets import TABLE_SCHEMAS
 from loanlens.operators.frames import local_frame
 
@@ -99,10 +100,29 @@ def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
+def _printed_ties(connection: duckdb.DuckDBPyConnection) -> dict[str, str]:
+    """The two ways to print each mart mean that is within summation error of half a cent."""
+    means = connection.sql(
+        f"""SELECT avg(loan_amount), avg(loan_return) FROM ({duckdb_sql("loan_fact_table")})
+        GROUP BY home_ownership, verification_status, ROLLUP (employment_length)"""
+    )
+    spellings = {
+        f"{sign}{mean * (1 + 1e-14):,.2f}": f"{sign}{mean * (1 - 1e-14):,.2f}"
+        for row in means.fetchall()
+        for sign, mean in zip(("$", ""), row)
+        if mean is not None
+    }
+    return {above: below for above, below in spellings.items() if above != below}
+
+
 def assert_matches_sql(frame: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
     """Assert that a frame has the columns, types and rows of a DuckDB query."""
     expected = connection.sql(sql)
     columns = [(name, _DUCKDB_TYPES.get(kind, kind.upper())) for name, kind in frame.dtypes]
     wanted = list(zip(expected.columns, map(str, expected.types)))
     assert columns == wanted, f"{columns} != {wanted}"
-    assert_rows(frame, expected.fetchall())
+    rows, printed = expected.fetchall(), [name for name in frame.columns if name.endswith("_usd")]
+    if printed and (ties := _printed_ties(connection)):
+        frame = frame.replace(ties, subset=printed)
+        rows = [[ties.get(cell, cell) for cell in row] for row in rows]
+    assert_rows(frame, rows)

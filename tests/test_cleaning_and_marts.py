@@ -90,6 +90,15 @@ def test_ten_billion_pairs_are_counted_without_being_formed(spark, book):
     assert_rows(report, [("x", "x", "x", 10.0, "25%", "$10.00")])
 
 
+def test_a_mean_just_above_a_tie_is_rounded_once(spark):
+    loan = (1, "b'A'", "Current", 1234.125000004, "36", "0")
+    loans = clean_dataset(frame_of(spark, "loan_data", [loan]), DATASETS["loan_data"])
+    customers = clean_customer_rows(frame_of(spark, "customers", _RAW["customers"]))
+    totals = marts.demographic_totals(loans, customers)
+    assert marts.approval_report(totals).first().average_loan_amount_usd == "$1,234.13"
+    assert marts.segment_report(totals).first().average_return_usd == "1,234.13"
+
+
 def test_headers_are_normalised_and_unknown_columns_pass_through(spark):
     raw = local_frame(
         spark,
