@@ -2,28 +2,31 @@
 
 import re
 import warnings
+from functools import partial
 
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
-# Constructs that Java spells differently or limits to ASCII.
-_JAVA_SPELLINGS = {
+# Python's classes of characters, which Java limits to ASCII as Python does under the flag (?a).
+_UNICODE_CLASSES = {
     r"\s": r"[\p{IsWhite_Space}\x1c-\x1f]",
     r"\S": r"[^\p{IsWhite_Space}\x1c-\x1f]",
     r"\d": r"\p{Nd}",
     r"\D": r"\P{Nd}",
     r"\w": r"[\p{L}\p{N}_]",
     r"\W": r"[^\p{L}\p{N}_]",
-    r"\v": r"\x0b",
-    r"\Z": r"\z",
-    "{": r"\{",
-    "{,": "{0,",
 }
-_JAVA_SPELLINGS_IN_SETS = {**_JAVA_SPELLINGS, r"\b": r"\x08", "[": r"\[", "]": r"\]", "&": r"\&"}
+
+# Constructs that Java spells differently, anywhere and within sets.
+_JAVA_SPELLINGS = {r"\v": r"\x0b", r"\Z": r"\z", "{": r"\{", "{,": "{0,"}
+_JAVA_SPELLINGS_IN_SETS = {r"\b": r"\x08", "[": r"\[", "]": r"\]", "&": r"\&"}
 
 _CONSTRUCT = re.compile(
     r"""
-      \\.
+      \\ (?P<octal> 0[0-7]{0,2} | [0-7]{3} )
+    | \\U (?P<hexadecimal> \w{8} )
+    | \\N \{ [^}]* \}
+    | \\.
     | \{ (?: ,(?=\d*\}) | (?!\d+,?\d*\}) )
     | \[ (?P<members> \^? \]? (?: \\. | [^\]\\] )* ) \]
     | \(\?P< (?P<group> \w+ ) >
@@ -32,14 +35,21 @@ _CONSTRUCT = re.compile(
     """,
     re.DOTALL | re.VERBOSE,
 )
-_SET_MEMBER = re.compile(r"\\.|.", re.DOTALL)
+_SET_MEMBER = re.compile(
+    r"\\(?P<octal>[0-7]{1,3})|\\U(?P<hexadecimal>\w{8})|\\N\{[^}]*\}|\\.|.", re.DOTALL
+)
+_LEADING_FLAGS = re.compile(r"\(\?([aimsux]+)\)|")
 
 
-def _respell(construct: re.Match) -> str:
+def _respell(construct: re.Match, spellings: dict[str, str]) -> str:
     match construct.lastgroup:
+        case "octal":
+            return rf"\x{int(construct['octal'], 8):02x}"
+        case "hexadecimal":
+            return rf"\x{{{construct['hexadecimal']}}}"
         case "members":
-            members = _SET_MEMBER.findall(construct["members"])
-            return "[" + "".join(_JAVA_SPELLINGS_IN_SETS.get(each, each) for each in members) + "]"
+            in_sets = partial(_respell, spellings=spellings | _JAVA_SPELLINGS_IN_SETS)
+            return f"[{_SET_MEMBER.sub(in_sets, construct['members'])}]"
         # Java allows only letters and digits in the name of a group.
         case "group":
             return f"(?<g{construct['group'].encode().hex()}>"
@@ -47,12 +57,17 @@ def _respell(construct: re.Match) -> str:
             return rf"\k<g{construct['repeat'].encode().hex()}>"
         case "comment":
             return ""
-    return _JAVA_SPELLINGS.get(construct[0], construct[0])
+    return spellings.get(construct[0], construct[0])
 
 
 def java_pattern(pattern: str) -> str:
     """A Python pattern respelled for ``rlike``, with only LF ending a line for ``.`` and ``$``."""
-    return "(?du)" + _CONSTRUCT.sub(_respell, pattern)
+    leading = _LEADING_FLAGS.match(pattern)
+    flags, spellings = leading[1] or "", _JAVA_SPELLINGS
+    if "a" not in flags:
+        flags, spellings = flags + "u", spellings | _UNICODE_CLASSES
+    body = _CONSTRUCT.sub(partial(_respell, spellings=spellings), pattern[leading.end() :])
+    return f"(?d{flags.replace('a', '')}){body}"
 
 
 def is_valid_pattern(spark: SparkSession, pattern: str) -> bool:

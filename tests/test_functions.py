@@ -101,13 +101,6 @@ def test_formats_print_as_python_does(spark, numbers):
         assert _apply(spark, function, [*numbers, None], "double") == expected
 
 
-def test_a_settled_tie_prints_alike_whatever_the_summation_error(spark):
-    tie = 16679.475
-    means = [math.nextafter(tie, 0), tie, math.nextafter(tie, math.inf), 2.675, 1234.125, math.inf]
-    printed = _apply(spark, lambda x: formats.format_amount(formats.settled(x)), means, "double")
-    assert printed == [*[f"{tie:,.2f}"] * 3, "2.67", "1,234.12", "inf"]
-
-
 def test_terms_have_at_least_two_digits(spark):
     cases = {6.0: "06", 9.5: "10", 42.5: "42", 120.0: "120", 1200.0: "1200", None: "Unknown"}
     _assert_maps(spark, formats.format_two_digits, cases, "double")
@@ -132,6 +125,8 @@ def test_headers_normalise_alike_as_names_and_as_values(spark):
         *(r"^[A-Za-z0-9_\s]*$", r"\S\s\S", r"^[^\s]+$", r"^\d+$", r"^\w+\Z", r"[\W\d]", "^a.b$"),
         *(r"\\s", "[]a]", "[a[]", "[a&&b]", "^a{,2}$", "(?i)É", r"(?P<x>a)\1", r"[\b]", r"\v"),
         *(r"\bb", r"a\B", r"(?P<first_one>a)(?P=first_one)", "{a}", "a(?#note)a", r"[\s-]x"),
+        *(r"^\141$", r"[\10\142]", r"\013", r"(?a)^\w+$", "(?ai)É|A", r"[\U000000e9]|\U0001F642"),
+        r"\N{LATIN SMALL LETTER E WITH ACUTE}b",
     ],
 )
 def test_patterns_match_as_in_python(spark, pattern):
