@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from loanlens.functions.names import column
 from loanlens.operators.sketches import heavy_hitters
 
-# A key is hot if it holds this share of the rows, and at least this many.
-HOT_SHARE = 0.001
+# A key is hot if it has more rows than an average task, and at least this many.
 HOT_ROWS = 1000
 
+# A task counts as no more than the first share of a table. The sketch resolves the second at best.
+_LARGEST_TASK_SHARE = 1e-3
+_SMALLEST_TASK_SHARE = 1e-5
+
 # A hot key is split into at most this many parts; adaptive execution can split those further.
 MAX_SALTS = 1024
 
@@ -26,6 +29,10 @@ MAX_LOOKUP_ROWS = 1_000_000
 _SALT = "_salt"
 
 
+def _task_count(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the rows of hot keys, or None if no key is hot.
 
@@ -33,13 +40,14 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """
     # The cast lets the condition be used on another table whose keys are narrower or wider.
     fingerprint = F.xxhash64(*(column(key).try_cast(rows.schema[key].dataType) for key in keys))
-    hot = heavy_hitters(rows, fingerprint, HOT_SHARE, HOT_SHARE / 2)
+    share = min(max(1 / _task_count(rows), _SMALLEST_TASK_SHARE), _LARGEST_TASK_SHARE)
+    hot = heavy_hitters(rows, fingerprint, share, share / 2)
     fingerprints = [row.item for row in hot.where(F.col("count") >= HOT_ROWS).collect()]
     return fingerprint.isin(fingerprints) if fingerprints else None
 
 
 def _salt_count(rows: DataFrame) -> int:
-    return min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+    return min(_task_count(rows), MAX_SALTS)
 
 
 def _salt(rows: DataFrame, *extra: Column) -> Column:
@@ -96,7 +104,7 @@ def two_sided_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str])
     if is_hot is None:
         return salted_join(left, right, keys, "left")
     crowd = right.where(is_hot)
-    # The sketch reports at most 2 / HOT_SHARE keys, so their list is safe to broadcast.
+    # The sketch reports at most two keys per task, so their list is safe to broadcast.
     others = null_safe_join(left, F.broadcast(crowd.select(*keys).distinct()), keys, "left_anti")
     paired = salted_join(crowd, left.where(is_hot), keys, "inner")
     return salted_join(others, right.where(~is_hot), keys, "left").unionByName(paired)

@@ -7,15 +7,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.operators.cells import VALUE_SLOTS, Cells
+from loanlens.operators.frames import local_frame
 
-# One task merges a group's summaries, so no more than this many tasks should produce them.
-MAX_SUMMARIES = 8192
+# Tasks' summaries are merged by this many tasks first, so that none has to merge them all.
+MERGE_GROUPS = 512
 
 # 2**15 HyperLogLog registers give a standard error of 0.6%.
 _REGISTER_BITS = 15
 
-# A percentile's rank is off by at most the number of values divided by this.
-_PERCENTILE_ACCURACY = 4000
+# A KLL sketch of this size misplaces a percentile by far less than a thousandth of the values.
+_PERCENTILE_SKETCH_SIZE = 16_000
+
+
+def with_merge_group(rows: DataFrame) -> DataFrame:
+    """Add ``merge_group``, by which summaries are made before they are united."""
+    return rows.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
 
 
 def distinct_sketch(value: Column) -> Column:
@@ -31,10 +37,14 @@ def distinct_estimate(sketch: Column, rows: Column) -> Column:
 def estimate_distinct(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each raw column's exact number of non-missing cells and estimated number of values."""
     cells = Cells(tables)
-    count = F.count("*")
-    estimate = distinct_estimate(distinct_sketch(F.xxhash64(*VALUE_SLOTS)), count)
-    columns = cells.present().coalesce(MAX_SUMMARIES).groupBy("column_id")
-    summary = columns.agg(count.alias("value_count"), estimate.alias("approx_distinct"))
+    partial = with_merge_group(cells.present()).groupBy("column_id", "merge_group")
+    sketches = partial.agg(
+        F.count("*").alias("count"), distinct_sketch(F.xxhash64(*VALUE_SLOTS)).alias("sketch")
+    )
+    estimate = distinct_estimate(F.hll_union_agg("sketch"), F.sum("count"))
+    summary = sketches.groupBy("column_id").agg(
+        F.sum("count").alias("value_count"), estimate.alias("approx_distinct")
+    )
     return cells.labelled(summary, "left").drop("stored_type").fillna(0)
 
 
@@ -42,24 +52,23 @@ def estimate_percentiles(
     table: DataFrame, columns: Sequence[str], points: Sequence[int]
 ) -> DataFrame:
     """One row per column and percent point, holding a value of about that rank."""
-    fractions = [point / 100 for point in points]
-    summaries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("value_count"),
-            F.percentile_approx(name, fractions, _PERCENTILE_ACCURACY).alias("values"),
-        )
-        for name in columns
-    ]
+    size, names = _PERCENTILE_SKETCH_SIZE, list(columns)
+    values = with_merge_group(table.unpivot([], names, "column_name", "value").dropna())
+    sketches = values.groupBy("column_name", "merge_group").agg(
+        F.count("*").alias("count"), F.kll_sketch_agg_double("value", size).alias("sketch")
+    )
+    united = sketches.groupBy("column_name").agg(
+        F.sum("count").alias("value_count"), F.kll_merge_agg_double("sketch", size).alias("sketch")
+    )
+    found = F.kll_sketch_get_quantile_double("sketch", F.lit([point / 100 for point in points]))
     return (
-        table.coalesce(MAX_SUMMARIES)
-        .agg(F.array(*summaries).alias("summaries"))
-        .select(F.inline("summaries"))
+        local_frame(table.sparkSession, zip(names), "column_name string")
+        .join(united.withColumn("values", found), "column_name", "left")
         .select("*", F.posexplode(F.lit(list(points))).alias("position", "percent_point"))
         .select(
             "column_name",
             "percent_point",
-            "value_count",
+            F.coalesce("value_count", F.lit(0)).alias("value_count"),
             F.get("values", "position").alias("approx_value"),
         )
     )
@@ -74,10 +83,15 @@ def heavy_hitters(table: DataFrame, value: Column, share: float, tolerance: floa
     most = math.ceil(1 / (share - tolerance))
     # A frequent-items sketch that tracks m values errs by less than 3.5 / m of the total.
     tracked = max(math.ceil(3.5 / tolerance), most)
-    top = F.call_function("approx_top_k", F.col("item"), F.lit(most + 1), F.lit(tracked + 1))
-    items = table.select(value.alias("item")).coalesce(MAX_SUMMARIES)
+    sketch = F.expr(f"approx_top_k_accumulate(item, {tracked + 1})").alias("sketch")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked + 1}), {most + 1})")
+    # A null is added because no sketch at all cannot be united.
+    items = table.select(value.alias("item")).union(table.sparkSession.sql("SELECT NULL"))
     return (
-        items.agg(top.alias("top"), F.count("item").alias("total"))
+        with_merge_group(items)
+        .groupBy("merge_group")
+        .agg(sketch, F.count("item").alias("count"))
+        .agg(top.alias("top"), F.sum("count").alias("total"))
         .select(F.inline("top"), "total")
         .where(F.col("item").isNotNull() & (F.try_divide("count", "total") >= share))
     )

@@ -5,21 +5,24 @@ from pyspark.sql import functions as F
 
 from loanlens.operators.cleaning import with_keys
 from loanlens.operators.sketches import (
-    MAX_SUMMARIES,
     distinct_estimate,
     distinct_sketch,
     heavy_hitters,
+    with_merge_group,
 )
 from loanlens.plans.reports.marts import PURPOSE_KEYS
 
 
 def summarize_borrowers(loans: DataFrame) -> DataFrame:
     """Per purpose and year: the loans with a customer id, and a sketch of those ids."""
-    groups = with_keys(loans, PURPOSE_KEYS).coalesce(MAX_SUMMARIES).groupBy(*PURPOSE_KEYS)
-    summaries = groups.agg(
+    groups = with_merge_group(with_keys(loans, PURPOSE_KEYS)).groupBy(*PURPOSE_KEYS, "merge_group")
+    partial = groups.agg(
         F.count("customer_id").alias("loan_rows"),
         distinct_sketch(F.col("customer_id")).alias("borrowers"),
     )
+    summaries = partial.groupBy(*PURPOSE_KEYS).agg(
+        F.sum("loan_rows").alias("loan_rows"), F.hll_union_agg("borrowers").alias("borrowers")
+    )
     return summaries.where("loan_rows > 0")
 
 
