@@ -1,61 +1,52 @@
-"""The chance that a Markov chain ever reaches a set of target states."""
+"""The chance that a Markov chain ever reaches a set of target states.
 
-from collections.abc import Collection, Sequence
+Each step replaces every move by the pairs of moves that it begins, which doubles the number of
+moves looked ahead. A cycle that leaks once in a million moves thus takes about 25 steps.
+"""
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.general import sum_or_zero
-from loanlens.operators.frames import collect_if_small, local_frame
-from loanlens.operators.joins import salted_join, with_group_values
+from loanlens.operators.joins import with_group_values
 from loanlens.sources.scratch import materialize, temporary_tables
 
-# A chain with up to this many different moves is solved directly as a linear system.
-MAX_DIRECT_MOVES = 2000
-
-_TOLERANCE = 1e-12
-
 
-def _solve_directly(moves: Sequence[Row], targets: Collection[str]) -> list[tuple[str, float]]:
-    # Leaving out the states that cannot reach a target makes the system regular.
-    reaching = set(targets)
-    while found := {source for source, goal, _ in moves if goal in reaching} - reaching:
-        reaching |= found
-    index = {state: at for at, state in enumerate(sorted(reaching))}
-    system = np.identity(len(index))
-    for source, goal, rate in moves:
-        if goal in index:
-            system[index[source], index[goal]] -= rate
-    chances = np.linalg.solve(system, [float(state in targets) for state in index])
-    return list(zip(index, chances.clip(0, 1).tolist()))
+def _without_waiting(moves: DataFrame) -> DataFrame:
+    """The moves as seen when a state is left for another. Coming back only delays the outcome."""
+    leaving = moves.where(~F.col("source").eqNullSafe(F.col("goal")) & (F.col("rate") > 0))
+    merged = leaving.groupBy("source", "goal", "reached").agg(F.sum("rate").alias("rate"))
+    scaled = with_group_values(merged, ["source"], F.sum("rate").alias("total"))
+    return scaled.withColumn("rate", F.col("rate") / F.col("total")).drop("total")
 
 
-def _without_waiting(moves: DataFrame) -> DataFrame:
-    """The moves as seen when a state is left. Staying put only delays the outcome."""
-    stays = F.col("source") == F.col("goal")
-    leaving = (1 - sum_or_zero(F.when(stays, F.col("rate")))).alias("leaving")
-    departures = with_group_values(moves, ["source"], leaving).where(~stays)
-    return departures.select("source", "goal", F.try_divide("rate", "leaving").alias("rate"))
+def _doubled(moves: DataFrame) -> DataFrame:
+    """Two moves in one. A move to a state that is never left ends there, without a goal."""
+    onward = moves.toDF("goal", "next_goal", "next_reached", "next_rate")
+    return moves.join(onward, "goal", "left").select(
+        "source",
+        F.col("next_goal").alias("goal"),
+        F.coalesce("next_reached", "reached").alias("reached"),
+        (F.col("rate") * F.coalesce("next_rate", F.lit(1.0))).alias("rate"),
+    )
 
 
-def _solve_by_steps(moves: DataFrame, reached: DataFrame) -> DataFrame:
-    """Add up the chances of arriving in exactly 1, 2, 3... moves until they vanish."""
-    chances = reached.withColumn("gain", F.col("chance"))
-    gain = F.col("rate") * F.col("gain")
-    totals = [F.least(F.sum("chance"), F.lit(1.0)).alias("chance"), F.sum("gain").alias("gain")]
-    with temporary_tables(moves.sparkSession) as store:
-        departures = store(_without_waiting(moves))
-        while not chances.where(F.col("gain") > _TOLERANCE).isEmpty():
-            goals = chances.withColumnRenamed("state", "goal")
-            ahead = salted_join(departures, goals, ["goal"], "inner").select("source", gain, gain)
-            steps = chances.withColumn("gain", F.lit(0.0)).union(ahead)
-            chances = store(steps.groupBy("state").agg(*totals))
-        return materialize(chances.drop("gain"), "chances")
+def _progress(moves: DataFrame) -> tuple[int, float]:
+    """How many states are known to reach a target, and the rate of all moves to such states."""
+    states = moves.groupBy(F.when(F.col("reached"), F.col("source")).otherwise(F.col("goal"))).agg(
+        F.bool_or("reached").alias("reaches"),
+        F.sum(F.when(~F.col("reached"), F.col("rate"))).alias("incoming"),
+    )
+    count, undecided = states.where("reaches").agg(F.count("*"), F.sum("incoming")).first()
+    return count, undecided or 0.0
 
 
 def reach_probability(
-    rates: DataFrame, targets: Collection[str], final: Collection[str] = ()
+    rates: DataFrame,
+    targets: Collection[str],
+    final: Collection[str] = (),
+    tolerance: float = 1e-12,
 ) -> DataFrame:
     """``state`` and its ``chance`` of ever reaching a target, for every state of a chain.
 
@@ -63,15 +54,23 @@ def reach_probability(
         rates: Three columns: a state, a state that it moves to and the rate of that move.
         targets: The states to be reached.
         final: Other states that are never left, whatever the rates say.
+        tolerance: No chance is lower than the true one by more than this.
     """
-    spark = rates.sparkSession
-    schema = "state string, chance double"
-    rates = materialize(rates.toDF("source", "goal", "rate"), "rates")
-    moves = rates.where(~F.col("source").isin(*targets, *final))
-    few = collect_if_small(moves, MAX_DIRECT_MOVES)
-    if few is None:
-        chances = _solve_by_steps(moves, local_frame(spark, [(t, 1.0) for t in targets], schema))
-    else:
-        chances = local_frame(spark, _solve_directly(few, targets), schema)
-    states = rates.select(F.explode(F.array("source", "goal")).alias("state")).distinct()
-    return states.join(chances, "state", "left").fillna(0.0)
+    with temporary_tables(rates.sparkSession) as store:
+        rates = store(rates.toDF("source", "goal", "rate"))
+        reached = F.col("goal").isin(*targets)
+        ends = {"goal": F.when(~reached, F.col("goal")), "reached": reached}
+        moves = rates.where(~F.col("source").isin(*targets, *final)).withColumns(ends)
+        known_before = -1
+        while True:
+            moves = store(_without_waiting(moves))
+            known, undecided = _progress(moves)
+            # Once no further state turns out to reach a target, only moves to these can add to one.
+            if known == known_before and undecided <= tolerance:
+                break
+            moves, known_before = _doubled(moves), known
+        chances = moves.where("reached").select("source", "rate").toDF("state", "chance")
+        states = rates.select(F.explode(F.array("source", "goal")).alias("state")).distinct()
+        chance = F.coalesce("chance", F.col("state").isin(*targets).cast("double"))
+        known_states = states.join(chances, "state", "left")
+        return materialize(known_states.withColumn("chance", chance), "chances")

@@ -15,9 +15,6 @@ from loanlens.sources.scratch import temporary_tables
 
 ColumnSet = frozenset[int]
 
-# Up to 2 ** columns different sets are collected, and there can be almost as many keys.
-MAX_COLUMNS = 20
-
 
 def _minimal(sets: Collection[ColumnSet]) -> set[ColumnSet]:
     return {each for each in sets if not any(other < each for other in sets)}
@@ -55,13 +52,17 @@ def _refuting_differences(
     }
 
 
-def find_minimal_keys(table: DataFrame) -> list[list[str]]:
+def find_minimal_keys(table: DataFrame, max_columns: int = 20) -> list[list[str]]:
     """All minimal unique column sets of a table, as sorted lists of names.
 
     Identical rows count once, and null equals null. The answer is exact.
+
+    Args:
+        max_columns: A wider table is an error. Up to 2 to the power of its columns different sets
+            are collected, and there can be almost as many keys.
     """
-    if len(table.columns) > MAX_COLUMNS:
-        raise ValueError(f"Choose at most {MAX_COLUMNS} columns to search for keys")
+    if len(table.columns) > max_columns:
+        raise ValueError(f"Choose at most {max_columns} columns to search for keys")
     names = [f"column_{position}" for position in range(len(table.columns))]
     numbered = table.toDF(*names).distinct().withColumn("row_id", F.monotonically_increasing_id())
 

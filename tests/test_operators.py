@@ -93,6 +93,13 @@ def test_a_lookup_is_broadcast_only_within_its_limit(spark, monkeypatch, limit):
     assert rows_of(found) == rows_of(_skewed(spark).where("k < 10"))
 
 
+def test_a_key_under_a_thousandth_of_the_rows_is_hot_if_it_fills_several_tasks(spark):
+    rows = spark.range(2_000_000).selectExpr("if(id % 1250 = 0, 0, id) AS k")
+    with configured(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        is_hot = hot_key_test(rows, ["k"])
+    assert rows.where(is_hot).groupBy("k").count().collect() == [(0, 1600)]
+
+
 def test_salting_copes_with_keys_of_different_widths(spark):
     right = local_frame(spark, [(0, "a")], "k int, v string")
     left = _skewed(spark)
@@ -155,7 +162,7 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     nodes = [f"n{number}" for number in random.Random(3).sample(range(10_000), 700)]
     chain, hub, ring = nodes[:400], nodes[400:690], nodes[690:]
     pairs = [*pairwise(chain), *((hub[0], node) for node in hub), *pairwise(ring * 2), ("x", "x")]
-    found = connected_components(local_frame(spark, pairs, "a string, b string"))
+    found = connected_components(local_frame(spark, pairs, "a string, b string"), chunk_edges=200)
     assert_rows(found, [(node, min(group)) for group in (chain, hub, ring) for node in group])
     assert connected_components(local_frame(spark, [], "a int, b int")).isEmpty()
 
@@ -224,9 +231,7 @@ def test_robust_ranges_of_the_cleaned_tables(spark, request, snapshot):
     assert_rows(robust_range_rules(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize("direct_limit", [markov.MAX_DIRECT_MOVES, 0])
-def test_reaching_a_target_past_cycles_and_traps(spark, monkeypatch, direct_limit):
-    monkeypatch.setattr(markov, "MAX_DIRECT_MOVES", direct_limit)
+def test_reaching_a_target_past_cycles_and_traps(spark):
     rates = [
         *(("a", "a", 0.5), ("a", "b", 0.01), ("a", "lost", 0.24), ("a", "paid", 0.25)),
         *(("b", "a", 0.05), ("b", "trap", 0.95), ("trap", "trap", 1.0)),
@@ -240,6 +245,16 @@ def test_reaching_a_target_past_cycles_and_traps(spark, monkeypatch, direct_limi
     )
 
 
+def test_a_slowly_leaking_cycle_is_solved_beside_a_cycle_without_exit(spark):
+    leak = 1e-4
+    rates = [("a", "b", 1 - leak), ("a", "lost", leak), ("b", "c", 1.0)]
+    rates += [("c", "a", 1 - 3 * leak), ("c", "x", 3 * leak), *zip("xyz", "yzx", [1.0] * 3)]
+    frame = local_frame(spark, rates, "s string, t string, p double")
+    chance = 1 / (4 - 3 * leak)
+    expected = [chance, *[chance * (1 - 3 * leak)] * 2, 0.0, 0.0, 0.0, 1.0]
+    assert_rows(markov.reach_probability(frame, ["lost"]), zip([*"abcxyz", "lost"], expected))
+
+
 @pytest.mark.parametrize("snapshot", ["medium_snapshot", "awkward_snapshot"])
 def test_default_probability_is_the_limit_of_many_moves(spark, request, snapshot):
     data_dir = request.getfixturevalue(snapshot)
