@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.operators.joins import lookup_join
 from loanlens.operators.ordering import latest_per_key
 from loanlens.plans.cleaning.tables import LOAN_COLUMNS
 from loanlens.sources.scratch import temporary_tables
-from loanlens.sources.versions import VersionedTable
+from loanlens.sources.versions import VersionedTable, prepared_once
 
 # Of a loan's records, the one greatest in these columns is its state. Nulls count as least.
 RECORD_ORDER = ["as_of", "arrival_id"]
@@ -31,25 +30,21 @@ def latest_records(arrivals: DataFrame, *aggregates: Column) -> DataFrame:
 def open_loan_table(path: str, loans: DataFrame) -> VersionedTable:
     """The loan table at a path, filled with the cleaned loans if it does not exist yet."""
     rows = as_book_records(loans).withColumn("merge_action", F.lit("unchanged"))
-    table = VersionedTable(loans.sparkSession, path, rows.schema, key=["loan_id"])
-    if not table.versions.live():
-        table.replace(rows)
-    return table
+    return prepared_once(path, rows, key=["loan_id"])
 
 
 def merge_records(table: VersionedTable, arrivals: DataFrame) -> None:
     """Let each loan's latest record replace all its stored rows, unless those are as new.
 
-    Copies and late records therefore change nothing. Only the changed loans are written, and
-    they become visible all at once.
+    Copies and late records therefore change nothing. Only the parts of the table that may hold
+    these loans are read, only the changed loans are written, and they become visible all at once.
     """
     # A loan has either rows of the book, where both columns are null, or a single merged row.
     stored_version = F.struct(*(F.max(name).alias(name) for name in RECORD_ORDER))
     is_new = F.col("stored").isNull()
     with temporary_tables(arrivals.sparkSession) as store:
         latest = store(latest_records(arrivals))
-        affected = lookup_join(table.read(), latest.select("loan_id"), ["loan_id"], "left_semi")
-        versions = affected.groupBy("loan_id").agg(stored_version.alias("stored"))
+        versions = table.lookup(latest).groupBy("loan_id").agg(stored_version.alias("stored"))
         table.add(
             latest.join(versions, "loan_id", "left")
             .where(is_new | (F.struct(*RECORD_ORDER) > F.col("stored")))

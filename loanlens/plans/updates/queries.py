@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.plans.cleaning.tables import LoanBook, read_arrivals
+from loanlens.plans.updates.history import arrival_days, rebuild_days
 from loanlens.plans.updates.merge import merge_records, open_loan_table
 from loanlens.plans.updates.segment_ledger import SegmentLedger
 from loanlens.plans.updates.statuses import expected_defaults, roll_rates, status_periods
 from loanlens.sources.scratch import scratch_folder
+from loanlens.sources.snapshot import read_table
 
 
 def merge_arrivals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -29,6 +31,16 @@ def incremental_mart_refresh(
     return ledger.report()
 
 
+def backfill_daily_portfolio(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The book's volume, approval and return as they were known at the end of each past day."""
+    days = arrival_days(read_table(spark, data_dir, "loan_arrivals"))
+    loans = LoanBook.from_snapshot(spark, data_dir).loans
+    folder = output_dir or scratch_folder(spark, "portfolio-history")
+    return rebuild_days(folder, loans, read_arrivals(spark, data_dir), days)
+
+
 def loan_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated, late and redelivered reports as periods of constant status per loan."""
     return status_periods(read_arrivals(spark, data_dir))

@@ -1,26 +1,31 @@
 """Segment figures that follow changed loans without being rebuilt from the whole book.
 
-A ledger records what each loan contributes. A newer record of a loan books its earlier entries
-out with a negative weight and itself in, and only these entries are added to the figures.
+A ledger records what each loan contributes. A newer record of a loan replaces its entries, and
+the figures change by just these: the earlier ones with a negative weight, and the new one.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loanlens.functions.loans import is_high_risk, loan_return
 from loanlens.functions.values import is_finite
 from loanlens.operators.cleaning import with_keys
 from loanlens.operators.frames import stack
-from loanlens.operators.joins import lookup_join
 from loanlens.plans.reports.marts import SEGMENT_KEYS
 from loanlens.plans.reports.totals import borrower_key, summed
 from loanlens.plans.updates.merge import RECORD_ORDER, as_book_records, latest_records
-from loanlens.session import concurrently
-from loanlens.sources.scratch import temporary_tables, write_and_read
-from loanlens.sources.versions import VersionedFolder
+from loanlens.sources.scratch import temporary_tables
+from loanlens.sources.versions import VersionedTable
 
 _FIGURES = ["pair_count", "high_risk_count", "return_sum"]
 
+_ENTRY = (
+    "loan_id bigint, borrower string, is_high_risk boolean, loan_return double,"
+    " version struct<as_of: timestamp_ntz, arrival_id: bigint>, weight bigint"
+)
+_MEMBER = "borrower string, home_ownership string, verification_status string, count bigint"
+
 
 def _entries(records: DataFrame) -> DataFrame:
     return records.select(
@@ -60,43 +65,39 @@ class SegmentLedger:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._versions = VersionedFolder(spark, path)
+        entry, member = map(StructType.fromDDL, (_ENTRY, _MEMBER))
+        self._entries = VersionedTable(spark, f"{path}/entries", entry, key=["loan_id"])
+        self._members = VersionedTable(spark, f"{path}/members", member, key=["borrower"])
 
     def is_started(self) -> bool:
         """Whether starting figures have been stored."""
-        return bool(self._versions.live())
+        return self._entries.versions.latest() is not None
 
     def start(self, loans: DataFrame, customers: DataFrame) -> None:
-        """Store the figures of the cleaned book. Call it again when the customers change."""
+        """Store the figures of the cleaned book.
+
+        Call it again when the customers change, and let it finish before any further update.
+        """
         members = with_keys(customers, SEGMENT_KEYS).groupBy(borrower_key(), *SEGMENT_KEYS)
-        parts = {"entries": _entries(as_book_records(loans)), "segments": members.count()}
-        with self._versions.commit() as path:
-            entries, segments = concurrently(
-                self._spark, lambda name: write_and_read(parts[name], f"{path}/{name}"), parts
-            )
-            _figures(entries, segments).write.parquet(f"{path}/figures")
+        self._members.replace(members.count())
+        entries = _entries(as_book_records(loans))
+        self._entries.replace(entries, lambda stored: _figures(stored, self._members.read()))
 
     def apply(self, arrivals: DataFrame) -> None:
-        """Update the figures from cleaned records; those that are not newer change nothing."""
-        segments = self._spark.read.parquet(f"{self._versions.live()[0].path}/segments")
+        """Update the figures from cleaned records; those that are not newer change nothing.
+
+        Only the parts of the ledger that may hold their loans and borrowers are read.
+        """
         is_outdated = F.col("version") < F.col("offered")
-        with temporary_tables(self._spark) as store, self._versions.commit(is_whole=False) as path:
+        with temporary_tables(self._spark) as store:
             offered = store(_entries(latest_records(arrivals)))
-            standing = store(self._standing_entries(offered))
+            offers = offered.select("loan_id", F.col("version").alias("offered"))
+            standing = self._entries.lookup(offered).join(offers, "loan_id")
             booked_out = standing.where(is_outdated).withColumn("weight", -F.col("weight"))
             booked_in = offered.join(standing.where(~is_outdated), "loan_id", "left_anti")
-            changes = booked_in.unionByName(booked_out.drop("offered"))
-            entries = write_and_read(changes, f"{path}/entries")
-            _figures(entries, segments, self._stored_figures()).write.parquet(f"{path}/figures")
-
-    def _standing_entries(self, offered: DataFrame) -> DataFrame:
-        """What the loans of the offered entries contribute now, beside the version ``offered``."""
-        paths = [f"{version.path}/entries" for version in self._versions.live()]
-        ledger = self._spark.read.schema(offered.schema).parquet(*paths)
-        offers = offered.select("loan_id", F.col("version").alias("offered"))
-        touched = lookup_join(ledger, offers, ["loan_id"], "inner")
-        net = touched.groupBy(*touched.drop("weight").columns).agg(F.sum("weight").alias("weight"))
-        return net.where("weight != 0")
+            changes = store(booked_in.unionByName(booked_out.drop("offered")))
+            figures = _figures(changes, self._members.lookup(changes), self._entries.summary())
+            self._entries.add(changes.where("weight > 0"), lambda _: figures)
 
     def apply_by_month(self, arrivals: DataFrame) -> None:
         """``apply`` each calendar month of ``arrived_at`` in turn."""
@@ -107,14 +108,11 @@ class SegmentLedger:
             following = first + F.expr("INTERVAL 1 MONTH")
             self.apply(arrivals.where((arrived >= first) & (arrived < following)))
 
-    def _stored_figures(self) -> DataFrame:
-        return self._spark.read.parquet(f"{self._versions.live()[-1].path}/figures")
-
     def report(self) -> DataFrame:
         """Pairs, high-risk pairs and mean return of each segment that has pairs."""
         magnitude = F.col("magnitude")
         total = F.sum(F.when(is_finite(magnitude), F.col("return_sum")).otherwise(magnitude))
         returns = F.sum(F.when(magnitude.isNotNull(), F.col("pair_count")))
-        segments = self._stored_figures().groupBy(*SEGMENT_KEYS)
+        segments = self._entries.summary().groupBy(*SEGMENT_KEYS)
         counts = summed(names=["pair_count", "high_risk_count"])
         return segments.agg(*counts, (total / returns).alias("mean_return"))

@@ -52,14 +52,14 @@ class CatalogStore:
 
     def exists(self) -> bool:
         """Whether a catalog has been saved."""
-        return bool(self.versions.live())
+        return self.versions.latest() is not None
 
     def load(self) -> Catalog:
         """The latest saved catalog, or an empty one."""
-        live = self.versions.live()
+        latest = self.versions.latest()
         tables = {
-            name: self._spark.read.schema(schema).parquet(f"{live[-1].path}/{name}")
-            if live
+            name: self._spark.read.schema(schema).parquet(f"{latest.path}/{name}")
+            if latest
             else local_frame(self._spark, [], schema)
             for name, schema in self._SCHEMAS.items()
         }
@@ -111,7 +111,11 @@ class SuiteStore:
 
 
 class ResultArchive:
-    """One JSON document per dataset and validation run, with its verdict and rule results."""
+    """One JSON document per dataset and validation run, with its verdict and rule results.
+
+    A result may carry its rule's parameters and offending values, as ``validate_with_evidence``
+    gives them.
+    """
 
     FOLDER = "validation_results"
 
@@ -122,7 +126,8 @@ class ResultArchive:
         results array<struct<
             column_name: string, rule: string, success: boolean, element_count: bigint,
             missing_count: bigint, unexpected_count: bigint, unexpected_percent: double,
-            error: string
+            error: string, min_value: string, max_value: string, regex: string,
+            offenders: array<struct<sample_no: int, value_text: string, value_number: double>>
         >>
     """
 
@@ -166,3 +171,8 @@ class ResultArchive:
         """One row per stored run and rule."""
         run = ["dataset_name", "run_at", "document_name"]
         return self.documents().select(*run, F.inline("results"))
+
+    def evidence(self) -> DataFrame:
+        """One row per stored run, rule and offender; a rule without any has ``sample_no`` 0."""
+        offenders = self.results().select("*", F.inline_outer("offenders")).drop("offenders")
+        return offenders.fillna(0, ["sample_no"])

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StringType, StructType
 
 from loanlens.functions.names import quoted
-from loanlens.sources.files import Folder
-from loanlens.sources.scratch import materialize
+from loanlens.sources.scratch import materialize, write_and_read
+from loanlens.sources.versions import VersionedFolder
 
 # The length that text columns are declared with, in code points.
 VARCHAR_LENGTH = 255
@@ -40,21 +40,28 @@ def column_definitions(schema: StructType) -> str:
 
 
 class ParquetTables:
-    """One Parquet folder per table, under a common root."""
+    """One folder of Parquet versions per table. A failed write leaves the earlier rows readable."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._root = root
 
+    def versions(self, name: str) -> VersionedFolder:
+        """A table's versions. Other tools read the path of the latest."""
+        return VersionedFolder(self._spark, f"{self._root}/{name}")
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        rows.write.mode("overwrite").parquet(f"{self._root}/{name}")
-        return self._spark.read.schema(rows.schema).parquet(f"{self._root}/{name}")
+        with self.versions(name).commit() as path:
+            return write_and_read(rows, path)
 
     def read(self, name: str) -> DataFrame:
-        return self._spark.read.parquet(f"{self._root}/{name}")
+        latest = self.versions(name).latest()
+        if latest is None:
+            raise FileNotFoundError(f"No table {name} has been published in {self._root}")
+        return self._spark.read.parquet(latest.path)
 
     def exists(self, name: str) -> bool:
-        return Folder(self._spark, self._root).has(name)
+        return self.versions(name).latest() is not None
 
 
 class TypedTables:

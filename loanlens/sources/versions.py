@@ -1,4 +1,4 @@
-"""All-or-nothing updates of Parquet data.
+"""All-or-nothing updates of Parquet data, at a cost that follows the change and not the table.
 
 Each update is written to a folder of its own and becomes visible when an empty marker file names
 it. A failed update leaves no marker, so readers keep seeing the earlier data. One writer at a
@@ -6,30 +6,41 @@ time is assumed. Nothing is deleted here; ``superseded`` tells a retention job w
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import cache
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loanlens.operators.frames import local_frame, stack
-from loanlens.operators.joins import salted_join, with_group_values
+from loanlens.operators.joins import lookup_join, with_group_values
 from loanlens.sources.files import Folder
-from loanlens.sources.scratch import temporary_tables
 
 _MARKERS = "_committed"
 
-# An upsert rewrites the whole table only after this many sets of changes.
-MAX_CHANGE_SETS = 16
+# Markers are kept in subfolders of this many updates, so finding the latest lists few of them.
+_PAGE = 256
+
+# Once a table has this many live versions, some are merged before the next is added.
+MAX_VERSIONS = 16
+
+_BUCKET = "key_bucket"
+
+Summary = Callable[[DataFrame], DataFrame]
 
 
 class Version(NamedTuple):
-    """One committed update. A whole version makes all earlier ones obsolete."""
+    """The data that stands for the updates from ``first`` to ``number``.
+
+    Its rows lie in so many ``buckets`` of keys; 0 if they are not laid out by key.
+    """
 
     number: int
-    is_whole: bool
+    first: int
+    buckets: int
     path: str
 
 
@@ -39,97 +50,186 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
 
-    def _committed(self) -> list[Version]:
-        markers = [name for name in self._folder.names(_MARKERS) if name[0].isdigit()]
+    def _pages(self) -> list[int]:
+        return [int(name) for name in self._folder.names(_MARKERS) if name.isdigit()]
+
+    def _on_page(self, page: int) -> list[Version]:
         return [
-            Version(int(name.partition("-")[0]), "-whole-" in name, f"{self._folder.path}/{name}")
-            for name in markers
+            Version(*map(int, name.split("-")[:3]), f"{self._folder.path}/{name}")
+            for name in self._folder.names(f"{_MARKERS}/{page:08d}")
+            if name[0].isdigit()
         ]
 
+    def latest(self) -> Version | None:
+        """What the latest update itself wrote; None before the first."""
+        pages = filter(None, map(self._on_page, reversed(self._pages())))
+        return max(next(pages, []), default=None)
+
     def live(self) -> list[Version]:
-        """The latest whole version and those after it, oldest first."""
-        versions = self._committed()
-        start = max((at for at, version in enumerate(versions) if version.is_whole), default=0)
-        return versions[start:]
+        """The fewest versions that stand for all updates, oldest first."""
+        on_page, versions = cache(self._on_page), []
+        number = self.next_number() - 1
+        while number >= 0:
+            versions.append(min(each for each in on_page(number // _PAGE) if each.number == number))
+            number = versions[-1].first - 1
+        return versions[::-1]
 
     def superseded(self) -> list[str]:
         """The paths of versions that new readers no longer need."""
-        live = self.live()
-        return [version.path for version in self._committed() if version.number < live[0].number]
+        needed = {*self.live(), self.latest()}
+        committed = (each for page in self._pages() for each in self._on_page(page))
+        return [each.path for each in committed if each not in needed]
 
     def next_number(self) -> int:
-        """The number that the next version gets; the first is 0."""
-        return max((version.number + 1 for version in self._committed()), default=0)
+        """The number that the next update gets; the first is 0."""
+        latest = self.latest()
+        return latest.number + 1 if latest else 0
+
+    @contextmanager
+    def write(self, number: int, first: int, buckets: int = 0) -> Iterator[Version]:
+        """Yield a new version, which is committed unless the block raises."""
+        name = f"{number:010d}-{first:010d}-{buckets}-{uuid.uuid4().hex}"
+        yield Version(number, first, buckets, f"{self._folder.path}/{name}")
+        self._folder.touch(f"{_MARKERS}/{number // _PAGE:08d}/{name}")
 
     @contextmanager
-    def commit(self, is_whole: bool = True) -> Iterator[str]:
-        """Yield the path of a new version, which is committed unless the block raises."""
-        name = f"{self.next_number():010d}-{'whole' if is_whole else 'part'}-{uuid.uuid4().hex}"
-        yield f"{self._folder.path}/{name}"
-        self._folder.touch(f"{_MARKERS}/{name}")
+    def commit(self) -> Iterator[str]:
+        """Yield the path of a new update that takes the place of all earlier ones."""
+        with self.write(self.next_number(), first=0) as version:
+            yield version.path
 
 
 class VersionedTable:
     """A table that starts empty and is replaced, appended to or upserted atomically.
 
+    Replaced and merged versions are laid out in buckets of keys, as many as the session has shuffle
+    partitions, and sorted within them. An update may store a ``summary`` in the same commit: a
+    small table that it derives from the rows that it has just written.
+
     Args:
         spark: The session that reads it.
         path: Its folder.
         schema: Its columns.
-        key: The non-null columns that ``add`` upserts by. Without them, ``add`` appends.
+        key: The non-null columns that ``lookup`` finds rows by.
+        upsert: Whether ``add`` replaces the stored rows of its keys. Otherwise it appends.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str] = (),
+        upsert: bool = True,
+    ):
         self.path = path
         self.versions = VersionedFolder(spark, path)
         self._spark = spark
         self._schema = schema
         self._key = list(key)
-
-    def _load(self, *versions: Version) -> DataFrame:
-        if not versions:
+        self._upserts = upsert and bool(key)
+
+    def _bucket(self, buckets: int) -> Column:
+        key = [F.col(name).cast(self._schema[name].dataType) for name in self._key]
+        return F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
+
+    def _load(self, version: Version | None, buckets: Sequence[int] | None = None) -> DataFrame:
+        """A version's rows. If some buckets are named, no other is listed or read."""
+        folders = [f"{version.path}/rows"] if version else []
+        if version and version.buckets and buckets is not None:
+            stored = Folder(self._spark, folders[0])
+            names = filter(stored.has, (f"{_BUCKET}={bucket}" for bucket in buckets))
+            folders = [f"{stored.path}/{name}" for name in names]
+        if not folders:
             return local_frame(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*(each.path for each in versions))
+        return self._spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _combined(self, parts: Sequence[DataFrame]) -> DataFrame:
+        """The rows that consecutive versions add up to."""
+        if len(parts) <= 1 or not self._upserts:
+            return stack(parts or [self._load(None)])
+        base, *later = parts
+        changes = stack(rows.withColumn("_version", F.lit(at)) for at, rows in enumerate(later))
+        # Joined under another expression than they were grouped by, the keys are shuffled anew.
+        # Only then may adaptive execution split the base rows of a hot key.
+        key = F.struct(*self._key)
+        changed = changes.select(self._key).distinct().select(key.alias("_changed"))
+        untouched = base.join(changed, key == F.col("_changed"), "left_anti")
+        if len(later) > 1:
+            newest = with_group_values(changes, self._key, F.max("_version").alias("_newest"))
+            changes = newest.where(F.col("_version") == F.col("_newest"))
+        return untouched.unionByName(changes.drop("_version", "_newest"))
 
-    def _without_keys_of(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return salted_join(stored, changes.select(self._key).distinct(), self._key, "left_anti")
+    def read(self) -> DataFrame:
+        """The rows as of now, without starting a job. Later updates do not change the frame."""
+        return self._combined([self._load(each) for each in self.versions.live()])
 
-    def _newest_changes(self, versions: Sequence[Version]) -> DataFrame:
-        if len(versions) == 1:
-            return self._load(*versions)
-        changes = stack(
-            self._load(each).withColumn("_version", F.lit(each.number)) for each in versions
-        )
-        newest = with_group_values(changes, self._key, F.max("_version").alias("_newest"))
-        return newest.where(F.col("_version") == F.col("_newest")).drop("_version", "_newest")
+    def lookup(self, stored: DataFrame) -> DataFrame:
+        """The rows whose key occurs in a stored table, read from the buckets of those keys only.
 
-    def read(self) -> DataFrame:
-        """The rows as of now; later updates do not change the returned frame."""
-        versions = self.versions.live()
-        if not self._key or len(versions) <= 1:
-            return self._load(*versions)
-        base, *changes = versions
-        untouched = self._without_keys_of(self._load(base), self._load(*changes))
-        return untouched.unionByName(self._newest_changes(changes))
+        Within a bucket, the range of the first key column lets the scan skip row groups.
+        """
+        versions, leading = self.versions.live(), self._key[0]
+        layouts = sorted({each.buckets for each in versions} - {0})
+        used = [F.collect_set(self._bucket(buckets)) for buckets in layouts]
+        least, greatest, *found = stored.agg(F.min(leading), F.max(leading), *used).first()
+        wanted = dict(zip(layouts, found))
+        rows = self._combined([self._load(each, wanted.get(each.buckets)) for each in versions])
+        in_range = rows.where(F.col(leading).between(least, greatest))
+        return lookup_join(in_range, stored.select(self._key), self._key, "left_semi")
 
     def read_last(self) -> DataFrame:
         """The rows that the latest update wrote."""
-        return self._load(*self.versions.live()[-1:])
-
-    def replace(self, rows: DataFrame) -> None:
+        return self._load(self.versions.latest())
+
+    def summary(self) -> DataFrame:
+        """The summary that the latest update stored."""
+        return self._spark.read.parquet(f"{self.versions.latest().path}/summary")
+
+    def _write(self, rows: DataFrame, version: Version, summary: Summary | None = None) -> None:
+        writer = rows.write
+        if version.buckets:
+            placed = rows.withColumn(_BUCKET, self._bucket(version.buckets))
+            # Unlike a repartition, a rebalance spreads a bucket with a hot key over several tasks.
+            ordered = placed.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, *self._key)
+            writer = ordered.write.partitionBy(_BUCKET)
+        writer.parquet(f"{version.path}/rows")
+        if summary:
+            summary(self._load(version)).write.parquet(f"{version.path}/summary")
+
+    def _bucket_count(self) -> int:
+        return int(self._spark.conf.get("spark.sql.shuffle.partitions")) if self._key else 0
+
+    def replace(self, rows: DataFrame, summary: Summary | None = None) -> None:
         """Make ``rows``, which may be derived from this table, its contents."""
-        with self.versions.commit() as path:
-            rows.write.parquet(path)
+        with self.versions.write(self.versions.next_number(), 0, self._bucket_count()) as version:
+            self._write(rows, version, summary)
 
-    def add(self, rows: DataFrame) -> None:
-        """Add rows; in a table with a key they replace all stored rows with their keys.
+    def _merge_small_versions(self) -> None:
+        """Merge the versions from the oldest one on that is no larger than all after it together.
 
-        Only the new rows are written, until enough change sets have piled up to merge them.
+        A large version is thus rewritten only when the changes to it have grown as large.
         """
-        if self._key and len(self.versions.live()) > MAX_CHANGE_SETS:
-            with temporary_tables(self._spark) as store:
-                changes = store(rows)
-                self.replace(self._without_keys_of(self.read(), changes).unionByName(changes))
-        else:
-            with self.versions.commit(is_whole=False) as path:
-                rows.write.parquet(path)
+        versions = self.versions.live()
+        if len(versions) < MAX_VERSIONS:
+            return
+        sizes = [Folder(self._spark, each.path).size("rows") for each in versions]
+        outweighed = (at for at, size in enumerate(sizes[:-2]) if size <= sum(sizes[at + 1 :]))
+        merged = versions[next(outweighed, len(versions) - 2) :]
+        with self.versions.write(merged[-1].number, merged[0].first, self._bucket_count()) as into:
+            self._write(self._combined([self._load(each) for each in merged]), into)
+
+    def add(self, rows: DataFrame, summary: Summary | None = None) -> None:
+        """Append or upsert rows. Only they are written, and now and then the recent changes."""
+        self._merge_small_versions()
+        number = self.versions.next_number()
+        with self.versions.write(number, first=number) as version:
+            self._write(rows, version, summary)
+
+
+def prepared_once(path: str, rows: DataFrame, key: Sequence[str]) -> VersionedTable:
+    """The table at a path, which is filled with ``rows`` only if it does not exist yet."""
+    table = VersionedTable(rows.sparkSession, path, rows.schema, key)
+    if not table.versions.latest():
+        table.replace(rows)
+    return table

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlens.functions.loans import is_approved, is_high_risk
-from loanlens.operators.joins import lookup_join
 from loanlens.plans.cleaning.tables import clean_loan_rows
 from loanlens.plans.updates.merge import RECORD_ORDER, latest_records
 from loanlens.sources.scratch import temporary_tables
-from loanlens.sources.versions import VersionedTable
+from loanlens.sources.versions import VersionedTable, prepared_once
 from loanlens.streaming.batches import follow
 
 
@@ -23,6 +22,7 @@ def raise_risk_alerts(arrivals: DataFrame, loans: DataFrame, folder: str) -> Dat
     """The earliest high-risk report on each loan whose rows in the book are all low risk.
 
     An alert is corrected when an earlier report arrives late, and stays if the loan recovers.
+    The book is read once per folder, when its low-risk ids are stored in the subfolder ``lookup``.
     """
     status = F.col("loan_status")
     report = F.struct(*RECORD_ORDER, "customer_id", status, "loan_amount")
@@ -35,12 +35,13 @@ def raise_risk_alerts(arrivals: DataFrame, loans: DataFrame, folder: str) -> Dat
         .drop("arrival_id")
     )
     table = VersionedTable(arrivals.sparkSession, folder, earliest.schema, key=["loan_id"])
+    risks = loans.groupBy("loan_id").agg(F.bool_and(is_approved(status)).alias("is_low"))
+    low_risk = risks.where("is_low").select("loan_id")
 
     def update(changed: DataFrame) -> None:
+        watched = prepared_once(f"{folder}/lookup", low_risk, key=["loan_id"])
         with temporary_tables(changed.sparkSession) as store:
             reports = store(changed)
-            booked = lookup_join(loans, reports.select("loan_id"), ["loan_id"], "left_semi")
-            risks = booked.groupBy("loan_id").agg(F.bool_and(is_approved(status)).alias("is_low"))
-            table.add(reports.join(risks.where("is_low"), "loan_id", "left_semi"))
+            table.add(reports.join(watched.lookup(reports), "loan_id", "left_semi"))
 
     return follow(earliest, table, update, mode="update")

@@ -10,7 +10,7 @@ from loanlens.functions.general import labels_where
 from loanlens.functions.names import column
 from loanlens.operators.cells import Cells
 from loanlens.operators.checks import Check
-from loanlens.operators.joins import lookup_join, with_group_values
+from loanlens.operators.joins import with_group_values
 from loanlens.sources.scratch import temporary_tables
 from loanlens.sources.versions import VersionedTable
 from loanlens.streaming.batches import follow
@@ -84,10 +84,9 @@ def judge_deliveries(arrivals: DataFrame, checks: Sequence[Check], folder: str)
     """
     spark = arrivals.sparkSession
     stream = _evidence(arrivals, checks)
-    evidence = VersionedTable(spark, f"{folder}/evidence", _counted(stream).schema)
-    verdicts = VersionedTable(
-        spark, f"{folder}/verdicts", StructType.fromDDL(_VERDICT), key=["delivery_id"]
-    )
+    key, counted = ["delivery_id"], _counted(stream).schema
+    evidence = VersionedTable(spark, f"{folder}/evidence", counted, key, upsert=False)
+    verdicts = VersionedTable(spark, f"{folder}/verdicts", StructType.fromDDL(_VERDICT), key)
 
     def update(batch: DataFrame) -> None:
         # After a stop between the two writes, the evidence is already one version ahead.
@@ -95,10 +94,6 @@ def judge_deliveries(arrivals: DataFrame, checks: Sequence[Check], folder: str)
             evidence.add(_counted(batch))
         with temporary_tables(spark) as store:
             touched = store(evidence.read_last().select("delivery_id").distinct())
-            # Ids tend to rise over time, so their range lets the scan skip most older files.
-            least, greatest = touched.agg(F.min("delivery_id"), F.max("delivery_id")).first()
-            recent = evidence.read().where(F.col("delivery_id").between(least, greatest))
-            relevant = lookup_join(recent, touched, ["delivery_id"], "left_semi")
-            verdicts.add(_verdicts(relevant, checks))
+            verdicts.add(_verdicts(evidence.lookup(touched), checks))
 
     return follow(stream, verdicts, update)

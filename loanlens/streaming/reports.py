@@ -9,8 +9,16 @@ from loanlens.operators.cleaning import with_keys
 from loanlens.operators.frames import stack
 from loanlens.plans.cleaning.tables import clean_loan_rows
 from loanlens.plans.reports.marts import APPROVAL_KEYS, PURPOSE_KEYS
-from loanlens.plans.reports.totals import LOAN_INPUTS, mean, pair_totals, share, summed
-from loanlens.sources.versions import VersionedTable
+from loanlens.plans.reports.totals import (
+    LOAN_INPUTS,
+    borrower_key,
+    loan_totals,
+    mean,
+    share,
+    summed,
+)
+from loanlens.sources.scratch import temporary_tables
+from loanlens.sources.versions import VersionedTable, prepared_once
 from loanlens.streaming.batches import first_sightings, follow
 
 _APPROVAL_TOTALS = ["pair_count", "approved_count", "amount_sum", "amount_count"]
@@ -20,20 +28,32 @@ def keep_approval_rates(arrivals: DataFrame, customers: DataFrame, folder: str)
     """The unrounded approval report over all arrived records, each counted as one more loan.
 
     A batch is totalled per borrower before it meets the customers, which a join within the stream
-    could not do, and its totals are added to the stored ones.
+    could not do, and its totals are added to the stored ones. The customers are read once per
+    folder, into its subfolder ``lookup``, where a batch then finds its own borrowers.
     """
-    known = with_keys(customers, APPROVAL_KEYS)
+    members = with_keys(customers, APPROVAL_KEYS).groupBy(borrower_key(), *APPROVAL_KEYS).count()
 
-    def report(loans: DataFrame, *earlier: DataFrame) -> DataFrame:
-        totals = stack([*earlier, pair_totals(loans, known, APPROVAL_KEYS)])
-        groups = totals.groupBy(*APPROVAL_KEYS).agg(*summed(names=_APPROVAL_TOTALS))
+    def by_borrower(loans: DataFrame) -> DataFrame:
+        return loan_totals(loans, borrower_key()).select("borrower", *_APPROVAL_TOTALS)
+
+    def report(borrowers: DataFrame, weights: DataFrame, *earlier: DataFrame) -> DataFrame:
+        totals = stack([*earlier, borrowers.join(weights, "borrower")])
+        customer_rows = F.coalesce("count", F.lit(1))
+        groups = totals.groupBy(*APPROVAL_KEYS).agg(*summed(customer_rows, _APPROVAL_TOTALS))
         return groups.withColumns(
             {"approved_share": share("approved"), "mean_amount": mean("amount")}
         )
 
+    def update(batch: DataFrame) -> None:
+        known = prepared_once(f"{folder}/lookup", members, key=["borrower"])
+        with temporary_tables(batch.sparkSession) as store:
+            borrowers = store(by_borrower(batch))
+            table.replace(report(borrowers, known.lookup(borrowers), table.read()))
+
     records = clean_loan_rows(arrivals).select("customer_id", *LOAN_INPUTS)
-    table = VersionedTable(arrivals.sparkSession, folder, report(records).schema)
-    stored = follow(records, table, lambda batch: table.replace(report(batch, table.read())))
+    schema = report(by_borrower(records), members).schema
+    table = VersionedTable(arrivals.sparkSession, folder, schema)
+    stored = follow(records, table, update)
     return stored.select(*APPROVAL_KEYS, "pair_count", "approved_share", "mean_amount")
 
 

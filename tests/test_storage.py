@@ -19,7 +19,7 @@ from loanlens.operators.validation import validate
 from loanlens.sources import versions
 from loanlens.sources.scratch import CHECKPOINT_SETTING, scratch_folder, temporary_tables
 from loanlens.sources.stores import CatalogStore, ResultArchive, SuiteStore
-from loanlens.sources.tables import JdbcTables, TypedTables
+from loanlens.sources.tables import JdbcTables, ParquetTables, TypedTables
 from loanlens.sources.versions import VersionedTable
 from tests.support import assert_rows, configured, frame_of
 
@@ -31,7 +31,7 @@ def _table(spark, path, key=("k",)):
 
 
 def test_upserts_replace_all_rows_of_a_key_before_and_after_merging(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(versions, "MAX_CHANGE_SETS", 2)
+    monkeypatch.setattr(versions, "MAX_VERSIONS", 3)
     table, expected = _table(spark, tmp_path), []
     assert_rows(table.read(), [])
     first = [(1, "a"), (1, "a"), (2, "b")]
@@ -39,7 +39,51 @@ def test_upserts_replace_all_rows_of_a_key_before_and_after_merging(spark, tmp_p
         table.add(local_frame(spark, changes, _PAIRS))
         expected = changes + [row for row in expected if row[0] not in dict(changes)]
         assert_rows(_table(spark, tmp_path).read(), expected)
-    assert (len(table.versions.superseded()), len(table.versions.live())) == (3, 2)
+    assert (len(table.versions.superseded()), len(table.versions.live())) == (3, 3)
+
+
+def _many_pairs(spark):
+    return spark.range(20_000).selectExpr("int(id) AS k", "sha(string(id)) AS v")
+
+
+@pytest.mark.parametrize("key", [["k"], []])
+def test_small_changes_are_merged_without_rewriting_a_large_base(spark, tmp_path, monkeypatch, key):
+    monkeypatch.setattr(versions, "MAX_VERSIONS", 3)
+    monkeypatch.setattr(versions, "_PAGE", 2)
+    table = _table(spark, tmp_path, key)
+    table.replace(_many_pairs(spark))
+    (base,) = table.versions.live()
+    for number in range(5):
+        table.add(local_frame(spark, [(number % 3, f"new {number}")], _PAIRS))
+    assert table.versions.live()[0] == base and len(table.versions.live()) == 3
+    assert table.read().count() == (20_000 if key else 20_005)
+    assert table.read().where("v LIKE 'new%'").count() == (3 if key else 5)
+    assert_rows(table.read_last(), [(1, "new 4")])
+
+
+def test_a_lookup_reads_only_the_bucket_of_its_key_and_a_read_starts_no_job(spark, tmp_path):
+    table = _table(spark, tmp_path)
+    table.replace(_many_pairs(spark))
+    table.add(local_frame(spark, [(7, "new"), (8, "other")], _PAIRS))
+    spark.sparkContext.setJobGroup("reading", "Opening a versioned table")
+    whole = table.read()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("reading")
+    found = table.lookup(spark.range(7, 8).toDF("k"))
+    assert_rows(found, [(7, "new")])
+    buckets = [{Path(file).parent.name for file in each.inputFiles()} for each in (found, whole)]
+    assert [len(names - {"rows"}) for names in buckets] == [1, 8]
+    assert table.lookup(spark.range(0).toDF("k")).isEmpty()
+
+
+def test_a_failed_publication_leaves_the_old_rows_readable(spark, tmp_path):
+    tables, rows = ParquetTables(spark, str(tmp_path)), local_frame(spark, [(1, "a")], _PAIRS)
+    failing = tables.replace("old", rows).withColumn("v", F.raise_error("lost").cast("string"))
+    for name in ("old", "new"):
+        with pytest.raises(PySparkException):
+            tables.replace(name, failing)
+    assert_rows(tables.read("old"), [(1, "a")])
+    assert not tables.exists("new")
 
 
 def test_a_failed_update_leaves_the_table_whole(spark, tmp_path):

@@ -1,7 +1,7 @@
 """Merges and incremental figures are unaffected by repeats, order and absurd values."""
 
 import math
-from datetime import datetime
+from datetime import date, datetime
 
 from loanlens.crosscheck import duckdb_sql
 from loanlens.plans.cleaning.tables import (
@@ -10,6 +10,7 @@ from loanlens.plans.cleaning.tables import (
     clean_loan_rows,
     read_arrivals,
 )
+from loanlens.plans.updates.history import rebuild_days
 from loanlens.plans.updates.merge import merge_records, open_loan_table
 from loanlens.plans.updates.segment_ledger import SegmentLedger
 from tests.support import assert_matches_sql, assert_rows, connect_duckdb, frame_of, rows_of
@@ -54,3 +55,16 @@ def test_figures_follow_loans_between_segments_and_forget_absurd_returns(spark,
     for _ in range(2):
         ledger.apply_by_month(clean_loan_rows(frame_of(spark, "loan_arrivals", arrivals)))
         assert_rows(ledger.report(), [("RENT", "v", 3, 1, 1.0), ("OWN", "v", 2, 0, 9.0)])
+
+
+def test_rebuilding_a_day_replaces_only_that_day(spark, tmp_path):
+    days = [date(2024, 1, 1), date(2024, 1, 2)]
+    book = clean_loan_rows(frame_of(spark, "loan_data", [(1, "b'A'", "Current", math.inf)] * 2))
+    report = (1, 1, datetime(2024, 1, 1, 23), None, 1, "b'A'", "Default", 5.0)
+    for records, rebuilt in (([], days), ([report], days[1:])):
+        arrivals = clean_loan_rows(frame_of(spark, "loan_arrivals", records))
+        history = rebuild_days(str(tmp_path), book, arrivals, rebuilt)
+    assert_rows(
+        history.drop("purpose", "mean_return"),
+        [(days[0], "Approved", 2, math.inf), (days[1], "Defaulted", 1, 5.0)],
+    )
