@@ -2,104 +2,138 @@
 
 Cells are reduced to masks, in which ``A``, ``a`` and ``9`` stand for any ASCII upper-case letter,
 lower-case letter and digit: ``Mar-2021`` has the mask ``Aaa-9999`` and, with runs merged, the
-shape ``Aa-9``. A column that a few shapes cover gets a pattern that lists them, with the usual
+shape ``Aa-9``. A column that its common shapes cover gets a pattern that lists them, with the usual
 length of each run. Any other column, such as an id or free text, gets a pattern of its usual
-characters and of those that usually begin and end it.
+characters and of the literal text that it usually begins and ends with.
 
-Patterns treat a cell and its mask alike, so the table is read once and only mask counts are kept.
-Whatever is broadcast to them has at most ``MAX_SHAPES`` rows per column.
+The tables are read twice and no long text is shuffled. The first pass counts digests of shapes.
+The second reduces each cell to a short stand-in that every learnable pattern treats like the cell.
 """
 
+import string
 from collections import defaultdict
-from collections.abc import Collection, Mapping
-from itertools import groupby
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from itertools import groupby, takewhile
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from loanlens.functions.general import sum_or_zero
+from loanlens.functions.general import bind, sum_or_zero
 from loanlens.functions.patterns import java_pattern
 from loanlens.operators.cells import Cells
 from loanlens.operators.frames import local_frame
-from loanlens.operators.ordering import top_per_group
 from loanlens.operators.profiling import text_columns
 from loanlens.operators.rules import MATCH, PLAIN_TEXT_PATTERN
 from loanlens.sources.scratch import materialize
 
-# Shapes are listed if no more than MAX_SHAPES of them cover MIN_COVERAGE of the cells.
-MAX_SHAPES = 6
+# Shapes are listed if the common ones cover this share of the cells.
 MIN_COVERAGE = 0.95
-MAX_SHAPE_RUNS = 16
 
-# Shapes, run lengths and characters that are rarer than this count as entry errors.
+# Shapes and opening characters, then run lengths and other characters, that are rarer than this
+# count as entry errors. So at most 100 shapes of a column are ever collected.
 MIN_SHAPE_SHARE = 0.01
 MIN_DETAIL_SHARE = 0.002
 
+# A place near either end is literal if so few characters fill it in so many of the cells.
+MAX_LITERALS = 2
+MIN_LITERAL_COVERAGE = 0.98
+
 HELD_OUT_SHARE = 0.2
 
 _CLASSES = {"A": "A-Z", "a": "a-z", "9": "0-9"}
+_MASKED = string.ascii_uppercase + string.ascii_lowercase + string.digits
+_MASKS = "A" * 26 + "a" * 26 + "9" * 10
 _SPECIAL = set(r"\^$.|?*+-()[]{}")
 _RUN = r"(?s)A++|a++|9++|."
 _ASCII_SYMBOLS = {chr(code) for code in range(128) if not chr(code).isalnum()} | set(_CLASSES)
 _NON_ASCII = "\x80"
 
+# Facts about a column count cells by a place, or shape and place, and by what is found there.
+Counts = dict[object, int]
+_ANYWHERE = 0
+
 
-def _count_masks(cells: Cells, seed: int) -> DataFrame:
-    mask = F.col("text")
+def _shape(text: Column) -> Column:
     for symbol, members in _CLASSES.items():
-        mask = F.regexp_replace(mask, f"[{members}]", symbol)
-    split = cells.present().withColumn("held_out", F.rand(seed) < HELD_OUT_SHARE)
-    texts = split.groupBy("column_id", "text").agg(
-        F.count_if(~F.col("held_out")).alias("learned"), F.count_if("held_out").alias("held_out")
-    )
-    # Masking is the costly step, so it is done once per different text; a mask may repeat.
-    return texts.select("column_id", mask.alias("mask"), "learned", "held_out")
-
-
-def _spelled(symbol: str) -> str:
-    if symbol in _CLASSES:
-        return _CLASSES[symbol]
-    if symbol < " " or symbol == "\x7f":
-        return f"\\x{ord(symbol):02x}"
-    return "\\" + symbol if symbol in _SPECIAL else symbol
-
-
-def _run_pattern(symbol: str, shortest: int, longest: int) -> str:
-    if symbol not in _CLASSES:
-        return _spelled(symbol)
-    lengths = str(longest) if shortest == longest else f"{shortest},{longest}"
-    return f"[{_spelled(symbol)}]" + ("" if longest == 1 else f"{{{lengths}}}")
-
-
-def _shape_patterns(masks: DataFrame) -> dict[int, str]:
-    shaped = masks.withColumn("shape", F.regexp_replace("mask", r"([Aa9])\1*+", "$1"))
-    short = shaped.where(F.length("shape") <= MAX_SHAPE_RUNS)
-    shapes = short.groupBy("column_id", "shape").agg(F.sum("share").alias("shape_share"))
-    common = shapes.where(F.col("shape_share") >= MIN_SHAPE_SHARE)
-    top = top_per_group(common, ["column_id"], [F.desc("shape_share"), "shape"], MAX_SHAPES, "rank")
-    run = ["column_id", "rank", "position", "shape", "shape_share"]
-    is_usual = F.col("share") >= F.col("shape_share") * MIN_DETAIL_SHARE
-    usual_length = F.when(is_usual, F.col("length"))
-    runs = (
-        short.join(F.broadcast(top), ["column_id", "shape"])
-        .select("*", F.posexplode(F.regexp_extract_all("mask", F.lit(_RUN), 0)))
-        .withColumns({"position": F.col("pos"), "length": F.length("col")})
-        .groupBy(*run, "length")
-        .agg(F.sum("share").alias("share"))
-        .groupBy(*run)
-        .agg(*(F.coalesce(end(usual_length), end("length")) for end in (F.min, F.max)))
-    )
+        text = F.regexp_replace(text, f"[{members}]++", symbol)
+    return text
+
+
+def _shape_digest() -> Column:
+    return F.xxhash64("column_id", _shape(F.col("text")))
+
+
+def _symbols(text: Column) -> Column:
+    """The different mask characters of a text, with one for all beyond ASCII."""
+    masked = F.translate(F.regexp_replace(text, r"\P{ASCII}", _NON_ASCII), _MASKED, _MASKS)
+    return F.sort_array(F.array_distinct(F.split(masked, "")))
+
 
-    listed: dict[int, dict[str, str]] = defaultdict(lambda: defaultdict(str))
-    coverage: dict[int, float] = defaultdict(float)
-    for column_id, _, position, shape, share, shortest, longest in sorted(runs.collect()):
-        listed[column_id][shape] += _run_pattern(shape[position], shortest, longest)
-        coverage[column_id] += share / len(shape)
-    return {
-        column_id: f"^(?:{'|'.join(patterns.values())})$"
-        for column_id, patterns in listed.items()
-        if coverage[column_id] >= MIN_COVERAGE
+def _common_shapes(cells: DataFrame) -> dict[int, list[int]]:
+    """The digests of the common shapes, for each column that these cover."""
+    shapes = cells.groupBy("column_id", _shape_digest().alias("digest")).count()
+    totals = shapes.groupBy("column_id").agg(F.sum("count").alias("total"))
+    share = F.col("count") / F.col("total")
+    common = shapes.join(F.broadcast(totals), "column_id").where(share >= MIN_SHAPE_SHARE)
+    columns = common.groupBy("column_id").agg(F.collect_list("digest"), F.sum(share)).collect()
+    return {column: digests for column, digests, covered in columns if covered >= MIN_COVERAGE}
+
+
+def _stand_ins(cells: DataFrame, affix_chars: int, seed: int) -> DataFrame:
+    """Count the cells by a ``mask``, or else by a ``sample`` of their ends and their symbols.
+
+    Both are null for a cell of a rare shape in a column of shapes, which no pattern will match.
+    """
+    common, text = _common_shapes(cells), F.col("text")
+    digests = [digest for each in common.values() for digest in each]
+    has_shapes = F.col("column_id").isin(*common)
+    ends = F.lit(affix_chars)
+    shortened = F.concat(F.left(text, ends), F.array_join(_symbols(text), ""), F.right(text, ends))
+    sample = F.when(F.length(text) > 2 * affix_chars, shortened).otherwise(text)
+    is_common = has_shapes & _shape_digest().isin(digests)
+    forms = {
+        "mask": F.when(is_common, F.translate(text, _MASKED, _MASKS)),
+        "sample": F.when(~has_shapes, sample),
+        "is_plain": text.rlike(java_pattern(PLAIN_TEXT_PATTERN)),
     }
+    reduced = cells.withColumns({**forms, "held_out": F.rand(seed) < HELD_OUT_SHARE})
+    return reduced.groupBy("column_id", *forms).agg(
+        F.count_if(~F.col("held_out")).alias("learned"), F.count("*").alias("total")
+    )
+
+
+def _facts(stand_ins: DataFrame, affix_chars: int) -> list[Row]:
+    """How many cells have each run length in each shape, or each character at each place.
+
+    Places count from 1 at the start and from -1 at the end; a null place counts all cells.
+    """
+
+    def fact(place: Column, found: Column) -> Column:
+        return F.struct(place.cast("int").alias("place"), found.cast("string").alias("found"))
+
+    def by_place(sample: Column) -> Column:
+        reach = F.least(F.length(sample), F.lit(affix_chars))
+        places = F.array_remove(F.sequence(-reach, reach), _ANYWHERE)
+        return F.concat(
+            F.transform(places, lambda place: fact(place, sample.substr(place, F.lit(1)))),
+            F.transform(_symbols(sample), lambda symbol: fact(F.lit(_ANYWHERE), symbol)),
+        )
+
+    runs = F.regexp_extract_all("mask", F.lit(_RUN), 0)
+    lengths = F.transform(runs, lambda run, place: fact(place, F.length(run)))
+    characters = bind(F.regexp_replace("sample", r"\P{ASCII}", _NON_ASCII), by_place)
+    every_cell = fact(F.lit(None), F.lit(None))
+    found = F.array_append(F.coalesce(lengths, characters, F.array()), every_cell)
+    shaped = stand_ins.withColumn("shape", _shape(F.col("mask")))
+    facts = shaped.select("column_id", "shape", "learned", "total", F.inline(found))
+    sums = [F.sum(name).alias(name) for name in ("learned", "total")]
+    return facts.groupBy("column_id", "shape", "place", "found").agg(*sums).collect()
+
+
+def _literal(character: str) -> str:
+    if character < " " or character == "\x7f":
+        return f"\\x{ord(character):02x}"
+    return "\\" + character if character in _SPECIAL else character
 
 
 def _members(symbols: Collection[str]) -> str:
@@ -107,7 +141,7 @@ def _members(symbols: Collection[str]) -> str:
     signs = sorted(set(symbols) - set(_CLASSES))
     parts = [members for symbol, members in _CLASSES.items() if symbol in symbols]
     for _, run in groupby(enumerate(signs), lambda sign: ord(sign[1]) - sign[0]):
-        spelled = [_spelled(sign) for _, sign in run]
+        spelled = [_literal(sign) for _, sign in run]
         parts += [spelled[0], "-", spelled[-1]] if len(spelled) > 3 else spelled
     return "".join(parts)
 
@@ -119,73 +153,102 @@ def _set_pattern(symbols: Collection[str]) -> str:
     return f"[^{excluded}]" if excluded else r"[\s\S]"
 
 
-def _alphabet_patterns(masks: DataFrame) -> dict[int, str]:
-    symbols = F.col("symbols")
-    places = F.create_map(
-        F.lit("first"),
-        F.slice(symbols, 1, 1),
-        F.lit("anywhere"),
-        F.array_distinct(symbols),
-        F.lit("last"),
-        F.slice(symbols, -1, 1),
-    )
-    threshold = F.when(F.col("place") == "anywhere", MIN_DETAIL_SHARE).otherwise(MIN_SHAPE_SHARE)
-    usual = (
-        masks.withColumn("symbols", F.split(F.regexp_replace("mask", r"\P{ASCII}", _NON_ASCII), ""))
-        .select("column_id", "share", F.explode(places).alias("place", "symbols"))
-        .withColumn("symbol", F.explode(symbols))
-        .groupBy("column_id", "place", "symbol")
-        .agg(F.sum("share").alias("share"))
-        .where(F.col("share") >= threshold)
-    )
-    found: dict[int, dict[str, set[str]]] = defaultdict(lambda: defaultdict(set))
-    for column_id, place, symbol, _ in usual.collect():
-        found[column_id][place].add(symbol)
-    return {
-        column_id: "^{first}(?:{anywhere}*{last})?$".format_map(
-            {place: _set_pattern(members) for place, members in sets.items()}
-        )
-        for column_id, sets in found.items()
-    }
-
-
-def _match_rate(pattern: Column) -> Column:
-    matched = sum_or_zero(F.when(F.regexp_like("mask", pattern), F.col("held_out")))
-    return F.try_divide(matched, F.sum("held_out"))
-
-
-def learn_patterns(tables: Mapping[str, DataFrame], seed: int = 0) -> DataFrame:
+def _usual(counts: Counts, least: float) -> list:
+    return sorted(found for found, count in counts.items() if count >= least)
+
+
+def _shapes_pattern(shapes: Mapping[str, Mapping[int | None, Counts]]) -> str:
+    def spelled(shape: str) -> Iterable[str]:
+        for place, symbol in enumerate(shape):
+            counts = shapes[shape][place]
+            lengths = [*map(int, _usual(counts, sum(counts.values()) * MIN_DETAIL_SHARE) or counts)]
+            span = ",".join(map(str, sorted({min(lengths), max(lengths)})))
+            members = f"[{_CLASSES[symbol]}]" if symbol in _CLASSES else _literal(symbol)
+            yield members if span == "1" else f"{members}{{{span}}}"
+
+    commonest_first = sorted(shapes, key=lambda shape: (-shapes[shape][None][None], shape))
+    return f"^(?:{'|'.join(''.join(spelled(shape)) for shape in commonest_first)})$"
+
+
+def _affix(places: Sequence[Counts], cells: int) -> list[str]:
+    """The literal places from one end inwards, or else the kinds of character at that end."""
+
+    def literals(counts: Counts) -> str:
+        usual = _usual(counts, cells * MIN_SHAPE_SHARE / 2)
+        is_few = len(usual) <= MAX_LITERALS and _NON_ASCII not in usual
+        if not is_few or sum(map(counts.get, usual)) < cells * MIN_LITERAL_COVERAGE:
+            return ""
+        spelled = "".join(map(_literal, usual))
+        return spelled if len(usual) == 1 else f"[{spelled}]"
+
+    kinds: Counts = defaultdict(int)
+    for character, count in places[0].items():
+        kinds[character.translate(str.maketrans(_MASKED, _MASKS))] += count
+    usual_kinds = _set_pattern(_usual(kinds, cells * MIN_SHAPE_SHARE))
+    return [*takewhile(bool, map(literals, places))] or [usual_kinds]
+
+
+def _alphabet_pattern(places: Mapping[int | None, Counts]) -> str:
+    cells, inwards = places[None][None], range(1, max(filter(None, places)) + 1)
+    start = _affix([places[place] for place in inwards], cells)
+    end = _affix([places[-place] for place in inwards], cells)
+    anywhere = _set_pattern(_usual(places[_ANYWHERE], cells * MIN_DETAIL_SHARE))
+    # Looking ahead lets the two ends overlap in a short cell.
+    return f"^(?={''.join(start)}){anywhere}*{''.join(reversed(end))}$"
+
+
+def _fit(facts: Sequence[Row], weight: str) -> dict[int, tuple[str, str]]:
+    """Each column's method and pattern, from the cells that the column ``weight`` counts."""
+    columns = defaultdict(lambda: defaultdict(lambda: defaultdict(dict)))
+    for fact in facts:
+        if fact[weight]:
+            columns[fact.column_id][fact.shape][fact.place][fact.found] = fact[weight]
+    patterns = {}
+    for column_id, shapes in columns.items():
+        shapeless = shapes.pop(None, {})
+        if shapes:
+            patterns[column_id] = "shapes", _shapes_pattern(shapes)
+        elif _ANYWHERE in shapeless:
+            patterns[column_id] = "alphabet", _alphabet_pattern(shapeless)
+    return patterns
+
+
+def learn_patterns(
+    tables: Mapping[str, DataFrame], affix_chars: int = 8, seed: int = 0
+) -> DataFrame:
     """One proposed pattern rule per raw text column that has values to learn from.
 
-    A random fifth of the cells is held out. ``match_rate`` is the share of them that the learned
-    ``regex`` accepts, and ``plain_match_rate`` the share that the plain-text pattern accepts.
+    The ``regex`` is fitted to all cells. To show how well that generalises, the fit is repeated
+    without a random fifth of them: ``match_rate`` is the share of those that it then accepts, and
+    ``plain_match_rate`` the share that the plain-text pattern accepts.
+
+    Args:
+        tables: The raw tables by dataset name.
+        affix_chars: The longest literal beginning or ending that a pattern may demand.
+        seed: Fixes which cells are held out.
     """
     cells = Cells(text_columns(tables))
-    masks = materialize(_count_masks(cells, seed), "masks")
-    totals = masks.groupBy("column_id").agg(F.sum("learned").alias("total"))
-    learned = masks.where("learned > 0").join(F.broadcast(totals), "column_id")
-    learned = learned.withColumn("share", F.col("learned") / F.col("total"))
-
-    by_shape = _shape_patterns(learned)
-    by_alphabet = _alphabet_patterns(learned.where(~F.col("column_id").isin(*by_shape)))
+    stand_ins = materialize(_stand_ins(cells.present(), affix_chars, seed), "stand-ins")
+    facts = _facts(stand_ins, affix_chars)
+    trial = {column: java_pattern(found[1]) for column, found in _fit(facts, "learned").items()}
     patterns = local_frame(
-        masks.sparkSession,
-        [
-            (column_id, method, pattern, java_pattern(pattern))
-            for method, found in (("shapes", by_shape), ("alphabet", by_alphabet))
-            for column_id, pattern in found.items()
-        ],
-        "column_id int, method string, regex string, java_regex string",
+        stand_ins.sparkSession,
+        [(column, *found, trial.get(column)) for column, found in _fit(facts, "total").items()],
+        "column_id int, method string, regex string, trial string",
     )
-    rule = ["column_id", F.lit(MATCH).alias("rule"), "regex", "method"]
+    held_out = F.col("total") - F.col("learned")
+
+    def rate(matches: Column) -> Column:
+        return F.try_divide(sum_or_zero(F.when(matches, held_out)), F.sum(held_out))
+
     scored = (
-        masks.join(F.broadcast(patterns), "column_id")
-        .groupBy(*rule)
+        stand_ins.join(F.broadcast(patterns), "column_id")
+        .groupBy("column_id", F.lit(MATCH).alias("rule"), "regex", "method")
         .agg(
             F.sum("learned").alias("learned_count"),
-            F.sum("held_out").alias("held_out_count"),
-            _match_rate(F.col("java_regex")).alias("match_rate"),
-            _match_rate(F.lit(java_pattern(PLAIN_TEXT_PATTERN))).alias("plain_match_rate"),
+            F.sum(held_out).alias("held_out_count"),
+            rate(F.regexp_like(F.coalesce("mask", "sample"), "trial")).alias("match_rate"),
+            rate(F.col("is_plain")).alias("plain_match_rate"),
         )
     )
     return cells.labelled(scored).drop("stored_type")

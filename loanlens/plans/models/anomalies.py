@@ -17,11 +17,15 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.general import constant
+from loanlens.functions.general import constant, labels_where
 from loanlens.functions.values import is_finite
+from loanlens.operators.checks import bind_rules
 from loanlens.operators.frames import stack_labelled
+from loanlens.operators.joins import lookup_join
 from loanlens.operators.ordering import with_running_total
-from loanlens.plans.models.features import category_features, clipped, with_borrower
+from loanlens.operators.profiling import describe_columns
+from loanlens.operators.rules import infer_rules
+from loanlens.plans.models.features import category_effect, clipped, with_borrower
 from loanlens.sources.scratch import materialize
 
 _TERMS = ["loan_amount", "loan_term", "interest_rate"]
@@ -31,7 +35,7 @@ FEATURES = [*_TERMS, *_BORROWER]
 # A pair of borrower columns would say nothing about the record itself.
 _PAIRS = [pair for pair in combinations(FEATURES, 2) if pair[0] in _TERMS]
 
-# Ranks are resolved to this many steps. A column's rule is the range without the outermost two.
+# Ranks are resolved to this many steps.
 _STEPS = 1000
 _MAX_CORRELATION = 0.99
 
@@ -42,9 +46,6 @@ class _Scale:
 
     values: list[float]
 
-    def admits(self, value: Column) -> Column:
-        return value.isNull() | value.between(self.values[1], self.values[-2])
-
     def buckets(self) -> tuple[list[float], list[float]]:
         """Boundaries between the different values, and the normal score of each bucket's middle."""
         starts = [at for at in range(1, _STEPS) if self.values[at] > self.values[at - 1]]
@@ -90,48 +91,69 @@ def _pair_surprises(book: DataFrame) -> Iterator[tuple[str, Column]]:
         yield ",".join(pair), (distance + math.log(unexplained)) / 2
 
 
-def _purpose_surprises(book: DataFrame) -> Iterator[tuple[str, Column]]:
-    """The surprise of each loan term, given how the book shifts it for the record's purpose."""
+def _with_purpose_shifts(rows: DataFrame, book: DataFrame) -> DataFrame:
+    """Add ``shift_NAME``: how far the book moves each loan term for the row's purpose."""
+    shifts = [category_effect(F.col(f"z_{name}")).alias(f"shift_{name}") for name in _TERMS]
+    purposes = book.where(F.col("purpose").isNotNull()).groupBy("purpose").agg(*shifts)
+    return lookup_join(rows, materialize(purposes, "purpose-shifts"), ["purpose"], "left")
+
+
+def _purpose_surprises() -> Iterator[tuple[str, Column]]:
+    """The surprise of each loan term, given its shift for the record's purpose."""
     for name in _TERMS:
-        score = F.col(f"z_{name}")
-        known = book.where(score.isNotNull()).withColumn("label", score)
-        (shift,) = category_features(known, ["purpose"], mean_label=0.0)
-        yield f"{name},purpose", shift * (shift / 2 - score)
+        shift = F.coalesce(f"shift_{name}", F.lit(0.0))
+        yield f"{name},purpose", shift * (shift / 2 - F.col(f"z_{name}"))
+
+
+def _broken_rules(baseline: DataFrame) -> Column:
+    """The labels of the not-null, range and pattern rules of a baseline that a row breaks."""
+    tables = {"book": baseline}
+    checks = bind_rules(infer_rules(describe_columns(tables, raw=False)), tables, markers=False)
+    return labels_where((each.label, each.offends) for each in checks["book"] if each.is_row_level)
+
+
+def _with_ranks(scored: DataFrame) -> DataFrame:
+    key = ["passes_column_rules", "anomaly_score"]
+    scores = scored.where("passes_column_rules").select(key).distinct()
+    order = [F.desc("anomaly_score")]
+    ranks = with_running_total(scores, key[:1], order, F.lit(1), "anomaly_rank")
+    return lookup_join(scored, materialize(ranks, "anomaly-ranks"), key, "left")
 
 
 def score_anomalies(loans: DataFrame, arrivals: DataFrame, customers: DataFrame) -> DataFrame:
     """Every cleaned arrival with its features and how oddly they combine, judged by the book.
 
-    Adds ``passes_column_rules`` (each known value lies in the middle 99.8% of the book's),
+    Adds ``passes_column_rules`` and the ``broken_rules`` among those that the book supports,
     ``anomaly_score``, ``oddest_pair`` (the two columns that conflict most, if any do) and
-    ``anomaly_rank``, which orders the records that pass from 1 and is null for the others.
+    ``anomaly_rank``. That orders the records that pass from 1, equal scores sharing a rank, and is
+    null for the others.
     """
     records = stack_labelled({"book": loans, "arrivals": arrivals}, "source")
     reported = ["arrival_id", "loan_id", "customer_id", "purpose", *FEATURES]
     joined = with_borrower(records, customers, _BORROWER).select("source", *reported)
     rows, in_book = materialize(joined, "anomaly-features"), F.col("source") == "book"
-    scales = _learn_scales(rows.where(in_book))
-    normal = _with_normal_scores(rows, scales)
+    normal = _with_normal_scores(rows, _learn_scales(rows.where(in_book)))
 
     book = normal.where(in_book)
     pairs = [
         F.struct(surprise.alias("surprise"), F.lit(pair).alias("pair"))
-        for pair, surprise in (*_pair_surprises(book), *_purpose_surprises(book))
+        for pair, surprise in (*_pair_surprises(book), *_purpose_surprises())
     ]
-    admitted = [scale.admits(F.col(name)) for name, scale in scales.items()]
+    # The rules for a borrower's columns cover all customers, also those without a loan so far.
+    broken = F.concat(
+        _broken_rules(book.select("purpose", *_TERMS)), _broken_rules(customers.select(_BORROWER))
+    )
     score = F.aggregate(F.array_compact("pairs.surprise"), F.lit(0.0), lambda a, b: a + b)
     oddest = F.array_max("pairs")
     scored = (
-        normal.where(~in_book)
-        .withColumn("pairs", F.array(*pairs))
+        _with_purpose_shifts(normal.where(~in_book), book)
+        .withColumns({"pairs": F.array(*pairs), "broken": broken})
         .select(
             *reported,
-            F.array_min(F.array(F.lit(True), *admitted)).alias("passes_column_rules"),
+            (F.size("broken") == 0).alias("passes_column_rules"),
+            F.array_join("broken", ",").alias("broken_rules"),
             score.alias("anomaly_score"),
             F.when(oddest["surprise"] > 0, oddest["pair"]).alias("oddest_pair"),
         )
     )
-    order = [F.desc("anomaly_score"), "arrival_id"]
-    ranked = with_running_total(scored, ["passes_column_rules"], order, F.lit(1), "anomaly_rank")
-    rank = F.when(F.col("passes_column_rules"), F.col("anomaly_rank"))
-    return ranked.withColumn("anomaly_rank", rank)
+    return _with_ranks(materialize(scored, "anomaly-scores"))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from loanlens.functions.loans import risk_class
 from loanlens.operators.frames import local_frame
 from loanlens.plans.models.features import (
-    category_features,
     clipped,
     examples,
     linear_score,
@@ -16,6 +15,7 @@ from loanlens.plans.models.features import (
     number_features,
     plausible_rate,
     with_borrower,
+    with_category_effects,
 )
 from loanlens.sources.scratch import materialize
 
@@ -66,10 +66,10 @@ def score_default_risk(
     if high in (0, size):
         return rows.select(*_REPORTED, F.lit((high + 1) / (size + 2)).alias("risk_probability"))
 
-    features = number_features(training, list(numbers))
-    features += category_features(training, _CATEGORIES, high / size)
+    rows, effects = with_category_effects(rows, training, _CATEGORIES, high / size)
+    features = number_features(training, list(numbers)) + effects
     learner = LogisticRegression(regParam=_PRIOR_ROWS / size, tol=1e-5)
-    model = learner.fit(examples(training, features))
+    model = learner.fit(examples(_labelled(rows, "train"), features))
     odds_against = F.exp(-linear_score(features, model.coefficients.tolist(), model.intercept))
     chance = clipped(1 / (1 + odds_against), _LEAST_PROBABILITY, 1 - _LEAST_PROBABILITY)
     return rows.select(*_REPORTED, chance.alias("risk_probability"))

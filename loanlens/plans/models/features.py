@@ -6,13 +6,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.functions.general import constant
 from loanlens.functions.values import is_finite
-from loanlens.operators.joins import salted_join
-from loanlens.operators.ordering import latest_per_key, top_per_group
-
-# A column's commonest categories get an effect of their own; the rest count as average.
-MAX_CATEGORIES = 50
+from loanlens.operators.joins import MAX_LOOKUP_ROWS, salted_join
+from loanlens.operators.ordering import latest_per_key
+from loanlens.sources.scratch import materialize
 
 # An effect is shrunk as if its category also had this many average rows.
 SMOOTHING_ROWS = 20
@@ -58,25 +55,36 @@ def number_features(training: DataFrame, names: Sequence[str]) -> list[Column]:
     return features
 
 
-def category_features(training: DataFrame, names: Sequence[str], mean_label: float) -> list[Column]:
-    """One feature per column: how far the mean ``label`` of a row's category lies from average."""
-    as_text = [F.col(name).cast("string") for name in names]
-    effect = F.sum(F.col("label") - mean_label) / (F.count("*") + SMOOTHING_ROWS)
-    categories = (
-        training.select("label", *as_text)
+def category_effect(deviation: Column) -> Column:
+    """An aggregate: the mean of a category's non-null deviations from average, shrunk towards 0."""
+    return F.sum(deviation) / (F.count(deviation) + SMOOTHING_ROWS)
+
+
+def with_category_effects(
+    rows: DataFrame, training: DataFrame, names: Sequence[str], mean_label: float
+) -> tuple[DataFrame, list[Column]]:
+    """The rows with one feature per column, and those features.
+
+    It tells how far the mean ``label`` of the row's category lies from average in the training
+    rows. Every category has its own effect, however many there are; unseen and null ones have 0.
+    """
+    effects = materialize(
+        training.select("label", *(F.col(name).cast("string") for name in names))
         .unpivot("label", None, "name", "category")
         .where(F.col("category").isNotNull())
         .groupBy("name", "category")
-        .agg(F.count("*").alias("size"), effect.alias("effect"))
+        .agg(category_effect(F.col("label") - mean_label).alias("effect")),
+        "category-effects",
     )
-    top = top_per_group(categories, ["name"], [F.desc("size"), "category"], MAX_CATEGORIES, "rank")
-    effects: dict[str, dict[str, float]] = {name: {} for name in names}
-    for row in top.collect():
-        effects[row.name][row.category] = row.effect
-    return [
-        F.coalesce(constant(effects[name], "map<string, double>")[category], F.lit(0.0))
-        for name, category in zip(names, as_text)
-    ]
+    are_few = effects.count() <= MAX_LOOKUP_ROWS
+    for name in names:
+        own = effects.where(F.col("name") == name).drop("name").toDF("category", f"{name}_effect")
+        rows = rows.withColumn("category", F.col(name).cast("string"))
+        if are_few:
+            rows = rows.join(F.broadcast(own), "category", "left")
+        else:
+            rows = salted_join(rows, own, ["category"], "left")
+    return rows.drop("category"), [F.coalesce(f"{name}_effect", F.lit(0.0)) for name in names]
 
 
 def examples(training: DataFrame, features: Sequence[Column]) -> DataFrame:

@@ -4,9 +4,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlens.operators.joins import salted_join
+from loanlens.operators.joins import lookup_join
 from loanlens.plans.models.features import (
-    category_features,
     clipped,
     examples,
     linear_score,
@@ -14,6 +13,7 @@ from loanlens.plans.models.features import (
     number_features,
     plausible_rate,
     with_borrower,
+    with_category_effects,
 )
 from loanlens.sources.scratch import materialize
 
@@ -30,12 +30,14 @@ def _with_predictions(rows: DataFrame, numbers: list[str]) -> DataFrame:
     if low == high:
         return rows.withColumn("predicted_rate", F.lit(low or 0.0))
 
-    features = number_features(fitted, numbers) + category_features(fitted, _CATEGORIES, overall)
-    model = GeneralizedLinearRegression(regParam=_RIDGE).fit(examples(fitted, features))
+    described, effects = with_category_effects(rows, fitted, _CATEGORIES, overall)
+    features = number_features(fitted, numbers) + effects
+    learner = GeneralizedLinearRegression(regParam=_RIDGE)
+    model = learner.fit(examples(described.where(F.col("label").isNotNull()), features))
     prediction = linear_score(features, model.coefficients.tolist(), model.intercept)
-    regressed = rows.withColumn("predicted_rate", clipped(prediction, low, high))
+    regressed = described.withColumn("predicted_rate", clipped(prediction, low, high))
     term_means = fitted.groupBy("loan_term").agg(F.avg("label").alias("predicted_rate"))
-    by_term = salted_join(rows, materialize(term_means, "term-means"), ["loan_term"], "left")
+    by_term = lookup_join(rows, materialize(term_means, "term-means"), ["loan_term"], "left")
     error = F.avg(F.abs(F.col("predicted_rate") - F.col("label")))
     candidates = (regressed, by_term.fillna(overall, ["predicted_rate"]))
     return min(candidates, key=lambda predictions: predictions.agg(error).first()[0])

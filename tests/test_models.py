@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 from loanlens.crosscheck import duckdb_sql
 from loanlens.datasets import CUSTOMER_MEASURES
 from loanlens.operators.frames import local_frame
+from loanlens.operators.rules import BETWEEN
 from loanlens.operators.text_patterns import learn_patterns
 from loanlens.operators.validation import validate
 from loanlens.plans.cleaning.tables import LoanBook, clean_customer_rows, clean_loan_rows
-from loanlens.plans.models import queries
+from loanlens.plans.models import features, queries
 from loanlens.plans.models.anomalies import score_anomalies
 from loanlens.plans.models.clusters import cluster_customers
 from loanlens.plans.models.default_risk import evaluate_on_test_loans, score_default_risk
 from loanlens.plans.models.rates import fill_interest_rates
 from loanlens.plans.profiling.queries import learn_text_patterns
 from loanlens.sources.snapshot import read_tables
+from loanlens.sources.tables import ParquetTables
 from tests.support import assert_rows, connect_duckdb, frame_of
 
 
@@ -51,7 +53,7 @@ def test_risk_model_beats_the_rate_and_the_base_share(spark, medium_snapshot, tm
     loss = _log_loss(test.risk_probability, is_high)
     assert area > _area_under_roc(test.interest_rate, is_high)
     assert loss < _log_loss((train.risk == "High").mean(), is_high)
-    reported = spark.read.parquet(str(tmp_path / "default_risk_metrics")).first()
+    reported = ParquetTables(spark, str(tmp_path)).read("default_risk_metrics").first()
     assert tuple(reported) == pytest.approx((len(test), area, loss), abs=1e-3)
 
 
@@ -79,6 +81,16 @@ def test_imputed_rates_beat_term_means_on_rates_that_were_hidden(spark, medium_s
     assert errors.filled_rate < 0.9 * errors.by_term
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+def test_the_rarest_of_many_categories_keeps_its_effect(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(features, "MAX_LOOKUP_ROWS", broadcast_limit)
+    labelled = [(f"c{n}", float(n == 79)) for n in range(80) for _ in range(99 - n)]
+    training = local_frame(spark, labelled, "kind string, label double")
+    rows = local_frame(spark, [("c79",), ("unseen",), (None,)], "kind string")
+    rows, effects = features.with_category_effects(rows, training, ["kind"], mean_label=0.0)
+    assert_rows(rows.select("kind", *effects), [("c79", 0.5), ("unseen", 0.0), (None, 0.0)])
+
+
 def test_imputation_fills_only_null_rates(spark, awkward_snapshot):
     filled = queries.impute_interest_rate(spark, awkward_snapshot)
     _assert_keeps_rows(filled, awkward_snapshot, "clean_loans", filled.columns[:3])
@@ -145,6 +157,7 @@ def test_an_odd_combination_outranks_extreme_but_consistent_values(spark):
     book = [loan(n, income / 5 * rng.lognormvariate(0, 0.2)) for n, income in enumerate(incomes)]
     planted = [loan(60, incomes[1940] / 5), loan(1990, incomes[1990] / 5), loan(900, 1e9)]
     planted.append({**book[900], "purpose": "shop", "int_rate": "0.101"})
+    planted += [max(book, key=lambda each: each["loan_amount"])] * 2
     arrivals = [{**each, "arrival_id": n} for n, each in enumerate(planted + book[::10])]
     scored = score_anomalies(
         clean_loan_rows(frame_of(spark, "loan_data", book)),
@@ -157,8 +170,11 @@ def test_an_odd_combination_outranks_extreme_but_consistent_values(spark):
     assert (cheap_shop.anomaly_rank, cheap_shop.oddest_pair) == (2, "interest_rate,purpose")
     assert extreme.passes_column_rules and extreme.anomaly_score < 0
     assert not out_of_range.passes_column_rules and out_of_range.anomaly_rank is None
-    ranks = sorted(row.anomaly_rank for row in rows if row.passes_column_rules)
-    assert ranks == list(range(1, len(ranks) + 1))
+    assert out_of_range.broken_rules == f"loan_amount:{BETWEEN}"
+    passing = [row for row in rows if row is not out_of_range]
+    scores = sorted({row.anomaly_score for row in passing}, reverse=True)
+    assert len(scores) < len(passing)
+    assert all(row.anomaly_rank == scores.index(row.anomaly_score) + 1 for row in passing)
 
 
 def test_every_arrival_gets_a_finite_anomaly_score(spark, awkward_snapshot):
@@ -190,7 +206,7 @@ def test_learned_patterns_accept_the_usual_and_reject_stray_spellings(spark):
     for position, name in enumerate(table.columns):
         matches = re.compile(learned[name].regex).search
         assert all(matches(row[position]) for row in usual)
-        assert not any(matches(row[position]) for row in stray)
+        assert not any(matches(row[position]) for row in stray) and not matches("x")
 
 
 def test_learned_patterns_fit_held_out_cells(spark, medium_snapshot):
