@@ -1,5 +1,7 @@
 """Comparing the cleaned tables with each other and with what the marts make of them."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,35 +12,55 @@ from loanlens.plans.cleaning.tables import LoanBook
 from loanlens.plans.reports import marts
 from loanlens.plans.reports.totals import borrower_key
 
+# The links that the reports rely on: the child table, the parent table and their common column.
+LINKS = {
+    "loan_customer": ("loans", "customers", "customer_id"),
+    "loan_purpose": ("loans", "purposes", "purpose"),
+    "loan_year": ("loans", "year_totals", "issue_year"),
+    "loan_booking": ("loans", "bookings", "loan_id"),
+    "booking_loan": ("bookings", "loans", "loan_id"),
+    "booking_region": ("bookings", "states", "region"),
+    "customer_state": ("customers", "states", "state"),
+}
+
+
+def _keys_of(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A row for each key of each row, in which only that key's column is filled."""
+    named = table.select(F.explode(F.lit(list(keys))).alias("key"), *keys)
+    return named.withColumns({key: F.when(F.col("key") == key, F.col(key)) for key in keys})
 
-def count_orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """One row: the child's rows, those with a null key, and the rows and keys without a parent."""
-    sides = child.select(key, F.lit(True).alias("is_child")).union(parent.select(key, F.lit(False)))
-    keys = sides.groupBy(key).agg(
-        F.count_if("is_child").alias("rows"), F.bool_and("is_child").alias("unmatched")
-    )
-    rows, is_null = F.col("rows"), F.col(key).isNull()
-    is_orphan = ~is_null & F.col("unmatched")
-    return keys.agg(
-        sum_or_zero(rows).alias("child_rows"),
-        sum_or_zero(F.when(is_null, rows)).alias("null_rows"),
-        sum_or_zero(F.when(is_orphan, rows)).alias("orphan_rows"),
-        F.count_if(is_orphan).alias("orphan_keys"),
-    )
+
+def count_orphans(
+    tables: Mapping[str, DataFrame], links: Mapping[str, tuple[str, str, str]]
+) -> DataFrame:
+    """Per link: the child's rows, those with a null key, and the rows and keys without a parent.
+
+    Each table is read once, and one grouping answers all links in both directions.
+    """
+    keys = {name: sorted({key for *ends, key in links.values() if name in ends}) for name in tables}
+    cells = stack_labelled({name: _keys_of(tables[name], keys[name]) for name in tables}, "table")
+    holders = [F.count_if(F.col("table") == name).alias(f"in_{name}") for name in tables]
+    values = cells.groupBy(*cells.drop("table").columns).agg(*holders)
+    tallies = []
+    for name, (child, parent, key) in links.items():
+        rows, is_null = F.when(F.col("key") == key, F.col(f"in_{child}")), F.col(key).isNull()
+        is_orphan = ~is_null & (rows > 0) & (F.col(f"in_{parent}") == 0)
+        tallies.append(
+            F.struct(
+                F.lit(name).alias("link_name"),
+                sum_or_zero(rows).alias("child_rows"),
+                sum_or_zero(F.when(is_null, rows)).alias("null_rows"),
+                sum_or_zero(F.when(is_orphan, rows)).alias("orphan_rows"),
+                F.count_if(is_orphan).alias("orphan_keys"),
+            )
+        )
+    return values.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
 
 
 def orphans_by_link(book: LoanBook) -> DataFrame:
     """``count_orphans`` along each link that the reports rely on."""
-    links = {
-        "loan_customer": (book.loans, book.customers, "customer_id"),
-        "loan_purpose": (book.loans, book.purposes, "purpose"),
-        "loan_year": (book.loans, book.year_totals, "issue_year"),
-        "loan_booking": (book.loans, book.bookings, "loan_id"),
-        "booking_loan": (book.bookings, book.loans, "loan_id"),
-        "booking_region": (book.bookings, book.states, "region"),
-        "customer_state": (book.customers, book.states, "state"),
-    }
-    return stack_labelled({name: count_orphans(*link) for name, link in links.items()}, "link_name")
+    names = sorted({name for *ends, _ in LINKS.values() for name in ends})
+    return count_orphans({name: getattr(book, name) for name in names}, LINKS)
 
 
 def compare_year_totals(loans: DataFrame, year_totals: DataFrame) -> DataFrame:
