@@ -11,12 +11,14 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 import loanlens
+from loanlens.plans.stages.extracts import Extracts
 from loanlens.plans.stages.jobs import published_book
 from loanlens.plans.stages.restore import restore_snapshot
-from loanlens.plans.stages.run import Stage, run_all, run_stage
-from loanlens.plans.stages.workspace import Extracts, Workspace
+from loanlens.plans.stages.run import Stage, onboard, run_all, run_stage
+from loanlens.plans.stages.workspace import Workspace
 from loanlens.registry import all_queries
 from loanlens.session import session_builder
+from loanlens.sources.scratch import temporary_tables
 from loanlens.sources.tables import JdbcTables, ParquetTables
 from loanlens.streaming.ingest import ingest_loan_files
 
@@ -42,12 +44,29 @@ def _run(arguments: argparse.Namespace) -> None:
     if arguments.stage:
         stage = Stage[arguments.stage.upper()]
         workspace = Workspace(spark, arguments.output_dir, tables)
-        run_stage(stage, Extracts(spark, arguments.input_dir), workspace, run_time)
+        with temporary_tables(spark) as store:
+            extracts = Extracts.of_raw_zone(workspace, arguments.input_dir, store)
+            run_stage(stage, extracts, workspace, run_time)
     else:
         outputs = run_all(spark, arguments.input_dir, arguments.output_dir, run_time, tables)
         outputs.orderBy("stage_no", "output_name").show(_SHOWN_ROWS, truncate=False)
 
 
+def _onboard(arguments: argparse.Namespace) -> None:
+    workspace = Workspace(_session(), arguments.output_dir)
+    with temporary_tables(workspace.spark) as store:
+        extracts = Extracts.of_files(workspace, dict(arguments.datasets), store)
+        checked = onboard(extracts, workspace, datetime.now(UTC))
+    checked.where("NOT success").orderBy(checked.columns[:3]).show(_SHOWN_ROWS, truncate=60)
+
+
+def _named_path(argument: str) -> tuple[str, str]:
+    name, separator, path = argument.partition("=")
+    if not (name and separator and path):
+        raise argparse.ArgumentTypeError(f"{argument!r} is not NAME=PATH")
+    return name, path
+
+
 def _ingest(arguments: argparse.Namespace) -> None:
     spark = _session()
     book = published_book(Workspace(spark, arguments.output_dir, _database(spark, arguments)))
@@ -98,6 +117,11 @@ def _parser() -> argparse.ArgumentParser:
     )
     run.set_defaults(command=_run)
 
+    adding = commands.add_parser("onboard", help="catalog, profile and check any CSV datasets")
+    adding.add_argument("output_dir")
+    adding.add_argument("datasets", nargs="+", type=_named_path, metavar="NAME=PATH")
+    adding.set_defaults(command=_onboard)
+
     ingest = commands.add_parser("ingest", parents=[database], help="take in new loan files")
     ingest.add_argument("landing_dir")
     ingest.add_argument("output_dir", help="the output folder of an earlier run")

@@ -145,6 +145,10 @@ UPLOADS_SCHEMA = _schema(
     file_id=_LONG, dataset_name=_TEXT, file_path=_TEXT, arrived_at=_TIME, csv_text=_TEXT
 )
 
+EXPORT_FILES_SCHEMA = _schema(file_id=_LONG, dataset_name=_TEXT, file_path=_TEXT)
+
+EXPORT_BLOCKS_SCHEMA = _schema(file_id=_LONG, block_no=_LONG, block_text=_TEXT)
+
 CATALOG_DATASETS_SCHEMA = _schema(dataset_id=_LONG, dataset_name=_TEXT, path=_TEXT)
 
 CATALOG_COLUMNS_SCHEMA = _schema(
@@ -165,6 +169,8 @@ TABLE_SCHEMAS = {
     **{name: dataset.schema for name, dataset in DATASETS.items()},
     "loan_arrivals": ARRIVALS_SCHEMA,
     "landing_files": UPLOADS_SCHEMA,
+    "export_files": EXPORT_FILES_SCHEMA,
+    "export_blocks": EXPORT_BLOCKS_SCHEMA,
     "catalog_datasets": CATALOG_DATASETS_SCHEMA,
     "catalog_columns": CATALOG_COLUMNS_SCHEMA,
     "stored_rules": RULES_SCHEMA,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # All repetition is possessive, so matching takes linear time and no stack, however long a field.
 _CONTENT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_CONTENT}"?)?+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\r\n])"{_CONTENT}"?|")++'
 _UNCLOSED = rf'\A(?:{_FIELD}[,\r\n])*+"{_CONTENT}\z'
 _QUOTED_PARTS = rf'(?s)\A"({_CONTENT})"?(.*)'
 
@@ -49,3 +49,10 @@ def fields_of(record: Column) -> Column:
     return F.when(~record.contains('"'), F.split(record, ",")).when(
         ~ends_inside_quotes(record), F.transform(written, _unquoted)
     )
+
+
+def quoted_record(fields: Column) -> Column:
+    """Fields written as one record, each in quotes."""
+    quote = F.lit('"')
+    doubled = F.transform(fields, lambda field: F.replace(field, quote, F.lit('""')))
+    return F.concat(quote, F.array_join(doubled, '","'), quote)

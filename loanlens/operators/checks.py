@@ -12,12 +12,13 @@ from pyspark.sql import types as T
 
 from loanlens.functions.names import column
 from loanlens.functions.patterns import is_valid_pattern, java_pattern
-from loanlens.functions.values import missing_to_null, to_number, to_truth
+from loanlens.functions.values import missing_to_null, to_integer, to_number, to_truth
 from loanlens.operators.frames import collect_if_small
 from loanlens.operators.rules import BETWEEN, MATCH, NOT_NULL, UNIQUE
 
-# Rules are settings that become part of a query, so there is a limit to how many can be meant.
-MAX_RULES = 100_000
+# The metadata key under which a text column is declared to hold nothing but numbers.
+_READ_AS = "read_as"
+_NUMBER_READERS = {"INTEGER": (to_integer, T.LongType()), "FLOAT": (to_number, T.DoubleType())}
 
 _LONG_LIMIT = 2**63
 
@@ -60,6 +61,20 @@ class Check:
         return f"{self.column_name}:{self.rule}"
 
 
+def declare_numbers(table: DataFrame, data_types: Mapping[str, str]) -> DataFrame:
+    """Let range and pattern rules take INTEGER and FLOAT text columns for numeric ones.
+
+    The cells stay text, so uniqueness still tells ``7`` from ``7.0``.
+    """
+    declared = [
+        column(name).alias(name, metadata={_READ_AS: data_types[name]})
+        if kind == "string" and data_types.get(name) in _NUMBER_READERS
+        else column(name)
+        for name, kind in table.dtypes
+    ]
+    return table.select(declared)
+
+
 def _integer_bound(text: str, number: float, to_whole: Callable[[Decimal], int]) -> int | float:
     """A bound as the whole number that admits the same integers, or infinite beyond 64 bits."""
     whole = to_whole(Decimal(text)) if math.isfinite(number) else number
@@ -101,7 +116,10 @@ def _matches(
 
 
 def bind_rules(
-    rules: DataFrame, tables: Mapping[str, DataFrame], markers: bool = True
+    rules: DataFrame,
+    tables: Mapping[str, DataFrame],
+    markers: bool = True,
+    max_rules: int = 100_000,
 ) -> dict[str, list[Check]]:
     """The checks for each table, in column and rule order. Rules of other datasets are ignored.
 
@@ -111,22 +129,26 @@ def bind_rules(
         rules: Rules of any number of datasets.
         tables: The tables or streams by dataset name; only their schemas are used.
         markers: Whether empty text and markers such as ``n/a`` are missing, besides null and NaN.
+        max_rules: Rules become part of a query, so more than this many are an error.
     """
     relevant = rules.where(F.col("dataset_name").isin(*tables)).withColumns(
         {"low": to_number(F.col("min_value")), "high": to_number(F.col("max_value"))}
     )
-    stored = collect_if_small(relevant, MAX_RULES)
+    stored = collect_if_small(relevant, max_rules)
     if stored is None:
-        raise ValueError(f"More than {MAX_RULES} rules; check fewer datasets at a time")
-    types = {name: {each.name: each.dataType for each in tables[name].schema} for name in tables}
+        raise ValueError(f"More than {max_rules} rules; check fewer datasets at a time")
+    fields = {name: {each.name: each for each in tables[name].schema} for name in tables}
     is_valid = cache(partial(is_valid_pattern, rules.sparkSession))
 
     def bind(rule: Row) -> Check:
-        data_type = types[rule.dataset_name].get(rule.column_name)
-        if data_type is None:
+        field = fields[rule.dataset_name].get(rule.column_name)
+        if field is None:
             raise UnusableRule("The dataset has no such column")
-        cell = column(rule.column_name)
-        value = missing_to_null(rule.column_name, data_type, markers)
+        cell, data_type = column(field.name), field.dataType
+        value = missing_to_null(field.name, data_type, markers)
+        if _READ_AS in field.metadata:
+            read, data_type = _NUMBER_READERS[field.metadata[_READ_AS]]
+            cell = read(cell)
         if rule.rule == NOT_NULL:
             offends = value.isNull()
         elif rule.rule == UNIQUE:

@@ -58,7 +58,7 @@ def _measure_columns(tables: Mapping[str, DataFrame], raw: bool) -> DataFrame:
     )
     data_type = F.col("stored_type")
     if raw:
-        follows_cells = data_type.isin("VARCHAR", "INTEGER") & (F.col("row_count") > 0)
+        follows_cells = data_type.isin("VARCHAR", "INTEGER") | (F.col("row_count") == 0)
         data_type = F.when(follows_cells, inferred_type()).otherwise(data_type)
     has_fractions = F.col("number_count") > F.col("integer_count")
     extremes = F.when(has_fractions, F.col("number_range")).otherwise(F.col("whole_range"))
@@ -105,12 +105,13 @@ def describe_columns(tables: Mapping[str, DataFrame], raw: bool = True) -> DataF
         raw: Whether they came from CSV files, so that markers are missing and types follow the
             cells. Otherwise columns keep their types and only null and NaN are missing.
     """
-    measures = _measure_columns(tables, raw)
-    measured = measures.collect()
+    spark = next(iter(tables.values())).sparkSession
+    tables = {name: table for name, table in tables.items() if table.columns}
+    measured = _measure_columns(tables, raw).collect() if tables else []
     candidates = [(row.dataset_name, row.column_name) for row in measured if row.missing_count < 2]
     unique = set(candidates) - _repeating_columns(tables, candidates, raw)
     return local_frame(
-        measures.sparkSession,
+        spark,
         [
             (dataset, name, data_type, missing > 0, (dataset, name) in unique, least, greatest)
             for dataset, name, data_type, missing, least, greatest in measured

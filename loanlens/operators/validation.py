@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 from loanlens.functions.general import computed_once, constant, labels_where, percent, sum_or_zero
 from loanlens.functions.names import column
@@ -18,6 +18,7 @@ from loanlens.operators.rules import NOT_NULL, RULE_KEY, infer_rules, with_numer
 from loanlens.sources.scratch import materialize
 
 _FIGURES = ["element_count", "missing_count", "unexpected_count"]
+_SLOTS = {"value_text": "string", "value_number": "double", "exact": "string"}
 
 
 def _one_row_per_check(
@@ -141,45 +142,66 @@ def repeated_values(table: DataFrame, check: Check, by: Sequence[str] = ()) -> D
     return values.groupBy(*by, "value").count().where("count > 1")
 
 
-def _smallest_offenders(table: DataFrame, check: Check, size: int) -> DataFrame:
-    """A sort with a limit keeps only ``size`` rows per task, however many offend."""
-    if check.is_uniqueness:
-        offenders = repeated_values(table, check)
-    else:
-        offenders = table.where(check.offends).select(check.value, F.lit(1)).toDF("value", "count")
-    is_numeric = isinstance(offenders.schema["value"].dataType, NumericType)
-    slot, kind = ("value_number", "double") if is_numeric else ("value_text", "string")
-    smallest = offenders.orderBy("value").limit(size)
-    return smallest.select(F.col("value").cast(kind).alias(slot), "count")
+def _suspects(table: DataFrame, dataset: str, checks: Sequence[Check]) -> DataFrame:
+    """One row per cell that offends a check or, for uniqueness, that is not missing."""
+    values = table.select([check.value for check in checks])
+    rows = []
+    for index, (check, field) in enumerate(zip(checks, values.schema)):
+        filled = {"value_text": check.value}
+        if isinstance(field.dataType, NumericType):
+            # Whole numbers and decimals can differ although their doubles are equal.
+            is_inexact = isinstance(field.dataType, (FloatType, DoubleType))
+            filled = {"value_number": check.value, "exact": None if is_inexact else check.value}
+        slots = [F.lit(filled.get(slot)).cast(kind).alias(slot) for slot, kind in _SLOTS.items()]
+        counts = check.offends if check.is_row_level else check.value.isNotNull()
+        rows.append(F.when(counts, F.struct(F.lit(index).alias("index"), *slots)))
+    cells = table.select(F.inline(F.array(*rows))).where("index IS NOT NULL")
+    if checks[0].is_uniqueness:
+        cells = cells.groupBy("index", *_SLOTS).count().where("count > 1")
+    names = [[dataset, check.column_name, check.rule] for check in checks]
+    return cells.withColumn("label", constant(names, "array<array<string>>")[F.col("index")])
 
 
 def offending_examples(tables: Mapping[str, DataFrame], rules: DataFrame, size: int) -> DataFrame:
     """The ``size`` smallest offending cells of each unique, range and pattern rule.
 
-    Taking the smallest instead of the first makes the examples independent of row order. Each
-    rule reads just its own column, so this is meant for columnar tables.
+    Taking the smallest instead of the first makes the examples independent of row order. A table's
+    range and pattern rules share one scan, from which each task passes on at most ``size`` cells
+    per rule, and its uniqueness rules share one more.
     """
-    none = local_frame(
-        rules.sparkSession,
-        [],
-        "dataset_name string, column_name string, rule string,"
-        " value_text string, value_number double, count bigint",
-    )
-    found = [
-        _smallest_offenders(tables[name], check, size).withColumns(
-            dict(zip(RULE_KEY, map(F.lit, (name, check.column_name, check.rule))))
-        )
-        for name, checks in bind_rules(rules, tables).items()
-        for check in checks
-        if check.error is None and check.rule != NOT_NULL
-    ]
-    copies = F.sequence(F.lit(1), F.least("count", F.lit(size)))
-    repeated = stack([none, *found]).withColumn("copy_no", F.explode(copies))
+    schema = "label array<string>, value_text string, value_number double, count bigint"
+    found = [local_frame(rules.sparkSession, [], schema)]
+    for name, checks in bind_rules(rules, tables).items():
+        by_row = [check for check in checks if check.is_row_level and check.rule != NOT_NULL]
+        for alike in filter(None, (by_row, [check for check in checks if check.is_uniqueness])):
+            found.append(_suspects(tables[name], name, alike))
+    copies = F.sequence(F.lit(1), F.least(F.coalesce("count", F.lit(1)), F.lit(size)))
+    repeated = stack(found).withColumn("copy_no", F.explode(copies))
+    named = repeated.withColumns({key: F.col("label")[at] for at, key in enumerate(RULE_KEY)})
     order = ["value_text", "value_number"]
-    examples = top_per_group(repeated, RULE_KEY, order, size, "sample_no")
+    examples = top_per_group(named, RULE_KEY, order, size, "sample_no")
     return examples.select(*RULE_KEY, "sample_no", *order)
 
 
+def validate_with_evidence(
+    tables: Mapping[str, DataFrame], rules: DataFrame, size: int = 20
+) -> DataFrame:
+    """``validate``, with each rule's parameters and the array of its smallest ``offenders``.
+
+    Such a result explains itself after the rule has been overwritten. Offenders are looked for
+    only where a rule has failed.
+    """
+    spark = rules.sparkSession
+    parameters = rules.select(*RULE_KEY, "min_value", "max_value", "regex")
+    judged = validate(tables, rules).join(parameters, RULE_KEY, "left")
+    # These are one row per rule, and binding the rules has checked that they are few.
+    results = local_frame(spark, judged.collect(), judged.schema)
+    example = F.struct("sample_no", "value_text", "value_number")
+    examples = offending_examples(tables, results.where("unexpected_count > 0"), size)
+    offenders = F.sort_array(F.collect_list(example)).alias("offenders")
+    return results.join(examples.groupBy(*RULE_KEY).agg(offenders), RULE_KEY, "left")
+
+
 def with_broken_rules(table: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """Add ``broken_rules``, the sorted labels of the usable checks that each row offends.
 

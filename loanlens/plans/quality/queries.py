@@ -9,7 +9,7 @@ from loanlens.operators.validation import offending_examples, summarize, validat
 from loanlens.plans.cleaning.tables import LoanBook, read_arrivals
 from loanlens.plans.quality import monitoring
 from loanlens.sources.scratch import scratch_folder
-from loanlens.sources.snapshot import read_table, read_tables
+from loanlens.sources.snapshot import read_as_stored, read_table, read_tables
 from loanlens.sources.stores import ResultArchive
 from loanlens.sources.tables import ParquetTables
 
@@ -50,7 +50,8 @@ def quarantine_invalid_loans(
     """Split the raw loans by the stored rules and list the rules that each held row breaks."""
     tables = ParquetTables(spark, output_dir or scratch_folder(spark, "quarantine"))
     rules = read_table(spark, data_dir, "stored_rules")
-    held = monitoring.quarantine(LOANS.name, read_table(spark, data_dir, LOANS.name), rules, tables)
+    loans = read_as_stored(spark, data_dir, LOANS.name)
+    held = monitoring.quarantine(LOANS.name, loans, rules, tables)
     return held.select("loan_id", "customer_id", "broken_count", "broken_rules")
 
 

@@ -11,39 +11,40 @@ from loanlens.functions.formats import or_unknown
 from loanlens.functions.values import to_number
 from loanlens.operators.profiling import null_counts
 from loanlens.operators.rules import infer_rules, merge_rules
-from loanlens.operators.validation import validate, with_every_dataset
+from loanlens.operators.validation import with_every_dataset
 from loanlens.plans.cleaning.tables import LoanBook, clean_dataset
 from loanlens.plans.reports.marts import publish_marts
-from loanlens.plans.stages.workspace import Workspace, raw_path
+from loanlens.plans.stages.extracts import Extracts
+from loanlens.plans.stages.workspace import Workspace
 from loanlens.session import concurrently
-from loanlens.sources.csv_files import read_csv, write_csv
+from loanlens.sources.csv_files import read_csv, with_expected_types, write_csv
 
 RULE_REPORT_TABLE = "rule_report"
 CLEANED_TABLES = [dataset.table_name for dataset in DATASETS.values()]
 
 
-def update_catalog(workspace: Workspace, description: DataFrame) -> None:
+def update_catalog(workspace: Workspace, extracts: Extracts) -> None:
     """Stage 1: register the datasets and upsert their column descriptions."""
-    paths = {name: raw_path(dataset) for name, dataset in DATASETS.items()}
-    workspace.catalog.save(workspace.catalog.load().register(paths).upsert_columns(description))
+    registered = workspace.catalog.load().register(extracts.paths)
+    workspace.catalog.save(registered.upsert_columns(extracts.description))
 
 
-def update_suites(workspace: Workspace, description: DataFrame) -> None:
+def update_suites(workspace: Workspace, extracts: Extracts) -> None:
     """Stage 2: infer rules for the catalogued columns and merge them into the stored suites.
 
     The inferred rules are also copied to the catalog, and a report lists each column's rules.
     """
-    catalog = workspace.catalog.load()
+    catalog, description = workspace.catalog.load(), extracts.description
     inferred = infer_rules(catalog.listed(description))
     merged = merge_rules(workspace.suites.load().drop("origin"), inferred)
-    workspace.suites.save(with_every_dataset(merged, DATASETS))
+    workspace.suites.save(with_every_dataset(merged, extracts.paths))
     catalog = workspace.catalog.save(catalog.attach_rules(description))
     workspace.tables.replace(RULE_REPORT_TABLE, catalog.rule_report(workspace.suites.load()))
 
 
-def check_quality(workspace: Workspace, raw: Mapping[str, DataFrame], run_time: datetime) -> None:
+def check_quality(workspace: Workspace, extracts: Extracts, run_time: datetime) -> None:
     """Stage 3: validate the raw datasets and archive the results. Failed rules are advisory."""
-    results = with_every_dataset(validate(raw, workspace.suites.load()), raw)
+    results = with_every_dataset(extracts.validate(workspace.suites.load()), extracts.paths)
     wall_clock = F.lit(f"{run_time:%Y-%m-%d %H:%M:%S}").cast("timestamp_ntz")
     workspace.results.save(results.withColumn("run_at", wall_clock))
 
@@ -51,11 +52,12 @@ def check_quality(workspace: Workspace, raw: Mapping[str, DataFrame], run_time:
 def publish_cleaned(workspace: Workspace, raw: Mapping[str, DataFrame]) -> None:
     """Stage 4: replace each cleaned table and then, only if that worked, its CSV copy.
 
-    The published loan term is text, with ``Unknown`` for a term that could not be read.
+    Only now does a cell that is no number become null in a numeric column. The published loan term
+    is text, with ``Unknown`` for a term that could not be read.
     """
 
     def publish(dataset: Dataset) -> None:
-        rows = clean_dataset(raw[dataset.name], dataset)
+        rows = clean_dataset(with_expected_types(raw[dataset.name], dataset.schema), dataset)
         if dataset is LOANS:
             rows = rows.withColumn("loan_term", or_unknown(F.col("loan_term")))
         stored = workspace.tables.replace(dataset.table_name, rows)

@@ -2,7 +2,7 @@
 
 import logging
 import uuid
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,33 +10,41 @@ from pyspark.sql import functions as F
 from loanlens.datasets import CUSTOMERS, LOANS
 from loanlens.operators.cleaning import nullify_missing
 from loanlens.operators.frames import stack
-from loanlens.operators.rules import with_numeric_bounds
+from loanlens.operators.rules import RULE_KEY, with_numeric_bounds
 from loanlens.plans.cleaning.tables import LoanBook
 from loanlens.plans.reports.marts import MARTS, stack_marts
 from loanlens.plans.stages import exports, jobs
+from loanlens.plans.stages.extracts import Extracts
 from loanlens.plans.stages.restore import restore_snapshot
-from loanlens.plans.stages.run import Stage, StageFailed, find_outputs, run_all
-from loanlens.plans.stages.workspace import Extracts, Workspace
+from loanlens.plans.stages.run import Stage, StageFailed, find_outputs, run_all, run_stage
+from loanlens.plans.stages.workspace import Workspace
 from loanlens.session import concurrently
 from loanlens.sources.csv_files import read_csv, read_raw_csv, write_csv
-from loanlens.sources.scratch import scratch_folder
+from loanlens.sources.scratch import scratch_folder, temporary_tables
 from loanlens.sources.snapshot import read_table, read_tables
 from loanlens.sources.tables import ParquetTables, TypedTables
 
 logger = logging.getLogger(__name__)
 
 
+def _run_stages(workspace: Workspace, *steps: tuple[Stage, datetime]) -> None:
+    with temporary_tables(workspace.spark) as store:
+        extracts = Extracts.of_raw_zone(workspace, workspace.root, store)
+        for stage, run_time in steps:
+            run_stage(stage, extracts, workspace, run_time)
+
+
 def load_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 1: describe every raw column and upsert the descriptions into the stored catalog."""
     workspace = restore_snapshot(spark, data_dir, scratch_folder(spark, "run"), suites=False)
-    jobs.update_catalog(workspace, Extracts(spark, workspace.root).description)
+    _run_stages(workspace, (Stage.LOAD_METADATA, datetime.now(UTC)))
     return workspace.catalog.load().entries()
 
 
 def profile_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 2: infer rules for the catalogued columns and merge them into the stored suites."""
     workspace = restore_snapshot(spark, data_dir, scratch_folder(spark, "run"))
-    jobs.update_suites(workspace, Extracts(spark, workspace.root).description)
+    _run_stages(workspace, (Stage.PROFILE_DATASETS, datetime.now(UTC)))
     return with_numeric_bounds(workspace.suites.load())
 
 
@@ -44,15 +52,36 @@ def run_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 3: check the raw datasets against their suites and archive the results."""
     workspace = restore_snapshot(spark, data_dir, scratch_folder(spark, "run"), catalog=False)
     run_time = datetime.now(UTC)
-    jobs.check_quality(workspace, Extracts(spark, workspace.root).tables, run_time)
-    return workspace.results.documents(run_time).select("dataset_name", F.inline("results"))
+    _run_stages(workspace, (Stage.RUN_QUALITY_CHECKS, run_time))
+    results = workspace.results.documents(run_time).select("dataset_name", F.inline("results"))
+    return results.drop("min_value", "max_value", "regex", "offenders")
+
+
+def archive_check_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check, overwrite the rules and check again, then explain both runs from the archive alone."""
+    workspace = restore_snapshot(spark, data_dir, scratch_folder(spark, "run"))
+    first = datetime.now(UTC)
+    second = first + timedelta(seconds=1)
+    _run_stages(
+        workspace,
+        (Stage.RUN_QUALITY_CHECKS, first),
+        (Stage.PROFILE_DATASETS, second),
+        (Stage.RUN_QUALITY_CHECKS, second),
+    )
+    is_first = F.col("run_at") == F.lit(f"{first:%Y-%m-%d %H:%M:%S}").cast("timestamp_ntz")
+    return with_numeric_bounds(workspace.results.evidence()).select(
+        F.when(is_first, 1).otherwise(2).alias("run_no"),
+        *RULE_KEY,
+        *("sample_no", "min_value", "max_value", "regex"),
+        *("success", "element_count", "unexpected_count", "value_text", "value_number"),
+    )
 
 
 def clean_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 4: publish each cleaned dataset as a table and as CSV, and compare the two."""
     root = scratch_folder(spark, "run")
     workspace = restore_snapshot(spark, data_dir, root, catalog=False, suites=False)
-    jobs.publish_cleaned(workspace, Extracts(spark, root).tables)
+    _run_stages(workspace, (Stage.CLEAN_AND_PUBLISH, datetime.now(UTC)))
     return jobs.compare_copies(workspace)
 
 
@@ -99,10 +128,10 @@ def csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def csv_block_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the raw loans and read them back block by block, as files too big for a task are."""
+    """Export the raw loans and read them back block by block, as all delivered files are."""
     path = scratch_folder(spark, "export")
     write_csv(nullify_missing(read_table(spark, data_dir, LOANS.name)), path)
-    return read_raw_csv(spark, path, LOANS.schema, max_file_bytes=0)
+    return nullify_missing(read_raw_csv(spark, path, LOANS.schema))
 
 
 def csv_export_marts(

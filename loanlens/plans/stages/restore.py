@@ -5,11 +5,12 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from loanlens.datasets import DATASETS, Dataset
-from loanlens.plans.stages.workspace import Workspace, raw_path
+from loanlens.plans.stages.extracts import raw_path
+from loanlens.plans.stages.workspace import Workspace
 from loanlens.session import concurrently
 from loanlens.sources.csv_files import write_csv
 from loanlens.sources.files import Folder
-from loanlens.sources.snapshot import read_table
+from loanlens.sources.snapshot import read_as_stored, read_table
 from loanlens.sources.stores import read_catalog
 
 
@@ -26,7 +27,7 @@ def restore_snapshot(
     workspace = Workspace(spark, root)
 
     def restore_extract(dataset: Dataset) -> None:
-        rows = read_table(spark, data_dir, dataset.name)
+        rows = read_as_stored(spark, data_dir, dataset.name)
         write_csv(rows, f"{root}/{raw_path(dataset)}", mode="errorifexists")
 
     steps = [partial(restore_extract, dataset) for dataset in DATASETS.values()]
@@ -36,3 +37,9 @@ def restore_snapshot(
         steps.append(lambda: workspace.suites.save(read_table(spark, data_dir, "stored_rules")))
     concurrently(spark, lambda step: step(), steps)
     return workspace
+
+
+def restore_catalog_and_suites(workspace: Workspace, data_dir: str) -> None:
+    """Give a workspace the suites and then the catalog that a snapshot's earlier runs left."""
+    workspace.suites.save(read_table(workspace.spark, data_dir, "stored_rules"))
+    workspace.catalog.save(read_catalog(workspace.spark, data_dir))

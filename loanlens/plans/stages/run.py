@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.datasets import DATASETS
+from loanlens.operators.catalog import TRAITS
 from loanlens.operators.frames import local_frame, stack, stack_labelled
+from loanlens.operators.rules import COLUMN_KEY, RULE_KEY, with_numeric_bounds
 from loanlens.operators.validation import with_every_dataset
 from loanlens.plans.reports.marts import MARTS
 from loanlens.plans.stages import jobs
-from loanlens.plans.stages.workspace import Extracts, Workspace
+from loanlens.plans.stages.extracts import Extracts
+from loanlens.plans.stages.workspace import Workspace
 from loanlens.sources.files import Folder
 from loanlens.sources.scratch import temporary_tables
 from loanlens.sources.tables import TableStore
@@ -46,17 +49,34 @@ def run_stage(stage: Stage, extracts: Extracts, workspace: Workspace, run_time:
     """Run one stage on what the earlier ones have stored."""
     match stage:
         case Stage.LOAD_METADATA:
-            jobs.update_catalog(workspace, extracts.description)
+            jobs.update_catalog(workspace, extracts)
         case Stage.PROFILE_DATASETS:
-            jobs.update_suites(workspace, extracts.description)
+            jobs.update_suites(workspace, extracts)
         case Stage.RUN_QUALITY_CHECKS:
-            jobs.check_quality(workspace, extracts.tables, run_time)
+            jobs.check_quality(workspace, extracts, run_time)
         case Stage.CLEAN_AND_PUBLISH:
             jobs.publish_cleaned(workspace, extracts.tables)
         case Stage.BUILD_MARTS:
             jobs.rebuild_marts(workspace)
 
 
+def onboard(extracts: Extracts, workspace: Workspace, run_time: datetime) -> DataFrame:
+    """Take any datasets through stages 1 to 3, and return what these stored about them.
+
+    That is one row per column and rule, with the column's traits, the rule's parameters and its
+    result. A column without rules has one row, and a rule without a column has no traits.
+    """
+    for stage in (Stage.LOAD_METADATA, Stage.PROFILE_DATASETS, Stage.RUN_QUALITY_CHECKS):
+        run_stage(stage, extracts, workspace, run_time)
+    results = workspace.results.documents(run_time).select("dataset_name", F.inline("results"))
+    own = results.where(F.col("dataset_name").isin(*extracts.paths))
+    origins = workspace.suites.load().select(*RULE_KEY, "origin")
+    checked = with_numeric_bounds(own).join(origins, RULE_KEY)
+    columns = extracts.description.select(*COLUMN_KEY, *TRAITS).join(checked, COLUMN_KEY, "full")
+    figures = ["success", "element_count", "missing_count", "unexpected_count"]
+    return columns.select(*RULE_KEY, *TRAITS, "origin", "min_value", "max_value", "regex", *figures)
+
+
 def run_all(
     spark: SparkSession,
     input_dir: str,
@@ -85,7 +105,7 @@ def run_all(
     progress = Folder(spark, f"{output_dir}/runs/{run_time:%Y%m%d_%H%M%S}")
     remaining = [stage for stage in Stage if not progress.has(f"{stage.name.lower()}.done")]
     with temporary_tables(spark) as store:
-        extracts = Extracts(spark, input_dir, store)
+        extracts = Extracts.of_raw_zone(workspace, input_dir, store)
         for stage in remaining:
             logger.info("Stage %d (%s) begins", stage, stage.name.lower())
             try:

@@ -1,59 +1,15 @@
-"""Where a run finds its raw files and keeps everything that it produces."""
-
-from collections.abc import Callable
-from functools import cached_property
+"""Where a run keeps everything that it produces."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanlens.datasets import DATASETS, PUBLISHED_ZONE, RAW_ZONE, Dataset
-from loanlens.operators.profiling import describe_columns
+from loanlens.datasets import PUBLISHED_ZONE, Dataset
 from loanlens.session import concurrently
-from loanlens.sources.csv_files import read_raw_csv
 from loanlens.sources.stores import CatalogStore, ResultArchive, SuiteStore
 from loanlens.sources.tables import ParquetTables, TableStore
 
 
-def raw_path(dataset: Dataset) -> str:
-    """A dataset's raw file, or folder of files, relative to the input folder."""
-    return f"{RAW_ZONE}/{dataset.file_name}"
-
-
-class Extracts:
-    """The six raw CSV extracts of an input folder, opened when they are first used.
-
-    Args:
-        spark: The session that reads them.
-        input_dir: The folder that holds the raw zone.
-        store: Makes a columnar copy of a table, which pays when several stages read it.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        input_dir: str,
-        store: Callable[[DataFrame], DataFrame] | None = None,
-    ):
-        self._spark = spark
-        self._input_dir = input_dir
-        self._store = store
-
-    def _read(self, dataset: Dataset) -> DataFrame:
-        rows = read_raw_csv(self._spark, f"{self._input_dir}/{raw_path(dataset)}", dataset.schema)
-        return self._store(rows) if self._store else rows
-
-    @cached_property
-    def tables(self) -> dict[str, DataFrame]:
-        """The raw tables by dataset name."""
-        return dict(zip(DATASETS, concurrently(self._spark, self._read, DATASETS.values())))
-
-    @cached_property
-    def description(self) -> DataFrame:
-        """The description of all their columns, which cataloguing and profiling share."""
-        return describe_columns(self.tables)
-
-
 class Workspace:
-    """An output folder with the catalog, suites, validation results and published tables.
+    """An output folder with the catalog, suites, results, tables and records set aside.
 
     Args:
         spark: The session that works in it.
@@ -68,6 +24,7 @@ class Workspace:
         self.suites = SuiteStore(spark, root)
         self.results = ResultArchive(spark, root)
         self.tables = tables or ParquetTables(spark, f"{root}/tables")
+        self.set_aside = ParquetTables(spark, f"{root}/set_aside")
 
     def published_path(self, dataset: Dataset) -> str:
         """The folder of a cleaned dataset's CSV copy."""

@@ -1,124 +1,91 @@
-"""Cutting huge CSV files into parts, although their quoted fields may hold line breaks.
+"""Reading text files of any size as numbered blocks, by as many tasks as they have splits."""
 
-Spark gives such a file to a single task, because a reader that starts midway cannot know whether
-it is inside quotes. Here the file is read as lines, in blocks. Each block works out its course for
-either start, and chaining those answers tells every block its true one. Nothing is guessed, so
-stray quotes do no harm, and only the records that straddle two blocks are shuffled.
-"""
-
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.functions.csv_syntax import ends_inside_quotes
-from loanlens.operators.frames import local_frame
-from loanlens.sources.scratch import checkpoint
+from loanlens.operators.frames import stack
+from loanlens.session import concurrently, share_package
+from loanlens.sources.files import first_bytes
 
-# Up to this many cuts, each a file name and five numbers, are broadcast.
-MAX_BROADCAST_CUTS = 200_000
+BLOCK_BYTES = 2 * 2**20
 
-_BLOCK = ["file", "block"]
-_EVERY_LINE = 2**63 - 1
+_SAMPLE_BYTES = 2**16
+_BLOCKS = "dataset_name string, file_id string, block_no long, text binary"
 
 
-def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered lines, stored so that all passes see the same blocks. A CR stays in the text."""
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-        F.col("value").alias("text"),
-    )
-    return checkpoint(lines)
-
-
-def _course(starts_inside: bool) -> Column:
-    """Whether a block ends inside quotes, where it first leaves them and where it last enters."""
-
-    def state(inside: Column, first_exit: Column, last_entry: Column) -> Column:
-        fields = {"inside": inside, "first_exit": first_exit, "last_entry": last_entry}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-    def advance(before: Column, turn: Column) -> Column:
-        inside = F.when(before["inside"], turn["from_inside"]).otherwise(turn["from_outside"])
-        first_exit = F.least(before["first_exit"], F.when(~inside, turn["line"]))
-        last_entry = F.when(before["inside"], before["last_entry"]).otherwise(turn["line"])
-        return state(inside, first_exit, last_entry)
-
-    never = F.lit(_EVERY_LINE)
-    return F.aggregate("turns", state(F.lit(starts_inside), never, never), advance)
-
-
-def _describe_blocks(lines: DataFrame) -> list[Row]:
-    """One small row per block, as many as the input splits that Spark itself keeps a list of."""
-    text = F.col("text")
-    effects = {
-        "from_outside": ends_inside_quotes(text),
-        "from_inside": ~text.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), text)),
-    }
-    turn = F.when(F.col("from_outside") | ~F.col("from_inside"), F.struct("line", *effects))
-    may_be_header = (F.col("block") == 0) & ~text.isin("", "\r")
-    header = F.when(may_be_header, F.struct("line", text, "from_outside"))
-    blocks = (
-        lines.withColumns(effects)
-        .groupBy(*_BLOCK)
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"), F.min(header).alias("header"))
+def _lines(spark: SparkSession, dataset: str, paths: str | Sequence[str]) -> DataFrame:
+    """The files cut at one kind of line end, which leaves every other byte in the text.
+
+    Either kind gives the same records. The one that is commoner in a file gives shorter lines.
+    """
+    separator = "\n"
+    lines = spark.read.text(paths, lineSep=separator)
+    for file in lines.inputFiles()[:1]:
+        sample = first_bytes(spark, file, _SAMPLE_BYTES)
+        if sample.count(b"\r") > 2 * sample.count(b"\n"):
+            separator = "\r"
+            lines = spark.read.text(paths, lineSep=separator)
+    return lines.select(
+        F.lit(dataset).alias("dataset_name"),
+        F.col("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.lit(separator.encode()).alias("separator"),
+        F.col("value").cast("binary").alias("line"),
     )
-    courses = [_course(False).alias("from_outside"), _course(True).alias("from_inside")]
-    return sorted(blocks.select(*_BLOCK, "header", *courses).collect())
-
-
-def _cuts(blocks: Sequence[Row]) -> Iterator[tuple]:
-    """For each block with a header or a straddling record: which lines those are."""
-    for file, file_blocks in groupby(blocks, lambda block: block.file):
-        begun_in = None
-        for block in file_blocks:
-            course = block.from_outside if begun_in is None else block.from_inside
-            header = block.header and block.header.line
-            head_end = None if begun_in is None else course.first_exit
-            tail_start = course.last_entry if course.inside else None
-            if (header, head_end, tail_start) != (None, None, None):
-                yield file, block.block, header, begun_in, head_end, tail_start
-            if head_end != _EVERY_LINE:
-                begun_in = block.block if course.inside else None
-        if begun_in is not None:
-            raise ValueError(f"{file} ends inside a quoted field")
-
-
-def _with_cuts(lines: DataFrame, cuts: Sequence[tuple]) -> DataFrame:
-    """Each line beside its block's cut, if it has one, and with every block still in order."""
-    schema = "file string, block long, header long, begun_in long, head_end long, tail_start long"
-    table = local_frame(lines.sparkSession, cuts, schema)
-    if len(cuts) <= MAX_BROADCAST_CUTS:
-        return lines.join(F.broadcast(table), _BLOCK, "left")
-    by_block = lines.join(table, _BLOCK, "left").repartition(*_BLOCK)
-    return checkpoint(by_block.sortWithinPartitions(*_BLOCK, "line"))
-
-
-def split_csv(spark: SparkSession, path: str, parts_path: str) -> str:
-    """Copy the records of CSV files, without headers, into new files of about one block each.
-
-    Returns the files' line ending, LF or CRLF, which a reader could not guess from a part.
-
-    Raises:
-        ValueError: If the files lack a common one-line header, or one is cut off inside quotes.
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, bytes]]:
+    """Each run of lines from one split, with a separator before every line."""
+    for batch in batches:
+        *keys, lines = batch.columns
+        changes = [pc.not_equal(key[1:], key[:-1]).to_numpy(zero_copy_only=False) for key in keys]
+        starts = [0, *(np.flatnonzero(np.any(changes, axis=0)) + 1)]
+        for start, end in zip(starts, [*starts[1:], len(batch)]):
+            *split, separator = (key[start].as_py() for key in keys)
+            yield tuple(split), separator.join([b"", *lines[start:end].to_pylist()])
+
+
+def _as_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def block(dataset: str, file: str, number: int, text: bytearray) -> pa.RecordBatch:
+        values = dataset, file, number, bytes(text if number else text[1:])
+        names = "dataset_name", "file_id", "block_no", "text"
+        return pa.RecordBatch.from_pylist([dict(zip(names, values))])
+
+    for (dataset, file, split), runs in groupby(_runs(batches), lambda run: run[0]):
+        # A split has fewer blocks than twice its bytes, so these numbers never meet the next's.
+        number, text = 2 * split, bytearray()
+        for _, run in runs:
+            text += run
+            # Cutting before a line end never parts the bytes of a character.
+            while (end := text.find(run[:1], BLOCK_BYTES)) > 0:
+                yield block(dataset, file, number, text[:end])
+                del text[:end]
+                number += 1
+        yield block(dataset, file, number, text)
+
+
+def _with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """Spark sizes splits by the executors present, so it might cut a second pass differently."""
+    session, frame = scan.sparkSession, scan._jdf
+    return DataFrame(session._jsparkSession.createDataFrame(frame.rdd(), frame.schema()), session)
+
+
+def read_blocks(spark: SparkSession, paths: Mapping[str, str | Sequence[str]]) -> DataFrame:
+    """``dataset_name``, ``file_id`` (its path), ``block_no`` and ``text`` of all the files.
+
+    A file's blocks, in order, are its text without a final line end. Every pass over the result
+    sees the same blocks.
+
+    Args:
+        paths: For each dataset its file, folder or glob, or a list of these.
     """
-    lines = _read_lines(spark, path)
-    blocks = _describe_blocks(lines)
-    headers = {block.header[1:] for block in blocks if block.header}
-    if len(headers) > 1 or any(is_open for _, is_open in headers):
-        raise ValueError(f"The files in {path} do not share a header of one line")
-
-    line = F.col("line")
-    begun_in = F.when(line <= F.col("head_end"), F.col("begun_in"))
-    begun_in = begun_in.when(line >= F.col("tail_start"), F.col("block"))
-    marked = _with_cuts(lines, list(_cuts(blocks))).withColumn("begun_in", begun_in)
-    in_place = marked.where(F.col("begun_in").isNull() & ~line.eqNullSafe(F.col("header")))
-    pieces = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
-    straddling = marked.where(F.col("begun_in").isNotNull()).groupBy("file", "begun_in")
-    rejoined = straddling.agg(F.array_join(pieces["text"], "\n").alias("text"))
-    records = in_place.select("text").union(rejoined.select("text"))
-    records.write.option("maxRecordsPerFile", 0).text(parts_path, lineSep="\n")
-    return "\r\n" if any(header.endswith("\r") for header, _ in headers) else "\n"
+    lines = stack(concurrently(spark, lambda name: _lines(spark, name, paths[name]), paths))
+    share_package(spark)
+    blocks = lines.mapInArrow(_as_blocks, _BLOCKS)
+    return _with_fixed_splits(blocks).withColumn("text", F.make_valid_utf8(F.expr("string(text)")))

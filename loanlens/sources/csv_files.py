@@ -1,25 +1,22 @@
 """CSV files with a header and doubled quotes, written and read without changing a value.
 
-Quoted fields may hold line breaks, so Spark cannot split a file between tasks. ``write_csv``
-therefore produces folders of moderate files, and ``read_raw_csv`` first cuts huge ones into parts.
+``read_csv`` is for the moderate, regular files that ``write_csv`` produces. Files from elsewhere
+go through ``read_raw_csv``, which splits them between tasks and accounts for every record.
 """
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType, StructType
+from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructType
 
 from loanlens.functions.names import column, normal_name
-from loanlens.functions.values import to_integer, to_number
-from loanlens.sources.csv_blocks import split_csv
-from loanlens.sources.files import Folder
-from loanlens.sources.scratch import scratch_folder
-from loanlens.sources.snapshot import MAX_BATCH_BYTES
+from loanlens.functions.values import missing_to_null, to_integer, to_number
+from loanlens.operators.csv_records import CsvRecords, Header
+from loanlens.sources.csv_blocks import read_blocks
 
 MAX_RECORDS_PER_FILE = 1_000_000
 
-# The largest delivered file that is left to a single task.
-MAX_FILE_BYTES = 2**31
-
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -67,44 +64,65 @@ def _typed(text: Column, data_type: DataType | None) -> Column:
     return text if data_type is None else text.try_cast(data_type)
 
 
-def with_expected_types(text: DataFrame, expected: StructType) -> DataFrame:
+def with_expected_types(table: DataFrame, expected: StructType) -> DataFrame:
     """Convert the text columns that a schema declares; an unreadable cell becomes null."""
     types = {field.name: field.dataType for field in expected}
-    return text.select(
-        [_typed(column(name), types.get(normal_name(name))).alias(name) for name in text.columns]
-    )
+    wanted = {name: types.get(normal_name(name)) for name, kind in table.dtypes if kind == "string"}
+    converted = [_typed(column(name), wanted.get(name)).alias(name) for name in table.columns]
+    return table.select(converted)
+
 
+def with_faithful_types(text: DataFrame, expected: StructType) -> DataFrame:
+    """Convert only those declared columns in which no value would be lost, which takes one pass.
 
-def _has_file_over(spark: SparkSession, path: str, size: int) -> bool:
-    if Folder(spark, path).size("") <= size:
-        return False
-    return not spark.read.format("binaryFile").load(path).where(F.col("length") > size).isEmpty()
+    A column with a single ``abc`` among its numbers stays text, so that checks can see the cell.
+    """
+    declared = {field.name: field for field in expected if field.dataType != StringType()}
+    fields = {name: declared.get(normal_name(name)) for name in text.columns}
+    losses = {
+        field: _typed(column(name), field.dataType).isNull()
+        & missing_to_null(name, StringType()).isNotNull()
+        for name, field in fields.items()
+        if field
+    }
+    lost = text.agg(*map(F.count_if, losses.values())).first() if losses else ()
+    faithful = [field for field, count in zip(losses, lost) if not count]
+    return with_expected_types(text, StructType(faithful))
+
+
+def column_names(headers: Iterable[Header], identity: Callable[[str], str]) -> list[str]:
+    """The columns that occur in any of the headers, each in its first spelling."""
+    names: dict[str, str] = {}
+    for header in headers:
+        for field in header:
+            names.setdefault(identity(field), field)
+    return list(names.values())
 
 
 def read_raw_csv(
     spark: SparkSession,
     path: str,
     expected: StructType | None = None,
-    max_file_bytes: int = MAX_FILE_BYTES,
+    malformed_path: str | None = None,
 ) -> DataFrame:
-    """Read a delivered extract by its own header, tolerating dirty cells.
+    """Read delivered files, each by its own header, whatever their size and line ends.
+
+    Headers that are equal once normalised name the same column. Columns are text, except that
+    those which ``expected`` declares otherwise are converted if all their cells allow it.
+
+    Args:
+        malformed_path: A new Parquet folder for the records that have too many fields or a quote
+            that never closes.
 
-    Columns keep their spelling and are text, except that those which ``expected`` declares
-    otherwise are converted; a cell that cannot be converted is missing.
+    Raises:
+        ValueError: If there are such records and no folder to set them aside in.
     """
-    text = spark.read.options(**_READING).csv(path)
-    if _has_file_over(spark, path, max_file_bytes):
-        parts = scratch_folder(spark, "csv-parts")
-        options = {**_READING, "header": False, "lineSep": split_csv(spark, path, parts)}
-        text = spark.read.schema(text.schema).options(**options).csv(parts)
-    return text if expected is None else with_expected_types(text, expected)
-
-
-def stream_raw_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The files that arrive in a landing folder, with cells converted as in ``read_raw_csv``."""
-    as_text = StructType()
-    for name in schema.names:
-        as_text.add(name, "string")
-    reader = spark.readStream.schema(as_text).options(**_READING)
-    text = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES).csv(folder)
-    return with_expected_types(text, schema)
+    records = CsvRecords.from_blocks(read_blocks(spark, {path: path}))
+    if malformed_path:
+        records.malformed().drop("dataset_name").write.parquet(malformed_path)
+    elif first := records.malformed().drop("text").first():
+        raise ValueError(f"Record {first.record_no} of {first.file_id} is {first.status}")
+    headers = records.headers().get(path, [])
+    columns = {name: name for name in column_names(headers, normal_name)}
+    text = records.table(path, headers, columns, normal_name)
+    return text if expected is None else with_faithful_types(text, expected)

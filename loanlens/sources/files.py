@@ -7,6 +7,17 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
+def first_bytes(spark: SparkSession, uri: str, count: int) -> bytes:
+    """The start of a file, named as by ``DataFrame.inputFiles``."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+    stream = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(path)
+    try:
+        return bytes(stream.readNBytes(count))
+    finally:
+        stream.close()
+
+
 class Folder:
     """A folder on any file system that Spark can reach. Names are relative to it."""
 

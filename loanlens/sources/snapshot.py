@@ -1,26 +1,33 @@
 """A snapshot: one folder that holds each input table as ``NAME.parquet``."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlens.datasets import DATASETS, TABLE_SCHEMAS
+from loanlens.session import concurrently
 
 # A stream works off a backlog in batches of this size, so a stop loses little work.
 MAX_BATCH_BYTES = 256 * 2**30
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table, with its declared schema if it has one."""
+    """One table with exactly its declared columns, if it has any; those it lacks are null."""
     reader = spark.read.schema(TABLE_SCHEMAS[name]) if name in TABLE_SCHEMAS else spark.read
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table with the columns that its files really have, as profiles and checks need it."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet", mergeSchema=True)
+
+
 def read_tables(
-    spark: SparkSession, data_dir: str, names: Iterable[str] = tuple(DATASETS)
+    spark: SparkSession, data_dir: str, names: Sequence[str] = tuple(DATASETS)
 ) -> dict[str, DataFrame]:
-    """Several tables by name; by default the six raw datasets."""
-    return {name: read_table(spark, data_dir, name) for name in names}
+    """Several tables as stored, by name; by default the six raw datasets."""
+    return dict(zip(names, concurrently(spark, partial(read_as_stored, spark, data_dir), names)))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,11 +1,17 @@
 """Taking in arriving files: loan deliveries that add up, and customer uploads that replace."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loanlens.datasets import ARRIVALS_SCHEMA, CUSTOMERS
+from loanlens.functions.csv_syntax import quoted_record
+from loanlens.functions.names import normal_name
+from loanlens.operators.csv_records import CsvRecords
 from loanlens.operators.csv_text import read_columns
-from loanlens.operators.frames import stack
+from loanlens.operators.frames import local_frame, stack
 from loanlens.plans.cleaning.tables import (
     LOAN_COLUMNS,
     LoanBook,
@@ -14,28 +20,73 @@ from loanlens.plans.cleaning.tables import (
 )
 from loanlens.plans.reports.marts import publish_marts
 from loanlens.plans.uploads.inspection import UPLOAD_ORDER, current_uploads
-from loanlens.sources.csv_files import stream_raw_csv, with_expected_types
+from loanlens.sources.csv_blocks import read_blocks
+from loanlens.sources.csv_files import with_expected_types
 from loanlens.sources.scratch import temporary_tables
 from loanlens.sources.tables import TableStore
 from loanlens.sources.versions import VersionedTable
-from loanlens.streaming.batches import catch_up, first_sightings, follow
+from loanlens.streaming.batches import first_sightings, follow
 
 _UPLOAD = ["file_path", *UPLOAD_ORDER]
 
+# The names of a batch's files are collected, so a backlog is worked off this many at a time.
+MAX_BATCH_FILES = 10_000
+
+_LISTING = "path string, modificationTime timestamp, length long, content binary"
+_SET_ASIDE = "file_id string, record_no long, piece_no long, status string, text string"
+_ARRIVALS = "loan_arrivals"
+
+
+def _stored_form(text: DataFrame) -> DataFrame:
+    records = clean_loan_rows(with_expected_types(text, ARRIVALS_SCHEMA))
+    return records.select("arrival_id", "delivery_id", "as_of", *LOAN_COLUMNS)
+
+
+def set_aside_table(spark: SparkSession, folder: str) -> VersionedTable:
+    """The records that ``ingest_loan_files`` could not take in, with their file and the reason."""
+    return VersionedTable(spark, f"{folder}/set_aside", StructType.fromDDL(_SET_ASIDE))
+
+
+def _sorted_out(found: CsvRecords) -> tuple[DataFrame, DataFrame]:
+    """The records as text columns, and those that are malformed or hold none of the columns."""
+    columns = {name: name for name in ARRIVALS_SCHEMA.names}
+    leading = ["file_id", "record_no", quoted_record(F.col("fields")).alias("text")]
+    rows = found.table(_ARRIVALS, found.headers().get(_ARRIVALS, []), columns, normal_name, leading)
+    foreign = rows.where(F.coalesce(*columns).isNull()).withColumn("status", F.lit("foreign"))
+    rejected = stack([found.malformed(), foreign]).select(StructType.fromDDL(_SET_ASIDE).names)
+    return rows.select(*columns), rejected
+
 
 def ingest_loan_files(
     spark: SparkSession, landing_dir: str, folder: str, book: LoanBook, marts: TableStore
 ) -> DataFrame:
     """Append the cleaned records of new CSV files to a table, then rebuild the marts from it.
 
+    Only the files' names are streamed. Each file is read in parallel and by its own header, and
+    what cannot be read goes to ``set_aside_table``, so one odd file never holds up the others.
+
     Every record is one more row, whether it is new, late or a copy. The marts take the stored
     records as their loans and everything else from ``book``.
     """
-    records = clean_loan_rows(stream_raw_csv(spark, landing_dir, ARRIVALS_SCHEMA))
-    records = records.select("arrival_id", "delivery_id", "as_of", *LOAN_COLUMNS)
-    path = f"{folder}/records"
-    catch_up(records.writeStream.format("parquet").option("path", path), f"{folder}/_checkpoint")
-    stored = spark.read.schema(records.schema).parquet(path)
+    schema = _stored_form(local_frame(spark, [], ARRIVALS_SCHEMA)).schema
+    table = VersionedTable(spark, f"{folder}/records", schema)
+    set_aside = set_aside_table(spark, folder)
+
+    def update(files: DataFrame) -> None:
+        # Spark lists a batch's files twice if one of their names looks like a glob.
+        names = sorted({path for (path,) in files.collect()})
+        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name) for name in names]
+        with temporary_tables(spark) as store:
+            blocks = read_blocks(spark, {_ARRIVALS: paths})
+            text, rejected = _sorted_out(CsvRecords.from_blocks(blocks, store))
+            # After a stop between the two writes, the rejected records are one version ahead.
+            if set_aside.versions.next_number() == table.versions.next_number():
+                set_aside.add(rejected)
+            table.add(_stored_form(text))
+
+    listing = spark.readStream.format("binaryFile").schema(_LISTING)
+    arriving = listing.load(landing_dir, maxFilesPerTrigger=MAX_BATCH_FILES).select("path")
+    stored = follow(arriving, table, update)
     publish_marts(book.with_loans(stored), marts)
     return stored
 
@@ -50,7 +101,7 @@ def keep_different_reports(arrivals: DataFrame, folder: str) -> DataFrame:
 def _published_rows(files: DataFrame) -> DataFrame:
     """The cleaned customers in the files, and one marker row for each file of any dataset.
 
-    The marker remembers a path's current upload, and lets an empty file displace earlier rows.
+    The marker lets a file without any customer displace the earlier rows of its path.
     """
     texts = files.where(F.col("dataset_name") == CUSTOMERS.name).select(*_UPLOAD, "csv_text")
     raw = with_expected_types(read_columns(texts, CUSTOMERS.schema.names), CUSTOMERS.schema)
@@ -61,18 +112,22 @@ def _published_rows(files: DataFrame) -> DataFrame:
 def keep_customers_current(uploads: DataFrame, folder: str) -> DataFrame:
     """The cleaned customers of the newest upload at each path, with their ``file_id``.
 
-    Only files that are newer than what is stored for their path are parsed.
+    A narrow table of its own lists each path's current upload. A batch looks up its paths there,
+    parses only the files that are newer, and never reads the stored customers.
     """
-    schema = _published_rows(uploads).schema
-    table = VersionedTable(uploads.sparkSession, folder, schema, key=["file_path"])
+    spark, key = uploads.sparkSession, ["file_path"]
+    table = VersionedTable(spark, folder, _published_rows(uploads).schema, key)
+    current = VersionedTable(spark, f"{folder}/current", uploads.select(_UPLOAD).schema, key)
 
     def update(batch: DataFrame) -> None:
-        stored = table.read().where("is_marker").select(_UPLOAD)
-        current = current_uploads(batch.select(_UPLOAD).union(stored))
-        newer = current.join(stored, "file_id", "left_anti").select("file_id")
-        # Stored, the list has a known size, and a short one spares the texts a shuffle.
-        with temporary_tables(batch.sparkSession) as store:
-            table.add(_published_rows(batch.join(store(newer), "file_id", "left_semi")))
+        # After a stop between the two writes, the list is already one version ahead.
+        if current.versions.next_number() == table.versions.next_number():
+            offered = batch.select(_UPLOAD)
+            stored = current.lookup(offered)
+            newest = current_uploads(offered.union(stored))
+            current.add(newest.join(stored.select("file_id"), "file_id", "left_anti"))
+        newer = current.read_last().select("file_id")
+        table.add(_published_rows(batch.join(newer, "file_id", "left_semi")))
 
     rows = follow(uploads, table, update)
     return rows.where("NOT is_marker").drop("file_path", "arrived_at", "is_marker")

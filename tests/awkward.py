@@ -9,6 +9,7 @@ import math
 import random
 from datetime import datetime, timedelta
 from decimal import Decimal
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -185,6 +186,25 @@ def _uploads(rng: random.Random) -> list[dict]:
     ]
 
 
+def _exports(rng: random.Random) -> dict[str, list[tuple]]:
+    """Files cut into blocks at random, and blocks of a file that is not listed."""
+    files = [("loan_data", text) for text in (*_BROKEN_FILES, _csv_text(rng, "loan_data"))]
+    files += [("customers", _csv_text(rng, "customers")) for _ in range(3)]
+    files += [
+        ("loan_count_yearwise", "issue_year,Issue_Year,a.`b`\n7,7,true\n7.0,8,FALSE"),
+        ("fees", f"loan_id,amount\r\n{_BIG + 1},1\n{_BIG},abc\r1,\r\n"),
+        ("retired/*: 100%", ""),
+        ("heading", "code\n"),
+    ]
+    blocks = [(len(files), 1, "a\nunlisted\n")]
+    for file_id, (_, text) in enumerate(files):
+        cuts = sorted(rng.choices(range(len(text) + 1), k=min(len(text) // 2, 40)))
+        pieces = [text[start:end] for start, end in pairwise([0, *cuts, len(text)])]
+        blocks += [(file_id, 3 * number - 5, piece) for number, piece in enumerate(pieces) if text]
+    listed = [(file_id, name, f"out/{file_id}.csv") for file_id, (name, _) in enumerate(files)]
+    return {"export_files": listed, "export_blocks": rng.sample(blocks, len(blocks))}
+
+
 def _catalog_columns() -> list[tuple]:
     names = ["Loan_Id", "gone", *DATASETS["loan_data"].schema.names[:8]]
     columns = [(3, name, "FLOAT", True, False, text) for name, text in zip(names, _CATALOG_JSON)]
@@ -245,7 +265,7 @@ def write_awkward_snapshot(folder: Path, seed: int = 0) -> None:
         "catalog_columns": _catalog_columns(),
         "stored_rules": _RULES,
     }
-    for name, table in (records | rows).items():
+    for name, table in (records | rows | _exports(rng)).items():
         write_table(folder, name, arrow_table(name, table))
     for name, table in _typed_tables().items():
         write_table(folder, name, table)

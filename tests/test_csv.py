@@ -7,13 +7,14 @@ import random
 from datetime import datetime
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from loanlens.datasets import BOOKINGS
-from loanlens.operators import csv_text
+from loanlens.operators import csv_text, joins
+from loanlens.operators.csv_records import CsvRecords
 from loanlens.operators.frames import local_frame
-from loanlens.sources import csv_blocks
+from loanlens.sources.csv_blocks import BLOCK_BYTES, read_blocks
 from loanlens.sources.csv_files import read_csv, read_raw_csv, write_csv
 from tests.support import assert_rows, configured, rows_of
 
@@ -55,21 +56,21 @@ def test_a_published_file_that_does_not_fit_its_schema_fails_the_read(spark, tmp
 
 def test_a_raw_file_is_read_by_its_own_header(spark, tmp_path):
     path = tmp_path / "regions.csv"
-    text = '\ufeffRegion,Loan Id,extra\r\n"a\nb",17.0,007\r\n\r\nRegion,Loan Id,extra\r\nn/a\r\n'
+    text = '\ufeffRegion,Loan Id,loan_amount,x\r\n"a\nb",17.0,5,007\r\n\r\nc,n/a,abc\r\nn/a\r\n'
     path.write_bytes(text.encode())
     raw = read_raw_csv(spark, str(path), BOOKINGS.schema)
-    assert raw.dtypes == [("Region", "string"), ("Loan Id", "bigint"), ("extra", "string")]
-    assert_rows(raw, [("a\nb", 17, "007"), ("Region", None, "extra"), ("n/a", None, None)])
+    assert raw.columns == ["Region", "Loan Id", "loan_amount", "x"]
+    assert [kind for _, kind in raw.dtypes] == ["string", "bigint", "string", "string"]
+    assert_rows(raw, [("a\nb", 17, "5", "007"), ("c", None, "abc", None), ("n/a", *[None] * 3)])
 
 
-def _read_in_blocks(spark, path, block_bytes: int):
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes)}):
-        return read_raw_csv(spark, str(path), max_file_bytes=0)
+def _split_every(spark, split_bytes: int):
+    return configured(spark, {"spark.sql.files.maxPartitionBytes": str(split_bytes)})
 
 
-@pytest.mark.parametrize(("ending", "broadcast"), [("\n", 999), ("\r\n", 999), ("\n", 0)])
+@pytest.mark.parametrize(("ending", "broadcast"), [("\r\n", 999), ("\n", 0)])
 def test_a_huge_file_is_cut_between_records(spark, tmp_path, monkeypatch, ending, broadcast):
-    monkeypatch.setattr(csv_blocks, "MAX_BROADCAST_CUTS", broadcast)
+    monkeypatch.setattr(joins, "MAX_LOOKUP_ROWS", broadcast)
     # Made-up notes that are mostly quotes and line breaks; one is longer than several blocks.
     rng = random.Random(8)
     notes = ["".join(rng.choices(_TROUBLE, k=rng.randint(1, 12))) for _ in range(900)]
@@ -78,19 +79,81 @@ def test_a_huge_file_is_cut_between_records(spark, tmp_path, monkeypatch, ending
         with open(tmp_path / name, "w", newline="", encoding="utf-8-sig") as file:
             file.write(f'id,notes,more{ending}stray,5" disk,x{ending}{ending}')
             csv.writer(file, lineterminator=ending, quoting=csv.QUOTE_ALL).writerows(rows)
-    table = _read_in_blocks(spark, tmp_path, 1500)
+    with _split_every(spark, 1500):
+        assert read_blocks(spark, {"d": str(tmp_path)}).rdd.getNumPartitions() > 20
+        table = read_raw_csv(spark, str(tmp_path))
     assert table.columns == ["id", "notes", "more"]
-    assert len(table.inputFiles()) > (20 if broadcast else 1)
     assert_rows(table, [*rows, ("stray", '5" disk', "x")] * 2)
 
 
-# These files are broken on purpose.
-@pytest.mark.parametrize("texts", [['a\n"cut\noff'], ["a\n1\n", "b\n1\n"]])
-def test_cut_off_or_mismatched_huge_files_are_errors(spark, tmp_path, texts):
-    for number, text in enumerate(texts):
-        (tmp_path / f"{number}.csv").write_text(text)
-    with pytest.raises(ValueError, match="inside a quoted field|share a header"):
-        _read_in_blocks(spark, tmp_path, 4)
+@pytest.mark.parametrize("ending", ["\n", "\r"])
+def test_blocks_add_up_to_the_file_and_keep_their_splits(spark, tmp_path, ending):
+    text = ending.join(f"{number},é🙂" for number in range(600_000))
+    (tmp_path / "large.csv").write_bytes(text.encode())
+    with _split_every(spark, 3 * BLOCK_BYTES // 2):
+        blocks = read_blocks(spark, {"d": str(tmp_path)})
+    texts = [row.text for row in sorted(blocks.collect())]
+    assert len(texts) == 5 and "".join(texts) == text
+
+
+def test_line_ends_and_header_spellings_may_differ_between_and_within_files(spark, tmp_path):
+    texts = ["a,b\r\n1,x\r\n2,y"] * 12
+    texts += ["a,b\r1,x\r2,y\r", "A,B\n1,x\r\n2,y\r\n", "a,b\r\n1,x\n2,y\n", "\n\nb,a\nx,1\ry,2"]
+    for number, text in enumerate([*texts, "", "a", "b\nz"]):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    expected = [("1", "x"), ("2", "y")] * len(texts) + [(None, "z")]
+    assert_rows(read_raw_csv(spark, str(tmp_path)), expected)
+
+
+def test_malformed_records_of_a_file_are_set_aside_or_else_an_error(spark, tmp_path):
+    # This file is broken on purpose.
+    path, aside = tmp_path / "cut.csv", str(tmp_path / "aside")
+    path.write_text('a,b\n1,x,EXTRA\n2,y\n3,"z",""\n4,"cut\n5,off')
+    with pytest.raises(ValueError, match="cut.csv is (overlong|unclosed)"):
+        read_raw_csv(spark, str(path))
+    assert_rows(read_raw_csv(spark, str(path), malformed_path=aside), [("2", "y")])
+    assert_rows(
+        spark.read.parquet(aside).select("record_no", "status", "text"),
+        [
+            (1, "overlong", "1,x,EXTRA"),
+            (3, "overlong", '3,"z",""'),
+            (4, "unclosed", '4,"cut\n5,off'),
+        ],
+    )
+
+
+def _in_blocks(spark, texts: list[str], sizes: list[int]):
+    """Each text once for each block size, which names the dataset."""
+    rows = [
+        (str(size), file_id, start, text[start : start + size])
+        for size in sizes
+        for file_id, text in enumerate(texts)
+        for start in range(0, len(text), size)
+    ]
+    return local_frame(spark, rows, "dataset_name string, file_id long, block_no long, text string")
+
+
+@settings(max_examples=3)
+@given(st.lists(st.text('ab,,""\n\r 🙂', max_size=30), min_size=100, max_size=150))
+def test_blocks_of_any_size_split_as_in_python(spark, texts):
+    sizes, texts = [1, 2, 3, 7, 99], ["\ufeff\r\nh,i\n" + text for text in [*texts, "," * 40]]
+    records = CsvRecords.from_blocks(_in_blocks(spark, texts, sizes)).records()
+    expected = [
+        (str(size), file_id, record_no, fields)
+        for size in sizes
+        for file_id, text in enumerate(texts)
+        for record_no, fields in enumerate(_python_records(text[1:]))
+        if record_no
+    ]
+    assert_rows(records.drop("status"), expected)
+
+
+def test_a_record_too_large_for_a_task_stays_in_pieces(spark):
+    giant = '"' + "stray\n" * 20 + '"'
+    blocks = _in_blocks(spark, [f"a\n{giant}\nlast"], [9])
+    found = CsvRecords.from_blocks(blocks, max_record_chars=50)
+    assert_rows(found.records().select("status", "fields"), [("oversized", None), ("ok", ["last"])])
+    assert "".join(row.text for row in sorted(found.malformed().collect())) == giant
 
 
 def _python_records(text: str) -> list[list[str] | None]:

@@ -8,13 +8,15 @@ from loanlens.datasets import RULES_SCHEMA
 from loanlens.operators.frames import local_frame
 from loanlens.operators.profiling import commonest_values, profile_tables
 from loanlens.operators.rules import BETWEEN, NOT_NULL, UNIQUE
+from loanlens.operators.text_patterns import learn_patterns
 from loanlens.operators.validation import validate
+from loanlens.plans.audits.queries import referential_integrity
 from loanlens.plans.cleaning.tables import LoanBook, read_arrivals
+from loanlens.plans.quality.queries import unexpected_sample
 from loanlens.plans.reports import marts, portfolio
 from loanlens.plans.updates.statuses import status_periods
-from loanlens.sources import snapshot
 from loanlens.sources.snapshot import read_table
-from tests.support import plan_of, rows_of
+from tests.support import configured, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -56,13 +58,24 @@ def test_the_number_of_scans_does_not_grow_with_columns_or_rules(spark, small_sn
     assert plan_of(validate(tables, local_frame(spark, rules, RULES_SCHEMA))).count("FileScan") == 2
 
 
-def test_only_modest_tables_in_few_files_are_shared_out(spark, small_snapshot, monkeypatch):
-    if spark.sparkContext.defaultParallelism < 4:
-        pytest.skip("Too few cores to share a table out")
-    plain = read_table(spark, small_snapshot, "state_with_region")
-    monkeypatch.setattr(snapshot, "_BYTES_PER_TASK", 10)
-    shared = read_table(spark, small_snapshot, "state_with_region")
-    monkeypatch.setattr(snapshot, "_SPREAD_LIMIT", 100)
-    large = read_table(spark, small_snapshot, "state_with_region")
-    assert "Exchange" in plan_of(shared) and "Exchange" not in plan_of(plain) + plan_of(large)
-    assert rows_of(shared) == rows_of(plain)
+def _loan_scans(spark, frame) -> int:
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        return plan_of(frame).count("loan_data.parquet")
+
+
+def test_examples_and_orphans_need_no_scan_per_rule_or_link(spark, small_snapshot):
+    assert _loan_scans(spark, unexpected_sample(spark, small_snapshot)) == 2
+    assert _loan_scans(spark, referential_integrity(spark, small_snapshot)) == 1
+
+
+def test_patterns_are_learned_in_two_passes(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    table = spark.range(500).selectExpr("string(id) AS code", "repeat(sha(string(id)), 9) AS note")
+    assert learn_patterns({"t": table.mapInArrow(counted, table.schema)}).count() == 2
+    assert rows_read.value == 2 * 500

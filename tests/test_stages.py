@@ -3,12 +3,15 @@
 import csv
 import json
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from loanlens.cli import main
 from loanlens.crosscheck import duckdb_sql
 from loanlens.datasets import DATASETS
+from loanlens.operators.rules import BETWEEN, MATCH, UNIQUE
+from loanlens.plans.catalog.queries import schema_drift_report
 from loanlens.plans.quality.queries import quarantine_invalid_loans
 from loanlens.plans.stages import jobs
 from loanlens.plans.stages.queries import csv_export_marts
@@ -18,7 +21,7 @@ from loanlens.plans.stages.workspace import Workspace
 from loanlens.registry import all_queries
 from loanlens.sources.snapshot import read_table
 from loanlens.sources.tables import ParquetTables
-from tests.support import assert_matches_sql, assert_rows, connect_duckdb, rows_of
+from tests.support import assert_matches_sql, assert_rows, connect_duckdb, frame_of, rows_of
 
 _MONDAY, _TUESDAY = datetime(2024, 3, 4, 6, 0, 0), datetime(2024, 3, 5, 6, 0, 0)
 
@@ -85,6 +88,64 @@ def test_a_first_run_needs_nothing_but_six_files(spark, tmp_path, capsys):
     assert [each["column_name"] for each in results if not each["success"]] == ["Customer_Id"]
 
 
+def test_a_run_on_untidy_files_loses_no_record_and_shows_bad_numbers(spark, tmp_path):
+    # Made-up bookings, corrupted on purpose. The other five files are only headers.
+    bookings = [
+        'loan_id,loan_amount,region\r\n1,100,West\n2,"$9,999",West\r3,abc,West\r\n4,1,West,EXTRA',
+        'REGION,Loan Id,loan_amount\nWest,5,20\r\nWest,6,"cut',
+    ]
+    for name, dataset in DATASETS.items():
+        folder = tmp_path / "active-processing" / dataset.file_name
+        folder.mkdir(parents=True)
+        texts = bookings if name == "loan_with_region" else [",".join(dataset.schema.names)]
+        for number, text in enumerate(texts):
+            (folder / f"{number}.csv").write_bytes(text.encode())
+    workspace = Workspace(spark, str(tmp_path))
+    rule = ("loan_with_region", "loan_amount", BETWEEN, "0", "1000")
+    workspace.suites.save(frame_of(spark, "stored_rules", [rule]))
+
+    run_all(spark, str(tmp_path), str(tmp_path), _MONDAY)
+
+    amounts = "dataset_name = 'loan_with_region' AND column_name = 'loan_amount'"
+    assert workspace.catalog.load().entries().where(amounts).first().data_type == "VARCHAR"
+    evidence = workspace.results.evidence().where(f"{amounts} AND rule = '{BETWEEN}'")
+    assert_rows(
+        evidence.select("max_value", "element_count", "unexpected_count", "value_text"),
+        [("1000", 4, 2, "$9,999"), ("1000", 4, 2, "abc")],
+    )
+    assert_rows(
+        workspace.tables.read("loan_with_region").select("loan_id", "loan_amount", "region"),
+        [(1, 100.0, "West"), (2, None, "West"), (3, None, "West"), (5, 20.0, "West")],
+    )
+    set_aside = workspace.set_aside.read("malformed_records")
+    assert_rows(set_aside.select("text"), [("4,1,West,EXTRA",), ('West,6,"cut',)])
+
+
+def test_a_seventh_dataset_needs_only_a_name_and_a_path(spark, tmp_path):
+    path = tmp_path / "fees.csv"
+    path.write_text(f"id,ID,fee\n{2**53 + 1},a-b,7\n{2**53},c,7.0\n")
+    main(["onboard", str(tmp_path / "output"), f"fees={path}"])
+
+    workspace = Workspace(spark, str(tmp_path / "output"))
+    assert_rows(
+        workspace.catalog.load().entries().select("path", "column_name", "data_type"),
+        [(str(path), *each) for each in (("id", "INTEGER"), ("ID", "VARCHAR"), ("fee", "FLOAT"))],
+    )
+    results = {(row.column_name, row.rule): row for row in workspace.results.results().collect()}
+    assert [key for key, row in results.items() if not row.success] == [("ID", MATCH)]
+    assert results["id", BETWEEN].max_value == str(2**53 + 1) and ("fee", UNIQUE) in results
+
+
+def test_drift_shows_the_columns_that_the_files_gained_and_lost(spark, awkward_snapshot, tmp_path):
+    for path in Path(awkward_snapshot).iterdir():
+        if path.stem != "loan_data":
+            (tmp_path / path.name).symlink_to(path)
+    loans = read_table(spark, awkward_snapshot, "loan_data").withColumnRenamed("purpose", "branch")
+    loans.write.parquet(str(tmp_path / "loan_data.parquet"))
+    drift = {row[:2]: row.drift for row in schema_drift_report(spark, str(tmp_path)).collect()}
+    assert (drift["loan_data", "branch"], drift["loan_data", "purpose"]) == ("added", "removed")
+
+
 def test_a_missing_file_fails_the_first_stage(spark, tmp_path):
     with pytest.raises(StageFailed) as failure:
         run_all(spark, str(tmp_path), str(tmp_path), _MONDAY)

@@ -17,7 +17,7 @@ from loanlens.sources.csv_files import write_csv
 from loanlens.sources.files import Folder
 from loanlens.sources.tables import ParquetTables
 from loanlens.streaming import queries
-from loanlens.streaming.ingest import ingest_loan_files
+from loanlens.streaming.ingest import ingest_loan_files, set_aside_table
 from tests.support import assert_matches_sql, assert_rows, connect_duckdb, write_table
 
 _STREAMED_TABLE = {
@@ -45,9 +45,11 @@ def _stop_at_first_commit(monkeypatch, query, *arguments, committed: bool) -> No
     touch = Folder.touch
 
     def stop(folder, name):
-        if committed:
+        is_lookup = folder.path.endswith("/lookup")
+        if committed or is_lookup:
             touch(folder, name)
-        raise InterruptedError("Stopped by the test")
+        if not is_lookup:
+            raise InterruptedError("Stopped by the test")
 
     with monkeypatch.context() as patches:
         patches.setattr(Folder, "touch", stop)
@@ -83,11 +85,36 @@ def test_ingest_reads_each_file_once_and_refreshes_the_marts(spark, awkward_snap
     for part in _shuffled_parts(awkward_snapshot, "loan_arrivals", 2):
         write_csv(spark.createDataFrame(part, ARRIVALS_SCHEMA), str(landing), mode="append")
         stored = ingest()
-        # Corrupted on purpose: reading one of these files again would fail.
+        # Corrupted on purpose: reading one of these files again would set a record aside.
         for path in landing.glob("*.csv"):
-            path.write_text("already,read\n")
+            path.write_text("already,read\n1,2\n")
 
     assert_matches_sql(stored, connect_duckdb(awkward_snapshot), duckdb_sql("ingest_on_arrival"))
+    assert set_aside_table(spark, str(tmp_path / "stored")).read().isEmpty()
     arrived = book.with_loans(read_arrivals(spark, awkward_snapshot))
     for mart in MARTS:
         assert_rows(tables.read(mart.name), mart.build(arrived).collect())
+
+
+def test_odd_landing_files_do_not_hold_up_the_good_ones(spark, awkward_snapshot, tmp_path):
+    # Made-up deliveries; all but the first two are corrupted on purpose.
+    files = {
+        "good.csv": b"arrival_id,loan_id,customer_id\n1,11,b'A'\n",
+        "re[ordered] 100%.csv": b"Customer Id,extra,loan_id,arrival_id\r\nb'B',x,12,2",
+        "cut.csv": b"arrival_id,loan_id,customer_id\n3,13,b'C'\n4,14,\"b'D",
+        "noise.csv": b"\xff\x00\n\xfe\x01",
+        "empty.csv": b"",
+    }
+    landing, folder = tmp_path / "landing", str(tmp_path / "stored")
+    landing.mkdir()
+    for name, content in files.items():
+        (landing / name).write_bytes(content)
+    book = LoanBook.from_snapshot(spark, awkward_snapshot)
+    marts = ParquetTables(spark, str(tmp_path / "marts"))
+    stored = ingest_loan_files(spark, str(landing), folder, book, marts)
+    assert_rows(stored.select("arrival_id", "customer_id"), [(1, "A"), (2, "B"), (3, "C")])
+    reasons = set_aside_table(spark, folder).read().select("status")
+    assert_rows(reasons, [("unclosed",), ("foreign",)])
+
+    (landing / "also empty.csv").touch()
+    assert ingest_loan_files(spark, str(landing), folder, book, marts).count() == 3
