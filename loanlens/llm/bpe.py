@@ -7,7 +7,7 @@ that training loaders read. ``as_array`` unpacks them.
 import json
 import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache, cached_property
 from pathlib import Path
@@ -15,6 +15,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex
@@ -22,8 +23,7 @@ from tokenizers.pre_tokenizers import Split
 
 from loanlens.functions.general import bind
 from loanlens.llm.bpe_automaton import TokenAutomaton
-from loanlens.llm.texts import map_texts, slices
-from loanlens.session import share_package
+from loanlens.llm.texts import map_slices, map_texts, text_or_empty
 
 ID_BYTES = 4
 
@@ -153,9 +153,24 @@ class BpeTokenizer:
                 packed.extend(map(self._word_ids.__getitem__, self.words.findall(part)))
         return b"".join(packed)
 
+    @cached_property
+    def _labels(self) -> pa.Array:
+        return pa.array([*self.automaton.labels, b""], pa.binary())
+
+    def decode_ids(self, packed: Sequence[bytes]) -> list[str]:
+        """The text that the arc labels of each row of packed ids spell."""
+        ids = np.frombuffer(b"".join(packed), "<u4")
+        emitted = self._labels.take(np.minimum(ids, len(self._labels) - 1))
+        ends = pa.array(np.cumsum([0, *map(len, packed)]) // ID_BYTES, pa.int32())
+        spelled = pc.binary_join(pa.ListArray.from_arrays(ends, emitted), b"")
+        return [row.decode(errors="replace") for row in spelled.to_pylist()]
+
+    def _shared(self) -> Broadcast:
+        return SparkSession.active().sparkContext.broadcast(self)
+
     def encode(self, text: Column | str) -> Column:
         """The packed ids of each text. Nothing is added or cut off; null and empty have none."""
-        shared = SparkSession.active().sparkContext.broadcast(self)
+        shared = self._shared()
         return map_texts(text, lambda each: shared.value.encode_text(each), "binary")
 
     def decode(self, ids: Column | str) -> Column:
@@ -163,18 +178,18 @@ class BpeTokenizer:
 
         Unknown ids are passed over, and bytes that are not UTF-8 become replacement characters.
         """
-        labels = pa.array([*self.automaton.labels, b""], pa.binary())
-
-        def emit_labels(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for part in (part for batch in batches for part in slices(batch)):
-                rows = [np.frombuffer(row, "<u4") for row in part.to_pylist()]
-                ends = pa.array(np.cumsum([0, *map(len, rows)]), pa.int32())
-                emitted = labels.take(np.minimum(np.concatenate(rows), len(labels) - 1))
-                spelled = pc.binary_join(pa.ListArray.from_arrays(ends, emitted), b"")
-                yield pa.array([row.decode(errors="replace") for row in spelled.to_pylist()])
-
-        share_package(SparkSession.active())
-        return F.arrow_udf(emit_labels, "string")(F.coalesce(ids, F.lit(b"")))
+        shared, packed = self._shared(), F.coalesce(ids, F.lit(b""))
+        return map_slices(packed, lambda rows: shared.value.decode_ids(rows), "string")
+
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``ids`` and the text ``decoded`` from them, made by one worker."""
+        shared = self._shared()
+
+        def both_ways(texts: list[str]) -> list[tuple[bytes, str]]:
+            packed = [shared.value.encode_text(each) for each in texts]
+            return list(zip(packed, shared.value.decode_ids(packed)))
+
+        return map_slices(text_or_empty(text), both_ways, "ids binary, decoded string")
 
 
 def token_count(ids: Column | str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loanlens.llm.sampling import sample_per_label
 from loanlens.llm.suffix_automaton import SuffixAutomaton, side_by_side
-from loanlens.llm.texts import folded_words, map_slices, map_texts
+from loanlens.llm.texts import folded_words, map_slices, map_texts, text_or_empty
 from loanlens.operators.ordering import top_per_group
 
 UNDETERMINED = "und"
@@ -68,7 +68,7 @@ class LanguageModel:
         """
         shared = SparkSession.active().sparkContext.broadcast(self)
         returns = "lang_pred string, score double, bits_per_byte double"
-        return map_slices(text, lambda texts: shared.value.predict(texts), returns)
+        return map_slices(text_or_empty(text), lambda texts: shared.value.predict(texts), returns)
 
 
 def learn_languages(

@@ -73,14 +73,13 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, with checksums of its ids and of the decoded text."""
-    tokenizer = default_tokenizer()
-    ids = computed_once(tokenizer.encode("text")).alias("ids")
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", ids)
+    docs = read_table(spark, data_dir, "documents")
+    encoded = with_fields(docs, default_tokenizer().round_trip("text"))
     return encoded.select(
         "doc_id",
         token_count("ids").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

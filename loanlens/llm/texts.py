@@ -21,6 +21,7 @@ from loanlens.session import share_package
 # Python works on about this much text at a time, or on one text if that is longer.
 SLICE_BYTES = 2 * 2**20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SPACE = ord(" ")
 
 
@@ -29,33 +30,38 @@ def text_or_empty(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
-def slices(values: pa.Array) -> Iterator[pa.Array]:
+def _slices(values: pa.Array) -> Iterator[pa.Array]:
     """Consecutive parts of a string or binary array, each of about ``SLICE_BYTES``."""
-    filled = np.cumsum(pc.binary_length(values).to_numpy(), dtype=np.int64) // SLICE_BYTES
+    sizes = pc.binary_length(values).to_numpy()
+    filled = (np.cumsum(sizes, dtype=np.int64) - sizes) // SLICE_BYTES
     starts = np.flatnonzero(np.diff(filled, prepend=-1)).tolist()
     for start, end in zip(starts, [*starts[1:], len(values)]):
         yield values[start:end]
 
 
-def map_slices(
-    text: Column | str, function: Callable[[list[str]], Sequence], returns: str
-) -> Column:
-    """A column of the DDL type ``returns``, made by a function from texts to a value for each."""
-    data_type = DataType.fromDDL(returns)
+def map_slices(values: Column, function: Callable[[list], Sequence], returns: str) -> Column:
+    """A column of the DDL type ``returns``, made by a function from non-null texts or bytes.
+
+    Unless the session has set it, this lowers the size of the batches that are sent to Python,
+    because the default lets every task hold several copies of 64 MB.
+    """
+    spark, data_type = SparkSession.active(), DataType.fromDDL(returns)
     arrow_type = to_arrow_type(data_type)
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for texts in slices(batch):
-                yield pa.array(function(texts.to_pylist()), arrow_type)
+            for part in _slices(batch):
+                yield pa.array(function(part.to_pylist()), arrow_type)
 
-    share_package(SparkSession.active())
-    return F.arrow_udf(over_batches, data_type)(text_or_empty(text))
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 2 * SLICE_BYTES)
+    share_package(spark)
+    return F.arrow_udf(over_batches, data_type)(values)
 
 
 def map_texts(text: Column | str, function: Callable[[str], object], returns: str) -> Column:
-    """``map_slices`` for a function that takes one text at a time."""
-    return map_slices(text, lambda texts: [function(each) for each in texts], returns)
+    """``map_slices`` for a function that takes one text at a time, and null as empty."""
+    return map_slices(text_or_empty(text), lambda texts: list(map(function, texts)), returns)
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:

@@ -5,7 +5,6 @@ import struct
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from loanlens.llm.fingerprints import CHARACTERS, OrderMinHash
