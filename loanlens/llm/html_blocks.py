@@ -62,11 +62,13 @@ class Element:
     """A block-level element.
 
     Attributes:
+        names: Its class, id and role.
         mark: 1 if its markup calls it the article, -1 if furniture, else 0.
         blocks: The numbers of the blocks inside it, at any depth.
     """
 
     tag: str
+    names: str
     parent: "Element | None"
     depth: int
     mark: int
@@ -111,7 +113,7 @@ class _BlockParser(HTMLParser):
         super().__init__()
         self.title = ""
         self.blocks: list[Block] = []
-        self.elements = [Element("", None, 0, 0, range(0))]
+        self.elements = [Element("", "", None, 0, 0, range(0))]
         self._current = self.elements[0]
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
@@ -131,8 +133,8 @@ class _BlockParser(HTMLParser):
         while self._current.tag == "p" or self._current.tag in _ENDED_BY.get(tag, ()):
             self._end_element()
         names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
-        parent, first = self._current, len(self.blocks)
-        self._current = Element(tag, parent, parent.depth + 1, _mark(tag, names), range(first, 0))
+        parent, blocks = self._current, range(len(self.blocks), 0)
+        self._current = Element(tag, names, parent, parent.depth + 1, _mark(tag, names), blocks)
         self.elements.append(self._current)
         self._open[tag] += 1
 

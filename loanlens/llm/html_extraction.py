@@ -51,13 +51,21 @@ _ADJACENT, _SIBLINGS = 150, 50
 _SENTENCE_ENDS = '.!?…。！？"”'
 
 
-def _marks(elements: Sequence[Element], mass: Sequence[float]) -> dict[Element, int]:
+def _repeats_title(block: Block, title: str) -> bool:
+    """Whether a block is a heading that makes up most of the title, so not just the site's name."""
+    is_long = block.element.tag in HEADINGS and 2 * len(block.text) > len(title)
+    return is_long and block.text in title
+
+
+def _marks(page: Page) -> dict[Element, int]:
     """What the markup says of each element, counting what it says of those around it.
 
     A form or class name means nothing on an article with the headline, or on a wrapper of the
     headline and most of the text.
     """
-    holders: set[Element] = set()
+    title, blocks, elements = page
+    mass = [0, *accumulate(len(block.text) * (1 - block.link_share) for block in blocks)]
+    holders = {block.element for block in blocks if _repeats_title(block, title)}
     for element in reversed(elements):
         if element.tag in ("h1", "main") or element in holders:
             holders.add(element.parent)
@@ -82,10 +90,6 @@ def _containers(elements: Sequence[Element]) -> dict[Element, Element]:
     return containers
 
 
-def _repeats_title(block: Block, title: str) -> bool:
-    return block.element.tag in HEADINGS and title.startswith(block.text)
-
-
 def _main_container(
     page: Page, marks: dict[Element, int], containers: dict[Element, Element]
 ) -> Element | None:
@@ -94,6 +98,8 @@ def _main_container(
     headed: dict[Element, int] = defaultdict(lambda: 1)
     for block in page.blocks:
         if marks[block.element] < 0:
+            if _repeats_title(block, page.title):
+                headed[block.element.parent.parent] = 10
             continue
         container, weight = containers[block.element], len(block.text) * (1 - block.link_share)
         if block.element.tag in HEADINGS or (weight < 80 and block.text[-1] not in _SENTENCE_ENDS):
@@ -128,18 +134,28 @@ def _headline(page: Page, main: Element) -> int | None:
     return None
 
 
-def describe_blocks(html: str) -> tuple[list[Block], np.ndarray, list[int]]:
-    """A page's blocks, their features in the order of ``SHAPE_PRIOR``, and their marks."""
-    _, blocks, elements = page = parse_page(html)
-    mass = [0, *accumulate(len(block.text) * (1 - block.link_share) for block in blocks)]
-    marks, containers = _marks(elements, mass), _containers(elements)
-    main = _main_container(page, marks, containers)
-    headline = main and _headline(page, main)
+def _nesting(elements: Sequence[Element], main: Element) -> dict[Element, int]:
+    """The elements in the main container, with the number of unmarked boxes around each.
+
+    An article may go on after an interruption, in a sibling that is named just like it.
+    """
     nesting = {main: 0}
     for element in elements[1:]:
         if element.parent in nesting:
             wraps = element.tag == "div" and element.mark <= 0 and len(element.blocks) > 1
             nesting[element] = nesting[element.parent] + wraps
+        elif main.names and (element.parent, element.names) == (main.parent, main.names):
+            nesting[element] = 0
+    return nesting
+
+
+def describe_blocks(html: str) -> tuple[list[Block], np.ndarray, list[int]]:
+    """A page's blocks, their features in the order of ``SHAPE_PRIOR``, and their marks."""
+    _, blocks, elements = page = parse_page(html)
+    marks, containers = _marks(page), _containers(elements)
+    main = _main_container(page, marks, containers)
+    headline = main and _headline(page, main)
+    nesting = _nesting(elements, main) if main else {}
     features = [
         (
             1,
@@ -159,7 +175,7 @@ def describe_blocks(html: str) -> tuple[list[Block], np.ndarray, list[int]]:
     if headline is not None:
         # An article's own header is furniture but for its headline.
         outer = blocks[headline].element.parent.parent
-        if outer and marks[outer] > 0:
+        if outer and marks[outer] + _repeats_title(blocks[headline], page.title) > 0:
             block_marks[headline] = 1
     return blocks, np.array(features, float).reshape(-1, len(SHAPE_PRIOR)), block_marks
 

@@ -34,6 +34,8 @@ _LAYOUTS = {
         <div><b>Ann</b><p>{x}</p></div><div><b>Bo</b><p>{x}</p></div></div><div>© {x}</div>""",
     "discussed": """<div><h1>Site</h1>{links}</div><div><h2>{title}</h2><p>{a}<p>{short}<p>{b}</div>
         <div><p>{x}{x}{x}<p>{x}{x}{x}<p>{x}{x}{x}<p>{x}{x}{x}<p>{x}{x}{x}</div>""",
+    "interrupted": """<form><div class="c2"><div class="c1-header"><h2>{title}</h2></div><p>{a}
+        </div><div class="c3"><p>{x}</div><div class="c2"><p>{short}<p>{b}</div></form>""",
     "table": """<table><tr><td><ul>{links}</ul><td><h1>{title}</h1>{a}<br><br>{short}<br> <br>{b}
         <td>{x}<tr><td colspan=3>© Site</table>""",
     "wrapped": """<form id="page"><nav>{links}</nav><h1>{title}</h1><div><section><p>{a}</p>
