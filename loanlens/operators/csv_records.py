@@ -112,6 +112,7 @@ def _cut(blocks: DataFrame, starts: DataFrame) -> DataFrame:
     is_head, is_tail = place == 0, place == F.col("parts") - 1
     lead_in, closing = is_head.cast("int"), is_tail.cast("int")
     trimmed = part.substr(1 + lead_in, F.length(part) - lead_in - closing)
+    problem = F.when(is_head, F.col("head_problem")).when(is_tail, F.col("tail_problem"))
     return (
         blocks.join(broadcast_if_short(starts), [*FILE, "block_no"])
         .withColumn("text", computed_once(_parts(F.col("state"))))
@@ -121,9 +122,7 @@ def _cut(blocks: DataFrame, starts: DataFrame) -> DataFrame:
             *FILE,
             (F.col("first_no") + place).alias("record_no"),
             F.when(is_head | is_tail, F.col("block_no")).alias("piece_no"),
-            F.when(is_head, F.col("head_problem")).when(is_tail, F.col("tail_problem")).alias(
-                "problem"
-            ),
+            problem.alias("problem"),
             F.when(is_head | is_tail, trimmed).otherwise(part).alias("text"),
         )
     )
@@ -205,9 +204,9 @@ class CsvRecords:
 
     def _judged(self) -> DataFrame:
         widths = self._headers.select(*FILE, F.size("header").alias("width"))
-        surplus = F.col("field_count") - F.col("width")
+        surplus = F.col("field_count") - F.coalesce("width", F.lit(0))
         status = F.when(surplus > 0, "overlong").when(surplus < 0, "short").otherwise("ok")
-        records = self.whole.where("record_no > 0").join(broadcast_if_short(widths), FILE)
+        records = self.whole.where("record_no > 0").join(broadcast_if_short(widths), FILE, "left")
         return records.withColumns({"status": status, "fields": _fields()})
 
     def records(self) -> DataFrame:

@@ -55,8 +55,8 @@ def _is_data() -> Column:
     return (F.col("record_no") > 0) & ~F.col("malformed")
 
 
-def read_columns(files: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The well-formed records as the named text columns, after the files' own columns.
+def with_columns(files: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Every record with the named text columns, or else its ``reason`` and ``record`` as written.
 
     Columns are found by normalised header, once per file, and the leftmost wins a collision.
     Absent columns, the tail of a short record and missing-value markers are null.
@@ -68,16 +68,31 @@ def read_columns(files: DataFrame, names: Sequence[str]) -> DataFrame:
         name: F.get("fields", F.col("positions")[index].cast("int") - 1)
         for index, name in enumerate(names)
     }
-    records = split_records(located).where(_is_data()).withColumns(cells)
-    present = [missing_to_null(name, StringType()).alias(name) for name in names]
-    return records.select(*files.drop("csv_text").columns, *present)
+    records = split_records(located).where(_is_data() | F.col("malformed")).withColumns(cells)
+    fault = F.when(F.col("fields").isNull(), "unclosed quote").otherwise("too many fields")
+    return records.select(
+        *files.drop("csv_text").columns,
+        *(missing_to_null(name, StringType()).alias(name) for name in names),
+        "record_no",
+        F.when(F.col("malformed"), fault).alias("reason"),
+        F.when(F.col("malformed"), F.col("record")).alias("record"),
+    )
+
+
+def well_formed(records: DataFrame) -> DataFrame:
+    """The rows of ``with_columns`` that could be read, as the files' and the named columns."""
+    return records.where(F.col("reason").isNull()).drop("record_no", "reason", "record")
 
 
-def malformed_records(files: DataFrame) -> DataFrame:
-    """The records that ``read_columns`` leaves out, as written and with the reason."""
-    reason = F.when(F.col("fields").isNull(), "unclosed quote").otherwise("too many fields")
-    malformed = split_records(files).where("malformed")
-    return malformed.select("file_id", "record_no", reason.alias("reason"), "record")
+def malformed(records: DataFrame) -> DataFrame:
+    """The other rows of ``with_columns``, as written and with the reason."""
+    others = records.where(F.col("reason").isNotNull())
+    return others.select("file_id", "record_no", "reason", "record")
+
+
+def read_columns(files: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The well-formed records as the named text columns, after the files' own columns."""
+    return well_formed(with_columns(files, names))
 
 
 def count_records(files: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.operators.cells import VALUE_SLOTS, Cells
@@ -23,7 +23,8 @@ def column_links(
         tables: The raw tables by dataset name.
         rename: May change ``column_name`` in the rows that describe the columns.
     """
-    cells = Cells({name: table for name, table in tables.items() if table.columns})
+    usable = {name: table for name, table in tables.items() if table.columns}
+    cells = Cells(usable or {"": SparkSession.active().range(0)})
     holders = F.sort_array(F.collect_list(F.struct("column_id", "count"))).alias("holders")
     shares = materialize(
         value_counts(cells.present())

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions.names import column
@@ -105,13 +105,12 @@ def describe_columns(tables: Mapping[str, DataFrame], raw: bool = True) -> DataF
         raw: Whether they came from CSV files, so that markers are missing and types follow the
             cells. Otherwise columns keep their types and only null and NaN are missing.
     """
-    spark = next(iter(tables.values())).sparkSession
     tables = {name: table for name, table in tables.items() if table.columns}
     measured = _measure_columns(tables, raw).collect() if tables else []
     candidates = [(row.dataset_name, row.column_name) for row in measured if row.missing_count < 2]
     unique = set(candidates) - _repeating_columns(tables, candidates, raw)
     return local_frame(
-        spark,
+        SparkSession.active(),
         [
             (dataset, name, data_type, missing > 0, (dataset, name) in unique, least, greatest)
             for dataset, name, data_type, missing, least, greatest in measured

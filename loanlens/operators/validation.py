@@ -74,6 +74,8 @@ def validate(
         markers: Whether empty text and markers such as ``n/a`` are missing, besides null and NaN.
         by: Columns that divide each table into batches, which are judged separately.
     """
+    if not tables:
+        return validate({"": rules}, rules.limit(0))
     parts = []
     for name, checks in bind_rules(rules, tables, markers).items():
         unique = [check for check in checks if check.is_uniqueness]

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from loanlens.datasets import DATASETS, Dataset
 from loanlens.operators import csv_text
 from loanlens.operators.ordering import latest_per_key
+from loanlens.sources.scratch import materialize
 from loanlens.sources.tables import TableStore
 
 # Of the uploads to one path, the one greatest in these columns replaces the others.
@@ -20,11 +21,12 @@ def current_uploads(files: DataFrame) -> DataFrame:
 def load_uploads(files: DataFrame, dataset: Dataset, tables: TableStore) -> DataFrame:
     """The records of a dataset's files as its raw columns, all as text, with their ``file_id``.
 
-    Malformed records are set aside in the table ``DATASET_malformed``.
+    Each file is parsed once. Malformed records are set aside in the table ``DATASET_malformed``.
     """
     texts = files.where(F.col("dataset_name") == dataset.name).select("file_id", "csv_text")
-    tables.replace(f"{dataset.name}_malformed", csv_text.malformed_records(texts))
-    return csv_text.read_columns(texts, dataset.schema.names)
+    records = materialize(csv_text.with_columns(texts, dataset.schema.names), "uploads")
+    tables.replace(f"{dataset.name}_malformed", csv_text.malformed(records))
+    return csv_text.well_formed(records)
 
 
 def audit_uploads(files: DataFrame) -> DataFrame:

@@ -134,12 +134,12 @@ class VersionedTable:
         return F.pmod(F.xxhash64(*key), F.lit(buckets)).cast("int")
 
     def _load(self, version: Version | None, buckets: Sequence[int] | None = None) -> DataFrame:
-        """A version's rows. If some buckets are named, no other is listed or read."""
+        """A version's rows. If some buckets are named, no other is opened."""
         folders = [f"{version.path}/rows"] if version else []
         if version and version.buckets and buckets is not None:
             stored = Folder(self._spark, folders[0])
-            names = filter(stored.has, (f"{_BUCKET}={bucket}" for bucket in buckets))
-            folders = [f"{stored.path}/{name}" for name in names]
+            wanted = {f"{_BUCKET}={bucket}" for bucket in buckets}
+            folders = [f"{stored.path}/{name}" for name in stored.names() if name in wanted]
         if not folders:
             return local_frame(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(*folders, recursiveFileLookup=True)

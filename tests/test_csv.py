@@ -183,7 +183,7 @@ def test_huge_fields_and_wide_records_are_split_whole(spark):
 def test_malformed_records_are_set_aside_as_written(spark):
     files = local_frame(spark, [(1, 'a,b\n1,2,3\n4,5\n6,"open\n7,8\n'), (2, "")], _FILES)
     assert_rows(
-        csv_text.malformed_records(files),
+        csv_text.malformed(csv_text.with_columns(files, ["b"])),
         [(1, 1, "too many fields", "1,2,3"), (1, 3, "unclosed quote", '6,"open\n7,8\n')],
     )
     assert_rows(csv_text.read_columns(files, ["b", "absent"]), [(1, "5", None)])

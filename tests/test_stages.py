@@ -9,7 +9,7 @@ import pytest
 
 from loanlens.cli import main
 from loanlens.crosscheck import duckdb_sql
-from loanlens.datasets import DATASETS
+from loanlens.datasets import DATASETS, TABLE_SCHEMAS
 from loanlens.operators.rules import BETWEEN, MATCH, UNIQUE
 from loanlens.plans.catalog.queries import schema_drift_report
 from loanlens.plans.quality.queries import quarantine_invalid_loans
@@ -21,7 +21,15 @@ from loanlens.plans.stages.workspace import Workspace
 from loanlens.registry import all_queries
 from loanlens.sources.snapshot import read_table
 from loanlens.sources.tables import ParquetTables
-from tests.support import assert_matches_sql, assert_rows, connect_duckdb, frame_of, rows_of
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    connect_duckdb,
+    frame_of,
+    rows_of,
+    write_table,
+)
 
 _MONDAY, _TUESDAY = datetime(2024, 3, 4, 6, 0, 0), datetime(2024, 3, 5, 6, 0, 0)
 
@@ -136,6 +144,13 @@ def test_a_seventh_dataset_needs_only_a_name_and_a_path(spark, tmp_path):
     assert results["id", BETWEEN].max_value == str(2**53 + 1) and ("fee", UNIQUE) in results
 
 
+def test_a_partner_without_exports_gives_no_rows(spark, tmp_path):
+    for name in TABLE_SCHEMAS:
+        write_table(tmp_path, name, arrow_table(name, []))
+    for name in ("load_raw_exports", "onboard_datasets", "discover_column_links"):
+        assert all_queries()[name](spark, str(tmp_path)).isEmpty()
+
+
 def test_drift_shows_the_columns_that_the_files_gained_and_lost(spark, awkward_snapshot, tmp_path):
     for path in Path(awkward_snapshot).iterdir():
         if path.stem != "loan_data":
