@@ -167,8 +167,8 @@ INSTRUCT_TEMPLATE = ChatTemplate(
 def _traced(conversations: DataFrame, block_turns: int) -> DataFrame:
     """The turns with their ``turn_no`` and the ``state`` in which each finds the machine.
 
-    Every block after a conversation's first is headed by a stand-in row, which carries the last
-    role and the number of turns of the blocks before it.
+    If a conversation ``is_split`` into several blocks, each is headed by a stand-in row, which
+    carries the last role and the number of turns of the blocks before it.
     """
     turns = conversations.select(
         "conv_id",
@@ -189,10 +189,15 @@ def _traced(conversations: DataFrame, block_turns: int) -> DataFrame:
         F.lag("role").over(earlier).alias("role"),
         (F.sum("turns").over(earlier) - F.col("turns")).alias("turns"),
         F.lit(False).alias("is_turn"),
-    ).where("turns > 0")
+        (F.count("*").over(Window.partitionBy("conv_id")) > 1).alias("is_split"),
+    ).where("is_split")
     in_order = Window.partitionBy("conv_id", "block").orderBy("is_turn", "turn", "role", "text")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    traced = {"state": F.lag("role").over(in_order), "turn_no": F.sum("turns").over(so_far) - 1}
+    traced = {
+        "state": F.lag("role").over(in_order),
+        "turn_no": F.sum("turns").over(so_far) - 1,
+        "is_split": ~F.bool_and("is_turn").over(so_far),
+    }
     rows = turns.unionByName(stand_ins, allowMissingColumns=True)
     return rows.withColumns(traced).where("is_turn")
 
@@ -205,7 +210,8 @@ def format_turns(
     """Run the machine over rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     Returns one row for each, with ``conv_id``, ``turn_no`` from 0, ``role``, ``segments``,
-    ``allowed`` (the arc exists) and ``may_end``. No conversation is gathered in one place.
+    ``allowed`` (the arc exists) and ``may_end``. No conversation is gathered in one place: each row
+    names its ``block``, and whether its conversation ``is_split`` into several.
 
     Turns are ordered by ``turn``, nulls last, and ties by role and text. Null roles and texts are
     empty, and the rows without ``conv_id`` form one conversation. Repeated and forbidden turns
@@ -215,6 +221,8 @@ def format_turns(
     state, role = F.col("state"), F.col("role")
     return _traced(conversations, block_turns).select(
         "conv_id",
+        "block",
+        "is_split",
         "turn_no",
         "role",
         template.emit(state, role, F.col("text")).alias("segments"),
@@ -230,10 +238,13 @@ def join_turns(turns: DataFrame) -> DataFrame:
     ``complete``. A conversation must fit in one row for this; keep longer ones as turns.
     """
     ordered = F.sort_array(F.collect_list(F.struct("turn_no", "segments")))
-    examples = turns.groupBy("conv_id").agg(
+    joined = [
         F.flatten(ordered["segments"]).alias("segments"),
         F.bool_and("allowed").alias("valid_order"),
         F.min(F.when(~F.col("allowed"), F.col("turn_no"))).alias("first_invalid_turn"),
         F.max_by("may_end", "turn_no").alias("complete"),
-    )
+    ]
+    # The turns of a single block already lie together, so only split conversations move again.
+    short = turns.where("NOT is_split").groupBy("conv_id", "block").agg(*joined).drop("block")
+    examples = short.union(turns.where("is_split").groupBy("conv_id").agg(*joined))
     return examples.withColumn("text", F.array_join(F.col("segments.text"), ""))
