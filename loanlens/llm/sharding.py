@@ -96,15 +96,7 @@ def shard_directory(docs: DataFrame, max_bytes: int = DEFAULT_SHARD_BYTES) -> Da
         return materialize(named.select("prefix", *_SHARD_COLUMNS), "shard-directory")
 
 
-def assign_shards(docs: DataFrame, max_bytes: int = DEFAULT_SHARD_BYTES) -> DataFrame:
-    """Add each document's ``shard``, named ``h`` and its hash prefix, and that shard's figures.
-
-    These are ``local_depth``, ``shard_documents``, ``shard_bytes`` and ``oversized``. A shard is
-    oversized only if no bit can split it: it holds one very long document, or nothing but rows
-    that are equal in both id and text. Null ids and texts are routed like other values, every
-    row is kept, and an empty table has no shards.
-    """
-    directory = shard_directory(docs, max_bytes)
+def _routed(docs: DataFrame, directory: DataFrame) -> DataFrame:
     # Every shard has at least the bits of the shallowest, so these index the directory.
     slot_bits = directory.agg(F.min("local_depth")).first()[0] or 0
     depth, prefix = directory["local_depth"], directory["prefix"]
@@ -115,9 +107,25 @@ def assign_shards(docs: DataFrame, max_bytes: int = DEFAULT_SHARD_BYTES) -> Data
     return routed.drop(prefix)
 
 
+def assign_shards(docs: DataFrame, max_bytes: int = DEFAULT_SHARD_BYTES) -> DataFrame:
+    """Add each document's ``shard``, named ``h`` and its hash prefix, and that shard's figures.
+
+    These are ``local_depth``, ``shard_documents``, ``shard_bytes`` and ``oversized``. A shard is
+    oversized only if no bit can split it: it holds one very long document, or nothing but rows
+    that are equal in both id and text. Null ids and texts are routed like other values, every
+    row is kept, and an empty table has no shards.
+    """
+    return _routed(docs, shard_directory(docs, max_bytes))
+
+
 def write_shards(docs: DataFrame, path: str, max_bytes: int = DEFAULT_SHARD_BYTES) -> DataFrame:
-    """Write one Parquet file per shard, under ``shard=NAME`` in a new path, and return the rows."""
-    routed = assign_shards(docs, max_bytes)
-    ordered = routed.repartition("shard").sortWithinPartitions("shard", "doc_id")
+    """Write one Parquet file per shard, under ``shard=NAME`` in a new path, and return the rows.
+
+    The first bits of a shard's name choose its task, so there are about as many tasks as shards.
+    """
+    directory = shard_directory(docs, max_bytes)
+    routed, task_bits = _routed(docs, directory), max(directory.count() - 1, 1).bit_length()
+    task = F.conv(F.rpad(F.substr("shard", F.lit(2)), task_bits, "0"), 2, 10).cast("int")
+    ordered = routed.repartitionById(2**task_bits, task).sortWithinPartitions("shard", "doc_id")
     ordered.write.parquet(path, partitionBy="shard", compression="zstd")
     return docs.sparkSession.read.schema(routed.schema).parquet(path)
