@@ -23,10 +23,11 @@ from loanlens.functions.csv_syntax import (
     without_byte_order_mark,
 )
 from loanlens.functions.general import bind, computed_once
-from loanlens.operators.frames import collect_if_small, local_frame
+from loanlens.functions.names import normal_header, normal_name
+from loanlens.operators.frames import collect_if_small
 from loanlens.operators.joins import broadcast_if_short
 from loanlens.session import share_package
-from loanlens.sources.scratch import materialize
+from loanlens.sources.scratch import in_one_scan, materialize
 
 FILE = ["dataset_name", "file_id"]
 
@@ -195,7 +196,7 @@ class CsvRecords:
             .agg(F.array_join(in_order["text"], "").alias("text"))
             .withColumn("piece_no", F.lit(None).cast("long"))
         )
-        whole = cut.where("piece_no IS NULL").unionByName(store(_with_fields(joined)))
+        whole = in_one_scan(cut, store(_with_fields(joined))).where("piece_no IS NULL")
         return cls(whole, pieces.where("problem IS NOT NULL"))
 
     @cached_property
@@ -249,37 +250,43 @@ class CsvRecords:
     def table(
         self,
         dataset: str,
-        headers: Sequence[Header],
         columns: Mapping[str, str],
-        identity: Callable[[str], str] = str,
+        normalise: bool,
+        headers: Sequence[Header] = (),
         leading: Iterable[Column | str] = (),
     ) -> DataFrame:
         """A dataset's ok and short records as text columns. Cells that a record lacks are null.
 
         Args:
             dataset: Its name.
-            headers: All of its different headers.
             columns: For each column of the result, the header field that it is taken from.
-            identity: Two header fields name the same column if this maps them alike. Within a
+            normalise: Whether header fields are compared once normalised, or exactly. Within a
                 file the leftmost wins.
+            headers: All its different headers, if known. With just one, no join is needed.
             leading: Further columns, out of ``file_id``, ``record_no`` and ``fields``.
         """
-        wanted = [identity(field) for field in columns.values()]
-        layouts = []
-        for header in headers:
-            places = {identity(field): at for at, field in reversed(list(enumerate(header)))}
-            layouts.append([places.get(field) for field in wanted])
+        spelling = normal_name if normalise else str
+        wanted = [spelling(field) for field in columns.values()]
         own = F.col("dataset_name") == dataset
         records = self.whole.where(own & (F.col("record_no") > 0)).withColumn("fields", _fields())
-        if len(headers) == 1:
-            width = F.lit(len(headers[0]))
-            cells = [F.lit(None).cast("string") if at is None else _field(at) for at in layouts[0]]
+        if len(headers) == 1 and set(wanted) <= set(header := [*map(spelling, headers[0])]):
+            width, cells = F.lit(len(header)), [_field(header.index(field)) for field in wanted]
         else:
-            schema = "header array<string>, places array<int>"
-            known = local_frame(records.sparkSession, zip(headers, layouts), schema)
-            by_file = self._headers.where(own).join(F.broadcast(known), "header")
-            located = by_file.select(*FILE, "places", F.size("header").alias("width"))
-            records, width = records.join(broadcast_if_short(located), FILE), F.col("width")
-            cells = [F.get("fields", F.col("places")[index]) for index in range(len(wanted))]
+            names = F.transform("header", normal_header) if normalise else F.col("header")
+            places = bind(names, lambda row: F.array(*(F.array_position(row, w) for w in wanted)))
+            layouts = self._headers.where(own).select(
+                *FILE, places.cast("array<int>").alias("places"), F.size("header").alias("width")
+            )
+            records, width = records.join(broadcast_if_short(layouts), FILE), F.col("width")
+            cells = [F.get("fields", F.col("places")[index] - 1) for index in range(len(wanted))]
         named = [cell.alias(name) for name, cell in zip(columns, cells)]
         return records.where(F.col("field_count") <= width).select(*leading, *named)
+
+
+def column_names(headers: Iterable[Header], normalise: bool) -> list[str]:
+    """The columns that occur in any of the headers, each in its first spelling."""
+    names: dict[str, str] = {}
+    for header in headers:
+        for field in header:
+            names.setdefault(normal_name(field) if normalise else field, field)
+    return list(names.values())

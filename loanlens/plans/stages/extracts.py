@@ -3,21 +3,20 @@
 from collections import Counter
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from loanlens.datasets import DATASETS, RAW_ZONE, Dataset
-from loanlens.functions.names import normal_name
 from loanlens.operators.checks import declare_numbers
-from loanlens.operators.csv_records import CsvRecords, Header
+from loanlens.operators.csv_records import CsvRecords, Header, column_names
 from loanlens.operators.profiling import describe_columns
 from loanlens.operators.validation import validate_with_evidence
 from loanlens.plans.stages.workspace import Workspace
 from loanlens.session import concurrently
 from loanlens.sources.csv_blocks import read_blocks
-from loanlens.sources.csv_files import column_names, with_faithful_types
+from loanlens.sources.csv_files import with_faithful_types
 
 MALFORMED_TABLE = "malformed_records"
 
@@ -80,11 +79,8 @@ class Extracts:
     def _headers(self) -> dict[str, list[Header]]:
         return self._records.headers()
 
-    def _identity(self, dataset: str) -> Callable[[str], str]:
-        return normal_name if dataset in self.schemas else str
-
     def _columns(self, dataset: str) -> list[str]:
-        return column_names(self._headers.get(dataset, []), self._identity(dataset))
+        return column_names(self._headers.get(dataset, []), dataset in self.schemas)
 
     @cached_property
     def _aliases(self) -> dict[str, str]:
@@ -107,11 +103,12 @@ class Extracts:
 
         def read(name: str) -> DataFrame:
             columns = {aliases.get(each, each): each for each in self._columns(name)}
-            text = records.table(name, headers.get(name, []), columns, self._identity(name))
+            text = records.table(name, columns, name in self.schemas, headers.get(name, []))
             return with_faithful_types(text, self.schemas[name]) if name in self.schemas else text
 
-        self.workspace.set_aside.replace(MALFORMED_TABLE, records.malformed())
-        return dict(zip(self.paths, concurrently(self.workspace.spark, read, self.paths)))
+        steps = [partial(read, name) for name in self.paths]
+        steps.append(lambda: self.workspace.set_aside.replace(MALFORMED_TABLE, records.malformed()))
+        return dict(zip(self.paths, concurrently(self.workspace.spark, lambda step: step(), steps)))
 
     @cached_property
     def _description(self) -> DataFrame:

@@ -4,15 +4,13 @@
 go through ``read_raw_csv``, which splits them between tasks and accounts for every record.
 """
 
-from collections.abc import Callable, Iterable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructType
 
 from loanlens.functions.names import column, normal_name
 from loanlens.functions.values import missing_to_null, to_integer, to_number
-from loanlens.operators.csv_records import CsvRecords, Header
+from loanlens.operators.csv_records import CsvRecords, column_names
 from loanlens.sources.csv_blocks import read_blocks
 
 MAX_RECORDS_PER_FILE = 1_000_000
@@ -77,26 +75,20 @@ def with_faithful_types(text: DataFrame, expected: StructType) -> DataFrame:
 
     A column with a single ``abc`` among its numbers stays text, so that checks can see the cell.
     """
-    declared = {field.name: field for field in expected if field.dataType != StringType()}
-    fields = {name: declared.get(normal_name(name)) for name in text.columns}
-    losses = {
-        field: _typed(column(name), field.dataType).isNull()
-        & missing_to_null(name, StringType()).isNotNull()
-        for name, field in fields.items()
-        if field
-    }
-    lost = text.agg(*map(F.count_if, losses.values())).first() if losses else ()
-    faithful = [field for field, count in zip(losses, lost) if not count]
-    return with_expected_types(text, StructType(faithful))
-
-
-def column_names(headers: Iterable[Header], identity: Callable[[str], str]) -> list[str]:
-    """The columns that occur in any of the headers, each in its first spelling."""
-    names: dict[str, str] = {}
-    for header in headers:
-        for field in header:
-            names.setdefault(identity(field), field)
-    return list(names.values())
+    declared = {field.name: field.dataType for field in expected if field.dataType != StringType()}
+    types = {name: kind for name in text.columns if (kind := declared.get(normal_name(name)))}
+    present = {name: missing_to_null(name, StringType()) for name in types}
+    losses = [F.count(present[name]) - F.count(_typed(column(name), types[name])) for name in types]
+    lost = text.agg(*losses).first() if losses else ()
+
+    def cast(name: str) -> Column:
+        # Every cell is now known to be readable, so later passes need not match it again.
+        is_whole = isinstance(types[name], LongType)
+        digits = F.substring_index(present[name], ".", 1) if is_whole else present[name]
+        return digits.try_cast(types[name]).alias(name)
+
+    faithful = {name for name, count in zip(types, lost) if not count}
+    return text.select([cast(name) if name in faithful else column(name) for name in text.columns])
 
 
 def read_raw_csv(
@@ -123,6 +115,6 @@ def read_raw_csv(
     elif first := records.malformed().drop("text").first():
         raise ValueError(f"Record {first.record_no} of {first.file_id} is {first.status}")
     headers = records.headers().get(path, [])
-    columns = {name: name for name in column_names(headers, normal_name)}
-    text = records.table(path, headers, columns, normal_name)
+    columns = {name: name for name in column_names(headers, normalise=True)}
+    text = records.table(path, columns, normalise=True, headers=headers)
     return text if expected is None else with_faithful_types(text, expected)

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +48,13 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return write_and_read(frame, scratch_folder(frame.sparkSession, label))
 
 
+def in_one_scan(first: DataFrame, *others: DataFrame) -> DataFrame:
+    """The rows of materialized tables. Over a union, Spark would compile later steps for each."""
+    files = (file for table in (first, *others) for file in table.inputFiles()[:1])
+    folders = [unquote(file.rpartition("/")[0]) for file in files]
+    return first.sparkSession.read.schema(first.schema).parquet(*folders)
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a ``materialize`` whose tables are removed again when the block ends."""

@@ -8,7 +8,6 @@ from pyspark.sql.types import StructType
 
 from loanlens.datasets import ARRIVALS_SCHEMA, CUSTOMERS
 from loanlens.functions.csv_syntax import quoted_record
-from loanlens.functions.names import normal_name
 from loanlens.operators.csv_records import CsvRecords
 from loanlens.operators.csv_text import read_columns
 from loanlens.operators.frames import local_frame, stack
@@ -51,7 +50,7 @@ def _sorted_out(found: CsvRecords) -> tuple[DataFrame, DataFrame]:
     """The records as text columns, and those that are malformed or hold none of the columns."""
     columns = {name: name for name in ARRIVALS_SCHEMA.names}
     leading = ["file_id", "record_no", quoted_record(F.col("fields")).alias("text")]
-    rows = found.table(_ARRIVALS, found.headers().get(_ARRIVALS, []), columns, normal_name, leading)
+    rows = found.table(_ARRIVALS, columns, normalise=True, leading=leading)
     foreign = rows.where(F.coalesce(*columns).isNull()).withColumn("status", F.lit("foreign"))
     rejected = stack([found.malformed(), foreign]).select(StructType.fromDDL(_SET_ASIDE).names)
     return rows.select(*columns), rejected
