@@ -1,6 +1,7 @@
 """Preparing text corpora for language-model training.
 
-Operators on tables read the columns ``doc_id`` and ``text``; those that judge one text at a time
-are column expressions. A null text counts as empty, and every text is processed whole. Other
-columns never affect a result, and an added column replaces any of the same name.
+Operators on tables read the columns ``doc_id`` and ``text``. Those that need only one text at a
+time are column expressions, which never add, drop or shuffle a row. A null text counts as empty,
+and every text is processed whole. Other columns never affect a result, whatever their names, and
+an added column replaces any of the same name.
 """

@@ -169,7 +169,11 @@ class BpeTokenizer:
         return SparkSession.active().sparkContext.broadcast(self)
 
     def encode(self, text: Column | str) -> Column:
-        """The packed ids of each text. Nothing is added or cut off; null and empty have none."""
+        """The packed ids of each text. Nothing is added or cut off, however long it is.
+
+        Null and empty texts have none. Of overlapping places for one merge the leftmost wins.
+        Repeats encode alike, other columns play no part, and an empty table stays empty.
+        """
         shared = self._shared()
         return map_texts(text, lambda each: shared.value.encode_text(each), "binary")
 

@@ -214,9 +214,9 @@ def format_turns(
     names its ``block``, and whether its conversation ``is_split`` into several.
 
     Turns are ordered by ``turn``, nulls last, and ties by role and text. Null roles and texts are
-    empty, and the rows without ``conv_id`` form one conversation. Repeated and forbidden turns
-    are written like any other, and the machine goes on from their role. Other columns are ignored,
-    and an empty table gives no rows.
+    empty, and the rows without ``conv_id`` form one conversation. Empty, very long, repeated and
+    forbidden turns are written whole like any other, and the machine goes on from their role.
+    Other columns are ignored, and an empty table gives no rows.
     """
     state, role = F.col("state"), F.col("role")
     return _traced(conversations, block_turns).select(

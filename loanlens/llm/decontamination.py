@@ -158,7 +158,8 @@ def find_overlaps(
     The columns are ``doc_id``, ``item_id``, ``item_words``, ``first_word`` and ``last_word`` in
     the document, counted from 0, and ``matched_words``. Null and empty texts overlap nothing.
     Items with equal texts are reported under their least id. Rows that share a ``doc_id``, or
-    lack one, count as one document. If either table is empty, so is the result.
+    lack one, count as one document. Long texts are searched to their end and other columns are
+    ignored. If either table is empty, so is the result.
     """
     spark = docs.sparkSession
     with temporary_tables(spark) as store:

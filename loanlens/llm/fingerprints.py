@@ -114,8 +114,10 @@ class OrderMinHash:
     def fingerprint(self, text: Column | str) -> Column:
         """A text's fingerprint, as eight hexadecimal digits per coordinate.
 
-        Equal texts have equal fingerprints. A text of fewer than ``k`` tokens is one k-mer, and
-        null is like a text without tokens. One of more than 67 million tokens raises an error.
+        Equal texts have equal fingerprints, and of two k-mers with one hash the earlier is the
+        lesser. A text of fewer than ``k`` tokens is one k-mer, and null is like the empty text. All
+        of a long text counts; more than 67 million tokens raise an error. Other columns play no
+        part, and an empty table stays empty.
         """
 
         def from_tokens(tokens: Column) -> Column:

@@ -226,7 +226,9 @@ class BlockClassifier:
         """``extract`` for a column of whole pages, each judged on its own.
 
         A page that is null, empty or all boilerplate gives the empty text. Broken markup is read
-        as far as it goes, and blocks whose labels cost the same are left out.
+        as far as it goes, and blocks whose labels cost the same are left out. No page is too long
+        or deep, repeats give the same text, other columns play no part, and an empty table stays
+        empty.
         """
         return map_texts(html, self.extract, "string")
 

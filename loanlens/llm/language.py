@@ -64,7 +64,8 @@ class LanguageModel:
         The score, from 0 to 1, is the winner's weight among all languages and none of them. It is
         low for ambiguous scraps and for scripts that were never learned. A tie goes to the first
         language in alphabetical order. A text that is null or has no letter, like every text
-        under an empty model, is ``und`` with score 0 and null bits.
+        under an empty model, is ``und`` with score 0 and null bits. However long a text is, its
+        repeats get the same result; other columns play no part, and an empty table stays empty.
         """
         shared = SparkSession.active().sparkContext.broadcast(self)
         returns = "lang_pred string, score double, bits_per_byte double"

@@ -171,7 +171,9 @@ class LicenseScanner:
         and greatest start, and ``base_labels`` lists their labels. ``labels`` adds those of the
         templates, except where the same block matches a more specific one, as the Lesser GPL is
         to the GPL. ``score`` is the best containment, 1 for a phrase. A text without any finding,
-        such as a null or empty one, has empty labels, null starts and score 0.
+        such as a null or empty one, has empty labels, null starts and score 0. Long texts are
+        searched to their end, templates that tie all count, other columns are ignored, and an
+        empty table gives no rows.
         """
         digest = self._digest(docs)
         shared = F.col("shared")

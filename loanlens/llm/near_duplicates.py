@@ -140,7 +140,8 @@ def duplicate_groups(docs: DataFrame, minhash: CirculantMinHash = CirculantMinHa
     The component is the least id that can be reached through similar pairs, and only the document
     with that id is kept. A text that is null or has no word is linked to nothing. Nor is a row
     without an id, which has no component and is kept. Rows that share an id are one document,
-    linked through each of its texts. An empty table gives no rows.
+    linked through each of its texts. Long texts are compared whole, a pair exactly at the
+    threshold is similar, other columns are ignored, and an empty table gives no rows.
     """
     text = text_or_empty("text")
     texts = docs.select("doc_id", text.alias("text"), F.unhex(F.sha2(text, 256)).alias("digest"))

@@ -74,7 +74,11 @@ class QualityModel:
     biases: np.ndarray
 
     def score(self, text: Column | str) -> Column:
-        """The probability of label 1, from the whole text alone. Null scores as the empty text."""
+        """The probability of label 1, from the whole text alone, however long it is.
+
+        Null scores as the empty text, which has a learned vector of its own. Repeats score alike,
+        other columns play no part, and an empty table stays empty.
+        """
         # The output layer is linear, so it is applied to each vector once, before any averaging.
         margins = self.vectors @ (self.weights[1] - self.weights[0]) + np.diff(self.biases)
         shared = SparkSession.active().sparkContext.broadcast(margins.astype(np.float32))

@@ -112,8 +112,9 @@ def assign_shards(docs: DataFrame, max_bytes: int = DEFAULT_SHARD_BYTES) -> Data
 
     These are ``local_depth``, ``shard_documents``, ``shard_bytes`` and ``oversized``. A shard is
     oversized only if no bit can split it: it holds one very long document, or nothing but rows
-    that are equal in both id and text. Null ids and texts are routed like other values, every
-    row is kept, and an empty table has no shards.
+    that are equal in both id and text. Null ids and texts are routed like other values, and null
+    and empty texts weigh nothing. Every row and every column of another name is kept, and an empty
+    table has no shards.
     """
     return _routed(docs, shard_directory(docs, max_bytes))
 
