@@ -2,8 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the snapshot folder
 that holds ``labels`` and ``benchmark``. All but the last return rows of their input, unchanged.
-Nulls, repeats and very long texts are treated as the stage's operator describes, and an empty
-table stays empty.
+Every stage reads texts of any length whole, passes other columns through whatever their names,
+and leaves an empty table empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,15 +22,20 @@ MIN_LANGUAGE_SCORE = 0.3
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, fitted to the labelled documents, rejects. Without any, all stay."""
+    """Drop what a classifier, fitted to the labelled documents, rejects. Without any, all stay.
+
+    Rows are scored by their text alone, null as empty, so repeats stay or go together. A score
+    exactly at the threshold stays.
+    """
     model = learn_quality(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(model.score("text") >= MIN_QUALITY)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters and those that no learned language explains.
+    """Drop null and empty texts, those without letters and those that no language explains.
 
-    The languages are learned from ``lang``. If no row has one, nothing can be judged and all stay.
+    The languages are learned from the non-null ``lang``; if no row has one, all stay. Rows are then
+    scored by their text alone, so repeats stay or go together. A score at the threshold stays.
     """
     model = learn_languages(docs)
     if not model.languages:
@@ -39,17 +44,27 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the least id."""
+    """Of each group of near duplicates, keep one row of the document with the least id.
+
+    Rows without an id or without a word are duplicates of nothing, and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark. Null and empty texts hold none.
+
+    Rows that share an id, or lack one, stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each ``text`` by its packed ``token_ids`` and their number, ``n_tokens``."""
+    """Replace each ``text`` by its packed ``token_ids`` and their number, ``n_tokens``.
+
+    Every row stays, repeats included. Null and empty texts have no tokens, and earlier columns of
+    those two names are overwritten.
+    """
     encoded = docs.withColumn("token_ids", computed_once(default_tokenizer().encode("text")))
     return encoded.withColumn("n_tokens", token_count("token_ids")).drop("text")
 
