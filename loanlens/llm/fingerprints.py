@@ -20,7 +20,7 @@ WORDS = rf"[^\s{_UNSPACED}]+|[{_UNSPACED}]"
 CHARACTERS = r"(?s)."
 
 # A k-mer is packed into one long, as its hash above its position, so that plain sorts order them.
-_POSITION = 2**26 - 1
+_POSITION = 2**31 - 1
 _HASH = ~_POSITION
 
 _HEX_DIGITS = 8
@@ -116,8 +116,7 @@ class OrderMinHash:
 
         Equal texts have equal fingerprints, and of two k-mers with one hash the earlier is the
         lesser. A text of fewer than ``k`` tokens is one k-mer, and null is like the empty text. All
-        of a long text counts; more than 67 million tokens raise an error. Other columns play no
-        part, and an empty table stays empty.
+        of a long text counts, other columns play no part, and an empty table stays empty.
         """
 
         def from_tokens(tokens: Column) -> Column:
@@ -128,9 +127,7 @@ class OrderMinHash:
                 return F.lpad(digits, _HEX_DIGITS, "0")
 
             chosen = bind(self._numbered_kmers(tokens), self._least_kmers)
-            digits = F.lower(F.array_join(F.transform(chosen, tuple_hash), ""))
-            too_long = F.raise_error(F.lit("A text has too many tokens for a fingerprint"))
-            return F.when(F.size(tokens) <= _POSITION, digits).otherwise(too_long)
+            return F.lower(F.array_join(F.transform(chosen, tuple_hash), ""))
 
         whole = F.coalesce(text, F.lit(""))
         return bind(F.regexp_extract_all(whole, F.lit(self.tokens), 0), from_tokens)

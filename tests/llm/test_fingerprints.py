@@ -21,7 +21,7 @@ def _spark_hash(*values: bytes) -> int:
 
 
 def _rehashed(hashed: int, salt: int) -> int:
-    return _spark_hash(struct.pack("<Q", hashed >> 26 << 26), struct.pack("<i", salt))
+    return _spark_hash(struct.pack("<Q", hashed >> 31 << 31), struct.pack("<i", salt))
 
 
 def _brute_force(tokens: list[str], settings: OrderMinHash) -> str:
@@ -35,7 +35,7 @@ def _brute_force(tokens: list[str], settings: OrderMinHash) -> str:
         for at, hashed in enumerate(numbered):
             is_other = hashed >> (64 - settings.coordinate_bits) != coordinate
             key = _rehashed(hashed, coordinate) if is_other else hashed
-            ranks.append((is_other, (key ^ 2**63) >> 26, at))
+            ranks.append((is_other, (key ^ 2**63) >> 31, at))
         chosen = sorted(at for _, _, at in sorted(ranks)[: settings.tuple_size])
         digits += f"{_spark_hash(*(struct.pack('<Q', kmers[at]) for at in chosen)) >> 32:08x}"
     return digits
