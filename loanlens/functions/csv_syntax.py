@@ -9,10 +9,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# All repetition is possessive, so matching takes linear time and no stack, however long a field.
-_CONTENT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_CONTENT}"?)?+[^,\r\n]*+'
-_RECORD = rf'(?:[^"\r\n]++|(?<![^,\r\n])"{_CONTENT}"?|")++'
+# No group gives back what it matched, so matching takes linear time and no stack, however long a
+# field. The classes inside them are greedy, because Java has a tight loop only for that kind.
+_CONTENT = r'(?:[^"]+|"")*+'
+_FIELD = rf'(?>(?:"{_CONTENT}"?)?+[^,\r\n]*)'
+_RECORD = rf'(?:[^"\r\n]+|(?<![^,\r\n])"{_CONTENT}"?|")++'
 _UNCLOSED = rf'\A(?:{_FIELD}[,\r\n])*+"{_CONTENT}\z'
 _QUOTED_PARTS = rf'(?s)\A"({_CONTENT})"?(.*)'
 
