@@ -9,6 +9,7 @@ from loanlens.operators.checks import bind_rules
 from loanlens.operators.rules import RULE_KEY, UNIQUE
 from loanlens.operators.validation import judged_count, validate, with_broken_rules
 from loanlens.session import concurrently
+from loanlens.sources.scratch import temporary_tables
 from loanlens.sources.stores import ResultArchive
 from loanlens.sources.tables import TableStore
 
@@ -48,15 +49,17 @@ def quarantine(dataset: str, rows: DataFrame, rules: DataFrame, tables: TableSto
     Rows are unchanged, and quarantined ones name every usable rule that they break. Returns the
     quarantined table.
     """
-    flagged = with_broken_rules(rows, bind_rules(rules, {dataset: rows})[dataset])
+    spark, checks = rows.sparkSession, bind_rules(rules, {dataset: rows})[dataset]
     broken = F.array_size("broken_rules")
-    parts = {
-        f"{dataset}_accepted": flagged.where(broken == 0).drop("broken_rules"),
-        f"{dataset}_quarantined": flagged.where(broken > 0).withColumns(
-            {"broken_count": broken, "broken_rules": F.array_join("broken_rules", ",")}
-        ),
-    }
-    _, held = concurrently(rows.sparkSession, lambda name: tables.replace(name, parts[name]), parts)
+    with temporary_tables(spark) as store:
+        flagged = store(with_broken_rules(rows, checks))
+        parts = {
+            f"{dataset}_accepted": flagged.where(broken == 0).drop("broken_rules"),
+            f"{dataset}_quarantined": flagged.where(broken > 0).withColumns(
+                {"broken_count": broken, "broken_rules": F.array_join("broken_rules", ",")}
+            ),
+        }
+        _, held = concurrently(spark, lambda name: tables.replace(name, parts[name]), parts)
     return held
 
 
