@@ -2,17 +2,16 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.general import labels_where
 from loanlens.functions.names import column
 from loanlens.operators.frames import local_frame
-from loanlens.operators.ordering import with_running_total
 from loanlens.operators.profiling import null_counts
 from loanlens.plans.cleaning.tables import LoanBook
 from loanlens.plans.reports.marts import Mart, stack_marts, write_marts
-from loanlens.sources.csv_files import read_csv, write_csv
+from loanlens.sources.csv_files import export_csv, read_csv
 from loanlens.sources.scratch import temporary_tables
 from loanlens.sources.tables import VARCHAR_LENGTH, TableStore, sql_type
 
@@ -22,7 +21,7 @@ def export_marts(book: LoanBook, paths: Mapping[Mart, str]) -> dict[str, DataFra
 
     def export(mart: Mart, rows: DataFrame) -> DataFrame:
         ordered = mart.with_headings(rows.orderBy(*map(F.asc_nulls_last, mart.order)))
-        write_csv(ordered, paths[mart])
+        export_csv(ordered, paths[mart])
         return mart.with_column_names(read_csv(rows.sparkSession, paths[mart], ordered.schema))
 
     return write_marts(book, paths, export)
@@ -33,8 +32,12 @@ def number_exported_records(exports: Mapping[str, DataFrame]) -> DataFrame:
     # A file is read by one task from start to end, and files are named in the order of the sort.
     place = {"file": F.input_file_name(), "line": F.monotonically_increasing_id()}
     records = stack_marts({name: rows.withColumns(place) for name, rows in exports.items()}, *place)
-    numbered = with_running_total(records, ["mart"], list(place), F.lit(1), "row_no")
-    return numbered.select("mart", "row_no", *records.drop("mart", *place).columns)
+    file = ["mart", "file"]
+    before = F.sum("count").over(Window.partitionBy("mart").orderBy("file")) - F.col("count")
+    offsets = records.groupBy(file).count().select(*file, before.alias("before"))
+    row_no = F.col("before") + F.row_number().over(Window.partitionBy(file).orderBy("line"))
+    figures = records.drop("mart", *place).columns
+    return records.join(offsets, file).select("mart", row_no.alias("row_no"), *figures)
 
 
 def load_typed_table(

@@ -17,7 +17,7 @@ from loanlens.plans.reports.marts import publish_marts
 from loanlens.plans.stages.extracts import Extracts
 from loanlens.plans.stages.workspace import Workspace
 from loanlens.session import concurrently
-from loanlens.sources.csv_files import read_csv, with_expected_types, write_csv
+from loanlens.sources.csv_files import export_csv, read_csv, with_expected_types
 
 RULE_REPORT_TABLE = "rule_report"
 CLEANED_TABLES = [dataset.table_name for dataset in DATASETS.values()]
@@ -61,7 +61,7 @@ def publish_cleaned(workspace: Workspace, raw: Mapping[str, DataFrame]) -> None:
         if dataset is LOANS:
             rows = rows.withColumn("loan_term", or_unknown(F.col("loan_term")))
         stored = workspace.tables.replace(dataset.table_name, rows)
-        write_csv(stored, workspace.published_path(dataset))
+        export_csv(stored, workspace.published_path(dataset))
 
     concurrently(workspace.spark, publish, DATASETS.values())
 

@@ -19,7 +19,7 @@ from loanlens.plans.stages.restore import restore_snapshot
 from loanlens.plans.stages.run import Stage, StageFailed, find_outputs, run_all, run_stage
 from loanlens.plans.stages.workspace import Workspace
 from loanlens.session import concurrently
-from loanlens.sources.csv_files import read_csv, read_raw_csv, write_csv
+from loanlens.sources.csv_files import export_csv, read_csv, read_raw_csv, write_csv
 from loanlens.sources.scratch import scratch_folder, temporary_tables
 from loanlens.sources.snapshot import read_table, read_tables
 from loanlens.sources.tables import ParquetTables, TypedTables
@@ -123,7 +123,7 @@ def csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Export the raw loans, multi-line notes included, as CSV and read them back without loss."""
     loans = nullify_missing(read_table(spark, data_dir, LOANS.name))
     path = f"{output_dir or scratch_folder(spark, 'export')}/{LOANS.file_name}"
-    write_csv(loans, path)
+    export_csv(loans, path)
     return read_csv(spark, path, loans.schema)
 
 

@@ -28,7 +28,7 @@ def restore_snapshot(
 
     def restore_extract(dataset: Dataset) -> None:
         rows = read_as_stored(spark, data_dir, dataset.name)
-        write_csv(rows, f"{root}/{raw_path(dataset)}", mode="errorifexists")
+        write_csv(rows, f"{root}/{raw_path(dataset)}")
 
     steps = [partial(restore_extract, dataset) for dataset in DATASETS.values()]
     if catalog:

@@ -4,6 +4,8 @@
 go through ``read_raw_csv``, which splits them between tasks and accounts for every record.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructType
@@ -11,10 +13,16 @@ from pyspark.sql.types import DataType, DoubleType, LongType, StringType, Struct
 from loanlens.functions.names import column, normal_name
 from loanlens.functions.values import missing_to_null, to_integer, to_number
 from loanlens.operators.csv_records import CsvRecords, column_names
+from loanlens.session import concurrently
 from loanlens.sources.csv_blocks import read_blocks
+from loanlens.sources.files import Folder
 
 MAX_RECORDS_PER_FILE = 1_000_000
 
+# Spark names a file by its task and its number within that task; an export just counts its files.
+_WRITTEN_PART = re.compile(r"part-(\d+)-.*-c(\d+)\.csv")
+_EXPORTED_PART = re.compile(r"part-\d{8}\.csv")
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -39,7 +47,7 @@ _READING = {
 }
 
 
-def write_csv(table: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(table: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a table as a folder of CSV files, with null as an empty field."""
     if len(table.columns) == 1:
         # A lone null would be a blank line, which readers skip; empty text is written as "".
@@ -48,6 +56,24 @@ def write_csv(table: DataFrame, path: str, mode: str = "overwrite") -> None:
     table.write.mode(mode).options(**_WRITING).csv(path)
 
 
+def export_csv(table: DataFrame, path: str) -> None:
+    """``write_csv`` to numbered files, which take the place of an earlier export's.
+
+    Those are overwritten only once all rows are written, so a failed job leaves them readable.
+    Any that the new export does not need are emptied. Files of other names are never touched.
+    """
+    spark = table.sparkSession
+    folder = Folder(spark, path)
+    with folder.staging() as staging:
+        write_csv(table, f"{path}/{staging}", mode="append")
+        written = filter(None, map(_WRITTEN_PART.fullmatch, folder.names(staging)))
+        in_order = sorted(written, key=lambda part: tuple(map(int, part.groups())))
+        sources = {f"part-{at:08d}.csv": f"{staging}/{part[0]}" for at, part in enumerate(in_order)}
+        concurrently(spark, lambda name: folder.rename(sources[name], name), sources)
+    earlier = set(filter(_EXPORTED_PART.fullmatch, folder.names()))
+    concurrently(spark, folder.touch, earlier - sources.keys())
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read files of a known schema. A different header or an unreadable value is an error."""
     return spark.read.schema(schema).options(**_READING, mode="FAILFAST").csv(path)

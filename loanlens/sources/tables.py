@@ -1,5 +1,6 @@
 """Places to publish named tables: Parquet folders, a Spark database or a JDBC database."""
 
+import uuid
 from collections.abc import Mapping
 from typing import Protocol
 
@@ -67,7 +68,8 @@ class ParquetTables:
 class TypedTables:
     """Tables with declared SQL types, in a database of the session's catalog.
 
-    Spark rejects a write that holds text longer than the declared length.
+    Spark rejects a write that holds text longer than the declared length. A table is filled under
+    another name first, so a failed write leaves the earlier rows readable.
     """
 
     def __init__(self, spark: SparkSession, database: str, location: str):
@@ -80,10 +82,15 @@ class TypedTables:
         return f"{self._database}.{quoted(name)}"
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        table = self._table(name)
+        table, staged = self._table(name), self._table(f"staging_{uuid.uuid4().hex}")
+        self._spark.sql(f"CREATE TABLE {staged} ({column_definitions(rows.schema)}) USING parquet")
+        try:
+            rows.write.insertInto(staged)
+        except Exception:
+            self._spark.sql(f"DROP TABLE {staged}")
+            raise
         self._spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self._spark.sql(f"CREATE TABLE {table} ({column_definitions(rows.schema)}) USING parquet")
-        rows.write.insertInto(table, overwrite=True)
+        self._spark.sql(f"ALTER TABLE {staged} RENAME TO {table}")
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:

@@ -15,7 +15,7 @@ from loanlens.operators import csv_text, joins
 from loanlens.operators.csv_records import CsvRecords
 from loanlens.operators.frames import local_frame
 from loanlens.sources.csv_blocks import BLOCK_BYTES, read_blocks
-from loanlens.sources.csv_files import read_csv, read_raw_csv, write_csv
+from loanlens.sources.csv_files import export_csv, read_csv, read_raw_csv, write_csv
 from tests.support import assert_rows, configured, rows_of
 
 _TROUBLE = 'a,"\\\n\r\t #\0é🙂'
@@ -26,22 +26,32 @@ _FILES = "file_id bigint, csv_text string"
 def test_text_comes_back_identical(spark, tmp_path_factory, rows):
     table = local_frame(spark, rows, "`first, column` string, second string")
     path = str(tmp_path_factory.mktemp("csv"))
-    write_csv(table, path)
+    export_csv(table, path)
     assert_rows(read_csv(spark, path, table.schema), rows)
 
 
 def test_numbers_and_times_come_back_identical_and_replace_an_earlier_export(spark, tmp_path):
     rows = [(2**63 - 1, 0.1 + 0.2, datetime(2024, 3, 10, 2, 30, 0, 1)), (None, -math.inf, None)]
     table = local_frame(spark, rows, "id bigint, amount double, at timestamp_ntz")
-    write_csv(table.union(table), str(tmp_path))
-    write_csv(table, str(tmp_path))
+    export_csv(table.union(table), str(tmp_path))
+    export_csv(table, str(tmp_path))
     assert rows_of(read_csv(spark, str(tmp_path), table.schema)) == rows
 
 
+def test_a_failed_export_leaves_the_earlier_one_and_no_export_touches_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    numbers = spark.range(24, numPartitions=12)
+    export_csv(numbers, str(tmp_path))
+    with pytest.raises(Exception, match="no more"):
+        export_csv(numbers.selectExpr("if(id < 23, 0, raise_error('no more')) id"), str(tmp_path))
+    notes, *parts = (file.read_text() for file in sorted(tmp_path.iterdir()))
+    assert notes == "mine" and parts == [f"id\n{at}\n{at + 1}\n" for at in range(0, 24, 2)]
+
+
 def test_a_lone_null_is_a_record(spark, tmp_path):
     table = local_frame(spark, [(None,), ("a",), (None,)], "purpose string")
-    write_csv(table, str(tmp_path))
-    assert read_csv(spark, str(tmp_path), table.schema).count() == 3
+    write_csv(table, f"{tmp_path}/new")
+    assert read_csv(spark, f"{tmp_path}/new", table.schema).count() == 3
 
 
 # These files are broken on purpose.

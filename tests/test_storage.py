@@ -150,6 +150,8 @@ def test_typed_tables_declare_and_enforce_their_types(spark, tmp_path):
     assert_rows(declared, [("k", "int"), ("v", "varchar(255)")])
     with pytest.raises(PySparkException, match="EXCEED_LIMIT_LENGTH"):
         tables.replace("t", local_frame(spark, [(1, "x" * 256)], _PAIRS))
+    assert_rows(tables.read("t"), [(1, None)])
+    assert [table.name for table in spark.catalog.listTables("typed_test", "t|staging*")] == ["t"]
 
 
 def test_jdbc_tables_are_overwritten_over_a_bounded_number_of_connections(spark):
