@@ -85,12 +85,12 @@ def heavy_hitters(table: DataFrame, value: Column, share: float, tolerance: floa
     tracked = max(math.ceil(3.5 / tolerance), most)
     sketch = F.expr(f"approx_top_k_accumulate(item, {tracked + 1})").alias("sketch")
     top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked + 1}), {most + 1})")
-    # A null is added because no sketch at all cannot be united.
-    items = table.select(value.alias("item")).union(table.sparkSession.sql("SELECT NULL"))
     return (
-        with_merge_group(items)
+        with_merge_group(table.select(value.alias("item")))
         .groupBy("merge_group")
         .agg(sketch, F.count("item").alias("count"))
+        # Without a key, a task that got no sketch would still try to unite its sketches, and fail.
+        .groupBy(F.lit("all"))
         .agg(top.alias("top"), F.sum("count").alias("total"))
         .select(F.inline("top"), "total")
         .where(F.col("item").isNotNull() & (F.try_divide("count", "total") >= share))

@@ -100,6 +100,12 @@ def test_a_key_under_a_thousandth_of_the_rows_is_hot_if_it_fills_several_tasks(s
     assert rows.where(is_hot).groupBy("k").count().collect() == [(0, 1600)]
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("count", [0, 1])
+def test_no_key_is_hot_when_tasks_have_no_rows(spark, count):
+    assert hot_key_test(_skewed(spark).where(F.col("id") < count), ["k"]) is None
+
+
 def test_salting_copes_with_keys_of_different_widths(spark):
     right = local_frame(spark, [(0, "a")], "k int, v string")
     left = _skewed(spark)
