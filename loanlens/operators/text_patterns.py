@@ -69,22 +69,24 @@ def _symbols(text: Column) -> Column:
     return F.sort_array(F.array_distinct(F.split(masked, "")))
 
 
-def _common_shapes(cells: DataFrame) -> dict[int, list[int]]:
-    """The digests of the common shapes, for each column that these cover."""
-    shapes = cells.groupBy("column_id", _shape_digest().alias("digest")).count()
+def _common_shapes(cells: DataFrame, max_runs: int) -> dict[int, list[int]]:
+    """The digests of the common shapes, for each column that these cover and that is not prose."""
+    runs = F.length(_shape(F.col("text"))).alias("runs")
+    shapes = cells.groupBy("column_id", _shape_digest().alias("digest"), runs).count()
     totals = shapes.groupBy("column_id").agg(F.sum("count").alias("total"))
     share = F.col("count") / F.col("total")
     common = shapes.join(F.broadcast(totals), "column_id").where(share >= MIN_SHAPE_SHARE)
-    columns = common.groupBy("column_id").agg(F.collect_list("digest"), F.sum(share)).collect()
-    return {column: digests for column, digests, covered in columns if covered >= MIN_COVERAGE}
+    can_list = (F.sum(share) >= MIN_COVERAGE) & (F.max("runs") <= max_runs)
+    columns = common.groupBy("column_id").agg(F.collect_list("digest"), can_list).collect()
+    return {column: digests for column, digests, is_listed in columns if is_listed}
 
 
-def _stand_ins(cells: DataFrame, affix_chars: int, seed: int) -> DataFrame:
+def _stand_ins(cells: DataFrame, affix_chars: int, max_runs: int, seed: int) -> DataFrame:
     """Count the cells by a ``mask``, or else by a ``sample`` of their ends and their symbols.
 
     Both are null for a cell of a rare shape in a column of shapes, which no pattern will match.
     """
-    common, text = _common_shapes(cells), F.col("text")
+    common, text = _common_shapes(cells, max_runs), F.col("text")
     digests = [digest for each in common.values() for digest in each]
     has_shapes = F.col("column_id").isin(*common)
     ends = F.lit(affix_chars)
@@ -214,7 +216,7 @@ def _fit(facts: Sequence[Row], weight: str) -> dict[int, tuple[str, str]]:
 
 
 def learn_patterns(
-    tables: Mapping[str, DataFrame], affix_chars: int = 8, seed: int = 0
+    tables: Mapping[str, DataFrame], affix_chars: int = 8, max_runs: int = 500, seed: int = 0
 ) -> DataFrame:
     """One proposed pattern rule per raw text column that has values to learn from.
 
@@ -225,10 +227,12 @@ def learn_patterns(
     Args:
         tables: The raw tables by dataset name.
         affix_chars: The longest literal beginning or ending that a pattern may demand.
+        max_runs: A column in which a shape of more runs is common counts as free text, and all its
+            cells are described by their characters. Matching such a shape could exhaust the stack.
         seed: Fixes which cells are held out.
     """
     cells = Cells(text_columns(tables))
-    stand_ins = materialize(_stand_ins(cells.present(), affix_chars, seed), "stand-ins")
+    stand_ins = materialize(_stand_ins(cells.present(), affix_chars, max_runs, seed), "stand-ins")
     facts = _facts(stand_ins, affix_chars)
     trial = {column: java_pattern(found[1]) for column, found in _fit(facts, "learned").items()}
     patterns = local_frame(

@@ -209,6 +209,12 @@ def test_learned_patterns_accept_the_usual_and_reject_stray_spellings(spark):
         assert not any(matches(row[position]) for row in stray) and not matches("x")
 
 
+def test_patterns_describe_a_repeated_long_text_by_its_characters(spark):
+    notes = ["Paid 1 of 2. " * 10_000] * 3 + ["Called"] * 97
+    (rule,) = learn_patterns({"t": local_frame(spark, zip(notes), "note string")}).collect()
+    assert rule.method == "alphabet" and all(re.search(rule.regex, note) for note in notes)
+
+
 def test_learned_patterns_fit_held_out_cells(spark, medium_snapshot):
     learned = learn_text_patterns(spark, medium_snapshot).collect()
     with connect_duckdb(medium_snapshot) as duck:
