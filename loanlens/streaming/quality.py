@@ -38,8 +38,13 @@ def keep_column_profile(records: DataFrame, folder: str) -> DataFrame:
         columns = cells.labelled(figures, "left").drop("dataset_name", "stored_type")
         return columns.fillna(0, ["row_count", "missing_count"])
 
+    def update(batch: DataFrame) -> None:
+        # A join may leave partitions unread, and their state would then never be committed.
+        with temporary_tables(batch.sparkSession) as store:
+            table.replace(named(store(batch)))
+
     table = VersionedTable(records.sparkSession, folder, named(profile).schema)
-    return follow(profile, table, lambda batch: table.replace(named(batch)), mode="complete")
+    return follow(profile, table, update, mode="complete")
 
 
 def _value_name(check: Check) -> str:

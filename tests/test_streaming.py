@@ -18,7 +18,7 @@ from loanlens.sources.files import Folder
 from loanlens.sources.tables import ParquetTables
 from loanlens.streaming import queries
 from loanlens.streaming.ingest import ingest_loan_files, set_aside_table
-from tests.support import assert_matches_sql, assert_rows, connect_duckdb, write_table
+from tests.support import assert_matches_sql, assert_rows, configured, connect_duckdb, write_table
 
 _STREAMED_TABLE = {
     **{name: "loan_arrivals" for name in vars(queries) if name.startswith("stream_")},
@@ -73,6 +73,13 @@ def test_result_survives_any_order_and_stops(spark, awkward_snapshot, tmp_path,
     assert_matches_sql(query(*arguments), connect_duckdb(awkward_snapshot), duckdb_sql(name))
 
 
+def test_the_profile_commits_its_state_when_no_join_is_broadcast(spark, awkward_snapshot):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "12"}
+    with configured(spark, settings):
+        rows = queries.stream_column_profile(spark, awkward_snapshot)
+    assert_matches_sql(rows, connect_duckdb(awkward_snapshot), duckdb_sql("stream_column_profile"))
+
+
 def test_ingest_reads_each_file_once_and_refreshes_the_marts(spark, awkward_snapshot, tmp_path):
     landing, book = tmp_path / "landing", LoanBook.from_snapshot(spark, awkward_snapshot)
     tables = ParquetTables(spark, str(tmp_path / "marts"))
