@@ -58,6 +58,23 @@ def _slots(cell: Column, data_type: T.DataType) -> dict[str, Column]:
     return {"text": F.to_json(F.array(_without_negative_zero(cell, data_type)), _EXACT_JSON)}
 
 
+def cell_from_slots(data_type: T.DataType) -> Column:
+    """The cell of that type which a row's value slots stand for; any number as a double."""
+    match data_type:
+        case T.StringType():
+            return F.col("text")
+        case T.NumericType():
+            return F.col("number")
+        case T.BooleanType():
+            return F.col("integer").cast(data_type)
+        case T.TimestampType():
+            return F.timestamp_micros("integer")
+        case T.TimestampNTZType():
+            epoch = F.lit("1970-01-01").cast(data_type)
+            return F.timestamp_add("MICROSECOND", "integer", epoch)
+    return F.from_json("text", T.ArrayType(data_type), _EXACT_JSON)[0]
+
+
 def compact_text() -> Column:
     """A cell's text, or its SHA-256 digest if that is shorter, to compare long texts cheaply."""
     text = F.col("text")

@@ -10,6 +10,7 @@ from loanlens.functions.values import to_integer, to_number, to_truth
 from loanlens.operators.cells import Cells, compact_text
 from loanlens.operators.frames import local_frame, stack_labelled
 from loanlens.operators.ordering import top_per_group
+from loanlens.operators.tallies import count_copies
 
 _COUNTS = ["row_count", "missing_count", "integer_count", "number_count", "truth_count"]
 
@@ -74,10 +75,20 @@ def _measure_columns(tables: Mapping[str, DataFrame], raw: bool) -> DataFrame:
     )
 
 
+def _values(cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    value = [compact_text().alias("text"), "integer", "number"]
+    return cells.select(*by, "column_id", "missing", *value)
+
+
 def value_counts(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The ``count`` of each different value of each column, with long texts compared by digest."""
-    value = [compact_text().alias("text"), "integer", "number"]
-    return cells.groupBy(*by, "column_id", "missing", *value).count()
+    values = _values(cells, by)
+    return values.groupBy(*map(column, values.columns)).count()
+
+
+def key_counts(cells: DataFrame, cell_count: int, by: Sequence[str] = ()) -> DataFrame:
+    """``value_counts`` for up to ``cell_count`` cells of columns whose values mostly differ."""
+    return count_copies(_values(cells, by), cell_count)
 
 
 def _repeating_columns(
