@@ -14,6 +14,10 @@ from loanlens.operators.tallies import count_copies
 
 _COUNTS = ["row_count", "missing_count", "integer_count", "number_count", "truth_count"]
 
+# A repeat among the first rows of a large table spares its column the shuffle of all values.
+_FIRST_ROWS = 20_000
+_LARGE_TABLE_ROWS = 10 * _FIRST_ROWS
+
 
 def type_evidence(cells: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Count, per group of cells, how many can be read as an integer, a number or a truth value.
@@ -69,6 +73,7 @@ def _measure_columns(tables: Mapping[str, DataFrame], raw: bool) -> DataFrame:
         "dataset_name",
         "column_name",
         data_type.alias("data_type"),
+        "row_count",
         "missing_count",
         bounds[0].alias("min_value"),
         bounds[1].alias("max_value"),
@@ -91,17 +96,31 @@ def key_counts(cells: DataFrame, cell_count: int, by: Sequence[str] = ()) -> Dat
     return count_copies(_values(cells, by), cell_count)
 
 
-def _repeating_columns(
-    tables: Mapping[str, DataFrame], candidates: Sequence[tuple[str, str]], raw: bool
-) -> set[tuple[str, str]]:
+def _without_repeats(
+    tables: Mapping[str, DataFrame], candidates: Mapping[tuple[str, str], int], raw: bool
+) -> dict[tuple[str, str], int]:
+    """Those candidates, which are columns with their numbers of rows, whose values all differ."""
     if not candidates:
-        return set()
+        return {}
     wanted: dict[str, list[Column]] = {}
     for dataset, name in candidates:
         wanted.setdefault(dataset, []).append(column(name))
     cells = Cells({name: tables[name].select(each) for name, each in wanted.items()}, markers=raw)
-    repeating = value_counts(cells.present()).where("count > 1").select("column_id").distinct()
-    return {cells.columns[row.column_id][:2] for row in repeating.collect()}
+    counts = key_counts(cells.present(), sum(candidates.values()))
+    found = counts.where("count > 1").select("column_id").distinct().collect()
+    repeating = {cells.columns[row.column_id][:2] for row in found}
+    return {key: rows for key, rows in candidates.items() if key not in repeating}
+
+
+def _unique_columns(
+    tables: Mapping[str, DataFrame], candidates: Mapping[tuple[str, str], int], raw: bool
+) -> set[tuple[str, str]]:
+    """A column can be ruled out by its first rows, but only all its rows can prove it unique."""
+    large = {key: _FIRST_ROWS for key, rows in candidates.items() if rows > _LARGE_TABLE_ROWS}
+    first_rows = {dataset: tables[dataset].limit(_FIRST_ROWS) for dataset, _ in large}
+    ruled_out = large.keys() - _without_repeats(first_rows, large, raw).keys()
+    remaining = {key: rows for key, rows in candidates.items() if key not in ruled_out}
+    return set(_without_repeats(tables, remaining, raw))
 
 
 def describe_columns(tables: Mapping[str, DataFrame], raw: bool = True) -> DataFrame:
@@ -118,13 +137,13 @@ def describe_columns(tables: Mapping[str, DataFrame], raw: bool = True) -> DataF
     """
     tables = {name: table for name, table in tables.items() if table.columns}
     measured = _measure_columns(tables, raw).collect() if tables else []
-    candidates = [(row.dataset_name, row.column_name) for row in measured if row.missing_count < 2]
-    unique = set(candidates) - _repeating_columns(tables, candidates, raw)
+    candidates = {row[:2]: row.row_count for row in measured if row.missing_count < 2}
+    unique = _unique_columns(tables, candidates, raw)
     return local_frame(
         SparkSession.active(),
         [
             (dataset, name, data_type, missing > 0, (dataset, name) in unique, least, greatest)
-            for dataset, name, data_type, missing, least, greatest in measured
+            for dataset, name, data_type, _, missing, least, greatest in measured
         ],
         "dataset_name string, column_name string, data_type string, nullable boolean,"
         " uniqueness boolean, min_value string, max_value string",

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from loanlens.operators import tallies
+from loanlens.operators import profiling, tallies
 from loanlens.operators.frames import local_frame
 from loanlens.operators.rules import BETWEEN, MATCH, NOT_NULL, UNIQUE
 from loanlens.operators.validation import offending_examples, validate, validate_with_evidence
@@ -68,3 +68,19 @@ def test_repeats_of_any_type_are_shown_as_they_are(spark):
     texts = ["true", "2024-03-01", "2024-03-01 02:00:00", "[a, b]"]
     expected = [*((text, None) for text in texts), (None, 1.5)]
     assert_rows(examples.select("value_text", "value_number"), expected)
+
+
+def test_only_columns_without_early_repeats_are_counted_in_full(spark, small_tasks, monkeypatch):
+    counted = []
+
+    def count_copies(rows, row_count):
+        counted.append(row_count)
+        return tallies.count_copies(rows, row_count)
+
+    monkeypatch.setattr(profiling, "count_copies", count_copies)
+    monkeypatch.setattr(profiling, "_FIRST_ROWS", 10)
+    monkeypatch.setattr(profiling, "_LARGE_TABLE_ROWS", 100)
+    table = spark.range(0, 1000, 1, 4).selectExpr("id", "id % 2 AS early", "id % 999 AS late")
+    described = profiling.describe_columns({"d": table}).select("column_name", "uniqueness")
+    assert_rows(described, [("id", True), ("early", False), ("late", False)])
+    assert counted == [3 * 10, 2 * 1000]
