@@ -31,6 +31,9 @@ from loanlens.sources.scratch import in_one_scan, materialize
 
 FILE = ["dataset_name", "file_id"]
 
+# Splitting stores the blocks' starts, their records and the records that straddle blocks.
+STORED_TABLES = 3
+
 # A block starts where a quote would open a field, in unquoted text, inside quotes, or before
 # anything of its file. Each lead-in puts the record pattern into that state.
 _OPENING, _UNQUOTED, _QUOTED, _FILE_START = range(4)

@@ -8,8 +8,9 @@ from enum import IntEnum
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.datasets import DATASETS
+from loanlens.datasets import DATASETS, RAW_ZONE
 from loanlens.operators.catalog import TRAITS
+from loanlens.operators.csv_records import STORED_TABLES
 from loanlens.operators.frames import local_frame, stack, stack_labelled
 from loanlens.operators.rules import COLUMN_KEY, RULE_KEY, with_numeric_bounds
 from loanlens.operators.validation import with_every_dataset
@@ -17,8 +18,8 @@ from loanlens.plans.reports.marts import MARTS
 from loanlens.plans.stages import jobs
 from loanlens.plans.stages.extracts import Extracts
 from loanlens.plans.stages.workspace import Workspace
-from loanlens.sources.files import Folder
-from loanlens.sources.scratch import temporary_tables
+from loanlens.sources.files import Folder, listing_stamp
+from loanlens.sources.scratch import resumable_tables
 from loanlens.sources.tables import TableStore
 
 logger = logging.getLogger(__name__)
@@ -88,7 +89,8 @@ def run_all(
     """Run all five stages and return the number of rows in each stored output.
 
     The run time identifies the run. Every finished stage is recorded in the output folder, so
-    calling this again with the same time carries on where a failed attempt stopped.
+    calling this again with the same time carries on where a failed attempt stopped. It also takes
+    over the records that the attempt had parsed, unless a raw file has changed since.
 
     Args:
         spark: The session to run in.
@@ -104,7 +106,9 @@ def run_all(
     workspace = Workspace(spark, output_dir, tables)
     progress = Folder(spark, f"{output_dir}/runs/{run_time:%Y%m%d_%H%M%S}")
     remaining = [stage for stage in Stage if not progress.has(f"{stage.name.lower()}.done")]
-    with temporary_tables(spark) as store:
+    stamp = listing_stamp(spark, f"{input_dir}/{RAW_ZONE}")
+    parsed = Folder(spark, f"{progress.path}/parsed-{stamp}")
+    with resumable_tables(spark, parsed, STORED_TABLES) as store:
         extracts = Extracts.of_raw_zone(workspace, input_dir, store)
         for stage in remaining:
             logger.info("Stage %d (%s) begins", stage, stage.name.lower())

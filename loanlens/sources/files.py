@@ -1,10 +1,12 @@
 """The few file operations that the DataFrame API lacks, through Hadoop's file system client."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def first_bytes(spark: SparkSession, uri: str, count: int) -> bytes:
@@ -18,6 +20,17 @@ def first_bytes(spark: SparkSession, uri: str, count: int) -> bytes:
         stream.close()
 
 
+def listing_stamp(spark: SparkSession, path: str) -> str:
+    """A name that changes with the path, size or modification time of any file under a folder."""
+    try:
+        files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    except AnalysisException:
+        # What cannot be listed equals nothing seen before; reading it will report the problem.
+        return uuid.uuid4().hex
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return files.agg(F.concat_ws("-", F.count("*"), F.hex(digest))).first()[0]
+
+
 class Folder:
     """A folder on any file system that Spark can reach. Names are relative to it."""
 
@@ -65,11 +78,19 @@ class Folder:
         context.rename(*paths, options)
 
     @contextmanager
-    def staging(self) -> Iterator[str]:
-        """The name of a new subfolder that readers ignore, removed again on leaving."""
-        name = f"_staging-{uuid.uuid4().hex}"
+    def staging(self, keep_on_error: Callable[[], bool] = lambda: False) -> Iterator[str]:
+        """The name of a new subfolder that readers ignore, removed again on leaving.
+
+        Args:
+            keep_on_error: Asked if the block raises, whether the subfolder is worth keeping.
+        """
+        name, keep = f"_staging-{uuid.uuid4().hex}", False
         self._system.mkdirs(self._child(name))
         try:
             yield name
+        except BaseException:
+            keep = keep_on_error()
+            raise
         finally:
-            self._system.delete(self._child(name), True)
+            if not keep:
+                self._system.delete(self._child(name), True)

@@ -7,6 +7,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
+from itertools import count
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,6 +65,41 @@ def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], Data
         yield lambda frame: write_and_read(frame, f"{folder.path}/{name}/{uuid.uuid4().hex}")
 
 
+@contextmanager
+def resumable_tables(
+    spark: SparkSession, notes: Folder, table_count: int
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """``temporary_tables`` for a fixed series of tables, which outlives a block that fails.
+
+    A complete series is noted in a folder. A later block with that folder gets the same tables
+    back, in order, and computes none. If any of their files has gone, it writes them all anew.
+    Tables that an earlier block wrote are left to the shared folder's retention policy.
+    """
+    shared, numbers = Folder(spark, _shared_folder(spark)), count(1)
+
+    def note(name: str) -> str:
+        return f"{name}/{shared.size(name)}"
+
+    def is_complete(name: str) -> bool:
+        return shared.has(name) and notes.has(note(name))
+
+    def read(name: str, frame: DataFrame) -> DataFrame:
+        return spark.read.schema(frame.schema).parquet(f"{shared.path}/{name}/{next(numbers)}")
+
+    def write(name: str, frame: DataFrame) -> DataFrame:
+        number = next(numbers)
+        stored = write_and_read(frame, f"{shared.path}/{name}/{number}")
+        if number == table_count:
+            notes.touch(note(name))
+        return stored
+
+    if earlier := next(filter(is_complete, notes.names()), None):
+        yield partial(read, earlier)
+    else:
+        with shared.staging(keep_on_error=lambda: is_complete(own)) as own:
+            yield partial(write, own)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a narrow frame once into a reliable checkpoint, keeping its partitions."""
     _shared_folder(frame.sparkSession)
