@@ -1,6 +1,7 @@
 """Reading text files of any size as numbered blocks, by as many tasks as they have splits."""
 
 from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 from itertools import groupby
 
 import numpy as np
@@ -19,55 +20,54 @@ _SAMPLE_BYTES = 2**16
 _BLOCKS = "dataset_name string, file_id string, block_no long, text binary"
 
 
-def _lines(spark: SparkSession, dataset: str, paths: str | Sequence[str]) -> DataFrame:
-    """The files cut at one kind of line end, which leaves every other byte in the text.
-
-    Either kind gives the same records. The one that is commoner in a file gives shorter lines.
-    """
-    separator = "\n"
-    lines = spark.read.text(paths, lineSep=separator)
-    for file in lines.inputFiles()[:1]:
-        sample = first_bytes(spark, file, _SAMPLE_BYTES)
-        if sample.count(b"\r") > 2 * sample.count(b"\n"):
-            separator = "\r"
-            lines = spark.read.text(paths, lineSep=separator)
-    return lines.select(
-        F.lit(dataset).alias("dataset_name"),
-        F.col("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.lit(separator.encode()).alias("separator"),
-        F.col("value").cast("binary").alias("line"),
-    )
-
-
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, bytes]]:
+def _runs(batches: Iterator[pa.RecordBatch], separator: bytes) -> Iterator[tuple[tuple, bytes]]:
     """Each run of lines from one split, with a separator before every line."""
     for batch in batches:
         *keys, lines = batch.columns
         changes = [pc.not_equal(key[1:], key[:-1]).to_numpy(zero_copy_only=False) for key in keys]
         starts = [0, *(np.flatnonzero(np.any(changes, axis=0)) + 1)]
-        for start, end in zip(starts, [*starts[1:], len(batch)]):
-            *split, separator = (key[start].as_py() for key in keys)
-            yield tuple(split), separator.join([b"", *lines[start:end].to_pylist()])
+        runs = pa.ListArray.from_arrays([*starts, len(batch)], lines)
+        for start, run in zip(starts, pc.binary_join(runs, pa.scalar(separator, lines.type))):
+            yield tuple(key[start].as_py() for key in keys), separator + run.as_py()
 
 
-def _as_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def block(dataset: str, file: str, number: int, text: bytearray) -> pa.RecordBatch:
+def _as_blocks(
+    batches: Iterator[pa.RecordBatch], dataset: str, separator: bytes
+) -> Iterator[pa.RecordBatch]:
+    def block(file: str, number: int, text: bytearray) -> pa.RecordBatch:
         values = dataset, file, number, bytes(text if number else text[1:])
         names = "dataset_name", "file_id", "block_no", "text"
         return pa.RecordBatch.from_pylist([dict(zip(names, values))])
 
-    for (dataset, file, split), runs in groupby(_runs(batches), lambda run: run[0]):
+    for (file, split), runs in groupby(_runs(batches, separator), lambda run: run[0]):
         # A split has fewer blocks than twice its bytes, so these numbers never meet the next's.
         number, text = 2 * split, bytearray()
         for _, run in runs:
             text += run
             # Cutting before a line end never parts the bytes of a character.
-            while (end := text.find(run[:1], BLOCK_BYTES)) > 0:
-                yield block(dataset, file, number, text[:end])
+            while (end := text.find(separator, BLOCK_BYTES)) > 0:
+                yield block(file, number, text[:end])
                 del text[:end]
                 number += 1
-        yield block(dataset, file, number, text)
+        yield block(file, number, text)
+
+
+def _blocks(spark: SparkSession, dataset: str, paths: str | Sequence[str]) -> DataFrame:
+    """The files read as lines of one kind of line end, which leaves every other byte in the text.
+
+    Either kind gives the same records. The one that is commoner in a file gives shorter lines.
+    """
+    separator = "\n"
+    text = spark.read.text(paths, lineSep=separator)
+    for file in text.inputFiles()[:1]:
+        sample = first_bytes(spark, file, _SAMPLE_BYTES)
+        if sample.count(b"\r") > 2 * sample.count(b"\n"):
+            separator = "\r"
+            text = spark.read.text(paths, lineSep=separator)
+    line = F.col("value").cast("binary")
+    lines = text.select("_metadata.file_path", "_metadata.file_block_start", line)
+    gather = partial(_as_blocks, dataset=dataset, separator=separator.encode())
+    return lines.mapInArrow(gather, _BLOCKS)
 
 
 def _with_fixed_splits(scan: DataFrame) -> DataFrame:
@@ -85,7 +85,6 @@ def read_blocks(spark: SparkSession, paths: Mapping[str, str | Sequence[str]]) -
     Args:
         paths: For each dataset its file, folder or glob, or a list of these.
     """
-    lines = stack(concurrently(spark, lambda name: _lines(spark, name, paths[name]), paths))
     share_package(spark)
-    blocks = lines.mapInArrow(_as_blocks, _BLOCKS)
+    blocks = stack(concurrently(spark, lambda name: _blocks(spark, name, paths[name]), paths))
     return _with_fixed_splits(blocks).withColumn("text", F.make_valid_utf8(F.expr("string(text)")))

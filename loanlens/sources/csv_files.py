@@ -23,6 +23,12 @@ MAX_RECORDS_PER_FILE = 1_000_000
 _WRITTEN_PART = re.compile(r"part-(\d+)-.*-c(\d+)\.csv")
 _EXPORTED_PART = re.compile(r"part-\d{8}\.csv")
 
+# The usual spellings of numbers, which need not be converted just to learn that they can be.
+_SURELY_READABLE = {
+    LongType(): r"\A-?\d{1,18}+(?:\.0)?\z",
+    DoubleType(): r"\A-?\d++\.?\d*+\z",
+}
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -96,6 +102,14 @@ def with_expected_types(table: DataFrame, expected: StructType) -> DataFrame:
     return table.select(converted)
 
 
+def _is_lost(present: Column, data_type: DataType) -> Column:
+    """Whether a cell that is not missing would become null."""
+    is_unreadable = _typed(present, data_type).isNull()
+    if data_type in _SURELY_READABLE:
+        is_unreadable = ~present.rlike(_SURELY_READABLE[data_type]) & is_unreadable
+    return present.isNotNull() & is_unreadable
+
+
 def with_faithful_types(text: DataFrame, expected: StructType) -> DataFrame:
     """Convert only those declared columns in which no value would be lost, which takes one pass.
 
@@ -104,7 +118,7 @@ def with_faithful_types(text: DataFrame, expected: StructType) -> DataFrame:
     declared = {field.name: field.dataType for field in expected if field.dataType != StringType()}
     types = {name: kind for name in text.columns if (kind := declared.get(normal_name(name)))}
     present = {name: missing_to_null(name, StringType()) for name in types}
-    losses = [F.count(present[name]) - F.count(_typed(column(name), types[name])) for name in types]
+    losses = [F.count_if(_is_lost(present[name], types[name])) for name in types]
     lost = text.agg(*losses).first() if losses else ()
 
     def cast(name: str) -> Column:

@@ -9,12 +9,13 @@ from loanlens.operators.frames import local_frame
 from loanlens.operators.profiling import commonest_values, profile_tables
 from loanlens.operators.rules import BETWEEN, NOT_NULL, UNIQUE
 from loanlens.operators.text_patterns import learn_patterns
-from loanlens.operators.validation import validate
+from loanlens.operators.validation import validate, validate_with_evidence
 from loanlens.plans.audits.queries import referential_integrity
 from loanlens.plans.cleaning.tables import LoanBook, read_arrivals
 from loanlens.plans.quality.queries import unexpected_sample
 from loanlens.plans.reports import marts, portfolio
 from loanlens.plans.updates.statuses import status_periods
+from loanlens.sources import csv_blocks
 from loanlens.sources.snapshot import read_table
 from tests.support import configured, plan_of
 
@@ -79,3 +80,25 @@ def test_patterns_are_learned_in_two_passes(spark):
     table = spark.range(500).selectExpr("string(id) AS code", "repeat(sha(string(id)), 9) AS note")
     assert learn_patterns({"t": table.mapInArrow(counted, table.schema)}).count() == 2
     assert rows_read.value == 2 * 500
+
+
+def test_counts_and_offenders_come_from_one_pass(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    tables = {"t": spark.range(500).mapInArrow(counted, "id long")}
+    rules = local_frame(spark, [("t", "id", BETWEEN, "100", None, None)], RULES_SCHEMA)
+    (result,) = validate_with_evidence(tables, rules).collect()
+    assert (result.unexpected_count, len(result.offenders), rows_read.value) == (100, 20, 500)
+
+
+def test_no_constant_is_sent_to_python_with_every_line(spark, tmp_path, monkeypatch):
+    (tmp_path / "part.csv").write_text("a\n1\n")
+    monkeypatch.setattr(csv_blocks, "_with_fixed_splits", lambda scan: scan)
+    plan = plan_of(csv_blocks.read_blocks(spark, {"d": str(tmp_path)}))
+    sent = re.search(r"MapInArrow .*?\((.*?)\)#", plan)[1]
+    assert re.findall(r"(\w+)#", sent) == ["file_path", "file_block_start", "value"]
