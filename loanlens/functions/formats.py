@@ -14,7 +14,15 @@ def or_unknown(value: Column) -> Column:
 def _grouped(number: Column, decimals: int) -> Column:
     # format_number rounds the double's exact value; format_string rounds its shortest spelling.
     printed = F.replace(F.format_number(number, decimals), F.lit("\N{INFINITY}"), F.lit("inf"))
-    return F.when(F.isnan(number), "nan").otherwise(printed)
+    # It pads that spelling with zeros, though, so a large number is first made an exact decimal.
+    whole = number.try_cast("bigint")
+    exact = whole.cast("decimal(19, 0)") + (number - whole).try_cast("decimal(14, 13)")
+    is_large = (F.abs(number) >= 1e12) & (F.abs(number) < 2.0**63)
+    return (
+        F.when(F.isnan(number), "nan")
+        .when(is_large, F.format_number(exact, decimals))
+        .otherwise(printed)
+    )
 
 
 def _plain(number: Column, decimals: int) -> Column:

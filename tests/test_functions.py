@@ -101,6 +101,15 @@ def test_formats_print_as_python_does(spark, numbers):
         assert _apply(spark, function, [*numbers, None], "double") == expected
 
 
+def test_large_amounts_are_rounded_from_their_exact_value(spark):
+    numbers = [70368744177763.59, -70368744177763.59, 1e12 + 0.125, 2.0**51 + 0.5, 2.0**62]
+    for function, printed in (
+        (formats.format_amount, "{:,.2f}".format),
+        (formats.format_whole_amount, "{:,.0f}".format),
+    ):
+        assert _apply(spark, function, numbers, "double") == [*map(printed, numbers)]
+
+
 def test_terms_have_at_least_two_digits(spark):
     cases = {6.0: "06", 9.5: "10", 42.5: "42", 120.0: "120", 1200.0: "1200", None: "Unknown"}
     _assert_maps(spark, formats.format_two_digits, cases, "double")
